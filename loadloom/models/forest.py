@@ -71,7 +71,9 @@ class Forest:
 
     def _cells(self, inputs: Mapping[str, pa.Array | np.ndarray]) -> np.ndarray:
         """Each row's inputs twice: missing ones as NaN, which goes left, and as infinity."""
-        numbered = {**inputs, STATE: pc.index_in(inputs[STATE], self._categories)}
+        # A state that no split names isn't missing: it gets a number that equals no category.
+        numbers = pc.index_in(inputs[STATE], self._categories).fill_null(-1)
+        numbered = {**inputs, STATE: pc.if_else(inputs[STATE].is_valid(), numbers, None)}
         values = np.column_stack([as_floats(numbered[name]) for name in MODEL_INPUTS])
         known = np.isfinite(values)
         return np.hstack([np.where(known, values, np.nan), np.where(known, values, np.inf)])

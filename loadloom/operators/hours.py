@@ -33,7 +33,7 @@ def holiday_days(holidays: DataFrame) -> list[int]:
 def repeated(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0, in blocks so that no array gets large."""
     block = F.col("_block")
-    starts = F.sequence(F.lit(0), count - 1, F.lit(_BLOCK))
+    starts = F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(_BLOCK))
     blocks = rows.where(count > 0).withColumn("_block", F.explode(starts))
     numbers = F.sequence(block, F.least(block + _BLOCK, count) - 1)
     return blocks.withColumn(name, F.explode(numbers)).drop("_block")

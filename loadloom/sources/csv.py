@@ -64,14 +64,17 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive of CSV files that share one header with the ten wire keys, in any order.
 
-    Cells that can't be read become null. Unless the files bring a ``seq_no``, rows are numbered
-    by file name and place in the file.
+    Cells that can't be read become null. Files written by this library bring a ``seq_no``. Others
+    must hold one row per line, which lets many tasks read one large file, and their rows are
+    numbered by file name and place in the file.
     """
-    text = spark.read.options(**_DIALECT, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False)
+    text = reader.csv(path)
     require_columns(text, WIRE_TYPES)
     typed = [parse_as(F.col(key), kind).alias(key.lower()) for key, kind in WIRE_TYPES.items()]
     if "seq_no" in text.columns:
-        return text.select(F.col("seq_no").cast("bigint"), *typed)
+        own = reader.csv(path, text.schema, multiLine=True)
+        return own.select(F.col("seq_no").cast("bigint"), *typed)
     place = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
