@@ -98,7 +98,7 @@ def report(spark, name, data, output=None):
 def split(run, readings, history_hours=SEED_HOURS, start_index=SEED_HOURS, seed_only=False):
     """Cut an archive into a history seed and a streaming source."""
     rows = _readings(run.spark, readings)
-    archive.split_archive(rows, run.folder("split"), history_hours, start_index, seed_only)
+    archive.split_archive(rows, run, history_hours, start_index, seed_only)
 
 
 def replay(run, readings, topic, max_hours=None, pause=LIVE_INTERVAL):
@@ -108,24 +108,24 @@ def replay(run, readings, topic, max_hours=None, pause=LIVE_INTERVAL):
 
 def store(run, readings, by_hour=False):
     """Store readings as Parquet, partitioned by date."""
-    archive.store_by_date(_readings(run.spark, readings), run.folder("dated"), by_hour)
+    archive.store_by_date(_readings(run.spark, readings), run, by_hour)
 
 
 def backfill(run, readings, files):
     """Ingest backfill files and merge them into a keyed table of the readings."""
     handed_in = run.spark.read.schema(SCHEMAS["csv_files"]).parquet(files)
-    changes = archive.ingest_files(handed_in, run.folder("backfill"))
-    archive.merge_backfill(_readings(run.spark, readings), changes, run.folder("keyed"))
+    changes = archive.ingest_files(handed_in, run)
+    archive.merge_backfill(_readings(run.spark, readings), changes, run)
 
 
 def add_features(run, readings, origin):
     """Add readings to the run's feature table."""
-    FeatureTable(run.folder("feature_table")).add(_readings(run.spark, readings), origin)
+    FeatureTable(run).add(_readings(run.spark, readings), origin)
 
 
 def stress(run, readings):
     """Write a copy of the readings with outliers and blanks."""
-    stress_copies.write_stress_copy(_readings(run.spark, readings), run.folder("stressed"))
+    stress_copies.write_stress_copy(_readings(run.spark, readings), run)
 
 
 def train(
@@ -184,6 +184,8 @@ def score_stream(run, topic, models, seed=None, max_offsets=None, every=None):
     loaded, history = Models.load(run.spark, models), _seed(run.spark, seed)
     stream = _subscribe(run, topic, "scoring", max_offsets=max_offsets)
     finish(scoring.start_scoring(stream, history, loaded, run, every))
+    print("States scored without a residual model:")
+    scoring.uncorrected_states(run).orderBy("row_count", ascending=False).show(truncate=False)
 
 
 def _follow(run: Run, log: str | None) -> DataFrame:

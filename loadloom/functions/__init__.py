@@ -1 +1 @@
-"""Column expressions: each takes columns and returns a column."""
+"""Column expressions for values, times, errors and wire formats."""

@@ -1,9 +1,6 @@
 """Reading numbers from text and telling present values from missing ones."""
 
-import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,14 +9,15 @@ _NUMBER = r"\A *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _INTEGER = r"\A *[+-]?\d++ *\z"
 
 
-def present(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite. Spark sorts NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+def present(name: str) -> Column:
+    """The named column as a double, or null where it is NaN or infinite."""
+    # Spark sorts NaN above infinity.
+    return F.expr(f"if(abs(double({name})) < double('inf'), double({name}), NULL)")
 
 
 def all_set(names: Iterable[str]) -> Column:
-    """Whether none of the columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def flag(condition: Column) -> Column:
@@ -38,11 +36,11 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite double that plain decimal text spells, else null.
+    """The double that plain decimal text spells, else null; infinite if it is too large.
 
-    A bare cast would also take ``1d``, ``0x1p3`` and ``inf``.
+    A bare cast would also take ``1d``, ``0x1p3`` and ``NaN``.
     """
-    return F.when(text.rlike(_NUMBER), present(text.try_cast("double")))
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:

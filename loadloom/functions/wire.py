@@ -1,38 +1,44 @@
 """The text forms of a reading: JSON objects and CSV lines."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadloom.schema import WIRE_KEY
+from loadloom.functions.values import parse_as
+from loadloom.schema import WIRE_KEY, WIRE_TYPES
 
-# The all-text schema of a message. Unlike a struct, a map tells an absent key from a null one.
-TEXT_SCHEMA = "map<string, string>"
-# How a quoted and a bare NaN come out of the all-text schema.
+# The all-text schema of a message, under which a number arrives the same quoted or not.
+TEXT_TYPES = dict.fromkeys(WIRE_TYPES, "string")
+# How a quoted and a bare NaN come out as text.
 NAN_TEXTS = ("NaN", '"NaN"')
 
 _MISFIT = "_misfit"
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def text_fields(payload: Column) -> Column:
-    """The top-level fields of a JSON object as text; null unless the object is complete."""
-    return F.from_json(payload, TEXT_SCHEMA)
-
-
-def typed_fields(payload: Column, types: Mapping[str, str]) -> Column:
-    """The named fields as a struct; one of another JSON type than asked for is null."""
+def json_fields(payload: Column, types: Mapping[str, str]) -> Column:
+    """The named top-level fields as a struct. Anything reads as text, but only numbers as such."""
     schema = ", ".join(f"{key} {kind}" for key, kind in {**types, _MISFIT: "string"}.items())
     return F.from_json(payload, schema, {"columnNameOfCorruptRecord": _MISFIT})
 
 
-def is_object(payload: Column, typed: Column) -> Column:
-    """Whether the payload is a complete JSON object, given its :func:`typed_fields`.
+def fits_types(fields: Column) -> Column:
+    """Whether :func:`json_fields` met a complete JSON object whose fields all had their type."""
+    return fields.isNotNull() & fields[_MISFIT].isNull()
+
 
-    Only a payload that didn't fit the types is parsed a second time.
+def json_map(payload: Column) -> Column:
+    """All top-level fields as text; null unless the payload is a complete JSON object.
+
+    It is slower than :func:`json_fields`, but tells an absent key from a null one.
     """
-    return typed.isNotNull() & (typed[_MISFIT].isNull() | text_fields(payload).isNotNull())
+    return F.from_json(payload, "map<string, string>")
+
+
+def base_columns(text_of: Callable[[str], Column]) -> list[Column]:
+    """The ten base columns, each read from the text that the function gives for its wire key."""
+    return [parse_as(text_of(key), kind).alias(key.lower()) for key, kind in WIRE_TYPES.items()]
 
 
 def reading_json() -> Column:

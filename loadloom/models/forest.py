@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 from loadloom.schema import MODEL_INPUTS, STATE
 
+Inputs = Mapping[str, pa.Array | np.ndarray]
+
 
 def as_floats(values: pa.Array | np.ndarray) -> np.ndarray:
     """Numbers as doubles, with NaN for null."""
@@ -50,7 +52,7 @@ class Forest:
         children[~self._is_split] = np.flatnonzero(~self._is_split)[:, None]
         self._children = children.ravel()
 
-    def outputs(self, inputs: Mapping[str, pa.Array | np.ndarray], models: np.ndarray) -> np.ndarray:
+    def outputs(self, inputs: Inputs, models: np.ndarray) -> np.ndarray:
         """For each row, the summed leaves of the model whose number ``models`` gives it.
 
         A negative number stands for no model, and gives NaN.
@@ -69,7 +71,7 @@ class Forest:
             totals[rows] += self._leaf_values.take(nodes)
         return totals
 
-    def _cells(self, inputs: Mapping[str, pa.Array | np.ndarray]) -> np.ndarray:
+    def _cells(self, inputs: Inputs) -> np.ndarray:
         """Each row's inputs twice: missing ones as NaN, which goes left, and as infinity."""
         # A state that no split names isn't missing: it gets a number that equals no category.
         numbers = pc.index_in(inputs[STATE], self._categories).fill_null(-1)

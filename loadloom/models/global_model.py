@@ -67,7 +67,7 @@ class GlobalModel:
             ["tree_no", "nodes", "is_relative"],
         )
         path = table_folder(spark, model_dir, "global_model").path
-        spark.createDataFrame(table).write.parquet(path, mode="overwrite")
+        spark.createDataFrame(table).write.parquet(path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``global_pred`` to rows that hold the model inputs; only those go to Python."""

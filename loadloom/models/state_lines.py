@@ -83,7 +83,7 @@ class LinearCorrections:
 
     def save(self, model_dir: str) -> None:
         path = table_folder(self.table.sparkSession, model_dir, WEIGHTS_TABLE).path
-        self.table.write.parquet(path, mode="overwrite")
+        self.table.write.parquet(path)
 
     def only(self, states: DataFrame) -> LinearCorrections:
         """The models of the given states."""
@@ -124,9 +124,8 @@ def _solve(sums: pd.Series) -> pd.DataFrame:
     # The small constant gives a term that never varies the weight 0.
     penalties = np.eye(len(_TERMS)) * (covariances[:, :-1, :-1] * _PENALTY + 1e-8)
     weights = np.linalg.solve(covariances[:, :-1, :-1] + penalties, covariances[:, :-1, -1:])
-    return pd.DataFrame(
-        {"intercept": means[:, -1], "centers": list(means[:, :-1]), "weights": list(weights[..., 0])}
-    )
+    fits = zip(means[:, -1], means[:, :-1], weights[..., 0])
+    return pd.DataFrame(fits, columns=["intercept", "centers", "weights"])
 
 
 def temperature_lines(rows: DataFrame) -> DataFrame:

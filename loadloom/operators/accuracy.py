@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.functions import errors, times
 from loadloom.functions.values import all_set
 from loadloom.operators import distributions
-from loadloom.operators.lags import with_earlier_value
+from loadloom.operators.lags import with_lag
 from loadloom.operators.ordering import top_places
 from loadloom.operators.quality import ranked_with_total
 from loadloom.operators.readings import (
@@ -18,7 +18,7 @@ from loadloom.operators.readings import (
     with_state,
 )
 from loadloom.operators.skew import hot_states, lookup
-from loadloom.schema import LOAD, PREDICTION, STATE, TIME, TIME_TEXT
+from loadloom.schema import LOAD, PREDICTION, STATE, TEMPERATURE, TIME, TIME_TEXT
 from loadloom.sources.scratch import checkpointed
 
 # Box plots leave out percentage errors outside this range.
@@ -75,6 +75,16 @@ def hourly_means(scored: DataFrame) -> DataFrame:
     )
 
 
+def by_temperature(scored: DataFrame) -> DataFrame:
+    """The mean actual and the mean prediction per state and whole degree of temperature."""
+    rows = comparable(with_state(scored)).where(F.col(TEMPERATURE).isNotNull())
+    return rows.groupBy(STATE, F.floor(TEMPERATURE).alias("from_temp_c")).agg(
+        F.count("*").alias("n"),
+        F.avg(LOAD).alias("mean_actual_mw"),
+        F.avg(PREDICTION).alias("mean_predicted_mw"),
+    )
+
+
 def by_state(scored: DataFrame) -> DataFrame:
     """MAE and MAPE, as a fraction, of every state; null if none of its rows can be compared."""
     return (
@@ -227,5 +237,5 @@ def align(online: DataFrame, batch: DataFrame) -> DataFrame:
 def seasonal_baseline(readings: DataFrame) -> DataFrame:
     """Per state, the error of predicting each load by the one a day's rows earlier."""
     rows = metered(readings).select(STATE, TIME, "seq_no", LOAD)
-    predicted = with_earlier_value(rows, hot_states(readings), LOAD, SEASON_ROWS, PREDICTION)
+    predicted = with_lag(rows, hot_states(readings), LOAD, SEASON_ROWS, PREDICTION)
     return comparable(predicted).groupBy(STATE).agg(F.count("*").alias("n"), *_error_figures())

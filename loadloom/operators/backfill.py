@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.times import date_text
-from loadloom.functions.values import parse_as
-from loadloom.functions.wire import csv_fields, csv_lines
+from loadloom.functions.wire import base_columns, csv_fields, csv_lines
 from loadloom.operators.ordering import last_rows
-from loadloom.operators.readings import computed_once, keyed
+from loadloom.operators.readings import blank_missing, computed_once, keyed
 from loadloom.schema import NUMERIC, STATE, TIME, WIRE_TYPES
 
 
@@ -18,17 +17,14 @@ def check_files(files: DataFrame) -> DataFrame:
 
 def accepted_rows(files: DataFrame) -> DataFrame:
     """The typed readings on the well-formed lines of sound files, found by header name."""
+    cells = F.transform("places", lambda place: F.element_at("fields", place.cast("int")))
+    lines = _data_lines(files).where(F.size("fields") == F.col("width")).withColumn("cells", cells)
 
-    def cell(number: int) -> Column:
-        text = F.element_at("fields", F.col("places")[number].cast("int"))
-        return F.when(text != "", text)
+    def text_of(key: str) -> Column:
+        cell = F.get("cells", list(WIRE_TYPES).index(key))
+        return F.when(cell != "", cell) if WIRE_TYPES[key] == "string" else cell
 
-    cells = (
-        parse_as(cell(number), kind).alias(key.lower())
-        for number, (key, kind) in enumerate(WIRE_TYPES.items())
-    )
-    lines = _data_lines(files).where(F.size("fields") == F.col("width"))
-    return lines.select("file_id", "row_no", *cells)
+    return blank_missing(lines.select("file_id", "row_no", *base_columns(text_of)))
 
 
 def rejected_input(files: DataFrame) -> DataFrame:

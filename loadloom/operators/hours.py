@@ -124,7 +124,8 @@ def clock_features(readings: DataFrame) -> DataFrame:
         STATE, (hour + step).alias("hour"), F.when(step == 0, F.col(LOAD)).alias(LOAD)
     )
     time = times.from_epoch_hour(hour).alias(TIME)
-    return features_over(grid, by_hour).select(STATE, time, LOAD, *FEATURES)
+    featured = features_over(grid, f"PARTITION BY {STATE} ORDER BY hour")
+    return featured.select(STATE, time, LOAD, *FEATURES)
 
 
 def daily_trends(readings: DataFrame) -> DataFrame:

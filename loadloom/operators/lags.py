@@ -2,15 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.values import all_set
 from loadloom.operators.readings import keyed
 from loadloom.operators.skew import OVERLAP, SLICE, HotKeys, hot_states
-from loadloom.schema import FEATURES, LAG_COLUMN, LOAD, LOOKBACK, MEAN_COLUMN, TIME
+from loadloom.schema import LAG_COLUMN, LOAD, LOOKBACK, MEAN_COLUMN, TIME, WINDOWS
 
 TIME_ORDER = (TIME, "seq_no")
 
@@ -20,22 +21,23 @@ def looking_back(
     hot: HotKeys,
     order: Sequence[str],
     reach: int,
-    extend: Callable[[DataFrame, WindowSpec], DataFrame],
+    extend: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
     """Apply window functions that see at most ``reach`` earlier rows of the same key.
 
-    The result is that of one window per key, but a hot key is worked on by many tasks.
+    ``extend`` gets rows and the SQL of the window to use. The result is that of one window per
+    key, but a hot key is worked on by many tasks.
     """
-    window = Window.partitionBy(*hot.columns, SLICE).orderBy(*order)
+    window = f"PARTITION BY {', '.join(hot.columns)}, {SLICE} ORDER BY {', '.join(order)}"
     extended = extend(hot.sliced(rows, order, overlap=reach), window)
     return extended.where(~F.col(OVERLAP)).drop(SLICE, OVERLAP)
 
 
-def with_earlier_value(rows: DataFrame, hot: HotKeys, column: str, back: int, name: str) -> DataFrame:
+def with_lag(rows: DataFrame, hot: HotKeys, column: str, back: int, name: str) -> DataFrame:
     """Add the value that a column had ``back`` rows earlier in the state's time order."""
 
-    def extend(part: DataFrame, window: WindowSpec) -> DataFrame:
-        return part.withColumn(name, F.lag(column, back).over(window))
+    def extend(part: DataFrame, window: str) -> DataFrame:
+        return part.withColumn(name, F.expr(f"lag({column}, {back}) OVER ({window})"))
 
     return looking_back(rows, hot, TIME_ORDER, back, extend)
 
@@ -45,14 +47,14 @@ def with_features(
     hot: HotKeys,
     order: Sequence[str] = TIME_ORDER,
     load: str = LOAD,
-    no_history: float | None = None,
+    zero_if_short: bool = False,
 ) -> DataFrame:
     """Add the eight features, counting rows rather than hours.
 
-    A null load holds its position and is skipped by the means. ``no_history`` stands in for a
-    lag that reaches before the state's first row, and for the means of that first row.
+    A null load holds its position and is skipped by the means. A lag that reaches before the
+    state's first row, and the means of that first row, are null or, if asked for, 0.
     """
-    extend = partial(features_over, load=load, no_history=no_history)
+    extend = partial(features_over, load=load, zero_if_short=zero_if_short)
     return looking_back(rows, hot, order, LOOKBACK, extend)
 
 
@@ -62,32 +64,36 @@ def featured_readings(readings: DataFrame) -> DataFrame:
 
 
 def features_over(
-    rows: DataFrame, window: WindowSpec, load: str = LOAD, no_history: float | None = None
+    rows: DataFrame, window: str, load: str = LOAD, zero_if_short: bool = False
 ) -> DataFrame:
-    """Add the eight features over a given window.
+    """Add the eight features over a window given as SQL.
 
     Spark adds up a sliding frame anew for every row. Here each sum is built from a few earlier
     sums of the next shorter span instead, which divides it: 8 sums of 3 rows give 24, and 7 of
     those 168. Nothing is subtracted, so a spike leaves no trace once it is out of the span.
     """
-    result = rows.withColumns(
-        {name: F.lag(load, back, no_history).over(window) for back, name in LAG_COLUMN.items()}
+
+    def lag(column: str, back: int, default: str = "0") -> str:
+        return f"lag({column}, {back}, {default}) OVER ({window})" if back else column
+
+    short = "0" if zero_if_short else "NULL"
+    lags = [f"{lag(load, back, short)} AS {name}" for back, name in LAG_COLUMN.items()]
+    sums = rows.selectExpr("*", f"nvl({load}, 0D) AS _total1", f"nvl2({load}, 1, 0) AS _count1")
+    sums = sums.selectExpr("*", *lags)
+    for shorter, span in pairwise((1, *WINDOWS)):
+        # The sums over 1 row hold the row itself; all longer ones end just before it.
+        distances = range(1, span + 1) if shorter == 1 else range(0, span, shorter)
+        longer = (
+            f"{' + '.join(lag(f'{part}{shorter}', back) for back in distances)} AS {part}{span}"
+            for part in ("_total", "_count")
+        )
+        sums = sums.selectExpr("*", *longer)
+    # Where a mean has no loads, the last lag is null too, except for the 0 of a first row.
+    means = (
+        f"if(_count{span} > 0, _total{span} / _count{span}, {LAG_COLUMN[1]}) AS {name}"
+        for span, name in MEAN_COLUMN.items()
     )
-    total, count = F.coalesce(F.col(load), F.lit(0.0)), F.col(load).isNotNull().cast("int")
-    shorter = None
-    for span, name in MEAN_COLUMN.items():
-        distances = range(0, span, shorter) if shorter else range(1, span + 1)
-        sums = {}
-        for label, part in ((f"_total{span}", total), (f"_count{span}", count)):
-            terms = [F.lag(part, back, 0).over(window) if back else part for back in distances]
-            sums[label] = sum(terms[1:], terms[0])
-        total, count, shorter = F.col(f"_total{span}"), F.col(f"_count{span}"), span
-        result = result.withColumns(sums).withColumn(name, F.try_divide(total, count))
-    if no_history is not None:
-        # Only a state's first row has a null mean beside a set last lag, which is the stand-in.
-        means = MEAN_COLUMN.values()
-        result = result.withColumns({name: F.coalesce(name, LAG_COLUMN[1]) for name in means})
-    return result.select(*rows.columns, *FEATURES)
+    return sums.select(*rows.columns, *LAG_COLUMN.values(), *map(F.expr, means))
 
 
 def with_daily_fallback(featured: DataFrame) -> DataFrame:

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import wire
 from loadloom.functions.times import parse_time
-from loadloom.functions.values import clip, flag, parse_as, present
-from loadloom.operators.readings import computed_once, with_date_and_hour, with_event_time
+from loadloom.functions.values import clip, flag, parse_integer, parse_number, present
+from loadloom.operators.readings import (
+    blank_missing,
+    computed_once,
+    with_date_and_hour,
+    with_event_time,
+)
 from loadloom.schema import (
     BASE,
+    CALENDAR,
     HUMIDITY,
     LOAD,
     NUMERIC,
@@ -37,16 +43,17 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Numbers may be quoted. What can't be read becomes null and never fails the job.
     """
-    fields = F.col("fields")
-    parsed = computed_once(messages, "fields", wire.text_fields(F.col("payload")))
-    return with_event_time(
-        parsed.select(
-            *messages.columns,
-            fields.isNotNull().alias("is_object"),
-            F.map_contains_key(fields, WIRE_KEY[LOAD]).alias("has_load_key"),
-            *(parse_as(fields[key], kind).alias(key.lower()) for key, kind in WIRE_TYPES.items()),
-        )
+    payload, fields, load_key = F.col("payload"), F.col("fields"), WIRE_KEY[LOAD]
+    parsed = computed_once(messages, "fields", wire.json_fields(payload, wire.TEXT_TYPES))
+    # Only a message without a load is parsed a second time, to see whether it has the key.
+    has_null_load = F.map_contains_key(wire.json_map(payload), load_key)
+    typed = parsed.select(
+        *messages.columns,
+        wire.fits_types(fields).alias("is_object"),
+        (fields[load_key].isNotNull() | has_null_load).alias("has_load_key"),
+        *wire.base_columns(fields.getField),
     )
+    return blank_missing(with_event_time(typed))
 
 
 def key_fault() -> Column:
@@ -63,8 +70,8 @@ def cleaning_fault() -> Column:
     """Why cleaning rejects a decoded message; null if it doesn't."""
     return (
         key_fault()
-        .when(~F.coalesce("hour_of_day", F.lit(-1)).isin(*range(24)), "bad_hour")
-        .when(~F.coalesce("day_of_week", F.lit(-1)).isin(*range(1, 8)), "bad_day")
+        .when(~F.coalesce("hour_of_day", F.lit(-1)).between(0, 23), "bad_hour")
+        .when(~F.coalesce("day_of_week", F.lit(-1)).between(1, 7), "bad_day")
     )
 
 
@@ -120,38 +127,43 @@ def spot_readings(messages: DataFrame) -> DataFrame:
 
 def _decode_typed(messages: DataFrame, types: dict[str, str]) -> DataFrame:
     payload, fields = F.col("payload"), F.col("fields")
-    parsed = computed_once(messages, "fields", wire.typed_fields(payload, types))
+    parsed = computed_once(messages, "fields", wire.json_fields(payload, types))
 
     def field(key: str) -> Column:
-        value = present(fields[key]) if types[key] == "double" else fields[key]
+        value = present(f"fields.{key}") if types[key] == "double" else fields[key]
         return F.when(F.col("is_object"), value).alias(key.lower())
 
-    checked = parsed.withColumn("is_object", wire.is_object(payload, fields))
+    # Only a payload that didn't fit the types is parsed a second time.
+    is_object = wire.fits_types(fields) | wire.json_map(payload).isNotNull()
+    checked = parsed.withColumn("is_object", is_object)
     return checked.select("msg_offset", "is_object", *map(field, types))
 
 
 def field_audit(messages: DataFrame) -> DataFrame:
     """Per numeric wire key, how many JSON objects give a value and why the others give none."""
-    fields = F.col("fields")
-    objects = computed_once(messages, "fields", wire.text_fields(F.col("payload")))
+    fields, key, text = F.col("fields"), F.col("wire_key"), F.col("text")
+    keys = F.explode(F.lit([WIRE_KEY[name] for name in NUMERIC])).alias("wire_key")
+    is_calendar = key.isin([WIRE_KEY[name] for name in CALENDAR])
+    value = F.when(is_calendar, parse_integer(text)).otherwise(parse_number(text))
     outcomes = ("n_absent", "n_null", "n_nan", "n_empty", "n_ok", "n_unreadable")
-    keys = [WIRE_KEY[name] for name in NUMERIC]
-
-    def outcome(key: str) -> Column:
-        text = fields[key]
-        return (
-            F.when(~F.map_contains_key(fields, key), "n_absent")
-            .when(text.isNull(), "n_null")
-            .when(text.isin(*wire.NAN_TEXTS), "n_nan")
-            .when(text == "", "n_empty")
-            .when(parse_as(text, WIRE_TYPES[key]).isNotNull(), "n_ok")
-            .otherwise("n_unreadable")
-            .alias(key)
-        )
-
-    def counts(key: str) -> Column:
-        tallies = (F.count_if(F.col(key) == name).alias(name) for name in outcomes)
-        return F.struct(F.lit(key).alias("wire_key"), *tallies)
-
-    judged = objects.where(fields.isNotNull()).select(*map(outcome, keys))
-    return judged.agg(F.array(*map(counts, keys)).alias("keys")).select(F.inline("keys"))
+    outcome = (
+        F.when(value.isNotNull(), "n_ok")
+        .when(~F.map_contains_key(fields, key), "n_absent")
+        .when(text.isNull(), "n_null")
+        .when(text.isin(*wire.NAN_TEXTS), "n_nan")
+        .when(text == "", "n_empty")
+        .otherwise("n_unreadable")
+    )
+    judged = (
+        computed_once(messages, "fields", wire.json_map(F.col("payload")))
+        .where(fields.isNotNull())
+        .select(fields, keys)
+        .withColumn("text", fields[key])
+        .select(key, outcome.alias("outcome"))
+    )
+    every_key = messages.sparkSession.range(0, 1, numPartitions=1).select(keys)
+    return (
+        judged.unionByName(every_key, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
+    )

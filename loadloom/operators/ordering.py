@@ -53,13 +53,13 @@ def last_rows(
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], weight: Column
 ) -> DataFrame:
     """Add the weight of the key's earlier rows as ``before``, and of all its rows as ``total``.
 
-    ``order`` must be unique within a key. The rows are read more than once.
+    ``order`` must be unique within a key. With hot keys, the rows are read more than once.
     """
-    hot = HotKeys.of(rows, keys)
+    keys = hot.columns
     if not hot:
         return rows.withColumns(_totals(weight, keys, order))
     sliced = hot.sliced(rows, order).drop(OVERLAP)
@@ -112,7 +112,8 @@ def among_first(
     wanted = [min(count, starts[-1]) for count in counts(starts[-1])]
     spots = {count: locate(count) for count in wanted if count > 0}
     nearby = places.where(F.col("bucket").isin([spot[0] for spot in spots.values()]))
-    ranked = with_running_total(nearby, ["bucket"], ["place"], F.lit(1))
+    hot = HotKeys.of(nearby, ["bucket"], most_rows=max((size for _, size in sizes), default=0))
+    ranked = with_running_total(nearby, hot, ["place"], F.lit(1))
     hits = ranked.where(F.col("before").isin([spot[1] for spot in spots.values()]))
     found = {(hit.bucket, hit.before): hit.place for hit in hits.drop("total").collect()}
 

@@ -20,7 +20,7 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def blank_missing(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinities into null in every double column."""
     measures = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: present(F.col(name)) for name in measures})
+    return rows.withColumns({name: present(f"`{name}`") for name in measures})
 
 
 def blank_empty_text(rows: DataFrame) -> DataFrame:

@@ -40,9 +40,14 @@ class HotKeys:
     piece_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        """Find the hot keys in one pass over the key columns."""
+    def of(cls, rows: DataFrame, columns: Sequence[str], most_rows: float = math.inf) -> HotKeys:
+        """Find the hot keys in one pass over the key columns.
+
+        The pass is skipped if the caller knows that even the key with ``most_rows`` is small.
+        """
         smallest = min_slice_rows(rows.sparkSession)
+        if most_rows <= smallest:
+            return cls(tuple(columns), {}, smallest)
         pieces = min(2 * parallelism(rows.sparkSession), MAX_PIECES)
         counts = rows.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > smallest)
         # No key beyond the largest `pieces` can hold more than their average.

@@ -1,5 +1,7 @@
 """The training matrix: target and model inputs of every complete row, split in time order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from loadloom.operators.skew import hot_states, lookup
 from loadloom.schema import CALENDAR, FEATURES, LAG_COLUMN, LOAD, LOOKBACK, STATE, TIME, WEATHER
 from loadloom.sources.scratch import stored
 
+VALUES = (LOAD, *CALENDAR, *WEATHER, *FEATURES)
 SPLITS = ("train", "validation", "test")
 # Where the train and the validation split end, in percent of the rows.
 SPLIT_ENDS_PCT = (70, 85)
@@ -24,15 +27,15 @@ def in_split(*names: str) -> Column:
     return F.col("split_name").isin(*names)
 
 
-def complete_rows(archive: DataFrame) -> DataFrame:
+def complete_rows(archive: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
     """The rows with a load, a full week of earlier loads, and all calendar and weather values.
 
-    They are stored, because splitting and fitting read them several times.
+    They are stored, because splitting and fitting read them several times. Features that aren't
+    among the ``values`` to keep are never computed.
     """
-    columns = ["seq_no", STATE, TIME, LOAD, *CALENDAR, *WEATHER]
-    featured = with_features(metered(archive).select(*columns), hot_states(archive))
+    featured = with_features(metered(archive), hot_states(archive))
     complete = featured.where(all_set([LAG_COLUMN[LOOKBACK], *CALENDAR, *WEATHER]))
-    return stored(complete.select(*columns, *FEATURES), "training-rows")
+    return stored(complete.select("seq_no", STATE, TIME, *values), "training-rows")
 
 
 def with_split(rows: DataFrame) -> DataFrame:
@@ -47,9 +50,9 @@ def with_split(rows: DataFrame) -> DataFrame:
     return rows.select("seq_no", name.alias("split_name"), *rows.drop("seq_no").columns)
 
 
-def training_table(archive: DataFrame) -> DataFrame:
+def training_table(archive: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
     """The :func:`complete_rows` of an archive with their split."""
-    return with_split(complete_rows(archive))
+    return with_split(complete_rows(archive, values))
 
 
 def residual_status(train_rows: Column, test_rows: Column) -> Column:

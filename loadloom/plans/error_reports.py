@@ -50,6 +50,11 @@ def error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.by_hour_of_day(_export(spark, data_dir))
 
 
+def load_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each state's load follows the temperature in the export, and its forecast with it."""
+    return accuracy.by_temperature(_export(spark, data_dir))
+
+
 def error_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of each state's absolute and percentage error in the export."""
     return accuracy.error_boxes(_export(spark, data_dir))

@@ -18,9 +18,9 @@ from loadloom.schema import (
     TEMPERATURE_CHANGE,
     TIME,
 )
-from loadloom.sources.folders import Folder
+from loadloom.sources.folders import Run
 from loadloom.sources.partitioned import DatedTable, dates_of
-from loadloom.sources.scratch import checkpointed, scratch_folder
+from loadloom.sources.scratch import checkpointed, scratch_run
 from loadloom.sources.tables import read_table
 
 TEMPERATURE_CHANGE_ROWS = 6
@@ -48,7 +48,7 @@ def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def temp_change_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature change over six rows beside the one that the sender gave."""
     archive = read_table(spark, data_dir, "load_history")
-    rows = lags.with_earlier_value(
+    rows = lags.with_lag(
         keyed(archive), hot_states(archive), TEMPERATURE, TEMPERATURE_CHANGE_ROWS, "earlier"
     )
     change = F.coalesce(F.col(TEMPERATURE) - F.col("earlier"), F.lit(0.0))
@@ -79,12 +79,13 @@ def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each state loses rows on the way to training, and whether it can get a model."""
     archive = read_table(spark, data_dir, "load_history")
-    return training_table.row_funnel(archive, training_table.training_table(archive))
+    return training_table.row_funnel(archive, training_table.training_table(archive, values=()))
 
 
 def state_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each training row as a one-hot vector learned from the train split."""
-    encoded = training_table.with_one_hot_state(training_feature_table(spark, data_dir))
+    table = training_table.training_table(read_table(spark, data_dir, "load_history"), values=())
+    encoded = training_table.with_one_hot_state(table)
     return encoded.select("seq_no", "split_name", STATE, "vector_size", "hot_index")
 
 
@@ -102,8 +103,8 @@ class FeatureTable:
         f" gross_load_mw double, {FEATURES_DDL}, date string"
     )
 
-    def __init__(self, folder: Folder):
-        self._table = DatedTable(folder, self._SCHEMA)
+    def __init__(self, run: Run):
+        self._table = DatedTable(run.folder("feature_table"), self._SCHEMA)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("date")
@@ -143,7 +144,7 @@ class FeatureTable:
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table of the archive after the following week was added to it."""
-    folder = scratch_folder(spark, "features")
-    FeatureTable(folder).add(read_table(spark, data_dir, "load_history"), "archive")
-    FeatureTable(folder).add(read_table(spark, data_dir, "warmup_history"), "new")
-    return FeatureTable(folder).read()
+    run = scratch_run(spark, "features")
+    FeatureTable(run).add(read_table(spark, data_dir, "load_history"), "archive")
+    FeatureTable(run).add(read_table(spark, data_dir, "warmup_history"), "new")
+    return FeatureTable(run).read()

@@ -58,6 +58,16 @@ def rmse_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.withColumnsRenamed(names).unpivot(STATE, [*names.values()], "model_name", "rmse")
 
 
+def actual_vs_predicted_grid(spark: SparkSession, data_dir: str, cell_mw: int = 100) -> DataFrame:
+    """The global model's test predictions against the actuals, counted in squares to plot."""
+    return evaluation.scatter_cells(_scored(spark, data_dir, "test"), cell_mw)
+
+
+def first_test_week_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual, global and corrected load over every state's first test week."""
+    return evaluation.first_days(_scored(spark, data_dir, "test"))
+
+
 def best_state_test_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first test week of the state whose residual model helps most."""
     return evaluation.first_days_of_best_state(_scored(spark, data_dir, "test"))
@@ -73,5 +83,5 @@ def residual_gate_review(
     kept = state_trees.usable_models(registry).join(verdicts.where("is_kept"), STATE, "left_semi")
     output_dir = output_dir or scratch_folder(spark, "registry").path
     path = table_folder(spark, output_dir, "state_models").path
-    kept.select(*registry.columns).write.parquet(path, mode="overwrite")
+    kept.select(*registry.columns).write.parquet(path)
     return verdicts

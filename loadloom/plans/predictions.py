@@ -25,7 +25,7 @@ from loadloom.schema import (
     TIME,
     TIME_TEXT,
 )
-from loadloom.sources.csv import read_csv, write_csv
+from loadloom.sources.csv import csv_writer, read_csv
 from loadloom.sources.folders import Folder, Run
 from loadloom.sources.partitioned import write_partitioned
 from loadloom.sources.scratch import scratch_folder, scratch_run
@@ -51,8 +51,9 @@ def score_clean_table(run: Run, models: Models, messages: DataFrame | None = Non
     featured = lags.with_features(inputs, hot_states(clean), order, load=f"{LOAD}_imputed")
     scored = models.score(lags.with_daily_fallback(featured))
     columns = ["msg_offset", *BASE, TIME, *FEATURES, *SCORES, *cleaning.PARTITIONS]
-    path = run.folder("predictions").path
-    table = write_partitioned(scored.select(*columns), path, cleaning.PARTITIONS)
+    rows, path = scored.select(*columns), run.folder("predictions").path
+    write_partitioned(rows, path, cleaning.PARTITIONS)
+    table = run.spark.read.schema(rows.schema).parquet(path)
     if log.isEnabledFor(logging.INFO):
         log.info("%d clean rows, %d with enough history to score", clean.count(), table.count())
     return table
@@ -93,7 +94,7 @@ def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFram
 def export_scored(scored: DataFrame, run: Run, single_file: bool = False) -> DataFrame:
     """Overwrite the run's CSV export with the columns of the error analysis, and read it back."""
     rows, path = scored.select(*EXPORTED), run.folder("export").path
-    write_csv(rows, path, single_file)
+    csv_writer(rows, single_file).save(path, mode="overwrite")
     return read_csv(run.spark, path, rows.schema)
 
 

@@ -9,7 +9,9 @@ lost AS (
     SELECT *, epoch(hour) - 3600 * row_number() OVER (PARTITION BY state_code ORDER BY hour) AS run
     FROM (SELECT state_code, unnest(grid) AS hour FROM spans EXCEPT FROM seen)
 ),
-runs AS (SELECT state_code, count(*) AS hours, min(hour) AS start FROM lost GROUP BY state_code, run),
+runs AS (
+    SELECT state_code, count(*) AS hours, min(hour) AS start FROM lost GROUP BY state_code, run
+),
 outages AS (
     SELECT state_code, sum(hours)::BIGINT AS total, max(hours) AS longest,
            first(start ORDER BY hours DESC, start) AS longest_gap_start

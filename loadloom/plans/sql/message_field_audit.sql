@@ -1,6 +1,6 @@
 WITH fields AS (
     SELECT unnest({{wire_keys}}[3:]) AS wire_key, unnest(cells[3:]) AS cell, document,
-           unnest([numbers[3]] || integers[4:7] || numbers[8:]) AS parsed
+           unnest(integers[3:]) AS whole
     FROM {{decoded_messages}}
     WHERE document IS NOT NULL
 ),
@@ -10,7 +10,10 @@ classified AS (
                 WHEN cell IS NULL THEN 'null'
                 WHEN cell = 'NaN' THEN 'nan'
                 WHEN cell = '' THEN 'empty'
-                WHEN parsed IS NOT NULL THEN 'ok' ELSE 'unreadable' END AS outcome
+                WHEN whole IS NOT NULL THEN 'ok'
+                WHEN list_contains({{wire_keys}}[4:7], wire_key) THEN 'unreadable'
+                WHEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN 'ok'
+                ELSE 'unreadable' END AS outcome
     FROM fields
 )
 SELECT wire_key,

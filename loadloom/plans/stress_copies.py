@@ -5,41 +5,42 @@ from pyspark.sql import functions as F
 
 from loadloom.operators import distributions, stress
 from loadloom.schema import BASE, LOAD, MEASURES, STATE, TIME_TEXT
-from loadloom.sources.csv import read_csv, with_wire_header, write_csv
-from loadloom.sources.folders import Folder
-from loadloom.sources.scratch import scratch_folder
+from loadloom.sources.csv import csv_writer, read_csv, with_wire_header
+from loadloom.sources.folders import Run
+from loadloom.sources.scratch import scratch_run
 from loadloom.sources.tables import READINGS_DDL, read_table
 
 
-def write_copy(readings: DataFrame, output: Folder) -> DataFrame:
-    """Write the base columns as a CSV archive, and return it as read back."""
-    write_csv(with_wire_header(readings.select("seq_no", *BASE)), output.path)
-    return read_csv(output.spark, output.path, READINGS_DDL)
+def write_copy(readings: DataFrame, run: Run) -> DataFrame:
+    """Write the base columns as the run's ``stressed`` CSV archive, and return it as read back."""
+    path = run.folder("stressed").path
+    csv_writer(with_wire_header(readings.select("seq_no", *BASE))).save(path, mode="overwrite")
+    return read_csv(run.spark, path, READINGS_DDL)
 
 
-def write_stress_copy(archive: DataFrame, output: Folder) -> DataFrame:
+def write_stress_copy(archive: DataFrame, run: Run) -> DataFrame:
     """Write a copy that gets outliers first and blanks second, and return it as read back."""
-    return write_copy(stress.with_blanks(stress.with_outliers(archive)), output)
+    return write_copy(stress.with_blanks(stress.with_outliers(archive)), run)
 
 
 def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy in which a few loads spike or drop, and show what became of each row."""
     changed = stress.with_outliers(read_table(spark, data_dir, "load_history", spread=True))
-    write_copy(changed, scratch_folder(spark, "outliers"))
+    write_copy(changed, scratch_run(spark, "outliers"))
     return changed.select("seq_no", STATE, TIME_TEXT, "original_load_mw", "factor", LOAD)
 
 
 def inject_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy in which a few readings are blank, and show what became of each row."""
     changed = stress.with_blanks(read_table(spark, data_dir, "load_history", spread=True))
-    write_copy(changed, scratch_folder(spark, "blanks"))
+    write_copy(changed, scratch_run(spark, "blanks"))
     return changed.select("seq_no", STATE, TIME_TEXT, "load_blanked", "weather_blanked", *MEASURES)
 
 
 def stress_copy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and spread of each measure in the archive and in its stress-test copy."""
     archive = read_table(spark, data_dir, "load_history", spread=True)
-    copy = write_stress_copy(archive, scratch_folder(spark, "stressed"))
+    copy = write_stress_copy(archive, scratch_run(spark, "stressed"))
     original, stressed = (
         distributions.moments(rows, MEASURES).select(
             "column_name",
@@ -50,3 +51,14 @@ def stress_copy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         for label, rows in (("original", archive), ("stressed", copy))
     )
     return original.join(stressed, "column_name")
+
+
+def stress_load_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """The distribution of the loads in the archive and in its stress-test copy."""
+    archive = read_table(spark, data_dir, "load_history")
+    copy = stress.with_blanks(stress.with_outliers(archive))
+    original, stressed = (
+        distributions.histogram(rows, LOAD, bins).select(F.lit(label).alias("copy_name"), "*")
+        for label, rows in (("original", archive), ("stressed", copy))
+    )
+    return original.union(stressed)

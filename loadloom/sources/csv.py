@@ -2,11 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.functions.values import parse_as
+from loadloom.functions.wire import base_columns
 from loadloom.operators.ordering import with_position
 from loadloom.operators.readings import blank_missing
 from loadloom.schema import BASE, WIRE_KEY, WIRE_TYPES
@@ -21,10 +21,8 @@ _DIALECT = {
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(
-    rows: DataFrame, path: str, single_file: bool = False, partition_by: Iterable[str] = ()
-) -> None:
-    """Overwrite a folder with headed CSV; missing measures become empty fields.
+def csv_writer(rows: DataFrame, single_file: bool = False) -> DataFrameWriter:
+    """A writer of headed CSV, in which missing measures are empty fields.
 
     ``single_file`` is for tools that can't read a folder. It writes through one task.
     """
@@ -33,7 +31,7 @@ def write_csv(
         writer = rows.repartition(1).write
     else:
         writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.options(**_DIALECT).partitionBy(*partition_by).csv(path, mode="overwrite")
+    return writer.format("csv").options(**_DIALECT)
 
 
 def with_wire_header(rows: DataFrame) -> DataFrame:
@@ -44,13 +42,13 @@ def with_wire_header(rows: DataFrame) -> DataFrame:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, nested: bool = False
 ) -> DataFrame:
-    """Read back what :func:`write_csv` wrote to a folder or, if ``nested``, to its subfolders."""
+    """Read back what a :func:`csv_writer` put in a folder or, if ``nested``, in its subfolders."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True)
     return reader.csv(path, recursiveFileLookup=nested)
 
 
 def stream_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Follow a folder or pattern of files that :func:`write_csv` keeps adding to."""
+    """Follow a folder or pattern of files that a :func:`csv_writer` keeps adding to."""
     return spark.readStream.schema(schema).options(**_DIALECT, multiLine=True).csv(path)
 
 
@@ -71,7 +69,7 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.options(**_DIALECT, enforceSchema=False)
     text = reader.csv(path)
     require_columns(text, WIRE_TYPES)
-    typed = [parse_as(F.col(key), kind).alias(key.lower()) for key, kind in WIRE_TYPES.items()]
+    typed = base_columns(F.col)
     if "seq_no" in text.columns:
         own = reader.csv(path, text.schema, multiLine=True)
         return own.select(F.col("seq_no").cast("bigint"), *typed)

@@ -74,8 +74,12 @@ class Folder:
         if target.exists():
             return False
         draft = self / f"_draft-{uuid.uuid4().hex}"
-        write(draft.path)
-        draft.rename(target)
+        try:
+            write(draft.path)
+            draft.rename(target)
+        except Exception:
+            self._files.delete(draft._location, True)
+            raise
         return True
 
 

@@ -15,10 +15,9 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def write_partitioned(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    """Overwrite a partitioned table and return it as stored."""
+def write_partitioned(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Overwrite a partitioned table."""
     clustered(rows, columns).write.partitionBy(*columns).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 class DatedTable:

@@ -31,7 +31,7 @@ SCHEMAS = {
     "state_models": f"file_name string, trees array<{NODES_DDL}>",
 }
 
-_BYTES_PER_CORE = 8 << 20
+_BYTES_PER_CORE = 2 << 20
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:

@@ -16,7 +16,8 @@ PARTITIONS = ("date", "hour")
 _CLEAN_DDL = ", ".join(
     [
         f"msg_offset bigint, {BASE_DDL}",
-        *(f"{name}_{form} double" for form in ("clipped", "imputed") for name in decoding.PLAUSIBLE),
+        *(f"{name}_clipped double" for name in decoding.PLAUSIBLE),
+        *(f"{name}_imputed double" for name in decoding.PLAUSIBLE),
         "load_anomaly_flag int, weather_anomaly_flag int",
         "event_time timestamp, date string, hour string",
     ]

@@ -51,6 +51,11 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"
 
 
+def read_batches(folder: Folder, schema: str) -> DataFrame:
+    """The Parquet rows that all micro-batches have published in a folder."""
+    return folder.spark.read.schema(schema).parquet(folder.path, recursiveFileLookup=True)
+
+
 class Carryover:
     """Rows that each micro-batch leaves for the next, as a table in the query's checkpoint.
 

@@ -5,7 +5,8 @@ names AS (
 ),
 pairs AS (
     SELECT msg_offset, unnest((FROM names)) AS feature_name, unnest(xs) AS x, unnest(ys) AS y
-    FROM (SELECT msg_offset, list_value(*COLUMNS('^load_(lag|roll)_')) AS xs FROM {{online_features}})
+    FROM (SELECT msg_offset, list_value(*COLUMNS('^load_(lag|roll)_')) AS xs
+          FROM {{online_features}})
     JOIN (SELECT msg_offset, list_value(*COLUMNS('^load_(lag|roll)_')) AS ys FROM offline)
     USING (msg_offset)
 )

@@ -17,6 +17,7 @@ predecessors AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (back), back[1] AS load_lag_1h, back[2] AS load_lag_2h, back[3] AS load_lag_3h,
-       back[24] AS load_lag_24h, back[168] AS load_lag_168h, list_avg(back[:3]) AS load_roll_mean_3h,
-       list_avg(back[:24]) AS load_roll_mean_24h, list_avg(back[:168]) AS load_roll_mean_168h
+       back[24] AS load_lag_24h, back[168] AS load_lag_168h,
+       list_avg(back[:3]) AS load_roll_mean_3h, list_avg(back[:24]) AS load_roll_mean_24h,
+       list_avg(back[:168]) AS load_roll_mean_168h
 FROM predecessors

@@ -19,7 +19,14 @@ from loadloom.sources.folders import Run
 from loadloom.sources.partitioned import DatedTable, dates_of
 from loadloom.sources.scratch import checkpointed, scratch_run
 from loadloom.sources.tables import as_scored, stream_table
-from loadloom.streaming.runtime import Carryover, batch_name, finish, start, start_batches
+from loadloom.streaming.runtime import (
+    Carryover,
+    batch_name,
+    finish,
+    read_batches,
+    start,
+    start_batches,
+)
 
 ROWS_PER_BATCH = 36
 
@@ -185,7 +192,7 @@ def start_count_batches(
                 F.min("seq_no").alias("first_seq_no"),
                 F.max("seq_no").alias("last_seq_no"),
                 F.size(F.collect_set(STATE)).alias("states"),
-                F.avg(present(F.col(PREDICTION))).alias("mean_prediction_mw"),
+                F.avg(present(PREDICTION)).alias("mean_prediction_mw"),
             )
         )
         output.publish_once(batch_name(batch_id), full.write.parquet)
@@ -200,8 +207,7 @@ def read_count_batches(run: Run) -> DataFrame:
         "batch_no bigint, first_seq_no bigint, last_seq_no bigint, states int,"
         " mean_prediction_mw double"
     )
-    path = run.folder("count_batches").path
-    return run.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    return read_batches(run.folder("count_batches"), schema)
 
 
 def stream_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Small tables with every kind of odd row. All values, the corrupted ones too, are made up."""
 
-import json
 import math
 import random
 
@@ -23,7 +22,8 @@ BAD_TIMES = (
     "2020-02-11 10:00:00\n",
     "2020-02-11 10:00:00.0",
 )
-ODD_CELLS = ("", " 7 ", "+7", "7.0", "1e1", "NaN", "inf", "1d", "0x10", "1,5", "٧", "3000000000")
+ODD_CELLS = "| 7 |+7|7.0|1e1|1e999|NaN|inf|1d|0x10|1,5|٧|3000000000".split("|")
+ODD_VALUES = (*ODD_CELLS, 7.0, True, [1], {"a": 1}, 2**31)
 BAD_PAYLOADS = (None, "", " ", "null", "42", "[]", "{}", '[{"State_Code": "A"}]', '"text"', "ping")
 
 
@@ -98,16 +98,17 @@ def _predicted(rng: random.Random, row: dict) -> dict:
 
 def _spot_reading(rng: random.Random, number: int) -> dict:
     time = rng.choice(BAD_TIMES) if number % 9 == 0 else time_text(number / 3600)
-    demand = rng.choice([math.nan, 17, rng.random(), 1e22])
-    return {"state": rng.choice(STATES), "timestamp": time, "demand_mw": demand, "renewable_share": 2}
+    state, demand = rng.choice(STATES), rng.choice([math.nan, 17, rng.random(), 1e22])
+    return {"state": state, "timestamp": time, "demand_mw": demand, "renewable_share": 2}
 
 
 def _messages(rng: random.Random, rows: list[dict]) -> list[dict]:
     messages = []
     for number, row in enumerate(rows):
-        row = {k: None if v in (math.inf, -math.inf) else v for k, v in row.items() if k != "seq_no"}
+        row = {k: None if v in (math.inf, -math.inf) else v for k, v in row.items()}
+        row.pop("seq_no", None)
         if rng.random() < 0.1:
-            row[rng.choice(list(row)[2:])] = rng.choice([*ODD_CELLS, 7.0, True, [1], {"a": 1}, 2**31])
+            row[rng.choice(list(row)[2:])] = rng.choice(ODD_VALUES)
         if rng.random() < 0.05:
             del row[rng.choice(list(row))]
         if rng.random() < 0.02:

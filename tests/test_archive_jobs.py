@@ -22,7 +22,7 @@ from tests.helpers import START, assert_same, by_sql, column, frame, reading, re
 
 
 def six_hours(spark):
-    rows = [reading(10 * hour + n, state, hour) for hour in range(6) for n, state in enumerate("AB")]
+    rows = [reading(10 * hour + n, "AB"[n], hour) for hour in range(6) for n in (0, 1)]
     return frame(spark, [*rows[::-1], reading(99, "A", 0, timestamp_utc="soon")])
 
 
@@ -30,35 +30,35 @@ def data_files(folder) -> set[Path]:
     return set(Path(folder.path).rglob("part-*"))
 
 
-def test_split_leaves_out_the_times_between_seed_and_stream(spark, folder):
-    rows = archive.split_archive(six_hours(spark), folder, history_hours=2, start_index=5)
+def test_split_leaves_out_the_times_between_seed_and_stream(spark, run):
+    rows = archive.split_archive(six_hours(spark), run, history_hours=2, start_index=5)
     assert {(row.subset, row.time_index) for row in rows.collect()} == {
         ("history", 0),
         ("history", 1),
         ("stream", 5),
         ("rejected", None),
     }
-    seed = read_readings_csv(spark, f"{folder.path}/subset=history")
+    seed = read_readings_csv(spark, f"{run.folder('split').path}/subset=history")
     assert column(seed, "seq_no") == [0, 1, 10, 11]
-    only_seed = archive.split_archive(six_hours(spark), folder, 2, 2, seed_only=True)
+    only_seed = archive.split_archive(six_hours(spark), run, 2, 2, seed_only=True)
     assert set(column(only_seed, "subset")) == {"history", "rejected"}
 
 
-def test_split_refuses_bad_input_and_parameters(spark, folder):
+def test_split_refuses_bad_input_and_parameters(spark, run):
     rows = six_hours(spark)
     with pytest.raises(ValueError, match="required columns avg_temp_c"):
-        archive.split_archive(rows.drop("avg_temp_c"), folder, 1, 1)
+        archive.split_archive(rows.drop("avg_temp_c"), run, 1, 1)
     with pytest.raises(ValueError, match="history_hours"):
-        archive.split_archive(rows, folder, 3, 2)
+        archive.split_archive(rows, run, 3, 2)
     with pytest.raises(ValueError, match="beyond the archive's 6 times"):
-        archive.split_archive(rows, folder, 1, 7)
-    assert not folder.exists()
+        archive.split_archive(rows, run, 1, 7)
+    assert not run.output.exists()
 
 
-def test_split_warns_only_of_an_irregular_archive(spark, folder, caplog):
-    archive.split_archive(six_hours(spark), folder, 6, 6)
+def test_split_warns_only_of_an_irregular_archive(spark, run, caplog):
+    archive.split_archive(six_hours(spark), run, 6, 6)
     assert not [record for record in caplog.records if record.levelno >= logging.WARNING]
-    archive.split_archive(six_hours(spark).where("seq_no NOT IN (0, 20, 21)"), folder, 1, 1)
+    archive.split_archive(six_hours(spark).where("seq_no NOT IN (0, 20, 21)"), run, 1, 1)
     assert "between 1 and 2 rows" in caplog.text and "1 steps" in caplog.text
 
 
@@ -117,10 +117,10 @@ def test_kafka_address_gives_connector_options_and_unique_offsets(spark, run):
     assert column(from_records(got), "payload") == ["é"] * 3
 
 
-def test_range_scan_reads_only_the_dates_in_range(spark, folder):
+def test_range_scan_reads_only_the_dates_in_range(spark, run):
     rows = [reading(n, "AB"[n % 2], 6 * n, float(n)) for n in range(16)]
-    table = archive.store_by_date(frame(spark, rows), folder, by_hour=True)
-    for path in data_files(folder):
+    table = archive.store_by_date(frame(spark, rows), run, by_hour=True)
+    for path in data_files(run.output):
         if "date=2020-02-11" not in str(path) and "date=2020-02-12" not in str(path):
             # Made-up damage: the scan fails if it opens this file.
             path.write_text("not parquet")
@@ -130,10 +130,10 @@ def test_range_scan_reads_only_the_dates_in_range(spark, folder):
     assert column(chosen, "hour", "seq_no") == ["06", "18", "06"]
 
 
-def test_backfill_accounts_for_every_line_and_can_be_repeated(spark, awkward_dir, folder):
+def test_backfill_accounts_for_every_line_and_can_be_repeated(spark, awkward_dir, run):
     files = read_table(spark, awkward_dir, "csv_files")
-    accepted = archive.ingest_files(files, folder)
-    rejected = spark.read.parquet(f"{folder.path}/rejected")
+    accepted = archive.ingest_files(files, run)
+    rejected = spark.read.parquet(run.folder("not_ingested").path)
     checked = backfill.check_files(files)
     lines = sum(column(checked.where("status = 'ok'"), "data_lines"))
     assert accepted.count() + rejected.where("row_no IS NOT NULL").count() == lines
@@ -141,8 +141,8 @@ def test_backfill_accounts_for_every_line_and_can_be_repeated(spark, awkward_dir
         checked.where("status <> 'ok'"), "status"
     )
     history = read_table(spark, awkward_dir, "load_history")
-    once = archive.merge_backfill(history, accepted, folder / "keyed").toArrow()
-    assert_same(archive.merge_backfill(history, accepted, folder / "keyed"), once)
+    once = archive.merge_backfill(history, accepted, run).toArrow()
+    assert_same(archive.merge_backfill(history, accepted, run), once)
 
 
 def test_an_interrupted_change_is_finished_and_a_repeated_batch_skipped(spark, folder, monkeypatch):
@@ -171,14 +171,14 @@ def test_an_interrupted_change_is_finished_and_a_repeated_batch_skipped(spark, f
     assert column(DatedTable(folder, schema).read(), "n", "date") == [11, 1, 10]
 
 
-def test_feature_table_rewrites_only_the_dates_that_a_late_row_changes(spark, folder):
+def test_feature_table_rewrites_only_the_dates_that_a_late_row_changes(spark, run):
     rows = [reading(n, state, n % 500, n * 1.5) for n, state in enumerate("A" * 500 + "B" * 500)]
     late = [reading(5000, "A", 100.5, 7.0), reading(5001, "new", 600)]
-    table = FeatureTable(folder)
+    table = FeatureTable(run)
     table.add(frame(spark, rows), "archive")
-    before = data_files(folder / "current")
+    before = data_files(run.folder("feature_table") / "current")
     table.add(frame(spark, late), "new")
-    after = data_files(folder / "current")
+    after = data_files(run.folder("feature_table") / "current")
 
     changed_days = [*range(100 // 24, (100 + 168) // 24 + 1), 600 // 24]
     expected = {f"date={time_text(24 * day)[:10]}" for day in changed_days}
@@ -186,7 +186,7 @@ def test_feature_table_rewrites_only_the_dates_that_a_late_row_changes(spark, fo
     rebuilt = lags.featured_readings(frame(spark, rows + late))
     assert_same(table.read().select("seq_no", *FEATURES), rebuilt.select("seq_no", *FEATURES))
     table.add(frame(spark, late), "new")
-    assert data_files(folder / "current") == after
+    assert data_files(run.folder("feature_table") / "current") == after
 
 
 def test_export_overwrites_and_can_be_one_headed_file(spark, awkward_dir, run):
@@ -205,7 +205,7 @@ def test_a_failed_draft_is_never_published(folder):
 
     with pytest.raises(OSError):
         folder.publish_once("one", fail)
-    assert not (folder / "one").exists()
+    assert folder.names() == []
     assert folder.publish_once("one", lambda path: Path(path).mkdir())
     assert not folder.publish_once("one", fail)
 

@@ -63,7 +63,7 @@ def test_table_commands_write_under_the_run_id(command, run, archive_csv, small_
     command(f"stress {readings}")
     command(f"add-features {readings} --origin archive")
     command(f"backfill {readings} --files {small_dir}/csv_files.parquet")
-    names = ("backfill", "dated", "feature_table", "keyed", "stressed")
+    names = ("dated", "feature_table", "ingested", "keyed", "not_ingested", "stressed")
     assert run.output.names() == [f"{name}_r7" for name in names]
 
 

@@ -135,18 +135,19 @@ def test_choice_depends_on_the_seed_alone_and_takes_at_least_one_row(spark, stra
     def choice(rows, fraction, seed):
         return column(rows.where(stress.chosen(rows, fraction, "test", seed)), "seq_no")
 
-    rows, dealt = (s.range(100).toDF("seq_no").repartition(n) for s, n in ((spark, 1), (strained, 7)))
+    rows = spark.range(100).toDF("seq_no")
+    dealt = strained.range(100).toDF("seq_no").repartition(7)
     assert len(choice(rows, 0.29, 1)) == 29
     assert choice(rows, 0.29, 1) == choice(dealt, 0.29, 1) != choice(rows, 0.29, 2)
     assert len(choice(rows, 0.0001, 1)) == 1
 
 
-def test_stress_copy_is_an_archive_that_the_comparison_describes(spark, awkward_dir, folder):
+def test_stress_copy_is_an_archive_that_the_comparison_describes(spark, awkward_dir, run):
     archive = read_table(spark, awkward_dir, "load_history")
-    stress_copies.write_stress_copy(archive, folder)
+    stress_copies.write_stress_copy(archive, run)
     frames = {
         "original": by_sql("archive_rows", awkward_dir).to_pandas(),
-        "stressed": read_readings_csv(spark, folder.path).toArrow().to_pandas(),
+        "stressed": read_readings_csv(spark, run.folder("stressed").path).toArrow().to_pandas(),
     }
     assert len(frames["stressed"]) == len(frames["original"])
     for row in records(stress_copies.stress_copy_comparison(spark, awkward_dir)):
@@ -157,6 +158,15 @@ def test_stress_copy_is_an_archive_that_the_comparison_describes(spark, awkward_
             assert figures == pytest.approx([values.count(), values.mean(), values.std()])
 
 
+def test_stress_histograms_count_each_copys_own_loads(spark, sample_dir, run):
+    archive = read_table(spark, sample_dir, "load_history")
+    bins = records(stress_copies.stress_load_histograms(spark, sample_dir), "bin_no")
+    copies = {"original": archive, "stressed": stress_copies.write_stress_copy(archive, run)}
+    for name, rows in copies.items():
+        counts, _ = np.histogram(rows.select(LOAD).toArrow().to_pandas().dropna(), bins=50)
+        assert [row["n"] for row in bins if row["copy_name"] == name] == list(counts)
+
+
 def test_estimates_of_empty_tables(spark, empty_dir):
     assert column(statistics.approx_measure_quartiles(spark, empty_dir), "estimate") == [None] * 18
     assert audits.approx_distinct_counts(spark, empty_dir).collect() == [("all", 0, 0, 0)]

@@ -82,7 +82,8 @@ def test_running_totals_equal_one_window_per_key(either):
             "total": F.sum("weight").over(key),
         }
     )
-    totals = ordering.with_running_total(rows, ["key"], ["time", "id"], F.col("weight"))
+    hot = HotKeys.of(rows, ["key"])
+    totals = ordering.with_running_total(rows, hot, ["time", "id"], F.col("weight"))
     assert_same(totals, expected)
 
 

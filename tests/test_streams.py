@@ -76,7 +76,8 @@ def counted(stream, data_dir, run):
 
 def delivered(stream, data_dir, run):
     courier = Courier(FolderReceiver(run.folder("deliveries")))
-    finish(feed.start_feed(as_scored(stream), feed.read_directory(run.spark, data_dir), courier, run))
+    directory = feed.read_directory(run.spark, data_dir)
+    finish(feed.start_feed(as_scored(stream), directory, courier, run))
     return feed.read_deliveries(run.folder("deliveries"))
 
 
@@ -142,14 +143,16 @@ def test_scorer_runs_without_a_seed_and_keeps_a_bounded_history(awkward_dir, top
     no_load = reading(2, "A", 2)
     del no_load["gross_load_mw"]
     first = [reading(0, "A", 0, 5.0), reading(1, "A", 1, math.nan), no_load]
-    send(tmp_path, *first, *(reading(n, "A", n) for n in range(3, 300)), reading(300, None, 0))
+    others = [reading(300, None, 0), reading(301, "no model", 0)]
+    send(tmp_path, *first, *(reading(n, "A", n) for n in range(3, 300)), *others)
     finish(scoring.start_scoring(topic.subscribe(), None, Models.load(run.spark, awkward_dir), run))
 
     assert column(scoring.read_log(run), "load_lag_1h", "msg_offset")[:4] == [0.0, 5.0, None, 0.0]
     rejects = run.spark.read.parquet(f"{run.folder('prediction_log_rejected').path}/batch-*")
     assert column(rejects, "reason") == ["no_state"]
     kept = Carryover(run.checkpoint("prediction_log"), history.ENTRY_DDL).before(1)
-    assert column(kept, "arrival") == list(range(80, 300))
+    assert column(kept, "arrival") == [*range(80, 300), 301]
+    assert scoring.uncorrected_states(run).collect() == [("no model", 1)]
 
 
 def test_latest_skips_only_what_was_there_at_the_first_start(topic, run, tmp_path):
@@ -268,8 +271,8 @@ def test_stages_continue_after_a_stop_and_deliver_each_row_once(spark, awkward_d
     flaky = Flaky(tmp_path)
     rows = [reading(n, None if n == 2999 else "ABCDE"[n % 5], n // 5) for n in range(3000)]
     archive, directory = frame(spark, rows), feed.read_directory(spark, awkward_dir)
-    models = Models.load(spark, awkward_dir)
-    stages = partial(services.run_stages, archive, models, directory, Courier(flaky.receiver()), run)
+    models, courier = Models.load(spark, awkward_dir), Courier(flaky.receiver())
+    stages = partial(services.run_stages, archive, models, directory, courier, run)
     with pytest.raises(StreamingQueryException, match="no route"):
         stages()
     flaky.outage.unlink()
