@@ -155,7 +155,7 @@ def watch(run, topic, demand=False, latest=False, every=None):
 def clean(run, topic, latest=False, max_offsets=None, every=None):
     """Clean the load topic into a partitioned table, with a quarantine for bad messages."""
     stream = _subscribe(run, topic, "clean", latest, max_offsets)
-    finish(*cleaning.start_cleaning(stream, run, every))
+    finish(cleaning.start_cleaning(stream, run, every))
 
 
 def summarise(run, topic, max_offsets=None, every=None):

@@ -15,19 +15,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.models.forest import Forest
-from loadloom.schema import FEATURES, MODEL_INPUTS
+from loadloom.schema import FEATURES, LAG_COLUMN, MODEL_INPUTS
 from loadloom.sources.tables import SCHEMAS, table_folder
 
 # Every task gets a copy of the model, so a larger file than this is refused.
 MAX_MODEL_BYTES = 256 << 20
 
+_SPIKE_SHARE = 0.25
 _SCHEMA = f"{SCHEMAS['global_model']}, is_relative boolean"
 
 
 def with_anchor(rows: DataFrame) -> DataFrame:
-    """Add ``anchor``: the first load feature that is neither missing nor 0, else 0."""
+    """Add ``anchor``: the latest load that can be trusted.
+
+    That is the first load feature that is neither missing nor 0, else 0. If it is a spike, far
+    from the median of the last three loads, that median takes its place.
+    """
+    first, second, third = (LAG_COLUMN[back] for back in (1, 2, 3))
     usable = ", ".join(f"nullif({name}, 0D)" for name in FEATURES)
-    return rows.withColumn("anchor", F.expr(f"coalesce({usable}, 0D)"))
+    median = f"greatest(least({first}, {second}), least(greatest({first}, {second}), {third}))"
+    is_spike = f"_median <> 0 AND abs(_latest - _median) > {_SPIKE_SHARE}D * abs(_median)"
+    candidates = rows.selectExpr("*", f"coalesce({usable}, 0D) AS _latest", f"{median} AS _median")
+    return candidates.select(*rows.columns, F.expr(f"if({is_spike}, _median, _latest) AS anchor"))
 
 
 def percent_above_anchor(name: str) -> Column:

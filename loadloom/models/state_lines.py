@@ -6,13 +6,13 @@ states are fitted in one pass and no state's rows ever meet in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.operators.messages import PLAUSIBLE
@@ -28,30 +28,35 @@ _FIT_DDL = "intercept double, centers array<double>, weights array<double>"
 _PENALTY = 0.001
 # Loads enter as their distance from the global prediction, in shares of the state's level.
 _LEVEL = "coalesce(abs(load_roll_mean_168h), abs(global_pred))"
+_DEVIATIONS = (-0.5, 0.5)
+# Each term is limited to a range, so that one faulty reading can't tilt a whole fit.
+_LIMITS = {
+    **{f"_off_{name}": _DEVIATIONS for name in FEATURES},
+    "is_weekend": (0.0, 1.0),
+    "is_holiday_state": (0.0, 1.0),
+    TEMPERATURE: PLAUSIBLE[TEMPERATURE],
+    TEMPERATURE_CHANGE: (-30.0, 30.0),
+    HUMIDITY: PLAUSIBLE[HUMIDITY],
+}
 
 
-def _limited(value: str, low: float, high: float) -> str:
-    return f"if({value} is null, null, least(greatest({value}, {low}D), {high}D))"
+def _limited(name: str, low: float, high: float) -> str:
+    return f"if({name} < {low}D, {low}D, if({name} > {high}D, {high}D, {name}))"
 
 
-def _deviation(load: str) -> str:
-    return _limited(f"try_divide({load} - global_pred, {_LEVEL})", -0.5, 0.5)
-
-
-# Every term is limited to a range, so that one faulty reading can't tilt a whole fit.
 _TERMS = (
-    *(_deviation(name) for name in FEATURES),
-    *(f"{wave}(pi() * {k} * hour_of_day / 12)" for k in (1, 2, 3, 4) for wave in ("sin", "cos")),
-    _limited("is_weekend", 0.0, 1.0),
-    _limited("is_holiday_state", 0.0, 1.0),
-    _limited(TEMPERATURE, *PLAUSIBLE[TEMPERATURE]),
-    _limited(TEMPERATURE_CHANGE, -30.0, 30.0),
-    _limited(HUMIDITY, *PLAUSIBLE[HUMIDITY]),
+    *(_limited(name, *limits) for name, limits in _LIMITS.items()),
+    *(f"{wave}(pi() * {k} / 12 * hour_of_day)" for k in (1, 2, 3, 4) for wave in ("sin", "cos")),
 )
 # A row of the fit is a one, the terms and the target.
 _WIDTH = len(_TERMS) + 2
 
 
+def _with_deviations(rows: DataFrame, loads: Sequence[str]) -> DataFrame:
+    shares = (f"try_divide({name} - global_pred, _level) AS _off_{name}" for name in loads)
+    return rows.selectExpr("*", f"{_LEVEL} AS _level").selectExpr("*", *shares)
+
+
 @dataclass(frozen=True)
 class LinearCorrections:
     """A ridge regression per state, of the global model's residual on the model inputs."""
@@ -61,9 +66,12 @@ class LinearCorrections:
     @classmethod
     def fit(cls, rows: DataFrame, states: DataFrame) -> LinearCorrections:
         """Fit each of the ``states`` on all its rows, which hold the inputs and ``global_pred``."""
-        cells = ", ".join(f"coalesce({cell}, 0D)" for cell in (*_TERMS, _deviation(LOAD)))
-        partial = rows.select(STATE, F.expr(f"array(1D, {cells})").alias("cells")).mapInArrow(
-            _product_sums, f"{STATE} string, sums array<double>"
+        target = _limited(f"_off_{LOAD}", *_DEVIATIONS)
+        cells = (f"{cell} AS cell{number}" for number, cell in enumerate(("1D", *_TERMS, target)))
+        partial = (
+            _with_deviations(rows, (*FEATURES, LOAD))
+            .selectExpr(STATE, *cells)
+            .mapInArrow(_product_sums, f"{STATE} string, sums array<double>")
         )
         fits = (
             partial.select(STATE, F.posexplode("sums"))
@@ -91,19 +99,22 @@ class LinearCorrections:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``residual_pred``: null without a model; a missing input counts as its average."""
-        products = " + ".join(
-            f"coalesce(weights[{number}] * ({term} - centers[{number}]), 0D)"
-            for number, term in enumerate(_TERMS)
-        )
-        residual = F.expr(f"(intercept + {products}) * {_LEVEL}").alias("residual_pred")
-        return lookup(rows, self.table, [STATE]).select(*rows.columns, residual)
+        terms = F.expr(f"array({', '.join(_TERMS)})")
+
+        def effect(term: Column, number: Column) -> Column:
+            offset = term - F.col("centers")[number]
+            return F.coalesce(F.col("weights")[number] * offset, F.lit(0.0))
+
+        share = F.aggregate(F.transform(terms, effect), "intercept", lambda total, one: total + one)
+        modelled = lookup(_with_deviations(rows, FEATURES), self.table, [STATE])
+        return modelled.select(*rows.columns, (share * F.col("_level")).alias("residual_pred"))
 
 
 def _product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each state of each batch, the summed products of every two cells of its rows."""
     upper = np.triu_indices(_WIDTH)
     for batch in batches:
-        cells = batch["cells"].flatten().to_numpy().reshape(-1, _WIDTH)
+        cells = np.column_stack([cell.fill_null(0.0) for cell in batch.columns[1:]])
         states = batch[STATE].to_pandas()
         groups = states.groupby(states).indices
         sums = [np.einsum("ra,rb->ab", cells[rows], cells[rows])[upper] for rows in groups.values()]

@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.functions import wire
 from loadloom.functions.times import parse_time
 from loadloom.functions.values import clip, flag, parse_integer, parse_number, present
-from loadloom.operators.readings import (
-    blank_missing,
-    computed_once,
-    with_date_and_hour,
-    with_event_time,
-)
+from loadloom.operators.readings import blank_missing, computed_once, with_event_time
 from loadloom.schema import (
     BASE,
     CALENDAR,
@@ -86,26 +81,42 @@ def quarantined(messages: DataFrame) -> DataFrame:
     return rejected(decode(messages), cleaning_fault())
 
 
-def clean(messages: DataFrame) -> DataFrame:
-    """The sound messages, with their measures clipped to the plausible range and flagged.
+def _clean_columns() -> dict[str, Column]:
+    """The columns of a clean row, from those of a decoded message.
 
-    The ``_imputed`` columns are what models read. Nothing is filled in, so that a row of a
-    stream never depends on another.
+    The ``_imputed`` ones are what models read. Nothing is filled in, so that a row of a stream
+    never depends on another.
     """
     clipped = {name: clip(F.col(name), *limits) for name, limits in PLAUSIBLE.items()}
     outside = {name: ~F.col(name).between(*limits) for name, limits in PLAUSIBLE.items()}
-    sound = decode(messages).where(cleaning_fault().isNull())
-    return with_date_and_hour(
-        sound.select(
-            "msg_offset",
-            *BASE,
-            *(value.alias(f"{name}_clipped") for name, value in clipped.items()),
-            *(value.alias(f"{name}_imputed") for name, value in clipped.items()),
-            flag(outside[LOAD]).alias("load_anomaly_flag"),
-            flag(outside[TEMPERATURE] | outside[HUMIDITY]).alias("weather_anomaly_flag"),
-            TIME,
-        )
-    )
+    return {
+        **{f"{name}_clipped": value for name, value in clipped.items()},
+        **{f"{name}_imputed": value for name, value in clipped.items()},
+        "load_anomaly_flag": flag(outside[LOAD]),
+        "weather_anomaly_flag": flag(outside[TEMPERATURE] | outside[HUMIDITY]),
+        TIME: F.col(TIME),
+        "date": F.substring(TIME_TEXT, 1, 10),
+        "hour": F.substring(TIME_TEXT, 12, 2),
+    }
+
+
+def clean(messages: DataFrame) -> DataFrame:
+    """The sound messages, with their measures clipped to the plausible range and flagged."""
+    columns, sound = _clean_columns(), decode(messages).where(cleaning_fault().isNull())
+    return sound.withColumns(columns).select("msg_offset", *BASE, *columns)
+
+
+def screened(messages: DataFrame) -> DataFrame:
+    """The :func:`clean` and the :func:`quarantined` rows from one pass, told apart by ``status``.
+
+    Only a rejected row keeps its payload, and only a clean one has a ``date`` and an ``hour``.
+    """
+    columns, is_sound = _clean_columns(), F.col("reason").isNull()
+    columns |= {name: F.when(is_sound, columns[name]) for name in ("date", "hour")}
+    columns |= {name: F.when(~is_sound, F.col(name)) for name in ("broker_time", "payload")}
+    columns["status"] = F.when(is_sound, "clean").otherwise("rejected")
+    checked = decode(messages).withColumn("reason", cleaning_fault())
+    return checked.withColumns(columns).select("msg_offset", *BASE, *columns, "reason")
 
 
 def typed_readings(messages: DataFrame) -> DataFrame:

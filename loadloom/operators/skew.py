@@ -30,7 +30,7 @@ _ROW_OVERHEAD_BYTES = 64
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more than ``piece_rows`` rows, as row counts by the hash of the key.
+    """The keys with well over ``piece_rows`` rows, as row counts by the hash of the key.
 
     A cold key that shares a hot key's hash is merely treated as hot too.
     """
@@ -53,7 +53,7 @@ class HotKeys:
         # No key beyond the largest `pieces` can hold more than their average.
         largest = dict(counts.orderBy(F.desc("count")).limit(pieces).collect())
         piece_rows = max(smallest, math.ceil(sum(largest.values()) / pieces))
-        hot = {key: count for key, count in largest.items() if count > piece_rows}
+        hot = {key: count for key, count in largest.items() if count > 1.5 * piece_rows}
         return cls(tuple(columns), hot, piece_rows)
 
     def __bool__(self) -> bool:

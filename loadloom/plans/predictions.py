@@ -44,7 +44,7 @@ def score_clean_table(run: Run, models: Models, messages: DataFrame | None = Non
     With a stream of ``messages``, the clean table is first made or brought up to date.
     """
     if messages is not None:
-        finish(*cleaning.start_cleaning(messages, run))
+        finish(cleaning.start_cleaning(messages, run))
     clean = cleaning.read_clean_table(run)
     inputs = clean.withColumns({name: F.col(f"{name}_imputed") for name in (TEMPERATURE, HUMIDITY)})
     order = (TIME, "msg_offset")

@@ -1,6 +1,7 @@
 """Stateless streams from the topics into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.operators import messages as decoding
@@ -9,35 +10,32 @@ from loadloom.sources.folders import Run
 from loadloom.sources.partitioned import clustered
 from loadloom.sources.scratch import scratch_run
 from loadloom.sources.tables import stream_table
-from loadloom.streaming.runtime import finish, start, start_append
+from loadloom.streaming.runtime import finish, start
 
 PARTITIONS = ("date", "hour")
 
-_CLEAN_DDL = ", ".join(
+_CLEANED_DDL = ", ".join(
     [
         f"msg_offset bigint, {BASE_DDL}",
         *(f"{name}_clipped double" for name in decoding.PLAUSIBLE),
         *(f"{name}_imputed double" for name in decoding.PLAUSIBLE),
         "load_anomaly_flag int, weather_anomaly_flag int",
         "event_time timestamp, date string, hour string",
+        "broker_time timestamp, reason string, payload string, status string",
     ]
 )
 
 
-def start_cleaning(
-    messages: DataFrame, run: Run, every: float | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append sound messages to the run's clean table and all others to its quarantine."""
-    rows = clustered(decoding.clean(messages), PARTITIONS)
-    writer = rows.writeStream.format("parquet").partitionBy(*PARTITIONS)
-    query = start(writer.option("path", run.folder("clean").path), run.checkpoint("clean"), every)
-    return query, start_quarantine(messages, run, every)
+def start_cleaning(messages: DataFrame, run: Run, every: float | None = None) -> StreamingQuery:
+    """Append sound messages to the run's clean table, and all others to its side output.
 
-
-def start_quarantine(messages: DataFrame, run: Run, every: float | None = None) -> StreamingQuery:
-    """Append the messages that cleaning rejects, with the reason, to the run's quarantine."""
-    rows = decoding.quarantined(messages)
-    return start_append(rows, run.folder("quarantine"), run.checkpoint("quarantine"), every)
+    They are ``status=clean``, by date and hour, and ``status=rejected`` in the run's ``cleaned``
+    folder. One sink writes both, so a message is read and decoded once and lands in exactly one.
+    """
+    layout = ("status", *PARTITIONS)
+    writer = clustered(decoding.screened(messages), layout).writeStream.partitionBy(*layout)
+    writer = writer.format("parquet").option("path", run.folder("cleaned").path)
+    return start(writer, run.checkpoint("cleaned"), every)
 
 
 def start_console(rows: DataFrame, run: Run, every: float | None = None) -> StreamingQuery:
@@ -48,19 +46,30 @@ def start_console(rows: DataFrame, run: Run, every: float | None = None) -> Stre
 
 def read_clean_table(run: Run) -> DataFrame:
     """The run's clean table; the declared schema keeps ``date`` and ``hour`` as text."""
-    return run.spark.read.schema(_CLEAN_DDL).parquet(run.folder("clean").path)
+    return _read_cleaned(run, "clean").drop("broker_time", "reason", "payload")
+
+
+def read_rejected(run: Run) -> DataFrame:
+    """The messages that the run's cleaning rejected, with the reason."""
+    return _read_cleaned(run, "rejected").select("msg_offset", "broker_time", "reason", "payload")
+
+
+def _read_cleaned(run: Run, status: str) -> DataFrame:
+    rows = run.spark.read.schema(_CLEANED_DDL).parquet(run.folder("cleaned").path)
+    return rows.where(F.col("status") == status).drop("status")
 
 
 def catch_up(rows: DataFrame, run: Run, name: str) -> DataFrame:
     """Append what is new in a stream to the run's table of that name, and return the table."""
-    finish(start_append(rows, run.folder(name), run.checkpoint(name), None))
-    return run.spark.read.schema(rows.schema).parquet(run.folder(name).path)
+    path = run.folder(name).path
+    finish(start(rows.writeStream.format("parquet").option("path", path), run.checkpoint(name)))
+    return run.spark.read.schema(rows.schema).parquet(path)
 
 
 def stream_clean_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load topic decoded, checked, clipped and flagged, as stored in the clean table."""
     run = scratch_run(spark, "cleaning")
-    finish(*start_cleaning(stream_table(spark, data_dir, "load_messages", spread=True), run))
+    finish(start_cleaning(stream_table(spark, data_dir, "load_messages", spread=True), run))
     return read_clean_table(run)
 
 

@@ -11,7 +11,9 @@ from loadloom.sources.folders import Folder
 LIVE_INTERVAL = 15.0
 
 
-def start(writer: DataStreamWriter, checkpoint: Folder, every: float | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, checkpoint: Folder, every: float | None = None
+) -> StreamingQuery:
     """Start a query that resumes from its checkpoint."""
     writer = writer.option("checkpointLocation", checkpoint.path)
     if every is None:
@@ -19,13 +21,6 @@ def start(writer: DataStreamWriter, checkpoint: Folder, every: float | None) ->
     return writer.trigger(processingTime=f"{int(every * 1000)} milliseconds").start()
 
 
-def start_append(
-    rows: DataFrame, table: Folder, checkpoint: Folder, every: float | None
-) -> StreamingQuery:
-    """Append a stream to a Parquet table, each row exactly once."""
-    return start(rows.writeStream.format("parquet").option("path", table.path), checkpoint, every)
-
-
 def start_batches(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],

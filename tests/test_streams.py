@@ -10,8 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadloom.models.scoring import Models
-from loadloom.operators import dashboard, history
-from loadloom.operators.messages import clean
+from loadloom.operators import dashboard, history, messages
 from loadloom.sources.folders import Folder, Marker, Run
 from loadloom.sources.receivers import Courier, DeliveryError, FolderReceiver, HttpReceiver
 from loadloom.sources.tables import SCHEMAS, as_scored, read_table, stream_parquet
@@ -33,13 +32,15 @@ from tests.helpers import (
 
 
 def cleaned(stream, data_dir, run):
-    finish(*cleaning.start_cleaning(stream, run))
+    finish(cleaning.start_cleaning(stream, run))
     return cleaning.read_clean_table(run)
 
 
 def quarantined(stream, data_dir, run):
-    finish(cleaning.start_quarantine(stream, run))
-    return run.spark.read.parquet(run.folder("quarantine").path)
+    finish(cleaning.start_cleaning(stream, run))
+    alone = cleaning.catch_up(messages.quarantined(stream), run, "quarantine")
+    assert_same(cleaning.read_rejected(run), alone)
+    return alone
 
 
 def scored(stream, data_dir, run):
@@ -158,15 +159,22 @@ def test_scorer_runs_without_a_seed_and_keeps_a_bounded_history(awkward_dir, top
 def test_latest_skips_only_what_was_there_at_the_first_start(topic, run, tmp_path):
     for offset in range(3):
         send(tmp_path, reading(offset, "A", offset))
-        finish(*cleaning.start_cleaning(topic.subscribe(Marker(run.checkpoint("start"))), run))
+        finish(cleaning.start_cleaning(topic.subscribe(Marker(run.checkpoint("start"))), run))
     assert column(cleaning.read_clean_table(run), "msg_offset") == [1, 2]
 
 
+def test_a_topic_of_only_bad_messages_leaves_the_clean_table_empty(topic, run, tmp_path):
+    send(tmp_path, reading(1, "A", 0, hour_of_day=24), reading(2, "A", 0, day_of_week=0))
+    finish(cleaning.start_cleaning(topic.subscribe(), run))
+    assert cleaning.read_clean_table(run).collect() == []
+    assert column(cleaning.read_rejected(run), "reason", "msg_offset") == ["bad_hour", "bad_day"]
+
+
 def test_upserts_do_not_depend_on_the_order_of_batches(spark, run):
     versions = {9: None, 3: 30.0, 5: 50.0}
     for batch_id, (offset, load) in enumerate(versions.items()):
         batch = frame(spark, [message(offset, reading(0, "A", 0, load))], "load_messages")
-        summaries.upsert_readings(summaries.current_readings(run), clean(batch), batch_id)
+        summaries.upsert_readings(summaries.current_readings(run), messages.clean(batch), batch_id)
     (row,) = summaries.current_readings(run).read().collect()
     assert row[2:6] == (9, 3, 3, None)
 
@@ -210,6 +218,17 @@ def test_a_failed_request_is_reported_and_only_it_is_sent_again(spark, empty_dir
     assert first + second + third == list(range(0, 7500, 3))
 
 
+def test_a_retry_with_another_request_size_loses_no_row(spark, empty_dir, run, tmp_path):
+    flaky, directory = Flaky(tmp_path), feed.read_directory(spark, empty_dir)
+    rows = as_scored(frame(spark, log_rows(30), "prediction_log"))
+    push = partial(feed.push, rows, directory, Courier(flaky.receiver()), run, "backlog")
+    with pytest.raises(DeliveryError):
+        push(size=10)
+    flaky.outage.unlink()
+    push(size=20)
+    assert set(sum(flaky.requests(), [])) == set(range(0, 90, 3))
+
+
 def test_feed_resumes_after_a_failed_delivery(spark, empty_dir, run, tmp_path):
     flaky = Flaky(tmp_path)
     add_file(tmp_path / "log", "prediction_log", log_rows(25))
