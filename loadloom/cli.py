@@ -7,6 +7,7 @@ default are required.
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,12 @@ from loadloom.operators.dashboard import ROWS_PER_REQUEST
 from loadloom.plans import archive, predictions, stress_copies, training
 from loadloom.plans.archive import SEED_HOURS
 from loadloom.plans.features import FeatureTable
+from loadloom.schema import CALENDAR, WEATHER
 from loadloom.session import session_builder
-from loadloom.sources.csv import read_readings_csv
+from loadloom.sources.csv import CSV_TABLES, read_table_csv
 from loadloom.sources.folders import Folder, Marker, Run
 from loadloom.sources.receivers import Courier, FolderReceiver, HttpReceiver
-from loadloom.sources.tables import SCHEMAS, as_scored, stream_parquet
+from loadloom.sources.tables import SCHEMAS, as_scored, stream_parquet, table_folder
 from loadloom.sources.topics import open_topic
 from loadloom.streaming import cleaning, feed, scoring, services, summaries
 from loadloom.streaming.runtime import LIVE_INTERVAL, finish
@@ -32,6 +34,8 @@ _READINGS = "readings: a path ending in .parquet, or headed CSV"
 _OPTIONS = {
     "name": {"help": "which report to run", "choices": sorted(reports()), "metavar": "NAME"},
     "data": {"help": "folder of input tables, one NAME.parquet each"},
+    "csv": {"help": "a headed CSV file, or a folder of them"},
+    "table": {"help": "which input table the CSV holds", "choices": CSV_TABLES},
     "readings": {"help": _READINGS},
     "seed": {"help": f"history to start from, skipped if absent; {_READINGS}"},
     "files": {"help": "Parquet table of backfill files: file_id, file_name, content"},
@@ -67,7 +71,7 @@ _OPTIONS = {
 
 def _readings(spark: SparkSession, path: str) -> DataFrame:
     is_parquet = path.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(path) if is_parquet else read_readings_csv(spark, path)
+    return spark.read.parquet(path) if is_parquet else read_table_csv(spark, path)
 
 
 def _seed(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -95,6 +99,11 @@ def report(spark, name, data, output=None):
         result.show(truncate=False)
 
 
+def import_csv(spark, csv, table, data):
+    """Add a table to a data folder from headed CSV."""
+    read_table_csv(spark, csv, table).write.parquet(table_folder(spark, data, table).path)
+
+
 def split(run, readings, history_hours=SEED_HOURS, start_index=SEED_HOURS, seed_only=False):
     """Cut an archive into a history seed and a streaming source."""
     rows = _readings(run.spark, readings)
@@ -153,7 +162,7 @@ def watch(run, topic, demand=False, latest=False, every=None):
 
 
 def clean(run, topic, latest=False, max_offsets=None, every=None):
-    """Clean the load topic into a partitioned table, with a quarantine for bad messages."""
+    """Clean the load topic into a partitioned table, and set bad messages aside."""
     stream = _subscribe(run, topic, "clean", latest, max_offsets)
     finish(cleaning.start_cleaning(stream, run, every))
 
@@ -219,6 +228,27 @@ def dashboard(
     finish(feed.start_feed(_follow(run, log), directory, courier, run, batch_size, every))
 
 
+def tail(
+    run,
+    csv,
+    states,
+    receiver,
+    batch_size=ROWS_PER_REQUEST,
+    pause=feed.LIVE_PAUSE,
+    senders=None,
+    every=None,
+):
+    """Push the rows that another program appends to a CSV prediction log to the dashboard."""
+    directory = feed.read_directory(run.spark, states)
+    courier = _courier(run.spark, receiver, pause, senders)
+    while True:
+        rows = read_table_csv(run.spark, csv, "prediction_log", optional=(*CALENDAR, *WEATHER))
+        feed.poll_and_push(as_scored(rows), directory, courier, run, batch_size)
+        if every is None:
+            return
+        time.sleep(every)
+
+
 def run_all(run, readings, models, states, receiver, pause=0.0, senders=None):
     """Split, replay, score and deliver an archive, one stage after the other."""
     services.run_stages(
@@ -257,6 +287,7 @@ def live(
 
 COMMANDS = (
     report,
+    import_csv,
     split,
     replay,
     store,
@@ -272,6 +303,7 @@ COMMANDS = (
     score_stream,
     monitor,
     dashboard,
+    tail,
     run_all,
     live,
 )

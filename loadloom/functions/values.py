@@ -43,13 +43,13 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def parse_integer(text: Column) -> Column:
-    """The 32-bit integer that the text spells, else null; ``7.0`` is not one."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+def parse_integer(text: Column, kind: str = "int") -> Column:
+    """The integer that the text spells if it fits the type, else null; ``7.0`` is not one."""
+    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
 
 
 def parse_as(text: Column, kind: str) -> Column:
-    """The text as a ``string``, ``double`` or ``int``; what can't be read is null."""
+    """The text as a ``string``, ``double``, ``int`` or ``bigint``; what can't be read is null."""
     if kind == "string":
         return text
-    return {"double": parse_number, "int": parse_integer}[kind](text)
+    return parse_number(text) if kind == "double" else parse_integer(text, kind)

@@ -22,6 +22,11 @@ def _indices(values: pa.Array) -> np.ndarray:
     return values.fill_null(0).to_numpy().astype(np.intp)
 
 
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places known to be in range; this mode is the fastest."""
+    return values.take(places, mode="wrap")
+
+
 class Forest:
     """Tree models, each a list of node lists, laid out as flat arrays with one entry per node."""
 
@@ -48,6 +53,9 @@ class Forest:
 
         # A leaf is its own child, so rows that reach one early simply stay there.
         children = np.column_stack([_indices(field("left_node")), _indices(field("right_node"))])
+        is_outside = (children < 0) | (children >= np.repeat(sizes, sizes)[:, None])
+        if is_outside[self._is_split].any() or not sizes.all():
+            raise ValueError("a tree is empty, or a split points outside its tree")
         children += np.repeat(self._roots, sizes)[:, None]
         children[~self._is_split] = np.flatnonzero(~self._is_split)[:, None]
         self._children = children.ravel()
@@ -57,25 +65,25 @@ class Forest:
 
         A negative number stands for no model, and gives NaN.
         """
-        cells = self._cells(inputs)
+        cells, starts = self._cells(inputs), self._columns * len(models)
         tree_counts = np.append(self._tree_counts, 0)[models]
         totals = np.where(models < 0, np.nan, 0.0)
         for tree in range(tree_counts.max(initial=0)):
             rows = np.flatnonzero(tree_counts > tree)
-            starts = rows * cells.shape[1]
-            nodes = self._roots.take(self._first_trees.take(models.take(rows)) + tree)
-            while self._is_split.take(nodes).any():
-                values = cells.take(starts + self._columns.take(nodes))
-                goes_right = (values > self._highs.take(nodes)) | (values < self._lows.take(nodes))
-                nodes = self._children.take(2 * nodes + goes_right)
-            totals[rows] += self._leaf_values.take(nodes)
+            nodes = self._roots[self._first_trees[models[rows]] + tree]
+            while _pick(self._is_split, nodes).any():
+                values = _pick(cells, _pick(starts, nodes) + rows)
+                goes_right = values > _pick(self._highs, nodes)
+                goes_right |= values < _pick(self._lows, nodes)
+                nodes = _pick(self._children, nodes + nodes + goes_right)
+            totals[rows] += _pick(self._leaf_values, nodes)
         return totals
 
     def _cells(self, inputs: Inputs) -> np.ndarray:
-        """Each row's inputs twice: missing ones as NaN, which goes left, and as infinity."""
+        """The input columns end to end, twice: missing as NaN, which goes left, and as infinity."""
         # A state that no split names isn't missing: it gets a number that equals no category.
         numbers = pc.index_in(inputs[STATE], self._categories).fill_null(-1)
         numbered = {**inputs, STATE: pc.if_else(inputs[STATE].is_valid(), numbers, None)}
-        values = np.column_stack([as_floats(numbered[name]) for name in MODEL_INPUTS])
+        values = np.concatenate([as_floats(numbered[name]) for name in MODEL_INPUTS])
         known = np.isfinite(values)
-        return np.hstack([np.where(known, values, np.nan), np.where(known, values, np.inf)])
+        return np.concatenate([np.where(known, values, np.nan), np.where(known, values, np.inf)])

@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.functions.wire import base_columns
+from loadloom.functions.values import parse_as
 from loadloom.operators.ordering import with_position
 from loadloom.operators.readings import blank_missing
-from loadloom.schema import BASE, WIRE_KEY, WIRE_TYPES
+from loadloom.schema import WIRE_KEY
+from loadloom.sources.tables import SCHEMAS
+
+# The input tables that can be handed in as CSV.
+CSV_TABLES = (
+    "load_history",
+    "warmup_history",
+    "prediction_log",
+    "prediction_export",
+    "state_names",
+    "state_regions",
+    "holidays",
+)
 
 _DIALECT = {
     "header": True,
@@ -59,22 +71,28 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
         raise ValueError(f"the input lacks the required columns {', '.join(lacking)}")
 
 
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archive of CSV files that share one header with the ten wire keys, in any order.
+def read_table_csv(
+    spark: SparkSession, path: str, table: str = "load_history", optional: Iterable[str] = ()
+) -> DataFrame:
+    """Read CSV files with one and the same header as the named input table.
 
-    Cells that can't be read become null. Files written by this library bring a ``seq_no``. Others
-    must hold one row per line, which lets many tasks read one large file, and their rows are
-    numbered by file name and place in the file.
+    Columns are found by name, in any order and case, and only the ``optional`` ones may be absent.
+    Cells that can't be read become null. Files that bring the table's ``seq_no`` or ``entry_no``
+    may hold line breaks in text, as this library's do. Others must hold one row per line, which
+    lets many tasks read one large file, and their rows are numbered in the order of the files.
     """
     reader = spark.read.options(**_DIALECT, enforceSchema=False)
     text = reader.csv(path)
-    require_columns(text, WIRE_TYPES)
-    typed = base_columns(F.col)
-    if "seq_no" in text.columns:
-        own = reader.csv(path, text.schema, multiLine=True)
-        return own.select(F.col("seq_no").cast("bigint"), *typed)
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    numbered = with_position(text.select(place.alias("place"), *typed), ["place"], "seq_no")
-    return numbered.select("seq_no", *BASE)
+    header = [name.lower() for name in text.columns]
+    kinds = dict(map(str.split, SCHEMAS[table].split(", ")))
+    number = next((name for name, kind in kinds.items() if kind == "bigint"), None)
+    if number in header:
+        text = reader.csv(path, text.schema, multiLine=True)
+    place = ("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    text = text.select("*", F.struct(*place)).toDF(*header, "_place")
+    require_columns(text, (name for name in kinds if name not in (number, *optional)))
+    found = [name for name in kinds if name in header]
+    typed = text.select("_place", *(parse_as(F.col(c), kinds[c]).alias(c) for c in found))
+    if number is None or number in header:
+        return typed.select(*found)
+    return with_position(typed, ["_place"], number).select(number, *found)

@@ -12,7 +12,7 @@ from loadloom.operators import backfill, lags
 from loadloom.plans import archive, predictions
 from loadloom.plans.features import FeatureTable
 from loadloom.schema import BASE, FEATURES, WIRE_KEY, WIRE_TYPES
-from loadloom.sources.csv import read_readings_csv
+from loadloom.sources.csv import read_table_csv
 from loadloom.sources.folders import Marker
 from loadloom.sources.partitioned import DatedTable
 from loadloom.sources.scratch import scratch_folder
@@ -38,7 +38,7 @@ def test_split_leaves_out_the_times_between_seed_and_stream(spark, run):
         ("stream", 5),
         ("rejected", None),
     }
-    seed = read_readings_csv(spark, f"{run.folder('split').path}/subset=history")
+    seed = read_table_csv(spark, f"{run.folder('split').path}/subset=history")
     assert column(seed, "seq_no") == [0, 1, 10, 11]
     only_seed = archive.split_archive(six_hours(spark), run, 2, 2, seed_only=True)
     assert set(column(only_seed, "subset")) == {"history", "rejected"}
@@ -66,12 +66,12 @@ def test_csv_archive_is_read_by_header_and_numbered_in_file_order(either, tmp_pa
     keys = list(WIRE_TYPES)[::-1]
     lines = [f"50,1,warm,0,0,1,7.0,{load},{time_text(0)},A" for load in range(30)]
     (tmp_path / "a.csv").write_text("\n".join([",".join(keys), *lines]))
-    rows = records(read_readings_csv(either, str(tmp_path)), "seq_no")
+    rows = records(read_table_csv(either, str(tmp_path)), "seq_no")
     assert [(row["seq_no"], row["gross_load_mw"]) for row in rows] == list(enumerate(range(30), 1))
     assert {(row["avg_temp_c"], row["hour_of_day"]) for row in rows} == {(None, None)}
     (tmp_path / "a.csv").write_text(",".join(keys[1:]))
-    with pytest.raises(ValueError, match="Avg_Humidity_Pct"):
-        read_readings_csv(either, str(tmp_path))
+    with pytest.raises(ValueError, match="required columns avg_humidity_pct"):
+        read_table_csv(either, str(tmp_path))
 
 
 def test_replayed_payloads_decode_to_the_archive(either, awkward_dir):

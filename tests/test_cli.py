@@ -10,7 +10,7 @@ from loadloom import cli
 from loadloom.catalog import reports
 from loadloom.schema import BASE, WIRE_TYPES
 from loadloom.streaming import cleaning, feed, scoring, summaries
-from tests.helpers import column, reading
+from tests.helpers import column, reading, time_text
 
 
 @pytest.fixture
@@ -72,6 +72,41 @@ def test_report_prints_its_rows(spark, small_dir, capsys):
     assert "avg_humidity_pct" in capsys.readouterr().out
 
 
+def test_imported_csv_tables_serve_a_report(spark, tmp_path):
+    texts = {
+        "state_regions": "Region_Name,State_Code\nNorth,A\nSouth,A\n",
+        "prediction_log": f"{','.join(WIRE_TYPES)},Global_Predicted_Load_MW\n"
+        f"A,{time_text(8)},100,8,1,0,0,20,1,50,90\n",
+    }
+    data, result = tmp_path / "data", tmp_path / "result"
+    for table, text in texts.items():
+        (tmp_path / table).write_text(text)
+        cli.main(f"import-csv --csv {tmp_path / table} --table {table} --data {data}".split())
+    cli.main(f"report --name region_peak_summary --data {data} --output {result}".split())
+    expected = ("North", time_text(8)[:10], 1, 1, 1, 100.0, 90.0, 100.0, 10.0)
+    assert spark.read.parquet(str(result)).collect() == [expected]
+
+
+def test_tail_pushes_only_what_a_rewritten_csv_log_gains(command, run, small_dir, tmp_path):
+    log, receiver = tmp_path / "log.csv", run.folder("got")
+    header = "State_Code,Timestamp_UTC,Gross_Load_MW,Global_Predicted_Load_MW\n"
+    for loads in ([1, 2], [1, 2, 3, 4], [9], [9]):
+        log.write_text(header + "".join(f"A,{time_text(load)},{load},5\n" for load in loads))
+        command(f"tail --csv {log} --states {small_dir} --receiver {receiver.path}")
+    assert column(feed.read_deliveries(receiver), "gross_load_mw") == [3, 4, 9]
+
+
+def test_live_sends_hour_by_hour(command, run, archive_csv, small_dir, tmp_path):
+    hours = tmp_path / "hours.csv"
+    hours.write_text("\n".join(archive_csv.read_text().splitlines()[:7]))
+    topic, receiver = run.folder("topic"), run.folder("got")
+    places = f"--topic {topic.path} --receiver {receiver.path} --states {small_dir}"
+    inputs = f"--readings {hours} --seed {tmp_path}/absent.csv --models {small_dir}"
+    command(f"live {inputs} {places} --every 1")
+    assert len(topic.names()) == 3
+    assert feed.read_deliveries(receiver).count() == cleaning.read_clean_table(run).count() == 6
+
+
 def test_readme_names_every_report_and_command():
     readme = (Path(__file__).parent.parent / "README.md").read_text()
     commands = [function.__name__.replace("_", "-") for function in cli.COMMANDS]

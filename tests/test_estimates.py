@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadloom.operators import distributions, quality, stress
 from loadloom.plans import audits, error_reports, statistics, stress_copies
 from loadloom.schema import LOAD, MEASURES, WEATHER
-from loadloom.sources.csv import read_readings_csv
+from loadloom.sources.csv import read_table_csv
 from loadloom.sources.tables import read_table
 from tests.helpers import assert_same, by_sql, column, frame, reading, records
 
@@ -147,7 +147,7 @@ def test_stress_copy_is_an_archive_that_the_comparison_describes(spark, awkward_
     stress_copies.write_stress_copy(archive, run)
     frames = {
         "original": by_sql("archive_rows", awkward_dir).to_pandas(),
-        "stressed": read_readings_csv(spark, run.folder("stressed").path).toArrow().to_pandas(),
+        "stressed": read_table_csv(spark, run.folder("stressed").path).toArrow().to_pandas(),
     }
     assert len(frames["stressed"]) == len(frames["original"])
     for row in records(stress_copies.stress_copy_comparison(spark, awkward_dir)):

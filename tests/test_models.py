@@ -78,6 +78,12 @@ def test_forest_equals_walking_each_tree_by_hand():
     assert forest.outputs(inputs, numbers) == pytest.approx(expected, nan_ok=True)
 
 
+def test_a_damaged_tree_is_refused():
+    root = {"feature": "hour_of_day", "threshold": 5.0, "left_node": 1, "right_node": 2}
+    with pytest.raises(ValueError, match="points outside"):
+        Forest(pa.array([[[root, {"leaf_value": 1.0}]]], pa.list_(NODES)))
+
+
 def test_models_need_a_global_model_but_no_corrections(spark, table, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no global model"):
         Models.load(spark, str(tmp_path))
@@ -233,6 +239,7 @@ def test_training_saves_what_its_results_and_report_say(spark, trained, small_di
     assert column(skipped, STATE) == sorted(funnel.index[~is_eligible])
     report = (Path(model_dir) / "training_report.txt").read_text()
     assert f"train: {funnel.train_rows.sum()}" in report and "validation: MAE" in report
+    assert all(f"  {state}: " in report for state in funnel.index[~is_eligible])
     assert f"1. {max(rows, key=lambda row: row['improvement_pct'])[STATE]}: RMSE" in report
 
 
