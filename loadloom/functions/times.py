@@ -21,7 +21,10 @@ _TIME_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def parse_time(text: Column) -> Column:
     """The instant that ``yyyy-MM-dd HH:mm:ss`` names; null for other forms and unreal dates."""
-    return F.when(text.rlike(_TIME_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Naming the zone doubles the cost of the cast. Spark decides while planning whether it must.
+    is_utc_session = F.expr("date_format(timestamp_seconds(0), 'VV') IN ('UTC', 'Etc/UTC')")
+    zoned = F.when(is_utc_session, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_TIME_TEXT), zoned.try_cast("timestamp"))
 
 
 def iso_text(valid_text: Column) -> Column:

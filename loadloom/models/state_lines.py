@@ -115,13 +115,11 @@ def _product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     upper = np.triu_indices(_WIDTH)
     for batch in batches:
         cells = np.column_stack([cell.fill_null(0.0) for cell in batch.columns[1:]])
-        states = batch[STATE].to_pandas()
-        groups = states.groupby(states).indices
-        sums = [np.einsum("ra,rb->ab", cells[rows], cells[rows])[upper] for rows in groups.values()]
-        yield pa.record_batch(
-            [pa.array(list(groups), batch[STATE].type), pa.array(sums, pa.list_(pa.float64()))],
-            [STATE, "sums"],
-        )
+        states = batch[STATE].dictionary_encode()
+        numbers = states.indices.to_numpy()
+        groups = np.split(cells[np.argsort(numbers)], np.cumsum(np.bincount(numbers))[:-1])
+        sums = [np.einsum("ra,rb->ab", rows, rows)[upper] for rows in groups]
+        yield pa.record_batch({STATE: states.dictionary, "sums": sums})
 
 
 def _solve(sums: pd.Series) -> pd.DataFrame:

@@ -1,11 +1,11 @@
 """Per-state residual models made of trees, kept in a registry with one file per state."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.models.forest import Forest
@@ -50,20 +50,14 @@ class TreeCorrections:
 
     def __init__(self, registry: DataFrame):
         self._models = usable_models(registry).select(STATE, "trees")
-        self._in_memory = self._models.toArrow() if fits_broadcast(self._models) else None
+        is_small = fits_broadcast(self._models)
+        self._all_models = _residual_udf(self._models.toArrow()) if is_small else None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``residual_pred``, which is null for a state without a model."""
-        if self._in_memory is None:
+        if self._all_models is None:
             return self._predict_shuffled(rows)
-        states = self._in_memory[STATE].combine_chunks()
-        forest = Forest(self._in_memory["trees"].combine_chunks())
-
-        @F.arrow_udf("double")
-        def state_trees(*inputs: pa.Array) -> pa.Array:
-            return _residuals(forest, states, dict(zip(MODEL_INPUTS, inputs)))
-
-        return rows.withColumn("residual_pred", state_trees(*MODEL_INPUTS))
+        return rows.withColumn("residual_pred", self._all_models(*MODEL_INPUTS))
 
     def _predict_shuffled(self, rows: DataFrame) -> DataFrame:
         hot = hot_states(rows)
@@ -77,6 +71,16 @@ class TreeCorrections:
         )
 
 
+def _residual_udf(models: pa.Table) -> Callable[..., Column]:
+    states, forest = models[STATE].combine_chunks(), Forest(models["trees"].combine_chunks())
+
+    @F.arrow_udf("double")
+    def state_trees(*inputs: pa.Array) -> pa.Array:
+        return _residuals(forest, states, dict(zip(MODEL_INPUTS, inputs)))
+
+    return state_trees
+
+
 def _residuals(forest: Forest, states: pa.Array, inputs: dict[str, pa.Array]) -> pa.Array:
     numbers = pc.index_in(inputs[STATE], states).fill_null(-1).to_numpy().astype(np.intp)
     return pa.array(forest.outputs(inputs, numbers), mask=numbers < 0)

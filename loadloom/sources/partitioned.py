@@ -24,8 +24,8 @@ class DatedTable:
     """A table with a ``date`` column whose changes rewrite only the dates that they touch.
 
     The rows lie in ``current`` as plain partitioned Parquet. Revised dates are first written in
-    full to ``pending`` and only then copied over, so a change that was cut short is finished by
-    whoever uses the table next. A table has one writer at a time.
+    full to ``pending`` and only then copied over. If that is cut short, readers still see the
+    whole change, and the next merge finishes it. A table has one writer at a time.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str):
@@ -40,9 +40,14 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
-        if self._settle() is None:
+        status = self._status.get()
+        if status is None:
             return self._spark.createDataFrame([], self._schema)
-        return self._scan(self._current)
+        rows = self._scan(self._current)
+        if status.startswith("done"):
+            return rows
+        pending = self._scan(self._pending)
+        return rows.where(~F.col("date").isin(dates_of(pending))).unionByName(pending)
 
     def merge(
         self,

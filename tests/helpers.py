@@ -145,6 +145,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
                 assert is_close, f"{name} differs:\n{got}\n{wanted}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def side_by_side(tasks: dict) -> dict[object, Future]:
     """Run functions at the same time: on small data a job mostly waits for Spark to plan it."""
     with ThreadPoolExecutor(6) as pool:

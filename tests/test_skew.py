@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadloom.operators import lags, ordering, skew
 from loadloom.operators.skew import OVERLAP, SALT, SLICE, HotKeys
 from tests import brute_force
-from tests.helpers import assert_same, column, frame, reading, records
+from tests.helpers import assert_same, column, frame, plan_of, reading, records
 
 
 def skewed(session, rows=60_000):
@@ -23,10 +23,6 @@ def skewed(session, rows=60_000):
     )
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_small_keys_are_not_hot(spark):
     assert not HotKeys.of(skewed(spark), ["key"])
 
