@@ -30,16 +30,14 @@ class Models:
     def load(cls, spark: SparkSession, model_dir: str) -> Models:
         """Load a model folder; it fails without a global model.
 
-        Corrections fit only the global model that they were trained on: linear ones go with a
-        model trained here, a registry of trees with one trained elsewhere.
+        The corrections are the linear ones that training saves, or else a registry of trees.
         """
         model = GlobalModel.load(spark, model_dir)
-        name = WEIGHTS_TABLE if model.is_relative else "state_models"
-        if not table_folder(spark, model_dir, name).exists():
-            return cls(model)
-        if model.is_relative:
+        if table_folder(spark, model_dir, WEIGHTS_TABLE).exists():
             return cls(model, LinearCorrections.load(spark, model_dir))
-        return cls(model, TreeCorrections(read_table(spark, model_dir, name)))
+        if table_folder(spark, model_dir, "state_models").exists():
+            return cls(model, TreeCorrections(read_table(spark, model_dir, "state_models")))
+        return cls(model)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``global_pred``, ``residual_pred`` and their sum ``predicted_load_mw``."""

@@ -17,7 +17,7 @@ from loadloom.operators.readings import (
     with_date_and_hour,
     with_state,
 )
-from loadloom.operators.skew import hot_states, lookup
+from loadloom.operators.skew import for_sketching, hot_states, lookup
 from loadloom.schema import LOAD, PREDICTION, STATE, TEMPERATURE, TIME, TIME_TEXT
 from loadloom.sources.scratch import checkpointed
 
@@ -159,7 +159,7 @@ def estimated_error_quantiles(scored: DataFrame, rank_error: float) -> DataFrame
     error = errors.abs_error(*_pair())
     estimates = distributions.estimated_percentiles(error, (25, 50, 75, 95), rank_error)
     return (
-        comparable(with_state(scored))
+        for_sketching(comparable(with_state(scored)))
         .groupBy(STATE)
         .agg(F.count("*").alias("n"), estimates.alias("estimates"))
         .select(STATE, "n", F.inline("estimates"))

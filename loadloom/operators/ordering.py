@@ -1,5 +1,6 @@
 """Positions, running totals and cut-offs in an order, without passing it through one task."""
 
+import math
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from itertools import accumulate
@@ -7,9 +8,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.operators.skew import OVERLAP, SLICE, HotKeys
+from loadloom.operators.skew import OVERLAP, SALT, SLICE, HotKeys
+from loadloom.session import min_slice_rows, parallelism
 from loadloom.sources.scratch import checkpointed
 
+# Merging the tasks' last rows of a key may be as much work as this many smallest slices.
+_SLICES_PER_MERGE = 10
+
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1.
@@ -44,11 +49,20 @@ def last_rows(
 ) -> DataFrame:
     """The last ``count`` rows of each key, optionally with their ``rank`` from the end.
 
-    Spark applies the limit before the shuffle too, so a hot key arrives already cut down.
+    Spark applies the limit before the shuffle too, so a hot key arrives with ``count`` rows per
+    task. Where there are so many tasks that even this is a lot, groups of them go first.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in order))
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
-    last = ranked.where(F.col("_rank") <= count)
+
+    def last_of(part: DataFrame, *groups: str) -> DataFrame:
+        newest_first = Window.partitionBy(*groups).orderBy(*(F.desc(name) for name in order))
+        ranked = part.withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where(F.col("_rank") <= count)
+
+    tasks = parallelism(rows.sparkSession)
+    if tasks * count > _SLICES_PER_MERGE * min_slice_rows(rows.sparkSession):
+        salted = rows.withColumn(SALT, F.spark_partition_id() % math.isqrt(tasks))
+        rows = last_of(salted, *keys, SALT).drop(SALT, "_rank")
+    last = last_of(rows, *keys)
     return last.withColumnRenamed("_rank", rank) if rank else last.drop("_rank")
 
 

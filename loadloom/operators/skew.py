@@ -25,6 +25,7 @@ SALT = "_salt"
 # that this module collects or broadcasts about them.
 MAX_PIECES = 4096
 _SAMPLES_PER_SLICE = 2048
+_MAX_SKETCHES = 16_384
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -135,6 +136,15 @@ def hot_states(rows: DataFrame) -> HotKeys:
     return HotKeys.of(rows.where(F.col(STATE).isNotNull()), [STATE])
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each task read many input splits, without a shuffle.
+
+    Every task hands in a sketch, and all of a group's meet in one task. There should be about as
+    many as the cluster has cores, not as many as the table has splits.
+    """
+    return rows.coalesce(min(parallelism(rows.sparkSession), _MAX_SKETCHES))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table is small enough to be copied to every executor."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES

@@ -5,6 +5,7 @@ choice so depends on neither the order nor the partitioning of the rows, nor on
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -21,23 +22,28 @@ def _lot(purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(purpose), F.lit(seed), "seq_no")
 
 
+def _wins(rows: DataFrame, lot: Column, winners: Callable[[int], int]) -> Column:
+    """Whether the row's lot is among the ``winners(number of rows)`` lowest."""
+    (wins,) = among_first(
+        rows,
+        order=[lot, F.col("seq_no")],
+        bucket=F.shiftright(lot, 64 - _BUCKET_BITS),
+        counts=lambda total: [winners(total)],
+    )
+    return wins
+
+
 def sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, each with equal chance."""
-    return rows.orderBy(_lot("sample", seed), "seq_no").limit(size)
+    return rows.where(_wins(rows, _lot("sample", seed), lambda total: size))
 
 
 def chosen(rows: DataFrame, fraction: float, purpose: str, seed: int) -> Column:
     """A condition that holds for exactly that fraction of the rows, and for at least one."""
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1, not {fraction}")
-    lot, share = _lot(purpose, seed), Fraction(str(fraction))
-    (is_chosen,) = among_first(
-        rows,
-        order=[lot, F.col("seq_no")],
-        bucket=F.shiftright(lot, 64 - _BUCKET_BITS),
-        counts=lambda total: [max(1, math.floor(total * share))],
-    )
-    return is_chosen
+    share = Fraction(str(fraction))
+    return _wins(rows, _lot(purpose, seed), lambda total: max(1, math.floor(total * share)))
 
 
 def with_outliers(

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,16 +10,12 @@ from loadloom.sources.folders import Folder, Run
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    active = context.getCheckpointDir()
-    root = spark.conf.get("spark.checkpoint.dir", None) or active
-    if root is None:
-        if context.master.partition("[")[0] != "local":
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if named is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="loadloom-")
-    if active is None:
-        context.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="loadloom-"))
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -37,12 +34,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once as Parquet, for readers that need only some columns or rows."""
     path = scratch_folder(rows.sparkSession, label).path
     # Computed doubles rarely repeat, so a dictionary for them is built only to be thrown away.
     plain = {
         f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"
     }
-    rows.write.options(**plain).parquet(path, mode="append")
+    rows.write.options(**plain).partitionBy(*partition_by).parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -28,6 +28,7 @@ from loadloom.streaming.runtime import (
     start_batches,
 )
 
+# How many scored rows are reported on together.
 ROWS_PER_BATCH = 36
 
 _CLIPPED = tuple(f"{name}_clipped" for name in PLAUSIBLE)

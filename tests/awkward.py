@@ -27,8 +27,8 @@ ODD_VALUES = (*ODD_CELLS, 7.0, True, [1], {"a": 1}, 2**31)
 BAD_PAYLOADS = (None, "", " ", "null", "42", "[]", "{}", '[{"State_Code": "A"}]', '"text"', "ping")
 
 
-def tables() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     scored = [_predicted(rng, row) for row in _readings(rng, range(0, 110), (*STATES, ""))]
     exported = [_predicted(rng, row) for row in _readings(rng, range(60, 130), (*STATES, ""))]
     return {

@@ -3,6 +3,7 @@
 import json
 import logging
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from loadloom.schema import BASE, FEATURES, WIRE_KEY, WIRE_TYPES
 from loadloom.sources.csv import read_table_csv
 from loadloom.sources.folders import Marker
 from loadloom.sources.partitioned import DatedTable
-from loadloom.sources.scratch import scratch_folder
+from loadloom.sources.scratch import scratch_folder, shared_root
 from loadloom.sources.tables import as_scored, read_table
 from loadloom.sources.topics import FolderTopic, from_records, open_topic, to_records
 from tests.helpers import START, assert_same, by_sql, column, frame, reading, records, time_text
@@ -222,3 +223,10 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "a"), scratch_folder(spark, "a")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first.path != second.path and first.path.startswith(root.rstrip("/"))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))

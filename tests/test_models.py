@@ -13,6 +13,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from loadloom.models import boosting, evaluation
+from loadloom.models.backtest import backtest
 from loadloom.models.boosting import BoostingSettings
 from loadloom.models.forest import Forest
 from loadloom.models.global_model import GlobalModel, with_anchor
@@ -155,7 +156,8 @@ def test_test_rows_enter_no_fit_and_missing_inputs_give_finite_predictions(spark
     other = training.train_global(spoilt, str(tmp_path / "b"), FEW_TREES)
     assert_same(model.predict(table), other.predict(table))
 
-    models = training.train_residuals(table, model, str(tmp_path / "a"))
+    training.train_residuals(table, model, str(tmp_path / "c"))
+    models = Models.load(spark, str(tmp_path / "c"))
     # Every fifth row loses all its numbers, and the others half of them.
     holes = {
         name: F.expr(f"if(seq_no % 5 > 0 AND hash(seq_no, '{name}') < 0, {name}, NULL)")
@@ -243,6 +245,23 @@ def test_training_saves_what_its_results_and_report_say(spark, trained, small_di
     assert f"1. {max(rows, key=lambda row: row['improvement_pct'])[STATE]}: RMSE" in report
 
 
+def test_training_leaves_a_used_folder_alone(spark, small_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="not empty"):
+        training.train_models(read_table(spark, small_dir, "load_history"), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_backtest_skips_a_first_day_and_never_fits_on_later_ones(table):
+    rows = table.where("event_time >= '2020-03-10 00:00:00Z'")
+    is_last_day = F.expr("event_time >= '2020-03-12 00:00:00Z'")
+    spoilt = rows.withColumn(LOAD, F.when(is_last_day, 0.0).otherwise(F.col(LOAD)))
+    plain, other = (records(backtest(part, 3, FEW_TREES), "test_date") for part in (rows, spoilt))
+    assert [row["test_date"] for row in plain] == ["2020-03-11", "2020-03-12"]
+    assert other[0] == pytest.approx(plain[0])
+    assert other[1]["model_median_ape"] is None and other[1]["model_mae"] > 0
+
+
 def test_backtest_beats_the_seasonal_baseline(trained, small_dir):
     table = by_sql("training_feature_table", small_dir).to_pandas()
     dates = table.event_time.dt.strftime("%Y-%m-%d")

@@ -103,3 +103,12 @@ def test_features_cross_slices_and_forget_a_spike(either):
     for number, row in enumerate(featured):
         for name, value in brute_force.features(loads[:number]).items():
             assert row[name] == (None if value is None else pytest.approx(value, rel=1e-12))
+
+
+def test_results_are_the_same_after_all_shuffle_files_are_lost(strained):
+    numbered = ordering.with_position(skewed(strained), ["time", "id"], "place")
+    joined = skew.lookup(numbered, numbered.groupBy("key").count(), ["key"])
+    before = sorted(joined.collect())
+    environment = strained._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(joined.collect()) == before

@@ -2,8 +2,10 @@
 
 import json
 import math
+import time
 import urllib.request
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -183,6 +185,26 @@ def log_rows(count: int) -> list[dict]:
     return [reading(3 * n, "AB"[n % 2], n, global_predicted_load_mw=90.0) for n in range(count)]
 
 
+def test_running_errors_ignore_rows_beyond_a_given_lateness(spark, run, tmp_path):
+    log = Folder(spark, str(tmp_path / "log"))
+    for hours in ([0, 240], [1, 230]):
+        rows = [reading(hour, "A", hour, global_predicted_load_mw=9.0) for hour in hours]
+        add_file(tmp_path / "log", "prediction_log", rows)
+        stream = as_scored(stream_parquet(log, SCHEMAS["prediction_log"]))
+        finish(summaries.start_running_errors(stream, run, lateness="2 days"))
+    assert column(summaries.running_errors(run).read(), "n", "date") == [1, 1, 1]
+
+
+def test_a_sender_waits_between_its_requests(spark, run, tmp_path):
+    def receive(name, body):
+        (tmp_path / name).write_text(str(time.monotonic()))
+
+    requests = spark.range(1, 4).selectExpr("id AS request_no", "'{}' AS body")
+    Courier(receive, pause=0.3, senders=1).deliver(requests, run.folder("receipts"), "paced")
+    sent = [float(path.read_text()) for path in sorted(tmp_path.glob("paced-*"))]
+    assert len(sent) == 3 and all(later - earlier >= 0.3 for earlier, later in pairwise(sent))
+
+
 class Flaky:
     """Refuses the second request while a flag file exists, and notes each request that it takes."""
 
