@@ -112,7 +112,8 @@ def split(run, readings, history_hours=SEED_HOURS, start_index=SEED_HOURS, seed_
 
 def replay(run, readings, topic, max_hours=None, pause=LIVE_INTERVAL):
     """Send readings to a topic, one batch per time."""
-    archive.replay(_readings(run.spark, readings), open_topic(topic, run), max_hours, pause)
+    sent = archive.replay(_readings(run.spark, readings), open_topic(topic, run), max_hours, pause)
+    run.report("replay", str(sent))
 
 
 def store(run, readings, by_hour=False):

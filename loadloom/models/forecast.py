@@ -1,4 +1,4 @@
-"""Forecasting hours ahead with tree models, feeding each prediction back as history."""
+"""Forecasting hours ahead, feeding each prediction back as history."""
 
 from collections.abc import Collection, Iterator
 from functools import partial
@@ -10,31 +10,33 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import times
 from loadloom.models.forest import Forest, as_floats
-from loadloom.models.global_model import GlobalModel
-from loadloom.models.state_trees import usable_models
-from loadloom.operators.lags import TIME_ORDER, features_of_histories
+from loadloom.models.scoring import Models
+from loadloom.models.state_trees import TreeCorrections
+from loadloom.operators.lags import (
+    TIME_ORDER,
+    features_of_histories,
+    features_of_list,
+    with_daily_fallback,
+)
 from loadloom.operators.ordering import last_rows
 from loadloom.operators.readings import metered
 from loadloom.schema import CALENDAR, LAG_COLUMN, LOAD, LOOKBACK, PREDICTION, STATE, TIME, WEATHER
+from loadloom.sources.scratch import checkpointed
 
 # A state needs a day of loads, so that its weekly lag can fall back to the daily one.
 MIN_LOADS = 24
 
 
 def forecast(
-    readings: DataFrame,
-    model: GlobalModel,
-    registry: DataFrame,
-    holidays: Collection[int],
-    hours: int = 24,
+    readings: DataFrame, models: Models, holidays: Collection[int], hours: int = 24
 ) -> DataFrame:
     """Each state's next ``hours`` after its last reading, with the weather held as it was then.
 
-    A state becomes one row with its last week of loads and its own model. The steps depend on
-    each other, but the states don't, so a task takes each step for a whole batch of states.
+    A state becomes one row with its last week of loads. The steps depend on each other, but the
+    states don't, so each step is taken for many states at once.
     """
-    if model.is_relative:
-        raise ValueError("forecasting ahead needs a global model that works in megawatts")
+    if hours < 1:
+        raise ValueError("a forecast must cover at least one hour")
 
     def time_of(step: Column) -> Column:
         return times.from_epoch_hour(F.col("hour") + step)
@@ -44,26 +46,46 @@ def forecast(
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     week = last_rows(metered(readings), [STATE], TIME_ORDER, LOOKBACK, rank="age")
-    states = week.groupBy(STATE).agg(
-        F.sort_array(F.collect_list(F.struct("age", LOAD)), asc=False)[LOAD].alias("loads"),
-        times.epoch_hour(F.max(TIME)).alias("hour"),
-        *(F.min_by(name, "age").alias(name) for name in WEATHER),
-    )
-    paths = (
-        states.where(F.size("loads") >= MIN_LOADS)
-        .join(usable_models(registry).select(STATE, "trees").hint("merge"), STATE, "left")
-        .withColumn("calendar", F.transform(F.sequence(F.lit(1), F.lit(hours)), calendar_of))
-        .mapInArrow(
-            partial(_roll_forward, trees=model.trees, hours=hours),
-            f"{STATE} string, hour bigint, path array<double>",
+    states = (
+        week.groupBy(STATE)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("age", LOAD)), asc=False)[LOAD].alias("loads"),
+            times.epoch_hour(F.max(TIME)).alias("hour"),
+            *(F.min_by(name, "age").alias(name) for name in WEATHER),
         )
+        .where(F.size("loads") >= MIN_LOADS)
+        .withColumn("calendar", F.transform(F.sequence(F.lit(1), F.lit(hours)), calendar_of))
     )
+    if isinstance(models.corrections, TreeCorrections) and not models.global_model.is_relative:
+        paths = _paths_in_one_pass(states, models, hours)
+    else:
+        paths = _paths_step_by_step(states, models, hours)
     step = F.col("pos") + 1
     return paths.select(STATE, "hour", F.posexplode("path")).select(
         STATE, step.alias("step_no"), time_of(step).alias(TIME), F.col("col").alias(PREDICTION)
     )
 
 
+def _paths_step_by_step(states: DataFrame, models: Models, hours: int) -> DataFrame:
+    """For any models: one scoring job per step."""
+    for step in range(hours):
+        states = checkpointed(states)
+        calendar = {name: F.col("calendar")[step][name] for name in CALENDAR}
+        inputs = with_daily_fallback(states.withColumns(calendar | features_of_list("loads")))
+        extended = F.array_append("loads", F.col(PREDICTION))
+        states = models.score(inputs).withColumn("loads", extended).select(*states.columns)
+    return states.withColumn("path", F.slice("loads", -hours, hours))
+
+
+def _paths_in_one_pass(states: DataFrame, models: Models, hours: int) -> DataFrame:
+    """For plain trees, which a task can walk by itself: each state brings its own along."""
+    own_trees = states.join(models.corrections.table.hint("merge"), STATE, "left")
+    return own_trees.mapInArrow(
+        partial(_roll_forward, trees=models.global_model.trees, hours=hours),
+        f"{STATE} string, hour bigint, path array<double>",
+    )
+
+
 def _roll_forward(
     batches: Iterator[pa.RecordBatch], trees: pa.ListArray, hours: int
 ) -> Iterator[pa.RecordBatch]:

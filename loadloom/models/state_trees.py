@@ -1,6 +1,7 @@
 """Per-state residual models made of trees, kept in a registry with one file per state."""
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,12 @@ class TreeCorrections:
     """
 
     def __init__(self, registry: DataFrame):
-        self._models = usable_models(registry).select(STATE, "trees")
-        is_small = fits_broadcast(self._models)
-        self._all_models = _residual_udf(self._models.toArrow()) if is_small else None
+        self.table = usable_models(registry).select(STATE, "trees")
+
+    @cached_property
+    def _all_models(self) -> Callable[..., Column] | None:
+        """One function that holds the whole registry, if that is small enough."""
+        return _residual_udf(self.table.toArrow()) if fits_broadcast(self.table) else None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``residual_pred``, which is null for a state without a model."""
@@ -61,7 +65,7 @@ class TreeCorrections:
 
     def _predict_shuffled(self, rows: DataFrame) -> DataFrame:
         hot = hot_states(rows)
-        mixed = hot.salted(rows).unionByName(hot.replicated(self._models), allowMissingColumns=True)
+        mixed = hot.salted(rows).unionByName(hot.replicated(self.table), allowMissingColumns=True)
         scored = mixed.select(*rows.columns, F.lit(None).cast("double").alias("residual_pred"))
         return (
             mixed.repartition(STATE, SALT)

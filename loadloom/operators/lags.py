@@ -5,7 +5,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.values import all_set
@@ -108,6 +108,16 @@ def with_daily_fallback(featured: DataFrame) -> DataFrame:
     )
 
 
+def features_of_list(loads: str) -> dict[str, Column]:
+    """The eight features that follow an array column of present loads, newest last."""
+    features = {name: f"try_element_at({loads}, {-back})" for back, name in LAG_COLUMN.items()}
+    for span, name in MEAN_COLUMN.items():
+        count = f"least(size({loads}), {span})"
+        total = f"aggregate(slice({loads}, -{count}, {span}), 0D, (total, one) -> total + one)"
+        features[name] = f"{total} / {count}"
+    return {name: F.expr(value) for name, value in features.items()}
+
+
 def features_of_histories(loads: np.ndarray) -> dict[str, np.ndarray]:
     """The eight features inside a task, for histories that change from step to step.
 

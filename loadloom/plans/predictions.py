@@ -1,13 +1,10 @@
 """Jobs that make predictions in batch, and jobs that store and export them."""
 
-import logging
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.models.forecast import forecast
-from loadloom.models.global_model import GlobalModel
 from loadloom.models.scoring import Models, Predictor, score_with
 from loadloom.operators import hours, lags
 from loadloom.operators.readings import blank_empty_text, blank_missing
@@ -33,8 +30,6 @@ from loadloom.sources.tables import as_scored, read_table, stream_table
 from loadloom.streaming import cleaning
 from loadloom.streaming.runtime import finish
 
-log = logging.getLogger(__name__)
-
 EXPORTED = (STATE, TIME_TEXT, LOAD, PREDICTION, TEMPERATURE, HUMIDITY, "is_weekend")
 
 
@@ -54,8 +49,7 @@ def score_clean_table(run: Run, models: Models, messages: DataFrame | None = Non
     rows, path = scored.select(*columns), run.folder("predictions").path
     write_partitioned(rows, path, cleaning.PARTITIONS)
     table = run.spark.read.schema(rows.schema).parquet(path)
-    if log.isEnabledFor(logging.INFO):
-        log.info("%d clean rows, %d with enough history to score", clean.count(), table.count())
+    run.report("predictions", f"{clean.count()} clean rows, {table.count()} with enough history")
     return table
 
 
@@ -85,8 +79,7 @@ def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFram
     """Each state's 24 hours after the warm-up week, from the stored models."""
     return forecast(
         read_table(spark, data_dir, "warmup_history"),
-        GlobalModel.load(spark, data_dir),
-        read_table(spark, data_dir, "state_models"),
+        Models.load(spark, data_dir),
         hours.holiday_days(read_table(spark, data_dir, "holidays")),
     )
 

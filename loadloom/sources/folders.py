@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A path on the cluster's file system; ``folder / "name"`` is a path inside it."""
@@ -123,3 +126,9 @@ class Run:
 
     def checkpoint(self, name: str) -> Folder:
         return self.output / f"checkpoints/{name}_{self.run_id}"
+
+    def report(self, name: str, *lines: str) -> None:
+        """Log what a job did, and keep it in the ``reports`` folder."""
+        for line in lines:
+            log.info("%s", line)
+        (self.output / f"reports/{name}_{self.run_id}.txt").write_text("\n".join([*lines, ""]))

@@ -38,7 +38,8 @@ def finish(*queries: StreamingQuery) -> None:
             pass
     finally:
         for query in queries:
-            query.stop()
+            if query.isActive:
+                query.stop()
 
 
 def batch_name(batch_id: int) -> str:

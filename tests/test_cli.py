@@ -41,6 +41,10 @@ def test_from_archive_to_dashboard_step_by_step(command, run, archive_csv, small
     command("monitor")
     command(f"dashboard --states {small_dir} --receiver {run.folder('got').path} --batch-size 25")
 
+    assert [path.read_text() for path in sorted(Path(run.output.path).glob("reports/*.txt"))] == [
+        "60 clean rows, 12 with enough history\n",
+        "60 rows sent in 30 batches, 0 skipped\n",
+    ]
     assert cleaning.read_clean_table(run).count() == 60
     assert column(summaries.hourly_summary(run).read(), "states") == [2] * 30
     assert run.spark.read.csv(run.folder("export").path, header=True).count() == 2 * (30 - 24)

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from loadloom.models import boosting, evaluation
 from loadloom.models.backtest import backtest
 from loadloom.models.boosting import BoostingSettings
+from loadloom.models.forecast import forecast
 from loadloom.models.forest import Forest
 from loadloom.models.global_model import GlobalModel, with_anchor
 from loadloom.models.scoring import Models, score_with
 from loadloom.models.state_lines import LinearCorrections
+from loadloom.models.state_trees import TreeCorrections
+from loadloom.operators.readings import keyed
 from loadloom.operators.training_table import in_split, residual_status
 from loadloom.plans import features, model_reviews, predictions, training
 from loadloom.schema import FEATURES, LOAD, MODEL_INPUTS, STATE, WEATHER
@@ -124,6 +127,15 @@ def test_day_ahead_forecast_equals_stepping_by_hand(request, strained, data):
     assert found == pytest.approx(expected)
 
 
+def test_forecast_step_by_step_equals_the_one_pass_forecast(spark, awkward_dir):
+    readings = read_table(spark, awkward_dir, "prediction_log")
+    model = GlobalModel.load(spark, awkward_dir)
+    no_trees = TreeCorrections(read_table(spark, awkward_dir, "state_models").limit(0))
+    in_one_pass = forecast(readings, Models(model, no_trees), [214], hours=5)
+    assert in_one_pass.count() > 5 * len(awkward.STATES)
+    assert_same(forecast(readings, Models(model), [214], hours=5), in_one_pass)
+
+
 def test_custom_predictor_sees_only_the_inputs_and_must_answer_each_row(table):
     names = list(MODEL_INPUTS)
     checked = score_with(table, lambda batch: [list(batch.columns) == names] * len(batch))
@@ -245,6 +257,16 @@ def test_training_saves_what_its_results_and_report_say(spark, trained, small_di
     assert f"1. {max(rows, key=lambda row: row['improvement_pct'])[STATE]}: RMSE" in report
 
 
+def test_fresh_models_forecast_the_next_hours(spark, trained, small_dir, model_dir):
+    trained["all"].result()
+    archive = read_table(spark, small_dir, "load_history")
+    ahead = forecast(archive, Models.load(spark, model_dir), holidays=[], hours=3)
+    actual = keyed(read_table(spark, small_dir, "warmup_history"))
+    rows = ahead.join(actual, [STATE, "event_time"]).toArrow().to_pandas()
+    assert len(rows) == actual.where("event_time < '2020-03-13 03:00:00Z'").count() > 0
+    assert median_ape(rows, "predicted_load_mw") < 0.05
+
+
 def test_training_leaves_a_used_folder_alone(spark, small_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="not empty"):
