@@ -42,9 +42,10 @@ def decode(messages: DataFrame) -> DataFrame:
     parsed = computed_once(messages, "fields", wire.json_fields(payload, wire.TEXT_TYPES))
     # Only a message without a load is parsed a second time, to see whether it has the key.
     has_null_load = F.map_contains_key(wire.json_map(payload), load_key)
-    typed = parsed.select(
+    # Spark may hand back the first fields of an object that breaks off later.
+    typed = parsed.withColumn("fields", F.when(wire.fits_types(fields), fields)).select(
         *messages.columns,
-        wire.fits_types(fields).alias("is_object"),
+        fields.isNotNull().alias("is_object"),
         (fields[load_key].isNotNull() | has_null_load).alias("has_load_key"),
         *wire.base_columns(fields.getField),
     )
