@@ -9,6 +9,7 @@ from loadloom.plans import (
     archive,
     audits,
     error_reports,
+    feature_table,
     features,
     model_reviews,
     predictions,
@@ -24,6 +25,7 @@ _MODULES = (
     statistics,
     stress_copies,
     features,
+    feature_table,
     training,
     model_reviews,
     predictions,

@@ -19,7 +19,7 @@ from loadloom.operators import messages
 from loadloom.operators.dashboard import ROWS_PER_REQUEST
 from loadloom.plans import archive, predictions, stress_copies, training
 from loadloom.plans.archive import SEED_HOURS
-from loadloom.plans.features import FeatureTable
+from loadloom.plans.feature_table import FeatureTable
 from loadloom.schema import CALENDAR, WEATHER
 from loadloom.session import session_builder
 from loadloom.sources.csv import CSV_TABLES, read_table_csv

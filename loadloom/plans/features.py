@@ -3,24 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.times import date_text
 from loadloom.operators import hours, lags, training_table
-from loadloom.operators.ordering import last_rows
 from loadloom.operators.readings import keyed
-from loadloom.operators.skew import hot_states, lookup
-from loadloom.schema import (
-    FEATURES,
-    FEATURES_DDL,
-    LOAD,
-    LOOKBACK,
-    STATE,
-    TEMPERATURE,
-    TEMPERATURE_CHANGE,
-    TIME,
-)
-from loadloom.sources.folders import Run
-from loadloom.sources.partitioned import DatedTable, dates_of
-from loadloom.sources.scratch import checkpointed, scratch_run
+from loadloom.operators.skew import hot_states
+from loadloom.schema import FEATURES, LOAD, STATE, TEMPERATURE, TEMPERATURE_CHANGE, TIME
 from loadloom.sources.tables import read_table
 
 TEMPERATURE_CHANGE_ROWS = 6
@@ -87,64 +73,3 @@ def state_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     table = training_table.training_table(read_table(spark, data_dir, "load_history"), values=())
     encoded = training_table.with_one_hot_state(table)
     return encoded.select("seq_no", "split_name", STATE, "vector_size", "hot_index")
-
-
-class FeatureTable:
-    """A stored feature table that grows by deliveries of readings, each with an ``origin``.
-
-    After every delivery it equals a full rebuild. Rows of the same time are ordered by origin,
-    then ``seq_no``.
-    """
-
-    _KEY = ["origin", "seq_no"]
-    _ORDER = (TIME, *_KEY)
-    _SCHEMA = (
-        "origin string, seq_no bigint, state_code string, event_time timestamp,"
-        f" gross_load_mw double, {FEATURES_DDL}, date string"
-    )
-
-    def __init__(self, run: Run):
-        self._table = DatedTable(run.folder("feature_table"), self._SCHEMA)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("date")
-
-    def add(self, readings: DataFrame, origin: str) -> None:
-        """Add the rows that aren't stored yet, and rewrite only the dates on which rows change."""
-        date = date_text(F.col(TIME)).alias("date")
-        rows = keyed(readings).select(F.lit(origin).alias("origin"), *_READING, date)
-        if self._table.exists():
-            changed = self._changes(rows)
-        else:
-            changed = lags.with_features(rows, hot_states(readings), self._ORDER)
-        self._table.upsert(changed, self._KEY)
-
-    def _changes(self, rows: DataFrame) -> DataFrame:
-        """The new rows and the stored ones whose features they change.
-
-        A state is recomputed from its earliest new row on, with a week of rows before as context.
-        """
-        stored = self._table.read()
-        same_dates = stored.where(F.col("date").isin(dates_of(rows)))
-        fresh = checkpointed(rows.join(same_dates, self._KEY, "left_anti"))
-        starts = fresh.groupBy(STATE).agg(F.min(TIME).alias("start"))
-        affected = lookup(stored, starts, [STATE], "inner")
-        is_earlier = F.col(TIME) < F.col("start")
-        context = last_rows(affected.where(is_earlier), [STATE], self._ORDER, LOOKBACK)
-        later = affected.where(~is_earlier).select(*rows.columns, F.struct(*FEATURES).alias("was"))
-        span = checkpointed(
-            context.select(*rows.columns, F.lit(True).alias("is_context"))
-            .unionByName(later, allowMissingColumns=True)
-            .unionByName(fresh, allowMissingColumns=True)
-        )
-        featured = lags.with_features(span, hot_states(span), self._ORDER)
-        is_changed = F.col("is_context").isNull() & ~F.struct(*FEATURES).eqNullSafe(F.col("was"))
-        return featured.where(is_changed).select(*stored.columns)
-
-
-def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table of the archive after the following week was added to it."""
-    run = scratch_run(spark, "features")
-    FeatureTable(run).add(read_table(spark, data_dir, "load_history"), "archive")
-    FeatureTable(run).add(read_table(spark, data_dir, "warmup_history"), "new")
-    return FeatureTable(run).read()

@@ -11,10 +11,10 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from loadloom.operators import backfill, lags
 from loadloom.plans import archive, predictions
-from loadloom.plans.features import FeatureTable
+from loadloom.plans.feature_table import FeatureTable
 from loadloom.schema import BASE, FEATURES, WIRE_KEY, WIRE_TYPES
 from loadloom.sources.csv import read_table_csv
-from loadloom.sources.folders import Marker
+from loadloom.sources.folders import Folder, Marker, Run
 from loadloom.sources.partitioned import DatedTable
 from loadloom.sources.scratch import scratch_folder, shared_root
 from loadloom.sources.tables import as_scored, read_table
@@ -191,6 +191,18 @@ def test_feature_table_rewrites_only_the_dates_that_a_late_row_changes(spark, ru
     assert data_files(run.folder("feature_table") / "current") == after
 
 
+def test_feature_table_finds_the_history_of_states_that_were_silent(either, tmp_path):
+    hours = {"steady": range(900), "silent": range(200), "sparse": range(0, 900, 4)}
+    places = [(state, hour) for state in hours for hour in hours[state]]
+    rows = [reading(n, state, hour, n * 1.5) for n, (state, hour) in enumerate(places)]
+    new = [reading(5000 + n, state, 900) for n, state in enumerate(hours)]
+    table = FeatureTable(Run(Folder(either, str(tmp_path))))
+    table.add(frame(either, rows), "archive")
+    table.add(frame(either, new), "new")
+    rebuilt = lags.featured_readings(frame(either, rows + new))
+    assert_same(table.read().select("seq_no", *FEATURES), rebuilt.select("seq_no", *FEATURES))
+
+
 def test_export_overwrites_and_can_be_one_headed_file(spark, awkward_dir, run):
     scored = as_scored(read_table(spark, awkward_dir, "prediction_log"))
     predictions.export_scored(scored, run)
