@@ -308,6 +308,13 @@ def test_tail_advances_only_after_delivery_and_restarts_when_the_log_shrinks(spa
     assert "shrank from 5 to 2" in caplog.text
 
 
+def test_tail_goes_by_the_row_count_when_the_log_was_renumbered(spark, folder):
+    tail, got = feed.LogTail(folder), []
+    tail.skip_existing(spark.range(100, 103).toDF("seq_no"))
+    tail.poll(spark.range(-2, 3).toDF("seq_no"), lambda new: got.extend(sorted(new.collect())))
+    assert got == [(1, 4), (2, 5)]
+
+
 def test_stages_continue_after_a_stop_and_deliver_each_row_once(spark, awkward_dir, run, tmp_path):
     flaky = Flaky(tmp_path)
     rows = [reading(n, None if n == 2999 else "ABCDE"[n % 5], n // 5) for n in range(3000)]
