@@ -13,6 +13,7 @@ from loadloom.plans import (
     features,
     model_reviews,
     predictions,
+    promotion,
     statistics,
     stress_copies,
     training,
@@ -27,6 +28,7 @@ _MODULES = (
     features,
     feature_table,
     training,
+    promotion,
     model_reviews,
     predictions,
     error_reports,

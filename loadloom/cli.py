@@ -1,14 +1,16 @@
 """The command line: ``python -m loadloom COMMAND --help``.
 
 Each command is a function. Its parameters name the options that it takes, and those without a
-default are required.
+default are required. ``run`` stands for the output folder and run id, ``courier`` for the options
+of a delivery, and ``settings`` for those of the learner.
 """
 
 import argparse
 import inspect
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,18 +19,26 @@ from loadloom.models.boosting import BoostingSettings
 from loadloom.models.scoring import Models
 from loadloom.operators import messages
 from loadloom.operators.dashboard import ROWS_PER_REQUEST
-from loadloom.plans import archive, predictions, stress_copies, training
+from loadloom.plans import archive, predictions, promotion, stress_copies, training
 from loadloom.plans.archive import SEED_HOURS
 from loadloom.plans.feature_table import FeatureTable
 from loadloom.schema import CALENDAR, WEATHER
-from loadloom.session import session_builder
+from loadloom.session import MAX_TRIGGER_BYTES, session_builder
 from loadloom.sources.csv import CSV_TABLES, read_table_csv
 from loadloom.sources.folders import Folder, Marker, Run
-from loadloom.sources.receivers import Courier, FolderReceiver, HttpReceiver
+from loadloom.sources.receivers import (
+    LIVE_TIMEOUT,
+    Courier,
+    DeliveryError,
+    FolderReceiver,
+    HttpReceiver,
+)
 from loadloom.sources.tables import SCHEMAS, as_scored, stream_parquet, table_folder
-from loadloom.sources.topics import open_topic
+from loadloom.sources.topics import FolderTopic, open_topic
 from loadloom.streaming import cleaning, feed, scoring, services, summaries
-from loadloom.streaming.runtime import LIVE_INTERVAL, finish
+from loadloom.streaming.runtime import LIVE_INTERVAL, Service, finish
+
+logger = logging.getLogger(__name__)
 
 _READINGS = "readings: a path ending in .parquet, or headed CSV"
 _OPTIONS = {
@@ -38,6 +48,7 @@ _OPTIONS = {
     "table": {"help": "which input table the CSV holds", "choices": CSV_TABLES},
     "readings": {"help": _READINGS},
     "seed": {"help": f"history to start from, skipped if absent; {_READINGS}"},
+    "warmup": {"help": f"the week after the archive; {_READINGS}"},
     "files": {"help": "Parquet table of backfill files: file_id, file_name, content"},
     "topic": {"help": "kafka://HOST:PORT/NAME, or a folder that stands in for a topic"},
     "models": {"help": "folder with global_model.parquet and the residual models"},
@@ -54,18 +65,23 @@ _OPTIONS = {
     "single_file": {"help": "write one file, through one task", "action": "store_true"},
     "latest": {"help": "skip what the topic holds at the first start", "action": "store_true"},
     "demand": {"help": "the topic holds spot readings of demand", "action": "store_true"},
-    "max_offsets": {"help": "most Kafka messages per micro-batch", "type": int},
+    "max_offsets": {"help": "most messages per poll", "type": int},
     "max_hours": {"help": "stop after this many batches", "type": int},
     "every": {"help": "keep running and poll every so many seconds", "type": float},
     "pause": {"help": "seconds between two sends", "type": float},
     "batch_size": {"help": "most rows per request", "type": int},
-    "senders": {"help": "tasks that send requests side by side", "type": int},
+    "senders": {"help": "tasks that send side by side if there is no pause", "type": int},
+    "attempts": {"help": "tries at a request before a delivery fails", "type": int},
+    "timeout": {"help": "seconds to wait for the dashboard's answer", "type": float},
     "max_trees": {"help": "most boosted trees", "type": int},
     "max_leaves": {"help": "most leaves per tree", "type": int},
     "learning_rate": {"help": "weight of each further tree", "type": float},
     "feature_share": {"help": "share of the inputs tried at each split", "type": float},
     "random_seed": {"help": "seed of the learner", "type": int},
-    "min_gain": {"help": "stop when a tree cuts the error by less than this share", "type": float},
+    "patience": {"help": "trees to try before the held-out error may end the fit", "type": int},
+    "min_gain": {"help": "share of the error that so many trees must cut", "type": float},
+    "held_out_share": {"help": "latest share of the train rows that judges the fit", "type": float},
+    "spike_pct": {"help": "error in percent beyond which a row pulls no harder", "type": float},
 }
 
 
@@ -78,15 +94,52 @@ def _seed(spark: SparkSession, path: str | None) -> DataFrame | None:
     return _readings(spark, path) if path and Folder(spark, path).exists() else None
 
 
-def _subscribe(run: Run, topic: str, job: str, latest=False, max_offsets=None) -> DataFrame:
+def _subscribe(
+    run: Run, topic: str, job: str, latest=False, max_offsets=None, in_any_order=True
+) -> DataFrame:
     start = Marker(run.checkpoint(f"{job}_start")) if latest else None
-    return open_topic(topic, run, max_offsets).subscribe(start)
+    return open_topic(topic, run, max_offsets).subscribe(start, in_any_order)
+
+
+def _run(spark, output, run_id=Run.run_id):
+    return Run(Folder(spark, output), run_id)
 
 
-def _courier(spark: SparkSession, receiver: str, pause: float, senders: int | None) -> Courier:
+def _courier(
+    spark,
+    receiver,
+    pause=feed.LIVE_PAUSE,
+    senders=None,
+    attempts=Courier.attempts,
+    timeout=LIVE_TIMEOUT,
+):
     if receiver.startswith(("http://", "https://")):
-        return Courier(HttpReceiver(receiver), pause, senders)
-    return Courier(FolderReceiver(Folder(spark, receiver)), pause, senders)
+        return Courier(HttpReceiver(receiver, timeout), pause, senders, attempts)
+    return Courier(FolderReceiver(Folder(spark, receiver)), pause, senders, attempts)
+
+
+def _settings(
+    max_trees=BoostingSettings.max_trees,
+    max_leaves=BoostingSettings.max_leaves,
+    learning_rate=BoostingSettings.learning_rate,
+    feature_share=BoostingSettings.feature_share,
+    random_seed=BoostingSettings.seed,
+    min_gain=BoostingSettings.min_gain,
+    patience=BoostingSettings.patience,
+    held_out_share=BoostingSettings.held_out_share,
+    spike_pct=BoostingSettings.spike_pct,
+):
+    learner = (max_trees, max_leaves, learning_rate, feature_share, random_seed)
+    return BoostingSettings(*learner, min_gain, patience, held_out_share, spike_pct)
+
+
+# Parameters that are made from the options of another function.
+_COMPOSED = {
+    "spark": lambda: session_builder().getOrCreate(),
+    "run": _run,
+    "courier": _courier,
+    "settings": _settings,
+}
 
 
 def report(spark, name, data, output=None):
@@ -138,24 +191,23 @@ def stress(run, readings):
     stress_copies.write_stress_copy(_readings(run.spark, readings), run)
 
 
-def train(
-    spark,
-    readings,
-    models,
-    max_trees=BoostingSettings.max_trees,
-    max_leaves=BoostingSettings.max_leaves,
-    learning_rate=BoostingSettings.learning_rate,
-    feature_share=BoostingSettings.feature_share,
-    random_seed=BoostingSettings.seed,
-    min_gain=BoostingSettings.min_gain,
-):
+def repair(run, readings):
+    """Write a complete hourly series per state, with lost hours and missing readings filled in."""
+    archive.repair_archive(_readings(run.spark, readings), run)
+
+
+def train(spark, readings, models, settings):
     """Train the global model and the per-state corrections, and save them with a report."""
-    settings = BoostingSettings(
-        max_trees, max_leaves, learning_rate, feature_share, random_seed, min_gain
-    )
     training.train_models(_readings(spark, readings), models, settings)
 
 
+def retrain(run, readings, warmup, topic, models, settings):
+    """Train on all readings so far, and make the new models the run's if they do better."""
+    arrived = cleaning.catch_up(_subscribe(run, topic, "messages"), run, "messages")
+    earlier = (_readings(run.spark, path) for path in (readings, warmup))
+    promotion.retrain(promotion.extended_archive(*earlier, arrived), models, run, settings)
+
+
 def watch(run, topic, demand=False, latest=False, every=None):
     """Print the messages of a topic as typed columns."""
     decode = messages.spot_readings if demand else messages.typed_readings
@@ -164,6 +216,8 @@ def watch(run, topic, demand=False, latest=False, every=None):
 
 def clean(run, topic, latest=False, max_offsets=None, every=None):
     """Clean the load topic into a partitioned table, and set bad messages aside."""
+    if max_offsets and isinstance(open_topic(topic, run), FolderTopic):
+        raise ValueError(f"a folder is cleaned file by file; bound that with {MAX_TRIGGER_BYTES}")
     stream = _subscribe(run, topic, "clean", latest, max_offsets)
     finish(cleaning.start_cleaning(stream, run, every))
 
@@ -172,8 +226,8 @@ def summarise(run, topic, max_offsets=None, every=None):
     """Keep the current readings and the hourly summary of the load topic."""
     stream = _subscribe(run, topic, "summaries", max_offsets=max_offsets)
     finish(
-        summaries.start_upserts(stream, run, every),
-        summaries.start_hourly_summary(stream, run, every),
+        summaries.start_upserts(stream, run, every, max_offsets),
+        summaries.start_hourly_summary(stream, run, every, max_offsets),
     )
 
 
@@ -185,17 +239,26 @@ def score_batch(run, models, topic=None):
 
 def export(run, single_file=False):
     """Export the run's batch predictions as CSV for a reporting tool."""
-    scored = run.spark.read.parquet(run.folder("predictions").path)
-    predictions.export_scored(scored, run, single_file)
+    predictions.export_scored(predictions.read_prediction_table(run), run, single_file)
 
 
 def score_stream(run, topic, models, seed=None, max_offsets=None, every=None):
     """Score each message of the load topic into the run's prediction log."""
     loaded, history = Models.load(run.spark, models), _seed(run.spark, seed)
-    stream = _subscribe(run, topic, "scoring", max_offsets=max_offsets)
-    finish(scoring.start_scoring(stream, history, loaded, run, every))
-    print("States scored without a residual model:")
-    scoring.uncorrected_states(run).orderBy("row_count", ascending=False).show(truncate=False)
+    stream = _subscribe(run, topic, "scoring", max_offsets=max_offsets, in_any_order=False)
+    finish(scoring.start_scoring(stream, history, loaded, run, every, max_offsets))
+
+
+def errors(run):
+    """Report hourly means and per-state errors of the predictions that the run has stored."""
+    predictions.report_errors(run)
+
+
+def score_and_report(run, topic, models, seed=None):
+    """Clean the load topic, score it in batch and online, export it and report the errors."""
+    stream = _subscribe(run, topic, "scoring", in_any_order=False)
+    loaded, history = Models.load(run.spark, models), _seed(run.spark, seed)
+    predictions.score_and_report(stream, history, loaded, run)
 
 
 def _follow(run: Run, log: str | None) -> DataFrame:
@@ -213,66 +276,46 @@ def monitor(run, log=None, every=None):
     )
 
 
-def dashboard(
-    run,
-    states,
-    receiver,
-    log=None,
-    batch_size=ROWS_PER_REQUEST,
-    pause=feed.LIVE_PAUSE,
-    senders=None,
-    every=None,
-):
+def dashboard(run, states, courier, log=None, batch_size=ROWS_PER_REQUEST, every=None):
     """Push the new rows of a prediction log to the dashboard."""
     directory = feed.read_directory(run.spark, states)
-    courier = _courier(run.spark, receiver, pause, senders)
-    finish(feed.start_feed(_follow(run, log), directory, courier, run, batch_size, every))
+    start = partial(feed.start_feed, _follow(run, log), directory, courier, run, batch_size, every)
+    if every is None:
+        finish(start())
+    else:
+        Service("feed", start, run).run_forever(every)
 
 
-def tail(
-    run,
-    csv,
-    states,
-    receiver,
-    batch_size=ROWS_PER_REQUEST,
-    pause=feed.LIVE_PAUSE,
-    senders=None,
-    every=None,
-):
+def tail(run, csv, states, courier, batch_size=ROWS_PER_REQUEST, every=None):
     """Push the rows that another program appends to a CSV prediction log to the dashboard."""
     directory = feed.read_directory(run.spark, states)
-    courier = _courier(run.spark, receiver, pause, senders)
-    while True:
+
+    def poll() -> None:
         rows = read_table_csv(run.spark, csv, "prediction_log", optional=(*CALENDAR, *WEATHER))
         feed.poll_and_push(as_scored(rows), directory, courier, run, batch_size)
-        if every is None:
-            return
+
+    if every is None:
+        return poll()
+    while True:
+        try:
+            poll()
+        except DeliveryError as error:
+            logger.warning("%s; the next poll tries again", error)
         time.sleep(every)
 
 
-def run_all(run, readings, models, states, receiver, pause=0.0, senders=None):
+def run_all(run, readings, models, states, courier):
     """Split, replay, score and deliver an archive, one stage after the other."""
     services.run_stages(
         _readings(run.spark, readings),
         Models.load(run.spark, models),
         feed.read_directory(run.spark, states),
-        _courier(run.spark, receiver, pause, senders),
+        courier,
         run,
     )
 
 
-def live(
-    run,
-    readings,
-    topic,
-    models,
-    states,
-    receiver,
-    seed=None,
-    every=LIVE_INTERVAL,
-    pause=feed.LIVE_PAUSE,
-    senders=None,
-):
+def live(run, readings, topic, models, states, courier, seed=None, every=LIVE_INTERVAL):
     """Replay one hour at a time while cleaning, scoring and the feed run side by side."""
     services.run_live(
         _readings(run.spark, readings),
@@ -280,7 +323,7 @@ def live(
         Models.load(run.spark, models),
         feed.read_directory(run.spark, states),
         open_topic(topic, run),
-        _courier(run.spark, receiver, pause, senders),
+        courier,
         run,
         every,
     )
@@ -295,13 +338,17 @@ COMMANDS = (
     backfill,
     add_features,
     stress,
+    repair,
     train,
+    retrain,
     watch,
     clean,
     summarise,
     score_batch,
     export,
     score_stream,
+    errors,
+    score_and_report,
     monitor,
     dashboard,
     tail,
@@ -310,6 +357,21 @@ COMMANDS = (
 )
 
 
+def _defaults(function: Callable) -> dict:
+    """The options that a function takes, with their defaults."""
+    found = {}
+    for name, parameter in inspect.signature(function).parameters.items():
+        found |= _defaults(_COMPOSED[name]) if name in _COMPOSED else {name: parameter.default}
+    return found
+
+
+def _call(function: Callable, options: dict):
+    names = inspect.signature(function).parameters
+    return function(
+        *(_call(_COMPOSED[name], options) if name in _COMPOSED else options[name] for name in names)
+    )
+
+
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="loadloom")
     choices = root.add_subparsers(required=True, metavar="COMMAND")
@@ -317,12 +379,9 @@ def parser() -> argparse.ArgumentParser:
         name, text = command.__name__.replace("_", "-"), command.__doc__
         options = choices.add_parser(name, help=text, description=text)
         options.set_defaults(command=command)
-        context, *parameters = inspect.signature(command).parameters.values()
-        defaults = {parameter.name: parameter.default for parameter in parameters}
-        if context.name == "run":
-            defaults |= {"output": context.empty, "run_id": Run.run_id}
-        for option, default in defaults.items():
-            given = {"required": True} if default is context.empty else {"default": default}
+        for option, default in _defaults(command).items():
+            is_required = default is inspect.Parameter.empty
+            given = {"required": True} if is_required else {"default": default}
             options.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option], **given)
     return root
 
@@ -331,7 +390,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadloom").setLevel(logging.INFO)
-    command, context = options.pop("command"), session_builder().getOrCreate()
-    if "run_id" in options:
-        context = Run(Folder(context, options.pop("output")), options.pop("run_id"))
-    command(context, **options)
+    _call(options["command"], options)

@@ -25,7 +25,7 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def clip(value: Column, low: float, high: float) -> Column:
+def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value limited to a closed range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 

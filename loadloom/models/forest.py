@@ -1,6 +1,6 @@
 """Walking stored regression trees for a whole Arrow batch of rows at once, inside a task."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,8 @@ def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
 class Forest:
     """Tree models, each a list of node lists, laid out as flat arrays with one entry per node."""
 
-    def __init__(self, models: pa.ListArray):
+    def __init__(self, models: pa.ListArray, input_names: Sequence[str] = MODEL_INPUTS):
+        self._input_names = input_names
         trees = models.flatten()
         field = trees.flatten().field
         sizes = _indices(trees.value_lengths())
@@ -42,14 +43,14 @@ class Forest:
         self._categories = field("category").drop_null().unique()
 
         # Every split sends left what lies in a range. A state's range is its number alone.
-        inputs = _indices(pc.index_in(field("feature"), pa.array(MODEL_INPUTS)))
-        on_state = inputs == MODEL_INPUTS.index(STATE)
+        inputs = _indices(pc.index_in(field("feature"), pa.array(input_names)))
+        on_state = inputs == input_names.index(STATE)
         category = as_floats(pc.index_in(field("category"), self._categories))
         threshold = np.minimum(as_floats(field("threshold")), np.finfo(float).max)
         self._lows = np.where(on_state, category, -np.inf)
         self._highs = np.where(on_state, category, threshold)
         missing_left = field("missing_left").fill_null(True).to_numpy(zero_copy_only=False)
-        self._columns = np.where(missing_left, inputs, inputs + len(MODEL_INPUTS))
+        self._columns = np.where(missing_left, inputs, inputs + len(input_names))
 
         # A leaf is its own child, so rows that reach one early simply stay there.
         children = np.column_stack([_indices(field("left_node")), _indices(field("right_node"))])
@@ -84,6 +85,6 @@ class Forest:
         # A state that no split names isn't missing: it gets a number that equals no category.
         numbers = pc.index_in(inputs[STATE], self._categories).fill_null(-1)
         numbered = {**inputs, STATE: pc.if_else(inputs[STATE].is_valid(), numbers, None)}
-        values = np.concatenate([as_floats(numbered[name]) for name in MODEL_INPUTS])
+        values = np.concatenate([as_floats(numbered[name]) for name in self._input_names])
         known = np.isfinite(values)
         return np.concatenate([np.where(known, values, np.nan), np.where(known, values, np.inf)])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.models.forest import Forest
+from loadloom.models.state_profiles import PROFILE_INPUTS, StateProfiles
 from loadloom.schema import FEATURES, LAG_COLUMN, MODEL_INPUTS
 from loadloom.sources.tables import SCHEMAS, table_folder
 
@@ -54,10 +55,11 @@ def relative_inputs() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class GlobalModel:
-    """The node lists of the trees, and whether they are relative."""
+    """The node lists of the trees, whether they are relative, and how those know the states."""
 
     trees: pa.ListArray
     is_relative: bool
+    profiles: StateProfiles | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> GlobalModel:
@@ -67,7 +69,8 @@ class GlobalModel:
         if folder.size() > MAX_MODEL_BYTES:
             raise ValueError(f"the global model at {folder.path} is too large to hand to each task")
         table = spark.read.schema(_SCHEMA).parquet(folder.path).toArrow().sort_by("tree_no")
-        return cls(table["nodes"].combine_chunks(), any(table["is_relative"].to_pylist()))
+        trees, is_relative = table["nodes"].combine_chunks(), any(table["is_relative"].to_pylist())
+        return cls(trees, is_relative, StateProfiles.load(spark, model_dir))
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         count = len(self.trees)
@@ -76,18 +79,24 @@ class GlobalModel:
             ["tree_no", "nodes", "is_relative"],
         )
         path = table_folder(spark, model_dir, "global_model").path
+        if self.profiles is not None:
+            self.profiles.save(model_dir)
         spark.createDataFrame(table).write.parquet(path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``global_pred`` to rows that hold the model inputs; only those go to Python."""
-        forest = Forest(pa.ListArray.from_arrays([0, len(self.trees)], self.trees))
+        names = MODEL_INPUTS if self.profiles is None else (*MODEL_INPUTS, *PROFILE_INPUTS)
+        forest = Forest(pa.ListArray.from_arrays([0, len(self.trees)], self.trees), names)
 
         @F.arrow_udf("double")
         def global_trees(*inputs: pa.Array) -> pa.Array:
             only_model = np.zeros(len(inputs[0]), np.intp)
-            return pa.array(forest.outputs(dict(zip(MODEL_INPUTS, inputs)), only_model))
+            return pa.array(forest.outputs(dict(zip(names, inputs)), only_model))
 
         if not self.is_relative:
-            return rows.withColumn("global_pred", global_trees(*MODEL_INPUTS))
-        change = global_trees(*relative_inputs().values()) / 100 * F.abs("anchor")
-        return with_anchor(rows).withColumn("global_pred", F.col("anchor") + change).drop("anchor")
+            return rows.withColumn("global_pred", global_trees(*names))
+        relative = relative_inputs()
+        change = global_trees(*(relative.get(name, name) for name in names)) / 100 * F.abs("anchor")
+        anchored = with_anchor(rows if self.profiles is None else self.profiles.add_to(rows))
+        predicted = anchored.withColumn("global_pred", F.col("anchor") + change)
+        return predicted.drop("anchor", *PROFILE_INPUTS)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from loadloom.models.global_model import GlobalModel
 from loadloom.models.state_lines import WEIGHTS_TABLE, LinearCorrections
 from loadloom.models.state_trees import TreeCorrections
-from loadloom.schema import MODEL_INPUTS, PREDICTION
+from loadloom.schema import MODEL_INPUTS, PREDICTION, STATE
+from loadloom.sources.folders import Folder, Manifest
 from loadloom.sources.tables import read_table, table_folder
 
 Predictor = Callable[[pd.DataFrame], Sequence[float]]
@@ -32,6 +33,7 @@ class Models:
 
         The corrections are the linear ones that training saves, or else a registry of trees.
         """
+        model_dir = live_folder(spark, model_dir)
         model = GlobalModel.load(spark, model_dir)
         if table_folder(spark, model_dir, WEIGHTS_TABLE).exists():
             return cls(model, LinearCorrections.load(spark, model_dir))
@@ -46,6 +48,23 @@ class Models:
             return with_prediction(rows.withColumn("residual_pred", F.lit(None).cast("double")))
         return with_prediction(self.corrections.predict(rows))
 
+    def without_correction(self, states: DataFrame) -> DataFrame:
+        """Of rows with distinct states, those that only the global model scores."""
+        if self.corrections is None:
+            return states
+        return states.join(self.corrections.table.select(STATE), STATE, "left_anti")
+
+
+def live_folder(spark: SparkSession, model_dir: str) -> str:
+    """The folder that a model folder has been pointed to, or else that folder itself."""
+    pointer = Manifest(Folder(spark, model_dir) / "live").get()
+    return model_dir if pointer is None else pointer["folder"]
+
+
+def set_live_folder(folder: Folder, model_dir: str) -> None:
+    """From now on, loading models from ``folder`` gives those in ``model_dir``."""
+    Manifest(folder / "live").set({"folder": Folder(folder.spark, model_dir).absolute})
+
 
 def with_prediction(rows: DataFrame) -> DataFrame:
     """Add the corrected prediction, which is the global one where there is no correction."""

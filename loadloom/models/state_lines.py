@@ -2,12 +2,16 @@
 
 A least-squares fit needs only sums over the rows. The sums are taken where the rows lie, so all
 states are fitted in one pass and no state's rows ever meet in one task.
+
+The target is the true residual, however large. Spikes are kept in check by weights instead, which
+go by a load's distance from the load before it and so don't depend on the global model's error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -15,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.models.global_model import with_anchor
 from loadloom.operators.messages import PLAUSIBLE
-from loadloom.operators.skew import lookup
+from loadloom.operators.skew import LookupTable, lookup
 from loadloom.schema import FEATURES, HUMIDITY, LOAD, STATE, TEMPERATURE, TEMPERATURE_CHANGE
 from loadloom.sources.scratch import checkpointed
 from loadloom.sources.tables import table_folder
@@ -26,10 +31,10 @@ WEIGHTS_TABLE = "state_weights"
 _FIT_DDL = "intercept double, centers array<double>, weights array<double>"
 # The ridge penalty, as a share of each term's own variance.
 _PENALTY = 0.001
-# Loads enter as their distance from the global prediction, in shares of the state's level.
+# Loads enter as their distance from the latest trusted one, in shares of the state's level.
 _LEVEL = "coalesce(abs(load_roll_mean_168h), abs(global_pred))"
 _DEVIATIONS = (-0.5, 0.5)
-# Each term is limited to a range, so that one faulty reading can't tilt a whole fit.
+# Each input is limited to a range, so that one faulty reading can't tilt a whole fit.
 _LIMITS = {
     **{f"_off_{name}": _DEVIATIONS for name in FEATURES},
     "is_weekend": (0.0, 1.0),
@@ -45,16 +50,18 @@ def _limited(name: str, low: float, high: float) -> str:
 
 
 _TERMS = (
+    "try_divide(nullif(anchor, 0D) - global_pred, _level)",
     *(_limited(name, *limits) for name, limits in _LIMITS.items()),
     *(f"{wave}(pi() * {k} / 12 * hour_of_day)" for k in (1, 2, 3, 4) for wave in ("sin", "cos")),
 )
 # A row of the fit is a one, the terms and the target.
 _WIDTH = len(_TERMS) + 2
+_TARGET = f"try_divide({LOAD} - global_pred, _level)"
 
 
 def _with_deviations(rows: DataFrame, loads: Sequence[str]) -> DataFrame:
-    shares = (f"try_divide({name} - global_pred, _level) AS _off_{name}" for name in loads)
-    return rows.selectExpr("*", f"{_LEVEL} AS _level").selectExpr("*", *shares)
+    shares = (f"try_divide({name} - anchor, _level) AS _off_{name}" for name in loads)
+    return with_anchor(rows).selectExpr("*", f"{_LEVEL} AS _level").selectExpr("*", *shares)
 
 
 @dataclass(frozen=True)
@@ -64,22 +71,24 @@ class LinearCorrections:
     table: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, states: DataFrame) -> LinearCorrections:
-        """Fit each of the ``states`` on all its rows, which hold the inputs and ``global_pred``."""
-        target = _limited(f"_off_{LOAD}", *_DEVIATIONS)
-        cells = (f"{cell} AS cell{number}" for number, cell in enumerate(("1D", *_TERMS, target)))
-        partial = (
-            _with_deviations(rows, (*FEATURES, LOAD))
+    def fit(
+        cls, rows: DataFrame, states: DataFrame, spike_share: float = 0.25
+    ) -> LinearCorrections:
+        """Fit each of the ``states`` on all its rows, which hold the inputs and ``global_pred``.
+
+        A row whose load jumps by k times ``spike_share`` of the state's level weighs 1 / k².
+        """
+        root_weight = f"{spike_share}D / greatest(abs(_off_{LOAD}), {spike_share}D)"
+        cells = (f"_root * {cell} AS cell{n}" for n, cell in enumerate(("1D", *_TERMS, _TARGET)))
+        chosen = lookup(rows, states.select(STATE), [STATE], "left_semi")
+        totals = ", ".join(f"sum(sums[{n}])" for n in range(_WIDTH * (_WIDTH + 1) // 2))
+        fits = (
+            _with_deviations(chosen, (*FEATURES, LOAD))
+            .withColumn("_root", F.expr(root_weight))
             .selectExpr(STATE, *cells)
             .mapInArrow(_product_sums, f"{STATE} string, sums array<double>")
-        )
-        fits = (
-            partial.select(STATE, F.posexplode("sums"))
-            .groupBy(STATE, "pos")
-            .agg(F.sum("col").alias("sum"))
             .groupBy(STATE)
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("sums"))
-            .join(states, STATE, "left_semi")
+            .agg(F.expr(f"array({totals})").alias("sums"))
             .select(STATE, F.pandas_udf(_solve, _FIT_DDL)("sums").alias("fit"))
         )
         return cls(checkpointed(fits.select(STATE, "fit.*")))
@@ -97,6 +106,10 @@ class LinearCorrections:
         """The models of the given states."""
         return LinearCorrections(self.table.join(states, STATE, "left_semi"))
 
+    @cached_property
+    def _by_state(self) -> LookupTable:
+        return LookupTable(self.table, [STATE])
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``residual_pred``: null without a model; a missing input counts as its average."""
         terms = F.expr(f"array({', '.join(_TERMS)})")
@@ -106,7 +119,7 @@ class LinearCorrections:
             return F.coalesce(F.col("weights")[number] * offset, F.lit(0.0))
 
         share = F.aggregate(F.transform(terms, effect), "intercept", lambda total, one: total + one)
-        modelled = lookup(_with_deviations(rows, FEATURES), self.table, [STATE])
+        modelled = self._by_state.joined_to(_with_deviations(rows, FEATURES))
         return modelled.select(*rows.columns, (share * F.col("_level")).alias("residual_pred"))
 
 

@@ -104,18 +104,48 @@ def by_hour_of_day(scored: DataFrame) -> DataFrame:
     )
 
 
-def by_state_and_day(scored: DataFrame, lateness: str | None = None) -> DataFrame:
-    """MAE, RMSE and MAPE per state and day, of a batch or a stream.
+def daily_error_sums(scored: DataFrame) -> DataFrame:
+    """Each comparable row as the sums that :func:`by_state_and_day` adds up."""
+    error, percent = errors.abs_error(*_pair()), errors.ape(*_pair()) * 100
+    return keyed(comparable(scored)).select(
+        STATE,
+        times.date_text(F.col(TIME)).alias("date"),
+        F.col("seq_no").alias("last_seq_no"),
+        F.lit(1).alias("n"),
+        error.alias("errors"),
+        (error * error).alias("squares"),
+        percent.alias("percents"),
+        percent.isNotNull().cast("int").alias("n_percents"),
+    )
 
-    A stream with a ``lateness`` such as ``"30 days"`` forgets older days and ignores their rows.
-    """
-    rows = keyed(comparable(scored))
-    if lateness:
-        rows = rows.withWatermark(TIME, lateness)
-    days = rows.groupBy(STATE, F.window(TIME, "1 day").alias("date")).agg(
-        F.count("*").alias("n"), F.max("seq_no").alias("last_seq_no"), *_error_figures()
+
+def by_state_and_day(sums: DataFrame) -> DataFrame:
+    """MAE, RMSE and MAPE per state and day, beside their sums, so results can be added up again."""
+    totals = sums.groupBy(STATE, "date").agg(
+        F.max("last_seq_no").alias("last_seq_no"),
+        *(F.sum(name).alias(name) for name in ("n", "errors", "squares", "percents", "n_percents")),
+    )
+    return totals.withColumns(
+        {
+            "mae_mw": F.col("errors") / F.col("n"),
+            "rmse_mw": F.sqrt(F.col("squares") / F.col("n")),
+            "mape_pct": F.try_divide("percents", "n_percents"),
+        }
+    )
+
+
+def by_hour_and_state(scored: DataFrame) -> DataFrame:
+    """Mean loads, MAE and MAPE per state and hour, and per state, told apart by ``scope``."""
+    hourly = [F.col(name) for name in (STATE, "date", "hour")]
+    groups = with_date_and_hour(keyed(scored)).groupingSets([hourly, hourly[:1]], *hourly)
+    figures = groups.agg(
+        F.count("*").alias("n"),
+        F.avg(LOAD).alias("avg_actual_load"),
+        F.avg(PREDICTION).alias("avg_predicted_load"),
+        errors.mae(*_pair()).alias("mae"),
+        F.avg(errors.ape(*_pair())).alias("mape"),
     )
-    return days.withColumn("date", times.date_text(F.col("date.start")))
+    return figures.select(F.nvl2("date", F.lit("hour"), F.lit("state")).alias("scope"), "*")
 
 
 def ranked_report(scored: DataFrame) -> DataFrame:

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from loadloom.functions import times
 from loadloom.functions.times import HOUR_SECONDS
+from loadloom.functions.values import clip
 from loadloom.operators.distributions import pearson
 from loadloom.operators.lags import features_over
+from loadloom.operators.messages import PLAUSIBLE
 from loadloom.operators.ordering import last_rows
 from loadloom.operators.readings import keyed, metered, timed
 from loadloom.operators.skew import lookup
-from loadloom.schema import FEATURES, LOAD, STATE, TEMPERATURE, TIME, TIME_TEXT
+from loadloom.schema import FEATURES, HUMIDITY, LOAD, STATE, TEMPERATURE, TIME, TIME_TEXT
 from loadloom.session import parallelism
 from loadloom.sources.scratch import checkpointed
 
 _BLOCK = 4096
+_FILLED_FLAGS = {LOAD: "load_filled", TEMPERATURE: "temp_filled", HUMIDITY: "humidity_filled"}
 
 
 def holiday_days(holidays: DataFrame) -> list[int]:
@@ -128,6 +131,54 @@ def clock_features(readings: DataFrame) -> DataFrame:
     return featured.select(STATE, time, LOAD, *FEATURES)
 
 
+def imputed_series(readings: DataFrame) -> DataFrame:
+    """Load, temperature and humidity for each state and hour from its first to its last.
+
+    An hour's value is its last present one, clipped to the plausible range. Hours without one
+    lie on the line between the nearest known values, or take the only one there is.
+    """
+    hour, step = F.col("hour"), F.col("step")
+
+    def known(name: str) -> Column:
+        latest = F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(TIME, "seq_no")))
+        return clip(latest, *PLAUSIBLE[name]).alias(name)
+
+    def nearest(name: str, order: Column, through: int) -> Column:
+        point = F.when(F.col(name).isNotNull(), F.struct(hour, F.col(name).alias("value")))
+        window = Window.partitionBy(STATE).orderBy(order)
+        return F.last(point, True).over(window.rowsBetween(Window.unboundedPreceding, through))
+
+    def imputed(name: str) -> Column:
+        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+        share = (hour + step - before.hour) / (after.hour - before.hour)
+        on_line = before.value + (after.value - before.value) * share
+        return F.coalesce(on_line, before.value, after.value)
+
+    def is_filled(name: str) -> Column:
+        return ((step > 0) | F.col(name).isNull()) & imputed(name).isNotNull()
+
+    # Looking ahead is done as looking back in falling order, which Spark does in linear time.
+    next_hour = F.lag(hour).over(Window.partitionBy(STATE).orderBy(hour.desc()))
+    reported = (
+        keyed(readings)
+        .groupBy(STATE, times.epoch_hour(F.col(TIME)).alias("hour"))
+        .agg(F.count("*").alias("row_count"), *map(known, _FILLED_FLAGS))
+        .select(
+            "*",
+            *(nearest(name, hour, 0).alias(f"{name}_before") for name in _FILLED_FLAGS),
+            *(nearest(name, hour.desc(), -1).alias(f"{name}_after") for name in _FILLED_FLAGS),
+            F.coalesce(next_hour - hour, F.lit(1)).alias("hours"),
+        )
+    )
+    return repeated(reported, F.col("hours"), "step").select(
+        STATE,
+        times.from_epoch_hour(hour + step).alias("hour_start"),
+        F.when(step == 0, F.col("row_count")).otherwise(0).alias("source_rows"),
+        *(imputed(name).alias(f"{name}_imputed") for name in _FILLED_FLAGS),
+        *(is_filled(name).alias(flag) for name, flag in _FILLED_FLAGS.items()),
+    )
+
+
 def daily_trends(readings: DataFrame) -> DataFrame:
     """Per state and day: load level, peak, sharpest hourly changes and link to temperature."""
     hour, load, temperature = F.col("hour"), F.col(LOAD), F.col(TEMPERATURE)

@@ -96,14 +96,18 @@ def features_over(
     return sums.select(*rows.columns, *LAG_COLUMN.values(), *map(F.expr, means))
 
 
+def has_a_day_of_history() -> Column:
+    """Whether the row has the lags that nothing can stand in for."""
+    return all_set(LAG_COLUMN[back] for back in (1, 2, 3, 24))
+
+
 def with_daily_fallback(featured: DataFrame) -> DataFrame:
     """Keep the rows with a day of history; a lacking weekly lag takes the daily one.
 
     ``used_fallback`` tells where it did. The means need none: they cover what rows there are.
     """
     weekly, daily = F.col(LAG_COLUMN[168]), F.col(LAG_COLUMN[24])
-    scorable = featured.where(all_set(LAG_COLUMN[back] for back in (1, 2, 3, 24)))
-    return scorable.withColumns(
+    return featured.where(has_a_day_of_history()).withColumns(
         {"used_fallback": weekly.isNull(), LAG_COLUMN[168]: F.coalesce(weekly, daily)}
     )
 

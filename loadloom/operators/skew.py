@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,13 +153,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= max_broadcast_bytes(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table with one row per key: broadcast if it is small, else with hot keys salted.
+@dataclass(frozen=True)
+class LookupTable:
+    """A table to join by key: broadcast if it is small, else with the hot keys salted.
 
-    The table is read twice, so a costly one should be checkpointed first.
+    It is measured once, however often it is joined. That reads it, so a costly one should be
+    checkpointed first.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    hot = HotKeys.of(rows, keys)
-    copies = hot.replicated(table).hint("merge")
-    return hot.salted(rows).join(copies, [*keys, SALT], how).drop(SALT)
+
+    table: DataFrame
+    keys: Sequence[str]
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.table)
+
+    def joined_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), list(self.keys), how)
+        hot = HotKeys.of(rows, self.keys)
+        copies = hot.replicated(self.table).hint("merge")
+        return hot.salted(rows).join(copies, [*self.keys, SALT], how).drop(SALT)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table once, as a :class:`LookupTable`."""
+    return LookupTable(table, keys).joined_to(rows, how)

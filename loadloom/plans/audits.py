@@ -55,7 +55,7 @@ def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why numeric fields of the load topic turn into null."""
-    return messages.field_audit(read_table(spark, data_dir, "load_messages", spread=True))
+    return messages.field_audit(read_table(spark, data_dir, "load_messages"))
 
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:

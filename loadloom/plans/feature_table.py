@@ -1,6 +1,6 @@
 """A stored feature table that is extended, rather than rebuilt, when readings arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.times import date_text
@@ -47,33 +47,43 @@ class FeatureTable:
         elif dates := dates_of(rows):
             stored = self._table.read()
             fresh = rows.join(stored.where(F.col("date").isin(dates)), _KEY, "left_anti")
-            self._table.upsert(_changes(stored, checkpointed(fresh), min(dates)), _KEY)
+            self._table.upsert(_changes(stored, checkpointed(fresh), dates), _KEY)
 
 
-def _changes(stored: DataFrame, fresh: DataFrame, first_date: str) -> DataFrame:
-    """The fresh rows with their features, and the stored rows whose features they change.
+def _changes(stored: DataFrame, fresh: DataFrame, dates: list[str]) -> DataFrame:
+    """The fresh rows with their features, and the stored rows whose features they change."""
+    span = checkpointed(_rows_to_recompute(stored, fresh, dates))
+    is_context = F.col("age").isNotNull()
+    is_unchanged = F.struct(*FEATURES).eqNullSafe(F.col("was"))
+    featured = with_features(span, hot_states(span), _ORDER)
+    return featured.where(~is_context & ~is_unchanged).select(*stored.columns)
 
-    A state is recomputed from its earliest fresh row on, with a week of rows before as context.
-    The recent dates hold that for most states; only the others' older rows are shuffled.
+
+def _rows_to_recompute(stored: DataFrame, fresh: DataFrame, dates: list[str]) -> DataFrame:
+    """Each delivered state from its earliest fresh row on, with a week of rows before as context.
+
+    The days just before a state's own start hold that context for most states. Only the others'
+    older rows are shuffled, so one state's stale reading costs no other state anything.
     """
-    is_recent = F.col("date") >= F.date_sub(F.lit(first_date), _RECENT_DAYS).cast("string")
-    is_earlier = F.col(TIME) < F.col("start")
+
+    def days_before(date: Column) -> Column:
+        return F.date_sub(date, _RECENT_DAYS).cast("string")
+
+    date, is_earlier = F.col("date"), F.col(TIME) < F.col("start")
+    is_recent = date >= days_before(date_text(F.col("start")))
     starts = fresh.groupBy(STATE).agg(F.min(TIME).alias("start"))
-    recent = lookup(stored.where(is_recent), starts, [STATE], "inner")
+    since_first = stored.where(date >= days_before(F.lit(min(dates))))
+    recent = lookup(since_first, starts, [STATE], "inner").where(is_recent)
     near = checkpointed(_last_week(recent.where(is_earlier)))
-    sparse = starts.select(STATE).join(near.where(F.col("age") == LOOKBACK), STATE, "left_anti")
-    far = _last_week(lookup(stored.where(~is_recent), checkpointed(sparse), [STATE], "inner"))
-
+    sparse = checkpointed(starts.join(near.where(F.col("age") == LOOKBACK), STATE, "left_anti"))
+    before_last = stored.where(date < days_before(F.lit(max(dates))))
+    far = _last_week(lookup(before_last, sparse, [STATE], "inner").where(~is_recent))
     later = recent.where(~is_earlier).select(*_READING, F.struct(*FEATURES).alias("was"))
-    span = checkpointed(
+    return (
         near.unionByName(far)
         .unionByName(later, allowMissingColumns=True)
         .unionByName(fresh, allowMissingColumns=True)
     )
-    is_context = F.col("age").isNotNull()
-    is_unchanged = F.struct(*FEATURES).eqNullSafe(F.col("was"))
-    featured = with_features(span, hot_states(span), _ORDER)
-    return featured.where(~is_context & ~is_unchanged).select(*stored.columns)
 
 
 def _last_week(rows: DataFrame) -> DataFrame:

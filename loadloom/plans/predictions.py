@@ -1,22 +1,27 @@
-"""Jobs that make predictions in batch, and jobs that store and export them."""
+"""Jobs that make predictions in batch, and jobs that store, export and report on them."""
+
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.models.forecast import forecast
 from loadloom.models.scoring import Models, Predictor, score_with
-from loadloom.operators import hours, lags
+from loadloom.operators import accuracy, hours, lags
 from loadloom.operators.readings import blank_empty_text, blank_missing
 from loadloom.operators.skew import hot_states
 from loadloom.schema import (
     BASE,
+    BASE_DDL,
     FEATURES,
+    FEATURES_DDL,
     HUMIDITY,
     LOAD,
     LOG_PREDICTION,
     PREDICTION,
     SCORES,
+    SCORES_DDL,
     STATE,
     TEMPERATURE,
     TIME,
@@ -27,11 +32,16 @@ from loadloom.sources.folders import Folder, Run
 from loadloom.sources.partitioned import write_partitioned
 from loadloom.sources.scratch import scratch_folder, scratch_run
 from loadloom.sources.tables import as_scored, read_table, stream_table
-from loadloom.streaming import cleaning
+from loadloom.streaming import cleaning, scoring
 from loadloom.streaming.runtime import finish
 
 EXPORTED = (STATE, TIME_TEXT, LOAD, PREDICTION, TEMPERATURE, HUMIDITY, "is_weekend")
 
+_TABLE_DDL = (
+    f"msg_offset bigint, {BASE_DDL}, {TIME} timestamp, {FEATURES_DDL}, {SCORES_DDL},"
+    " date string, hour string"
+)
+
 
 def score_clean_table(run: Run, models: Models, messages: DataFrame | None = None) -> DataFrame:
     """Score the run's clean table and overwrite its prediction table.
@@ -44,19 +54,28 @@ def score_clean_table(run: Run, models: Models, messages: DataFrame | None = Non
     inputs = clean.withColumns({name: F.col(f"{name}_imputed") for name in (TEMPERATURE, HUMIDITY)})
     order = (TIME, "msg_offset")
     featured = lags.with_features(inputs, hot_states(clean), order, load=f"{LOAD}_imputed")
-    scored = models.score(lags.with_daily_fallback(featured))
-    columns = ["msg_offset", *BASE, TIME, *FEATURES, *SCORES, *cleaning.PARTITIONS]
-    rows, path = scored.select(*columns), run.folder("predictions").path
-    write_partitioned(rows, path, cleaning.PARTITIONS)
-    table = run.spark.read.schema(rows.schema).parquet(path)
-    run.report("predictions", f"{clean.count()} clean rows, {table.count()} with enough history")
-    return table
+    counts, is_scorable = Observation(), F.count_if(lags.has_a_day_of_history())
+    counted = featured.observe(counts, F.count("*").alias("clean"), is_scorable.alias("scored"))
+    scored = models.score(lags.with_daily_fallback(counted))
+    rows = scored.select("msg_offset", *BASE, TIME, *FEATURES, *SCORES, *cleaning.PARTITIONS)
+    table = run.folder("predictions")
+    write_partitioned(rows, table.path, cleaning.PARTITIONS)
+    # Spark drops a plan that turns out to give no rows, and its observation with it.
+    has_rows = any(name.startswith("date=") for name in table.names())
+    figures = counts.get if has_rows else {"clean": clean.count(), "scored": 0}
+    run.report("predictions", "{clean} clean rows, {scored} with enough history".format(**figures))
+    return read_prediction_table(run)
+
+
+def read_prediction_table(run: Run) -> DataFrame:
+    """What :func:`score_clean_table` has stored."""
+    return run.spark.read.schema(_TABLE_DDL).parquet(run.folder("predictions").path)
 
 
 def batch_score_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned load topic, scored in one batch with the stored models."""
     models = Models.load(spark, data_dir)
-    messages = stream_table(spark, data_dir, "load_messages", spread=True)
+    messages = stream_table(spark, data_dir, "load_messages", in_any_order=True)
     table = score_clean_table(scratch_run(spark, "batch-scoring"), models, messages)
     return table.select("msg_offset", STATE, TIME, "date", "hour", LOAD, *FEATURES, *SCORES)
 
@@ -97,6 +116,49 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_scored(scored, scratch_run(spark, "export"))
 
 
+def report_errors(run: Run) -> DataFrame:
+    """Overwrite the run's ``error_report`` with hourly and per-state figures of its predictions.
+
+    It covers whichever of the batch table and the online log the run has, and scores nothing.
+    """
+    outputs = {
+        "batch": ("predictions", read_prediction_table),
+        "online": ("prediction_log", scoring.read_log),
+    }
+    parts = [
+        accuracy.by_hour_and_state(read(run)).select(F.lit(scorer).alias("scorer"), "*")
+        for scorer, (folder, read) in outputs.items()
+        if run.folder(folder).exists()
+    ]
+    if not parts:
+        raise FileNotFoundError(f"run {run.run_id} has no predictions in {run.output.path}")
+    path = run.folder("error_report").path
+    reduce(DataFrame.union, parts).write.parquet(path, mode="overwrite")
+    report = run.spark.read.schema(parts[0].schema).parquet(path)
+    totals = sorted(report.where("scope = 'state'").groupBy("scorer").sum("n").collect())
+    run.report("errors", *(f"{scorer}: {n} rows with predictions" for scorer, n in totals))
+    return report
+
+
+def score_and_report(
+    messages: DataFrame, seed: DataFrame | None, models: Models, run: Run
+) -> DataFrame:
+    """Clean a topic, score it in batch and online, export the batch rows and report on both."""
+    export_scored(score_clean_table(run, models, messages), run)
+    finish(scoring.start_scoring(messages, seed, models, run))
+    return report_errors(run)
+
+
+def topic_to_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly means and per-state errors of the load topic's batch and online predictions."""
+    return score_and_report(
+        stream_table(spark, data_dir, "load_messages"),
+        read_table(spark, data_dir, "warmup_history"),
+        Models.load(spark, data_dir),
+        scratch_run(spark, "error-report"),
+    )
+
+
 def append_predictions(rows: DataFrame, store: Folder, origin: str) -> None:
     """Add rows with any columns to a store, without reading or rewriting what it holds."""
     labelled = blank_empty_text(blank_missing(rows)).withColumn("origin", F.lit(origin))

@@ -1,10 +1,13 @@
 """Copies of the archive with outliers and blanks, to see how the other jobs stand them."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.operators import distributions, stress
-from loadloom.schema import BASE, LOAD, MEASURES, STATE, TIME_TEXT
+from loadloom.plans.statistics import DESCRIBED
+from loadloom.schema import BASE, LOAD, MEASURES, NUMERIC, STATE, TIME_TEXT
 from loadloom.sources.csv import csv_writer, read_csv, with_wire_header
 from loadloom.sources.folders import Run
 from loadloom.sources.scratch import scratch_run
@@ -25,21 +28,21 @@ def write_stress_copy(archive: DataFrame, run: Run) -> DataFrame:
 
 def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy in which a few loads spike or drop, and show what became of each row."""
-    changed = stress.with_outliers(read_table(spark, data_dir, "load_history", spread=True))
+    changed = stress.with_outliers(read_table(spark, data_dir, "load_history"))
     write_copy(changed, scratch_run(spark, "outliers"))
     return changed.select("seq_no", STATE, TIME_TEXT, "original_load_mw", "factor", LOAD)
 
 
 def inject_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy in which a few readings are blank, and show what became of each row."""
-    changed = stress.with_blanks(read_table(spark, data_dir, "load_history", spread=True))
+    changed = stress.with_blanks(read_table(spark, data_dir, "load_history"))
     write_copy(changed, scratch_run(spark, "blanks"))
     return changed.select("seq_no", STATE, TIME_TEXT, "load_blanked", "weather_blanked", *MEASURES)
 
 
 def stress_copy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and spread of each measure in the archive and in its stress-test copy."""
-    archive = read_table(spark, data_dir, "load_history", spread=True)
+    archive = read_table(spark, data_dir, "load_history")
     copy = write_stress_copy(archive, scratch_run(spark, "stressed"))
     original, stressed = (
         distributions.moments(rows, MEASURES).select(
@@ -62,3 +65,28 @@ def stress_load_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -
         for label, rows in (("original", archive), ("stressed", copy))
     )
     return original.union(stressed)
+
+
+def stress_copy_profile(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
+    """Summary statistics, correlations and the load's density of the stress-test copy.
+
+    Each figure is one row. A hash of ``seq_no`` decides which rows change, so all three sections
+    see the same copy without it being stored.
+    """
+    copy = stress.with_blanks(stress.with_outliers(read_table(spark, data_dir, "load_history")))
+    described = distributions.describe(copy, DESCRIBED)
+    sections = {
+        "describe": described.unpivot("column_name", None, "item", "stat_value"),
+        "correlation": distributions.correlations(copy, NUMERIC).selectExpr(
+            "column_a AS column_name", "column_b AS item", "pearson_r AS stat_value"
+        ),
+        "density": distributions.density_curve(copy, LOAD, points).selectExpr(
+            f"'{LOAD}' AS column_name",
+            "string(point_no) AS item",
+            "value AS load_mw",
+            "density AS stat_value",
+        ),
+    }
+    parts = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    profile = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return profile.select("section", "column_name", "item", "load_mw", "stat_value")

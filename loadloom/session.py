@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.loadloom.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.loadloom.maxBroadcastBytes"
+MAX_POLL_ROWS = "spark.loadloom.maxPollRows"
+MAX_TRIGGER_BYTES = "spark.loadloom.maxTriggerBytes"
 
 
 def session_builder(app_name: str = "loadloom") -> SparkSession.Builder:
@@ -32,3 +34,13 @@ def min_slice_rows(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """Tables that measure more than this are shuffled instead of broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
+
+
+def max_poll_rows(spark: SparkSession) -> int:
+    """The most rows that a stream works off before it saves its position, unless told less."""
+    return int(spark.conf.get(MAX_POLL_ROWS, "50000000"))
+
+
+def max_trigger_bytes(spark: SparkSession) -> int:
+    """The most bytes of files in one micro-batch of a stream whose order doesn't matter."""
+    return int(spark.conf.get(MAX_TRIGGER_BYTES, str(16 << 30)))

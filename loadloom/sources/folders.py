@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable
@@ -29,6 +30,11 @@ class Folder:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def absolute(self) -> str:
+        """The absolute path with its scheme, unescaped as Spark's readers take it."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -58,6 +64,13 @@ class Folder:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def rename(self, target: Folder) -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
@@ -85,6 +98,11 @@ class Folder:
             raise
         return True
 
+    def publish_record(self, name: str, record: dict) -> None:
+        """Add one row to the folder's JSON table without a Spark job, unless it is there."""
+        text = json.dumps(record) + "\n"
+        self.publish_once(f"{name}.json", lambda path: Folder(self.spark, path).write_text(text))
+
 
 class Marker:
     """A short value that survives restarts.
@@ -110,6 +128,25 @@ class Marker:
             (self._folder / f"{self._PREFIX}{current}").rename(target)
 
 
+class Manifest:
+    """A small JSON document that survives restarts and changes all at once.
+
+    Two files are written in turn, and a marker names the one that counts.
+    """
+
+    def __init__(self, folder: Folder):
+        self._folder, self._current = folder, Marker(folder)
+
+    def get(self) -> dict | None:
+        slot = self._current.get()
+        return slot and json.loads((self._folder / f"{slot}.json").read_text())
+
+    def set(self, document: dict) -> None:
+        slot = 1 - int(self._current.get() or 1)
+        (self._folder / f"{slot}.json").write_text(json.dumps(document))
+        self._current.set(slot)
+
+
 @dataclass(frozen=True)
 class Run:
     """The outputs and checkpoints that belong together. The same run id resumes them."""
@@ -131,4 +168,7 @@ class Run:
         """Log what a job did, and keep it in the ``reports`` folder."""
         for line in lines:
             log.info("%s", line)
+        self.keep_report(name, *lines)
+
+    def keep_report(self, name: str, *lines: str) -> None:
         (self.output / f"reports/{name}_{self.run_id}.txt").write_text("\n".join([*lines, ""]))

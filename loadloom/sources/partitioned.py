@@ -1,14 +1,16 @@
-"""Parquet tables partitioned by date, written whole or revised a few dates at a time."""
+"""Parquet tables partitioned by date, written whole or revised a few partitions at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadloom.sources.folders import Folder, Marker
+from loadloom.sources.folders import Folder, Manifest
 from loadloom.sources.scratch import checkpointed
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, for few files; Spark splits the large ones."""
@@ -21,79 +23,86 @@ def write_partitioned(rows: DataFrame, path: str, columns: Sequence[str]) -> Non
 
 
 class DatedTable:
-    """A table with a ``date`` column whose changes rewrite only the dates that they touch.
+    """A table whose changes write only the ``partitions`` that they touch, and those once.
 
-    The rows lie in ``current`` as plain partitioned Parquet. Revised dates are first written in
-    full to ``pending`` and only then copied over. If that is cut short, readers still see the
-    whole change, and the next merge finishes it. A table has one writer at a time.
+    It is partitioned by text columns such as ``date`` and ``hour``. Each partition has two slots,
+    and a manifest tells which one counts. A change fills the other ones and then replaces the
+    manifest, so readers see all of it or nothing. A table has one writer at a time.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str):
-        self._spark = folder.spark
-        self._schema = schema
-        self._current = f"{folder.path}/current"
-        self._pending = f"{folder.path}/pending"
-        self._status = Marker(folder / "status")
+    def __init__(
+        self, folder: Folder, schema: StructType | str, partitions: Sequence[str] = ("date",)
+    ):
+        self._spark, self._schema, self._partitions = folder.spark, schema, partitions
+        self._rows = f"{folder.path}/rows"
+        self._manifest = Manifest(folder / "manifest")
 
     def exists(self) -> bool:
-        return self._status.get() is not None
-
-    def read(self) -> DataFrame:
-        """All rows; none before the first write."""
-        status = self._status.get()
-        if status is None:
-            return self._spark.createDataFrame([], self._schema)
-        rows = self._scan(self._current)
-        if status.startswith("done"):
-            return rows
-        pending = self._scan(self._pending)
-        return rows.where(~F.col("date").isin(dates_of(pending))).unionByName(pending)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Replace the dates in ``changes`` by ``combine(stored rows of these dates, changes)``.
+        return self._manifest.get() is not None
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the partitions in which other rows lie. None before a write."""
+        slots = self._current()["slots"]
+        return self._scan(slots, slots if touched_by is None else self._keys_of(touched_by))
+
+    def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
+        """Replace the partitions in ``changes`` by ``combine(their stored rows, changes)``.
 
         The first changes become the table as they are. Changes with a ``batch_id`` are skipped
         if that or a later batch was merged before.
         """
-        last_batch = self._settle()
-        if last_batch is None:
-            write_partitioned(changes, self._current, ["date"])
-            self._status.set(f"done_{-1 if batch_id is None else batch_id}")
-            return
-        if batch_id is not None and batch_id <= last_batch:
-            return
-        changes = checkpointed(changes)
-        dates = dates_of(changes)
-        if not dates:
+        current = self._current()
+        if batch_id is not None and batch_id <= current["batch"]:
             return
-        revised = combine(self._scan(self._current).where(F.col("date").isin(dates)), changes)
-        clustered(revised, ["date"]).write.parquet(self._pending, mode="overwrite")
-        self._status.set(f"pending_{last_batch if batch_id is None else batch_id}")
-        self._settle()
+        if current["slots"]:
+            written = self._revise(current["slots"], checkpointed(changes), combine)
+        else:
+            written = self._create(changes)
+        last_batch = current["batch"] if batch_id is None else batch_id
+        self._manifest.set({"batch": last_batch, "slots": current["slots"] | written})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows, replacing stored ones with the same keys. A key never changes its date."""
+        """Add the rows, replacing stored ones with the same keys. A key stays in its partition."""
         self.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
 
-    def _settle(self) -> int | None:
-        """Finish a pending change. Returns the last batch merged, or None without a table."""
-        status = self._status.get()
-        if status is None:
-            return None
-        phase, batch_id = status.split("_")
-        if phase == "pending":
-            writer = self._scan(self._pending).write.option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("date").parquet(self._current, mode="overwrite")
-            self._status.set(f"done_{batch_id}")
-        return int(batch_id)
-
-    def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(path)
+    def _create(self, rows: DataFrame) -> dict[str, int]:
+        self._write(rows.withColumn("slot", F.lit(0)), "static")
+        written = self._spark.read.schema(self._schema).parquet(self._rows)
+        return dict.fromkeys(self._keys_of(written), 0)
+
+    def _revise(
+        self, slots: dict[str, int], changes: DataFrame, combine: Combine
+    ) -> dict[str, int]:
+        free = {key: 1 - slots.get(key, 1) for key in self._keys_of(changes)}
+        if free:
+            slot = self._key().isin([key for key in free if free[key]]).cast("int")
+            revised = combine(self._scan(slots, free), changes)
+            self._write(revised.withColumn("slot", slot), "dynamic")
+        return free
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = clustered(rows, self._partitions).write.partitionBy(*self._partitions, "slot")
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._rows, "overwrite")
+
+    def _scan(self, slots: dict[str, int], keys: Iterable[str]) -> DataFrame:
+        paths = [f"{self._rows}/{key}/slot={slots[key]}" for key in keys if key in slots]
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._rows)
+        return reader.parquet(*paths).drop("slot")
+
+    def _current(self) -> dict:
+        return self._manifest.get() or {"batch": -1, "slots": {}}
+
+    def _key(self) -> Column:
+        """The path of the row's partition."""
+        pattern = "/".join(f"{name}=%s" for name in self._partitions)
+        return F.format_string(pattern, *self._partitions)
+
+    def _keys_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that have rows: the calendar bounds them, however many rows there are."""
+        distinct = rows.select(*self._partitions).distinct()
+        return [key for (key,) in distinct.select(self._key()).collect()]
 
 
 def dates_of(rows: DataFrame) -> list[str]:

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.schema import BASE_DDL, LOG_PREDICTION, PREDICTION
+from loadloom.session import max_trigger_bytes
 from loadloom.sources.folders import Folder
 
 READINGS_DDL = f"seq_no bigint, {BASE_DDL}"
@@ -31,45 +32,36 @@ SCHEMAS = {
     "state_models": f"file_name string, trees array<{NODES_DDL}>",
 }
 
-_BYTES_PER_CORE = 2 << 20
-
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, f"{data_dir}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Jobs that do costly work on each row ask for ``spread``: a table too small to give every
-    core a row group is then dealt out to all of them first. Larger tables are never shuffled.
-    """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _spread_if_small(rows, table_folder(spark, data_dir, name)) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, in_any_order: bool = False
+) -> DataFrame:
     """Read a table as a stream that also picks up files added later."""
-    folder = table_folder(spark, data_dir, name)
-    rows = stream_parquet(folder, SCHEMAS[name])
-    return _spread_if_small(rows, folder) if spread else rows
+    return stream_parquet(table_folder(spark, data_dir, name), SCHEMAS[name], in_any_order)
+
 
+def stream_parquet(folder: Folder, schema: str, in_any_order: bool = False) -> DataFrame:
+    """Follow one Parquet file, or the visible files and subfolders of a folder.
 
-def stream_parquet(folder: Folder, schema: str) -> DataFrame:
-    """Follow one Parquet file, or the visible files and subfolders of a folder."""
+    Spark can bound a micro-batch only by taking the oldest files first, which suits jobs that can
+    take rows ``in_any_order``. The others see all new files, and cut them into polls by offset.
+    """
     # A file stream refuses the path of a single file, but not a pattern that matches only it.
     single = re.sub(r"(.)$", r"[\1]", folder.path)
     pattern = single if folder.is_file() else f"{folder.path}/[!_.]*"
-    return folder.spark.readStream.schema(schema).parquet(pattern)
+    bound = {"maxBytesPerTrigger": max_trigger_bytes(folder.spark)} if in_any_order else {}
+    return folder.spark.readStream.schema(schema).options(**bound).parquet(pattern)
 
 
 def as_scored(log: DataFrame) -> DataFrame:
     """The ``prediction_log`` table with its prediction under the name that reports expect."""
     return log.withColumnRenamed(LOG_PREDICTION, PREDICTION)
-
-
-def _spread_if_small(rows: DataFrame, folder: Folder) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if folder.size() >= cores * _BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, rows.columns[0])

@@ -69,23 +69,24 @@ def catch_up(rows: DataFrame, run: Run, name: str) -> DataFrame:
 def stream_clean_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load topic decoded, checked, clipped and flagged, as stored in the clean table."""
     run = scratch_run(spark, "cleaning")
-    finish(start_cleaning(stream_table(spark, data_dir, "load_messages", spread=True), run))
+    messages = stream_table(spark, data_dir, "load_messages", in_any_order=True)
+    finish(start_cleaning(messages, run))
     return read_clean_table(run)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the load topic that cleaning rejects, with the reason."""
-    messages = stream_table(spark, data_dir, "load_messages", spread=True)
+    messages = stream_table(spark, data_dir, "load_messages", in_any_order=True)
     return catch_up(decoding.quarantined(messages), scratch_run(spark, "cleaning"), "quarantine")
 
 
 def stream_typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the load topic as typed columns, unchecked."""
-    messages = stream_table(spark, data_dir, "load_messages", spread=True)
+    messages = stream_table(spark, data_dir, "load_messages", in_any_order=True)
     return catch_up(decoding.typed_readings(messages), scratch_run(spark, "view"), "typed")
 
 
 def demand_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the demand topic as a spot reading."""
-    messages = stream_table(spark, data_dir, "demand_messages")
+    messages = stream_table(spark, data_dir, "demand_messages", in_any_order=True)
     return catch_up(decoding.spot_readings(messages), scratch_run(spark, "demand"), "demand")

@@ -1,11 +1,26 @@
-"""Starting and finishing streaming queries, and carrying rows from one micro-batch to the next."""
-
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+"""Running streaming queries: in polls of bounded size, to their end, or as supervised services."""
+
+import logging
+import math
+import re
+import time
+from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loadloom.sources.folders import Folder
+from loadloom.operators.ordering import with_position
+from loadloom.session import max_poll_rows
+from loadloom.sources.folders import Folder, Manifest, Run
+from loadloom.sources.receivers import DeliveryError
+from loadloom.sources.scratch import stored
+
+log = logging.getLogger(__name__)
 
 # The seconds between two hours of a live replay, and between two polls of a live service.
 LIVE_INTERVAL = 15.0
@@ -21,14 +36,80 @@ def start(
     return writer.trigger(processingTime=f"{int(every * 1000)} milliseconds").start()
 
 
-def start_batches(
+@dataclass(frozen=True)
+class Poll:
+    """Rows that a stream works off in one go. Ids count from 0, and no poll is empty."""
+
+    id: int
+    rows: DataFrame
+    size: int
+
+    @property
+    def name(self) -> str:
+        """A name for what the poll writes, which sorts by its id."""
+        return f"batch-{self.id:010d}"
+
+
+def start_polls(
     rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    order: str,
+    handle: Callable[[Poll], None],
     checkpoint: Folder,
-    every: float | None,
+    every: float | None = None,
+    max_rows: int | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch and its number to a function, again after a failure."""
-    return start(rows.writeStream.foreachBatch(handle), checkpoint, every)
+    """Hand new rows to a function in polls of at most ``max_rows``, ascending in a unique column.
+
+    The position is saved after each poll. After a failure only the unfinished poll comes again,
+    with the same id and the same rows, so ``handle`` can tell what it has done already.
+    """
+    limit = max_poll_rows(rows.sparkSession) if max_rows is None else max_rows
+    if limit < 1:
+        raise ValueError("a poll must take at least one row")
+    progress = Manifest(checkpoint / "position")
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        plan = progress.get() or {"batch": None, "next": 0}
+        if plan["batch"] != batch_id:
+            plan.update(batch=batch_id, first=plan["next"], rows=batch.count(), limit=limit)
+            progress.set(plan)
+        for poll in _open_polls(batch, order, plan):
+            handle(poll)
+            taken = {"poll_no": poll.id + 1, "row_count": poll.size}
+            (checkpoint / "polls").publish_record(poll.name, taken)
+            log.info("poll %(poll_no)d took %(row_count)d rows", taken)
+            progress.set(plan | {"next": poll.id + 1})
+
+    return start(rows.writeStream.foreachBatch(handle_batch), checkpoint, every)
+
+
+def _open_polls(batch: DataFrame, order: str, plan: dict) -> Iterator[Poll]:
+    """The polls of a micro-batch that aren't done yet.
+
+    A backlog is stored in order once, so that each poll reads just its own pages of it.
+    """
+    first, total, limit = plan["first"], plan["rows"], plan["limit"]
+    turns = range(plan["next"] - first, math.ceil(total / limit))
+    if turns and total <= limit:
+        yield Poll(first, batch, total)
+    elif turns:
+        backlog = stored(with_position(batch, [order], "_place"), "backlog")
+        for turn in turns:
+            before, through = turn * limit, min((turn + 1) * limit, total)
+            part = backlog.where(F.col("_place").between(before + 1, through)).drop("_place")
+            yield Poll(first + turn, part, through - before)
+
+
+def read_polls(checkpoint: Folder) -> DataFrame:
+    """The ``row_count`` that each finished poll took, by ``poll_no`` from 1."""
+    reader = checkpoint.spark.read.schema("poll_no bigint, row_count bigint")
+    return reader.json((checkpoint / "polls").make().path)
+
+
+def poll_no() -> Column:
+    """For rows read from what polls have published: the number of their poll, from 1."""
+    digits = F.regexp_extract("_metadata.file_path", r"batch-(\d+)/[^/]*$", 1)
+    return (digits.cast("bigint") + 1).alias("poll_no")
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -42,35 +123,86 @@ def finish(*queries: StreamingQuery) -> None:
                 query.stop()
 
 
-def batch_name(batch_id: int) -> str:
-    """A name for what a micro-batch writes, which sorts by its number."""
-    return f"batch-{batch_id:010d}"
+class Service:
+    """A long-lived stream that is reported and started again from its checkpoint when it dies.
+
+    A receiver's outage is waited out however long it lasts. Any other failure is raised once it
+    has come more than ``max_restarts`` times without progress in between.
+    """
+
+    _REPORTED_FAILURES = 1000
+
+    def __init__(
+        self, name: str, begin: Callable[[], StreamingQuery], run: Run, max_restarts: int = 3
+    ):
+        self._name, self._begin, self._run, self._max_restarts = name, begin, run, max_restarts
+        self._failures, self._restarts = deque(maxlen=self._REPORTED_FAILURES), 0
+        self._query = begin()
+
+    def __enter__(self) -> "Service":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._query.stop()
+
+    def check(self) -> None:
+        if self._query.isActive:
+            return
+        error = self._query.exception() or RuntimeError("it was stopped from outside")
+        cause = _last_error_line(error)
+        log.warning("%s died: %s", self._name, cause)
+        self._failures.append(f"{time.strftime('%Y-%m-%d %H:%M:%S', time.gmtime())} {cause}")
+        self._run.keep_report(f"{self._name}_failures", *self._failures)
+        if DeliveryError.__name__ not in cause:
+            self._restarts = 1 if self._query.lastProgress else self._restarts + 1
+            if self._restarts > self._max_restarts:
+                raise error
+        self._query = self._begin()
+
+    def catch_up(self, keep_trying: Callable[[], bool] = lambda: True) -> None:
+        """Wait until all that has arrived is worked off."""
+        while keep_trying():
+            self.check()
+            with suppress(StreamingQueryException):
+                self._query.processAllAvailable()
+                if self._query.isActive:
+                    return
+
+    def run_forever(self, every: float) -> None:
+        with self:
+            while True:
+                time.sleep(every)
+                self.check()
+
+
+def _last_error_line(error: Exception) -> str:
+    """What went wrong, without the tracebacks and plans that Spark wraps around it."""
+    named = re.findall(r"^[\w.]+(?:Error|Exception): .*", str(error), re.MULTILINE)
+    return named[-1] if named else str(error).partition("\n")[0]
 
 
 def read_batches(folder: Folder, schema: str) -> DataFrame:
-    """The Parquet rows that all micro-batches have published in a folder."""
+    """The Parquet rows that all polls have published in a folder."""
     return folder.spark.read.schema(schema).parquet(folder.path, recursiveFileLookup=True)
 
 
 class Carryover:
-    """Rows that each micro-batch leaves for the next, as a table in the query's checkpoint.
+    """A few rows that each poll leaves for the next, as a table in the query's checkpoint.
 
-    Spark's keyed state would send all rows of a hot key through one task. A table can be used by
-    any operator. Batches write to two slots in turn, so a batch that runs again finds the rows
-    that it started from.
+    Polls write to two slots in turn, so a poll that runs again finds the rows that it started from.
     """
 
     def __init__(self, checkpoint: Folder, schema: str):
         self._folder, self._schema = checkpoint / "carryover", schema
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """What the previous batch left; None for the first."""
-        if batch_id == 0:
+    def before(self, poll_id: int) -> DataFrame | None:
+        """What the previous poll left; None for the first."""
+        if poll_id == 0:
             return None
-        return self._folder.spark.read.schema(self._schema).parquet(self._slot(batch_id - 1))
+        return self._folder.spark.read.schema(self._schema).parquet(self._slot(poll_id - 1))
 
-    def leave(self, batch_id: int, rows: DataFrame) -> None:
-        rows.write.parquet(self._slot(batch_id), mode="overwrite")
+    def leave(self, poll_id: int, rows: DataFrame) -> None:
+        rows.write.parquet(self._slot(poll_id), mode="overwrite")
 
-    def _slot(self, batch_id: int) -> str:
-        return f"{self._folder.path}/{batch_id % 2}"
+    def _slot(self, poll_id: int) -> str:
+        return f"{self._folder.path}/{poll_id % 2}"

@@ -1,7 +1,7 @@
 """Streams that keep a table of running figures current, however late a row arrives.
 
 Figures per state and hour would make Spark's state store as large as the data, and no watermark
-could trim it. Each micro-batch is therefore summed up by itself and folded into the stored dates
+could trim it. Each poll is therefore summed up by itself and folded into the stored hours, or days,
 that it touches.
 """
 
@@ -14,23 +14,18 @@ from loadloom.functions.values import present
 from loadloom.operators import accuracy
 from loadloom.operators.messages import PLAUSIBLE, clean
 from loadloom.operators.ordering import with_position
-from loadloom.schema import LOAD, PREDICTION, STATE, TIME
+from loadloom.schema import LOAD, PREDICTION, STATE, TIME, TIME_TEXT
 from loadloom.sources.folders import Run
-from loadloom.sources.partitioned import DatedTable, dates_of
+from loadloom.sources.partitioned import DatedTable
 from loadloom.sources.scratch import checkpointed, scratch_run
 from loadloom.sources.tables import as_scored, stream_table
-from loadloom.streaming.runtime import (
-    Carryover,
-    batch_name,
-    finish,
-    read_batches,
-    start,
-    start_batches,
-)
+from loadloom.streaming.runtime import Carryover, Poll, finish, read_batches, start_polls
 
 # How many scored rows are reported on together.
 ROWS_PER_BATCH = 36
 
+_BY_HOUR = ("date", "hour")
+_BY_HOUR_DDL = "date string, hour string"
 _CLIPPED = tuple(f"{name}_clipped" for name in PLAUSIBLE)
 _HOUR_COUNTS = ("n", "null_loads", "load_anomalies", "weather_anomalies")
 
@@ -39,16 +34,16 @@ def current_readings(run: Run) -> DatedTable:
     """The run's table with the current reading of each state and time."""
     schema = (
         "state_code string, event_time timestamp, msg_offset bigint, first_offset bigint,"
-        f" message_count bigint, {', '.join(f'{name} double' for name in _CLIPPED)}, date string"
+        f" message_count bigint, {', '.join(f'{name} double' for name in _CLIPPED)}"
     )
-    return DatedTable(run.folder("readings"), schema)
+    return DatedTable(run.folder("readings"), f"{schema}, {_BY_HOUR_DDL}", _BY_HOUR)
 
 
 def upsert_readings(table: DatedTable, cleaned: DataFrame, batch_id: int) -> None:
     """Fold a batch of clean messages into the table; the greatest offset of a key wins."""
 
     def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(STATE, TIME, "date").agg(
+        return rows.groupBy(STATE, TIME, *_BY_HOUR).agg(
             F.max("msg_offset").alias("msg_offset"),
             F.min("first_offset").alias("first_offset"),
             F.sum("message_count").alias("message_count"),
@@ -59,34 +54,36 @@ def upsert_readings(table: DatedTable, cleaned: DataFrame, batch_id: int) -> Non
     table.merge(newest(single), lambda old, new: newest(old.unionByName(new)), batch_id)
 
 
-def start_upserts(messages: DataFrame, run: Run, every: float | None = None) -> StreamingQuery:
+def start_upserts(
+    messages: DataFrame, run: Run, every: float | None = None, max_messages: int | None = None
+) -> StreamingQuery:
     """Keep the run's :func:`current_readings` up to date."""
-    table = current_readings(run)
+    table, checkpoint = current_readings(run), run.checkpoint("readings")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_readings(table, batch, batch_id)
+    def handle(poll: Poll) -> None:
+        upsert_readings(table, clean(poll.rows), poll.id)
 
-    return start_batches(clean(messages), handle, run.checkpoint("readings"), every)
+    return start_polls(messages, "msg_offset", handle, checkpoint, every, max_messages)
 
 
 def stream_upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current reading per state and time of a topic that resends and revises."""
     run = scratch_run(spark, "upserts")
-    finish(start_upserts(stream_table(spark, data_dir, "load_messages", spread=True), run))
-    return current_readings(run).read().drop("date")
+    finish(start_upserts(stream_table(spark, data_dir, "load_messages", in_any_order=True), run))
+    return current_readings(run).read().drop(*_BY_HOUR)
 
 
 def hourly_summary(run: Run) -> DatedTable:
     """The run's table with one row per event hour."""
     schema = (
         "hour_start timestamp, n bigint, states bigint, null_loads bigint, mean_load_mw double,"
-        " max_load_mw double, load_anomalies bigint, weather_anomalies bigint, date string"
+        " max_load_mw double, load_anomalies bigint, weather_anomalies bigint"
     )
-    return DatedTable(run.folder("hourly_summary"), schema)
+    return DatedTable(run.folder("hourly_summary"), f"{schema}, {_BY_HOUR_DDL}", _BY_HOUR)
 
 
 def start_hourly_summary(
-    messages: DataFrame, run: Run, every: float | None = None
+    messages: DataFrame, run: Run, every: float | None = None, max_messages: int | None = None
 ) -> StreamingQuery:
     """Keep the run's :func:`hourly_summary` up to date.
 
@@ -96,26 +93,32 @@ def start_hourly_summary(
     state_hours = DatedTable(
         run.folder("state_hours"),
         f"hour_start timestamp, state_code string, {counts_ddl}, load_sum double,"
-        " max_load_mw double, date string",
+        f" max_load_mw double, {_BY_HOUR_DDL}",
+        _BY_HOUR,
     )
     totals = [F.sum(name).alias(name) for name in (*_HOUR_COUNTS, "load_sum")]
     totals.append(F.max("max_load_mw").alias("max_load_mw"))
 
     def added_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("date", "hour_start", STATE).agg(*totals)
+        return rows.groupBy(*_BY_HOUR, "hour_start", STATE).agg(*totals)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = checkpointed(added_up(batch))
-        state_hours.merge(changes, lambda old, new: added_up(old.unionByName(new)), batch_id)
-        touched = state_hours.read().where(F.col("date").isin(dates_of(changes)))
-        hours = touched.groupBy("date", "hour_start").agg(F.count("*").alias("states"), *totals)
+    def handle(poll: Poll) -> None:
+        changes = checkpointed(added_up(_as_hour_sums(clean(poll.rows))))
+        state_hours.merge(changes, lambda old, new: added_up(old.unionByName(new)), poll.id)
+        touched = state_hours.read(touched_by=changes)
+        hours = touched.groupBy(*_BY_HOUR, "hour_start").agg(F.count("*").alias("states"), *totals)
         mean = F.try_divide("load_sum", F.col("n") - F.col("null_loads"))
         summary = hours.withColumn("mean_load_mw", mean).drop("load_sum")
-        hourly_summary(run).upsert(summary, ["hour_start"])
+        hourly_summary(run).merge(summary, lambda old, new: new, poll.id)
+
+    checkpoint = run.checkpoint("hourly_summary")
+    return start_polls(messages, "msg_offset", handle, checkpoint, every, max_messages)
+
 
+def _as_hour_sums(cleaned: DataFrame) -> DataFrame:
     load = F.col(f"{LOAD}_clipped")
-    single = clean(messages).select(
-        "date",
+    return cleaned.select(
+        *_BY_HOUR,
         times.from_epoch_hour(times.epoch_hour(F.col(TIME))).alias("hour_start"),
         STATE,
         F.lit(1).alias("n"),
@@ -125,45 +128,45 @@ def start_hourly_summary(
         load.alias("load_sum"),
         load.alias("max_load_mw"),
     )
-    return start_batches(single, handle, run.checkpoint("hourly_summary"), every)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event hour of the cleaned load topic: states reporting, load level and anomalies."""
     run = scratch_run(spark, "hourly")
-    finish(start_hourly_summary(stream_table(spark, data_dir, "load_messages", spread=True), run))
-    return hourly_summary(run).read().drop("date")
+    messages = stream_table(spark, data_dir, "load_messages", in_any_order=True)
+    finish(start_hourly_summary(messages, run))
+    return hourly_summary(run).read().drop(*_BY_HOUR)
 
 
 def running_errors(run: Run) -> DatedTable:
-    """The run's table with the forecast error of each state and day."""
+    """The run's table with the forecast error of each state and day, and the sums behind it."""
     schema = (
         "state_code string, n bigint, last_seq_no bigint, mae_mw double, rmse_mw double,"
-        " mape_pct double, date string"
+        " mape_pct double, errors double, squares double, percents double, n_percents bigint,"
+        " date string"
     )
     return DatedTable(run.folder("running_errors"), schema)
 
 
-def start_running_errors(
-    scored: DataFrame, run: Run, every: float | None = None, lateness: str | None = None
-) -> StreamingQuery:
-    """Keep the run's :func:`running_errors` up to date.
+def start_running_errors(scored: DataFrame, run: Run, every: float | None = None) -> StreamingQuery:
+    """Keep the run's :func:`running_errors` up to date. The stream itself holds no state."""
+    table, add_up = running_errors(run), accuracy.by_state_and_day
 
-    One entry per state and day is small enough for Spark's own streaming aggregation. Without a
-    ``lateness`` it keeps all of them, so that every late row counts.
-    """
-    table = running_errors(run)
-    changed = accuracy.by_state_and_day(scored, lateness).writeStream.outputMode("update")
-    writer = changed.foreachBatch(lambda days, _: table.upsert(days, [STATE, "date"]))
-    return start(writer, run.checkpoint("running_errors"), every)
+    def handle(poll: Poll) -> None:
+        changes = add_up(accuracy.daily_error_sums(poll.rows))
+        table.merge(changes, lambda old, new: add_up(old.unionByName(new)), poll.id)
+
+    rows = scored.select("seq_no", STATE, TIME_TEXT, LOAD, PREDICTION)
+    return start_polls(rows, "seq_no", handle, run.checkpoint("running_errors"), every)
 
 
 def stream_running_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast error per state and day, tracked while the prediction log arrives."""
     run = scratch_run(spark, "running-errors")
-    finish(start_running_errors(as_scored(stream_table(spark, data_dir, "prediction_log")), run))
+    logged = stream_table(spark, data_dir, "prediction_log", in_any_order=True)
+    finish(start_running_errors(as_scored(logged), run))
     days = running_errors(run).read()
-    return days.select(STATE, "date", *days.drop(STATE, "date").columns)
+    return days.select(STATE, "date", "n", "last_seq_no", "mae_mw", "rmse_mw", "mape_pct")
 
 
 def start_count_batches(
@@ -179,10 +182,10 @@ def start_count_batches(
     carryover = Carryover(checkpoint, schema)
     position = F.col("position")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = with_position(batch, ["seq_no"], "position")
-        seen, added = 0, rows.count()
-        if (recent := carryover.before(batch_id)) is not None:
+    def handle(poll: Poll) -> None:
+        rows = with_position(poll.rows, ["seq_no"], "position")
+        seen, added = 0, poll.size
+        if (recent := carryover.before(poll.id)) is not None:
             seen = recent.agg(F.max(position)).first()[0] or 0
             rows = recent.unionByName(rows.withColumn("position", position + seen))
         batch_no = F.floor((position - 1) / size) + 1
@@ -196,10 +199,11 @@ def start_count_batches(
                 F.avg(present(PREDICTION)).alias("mean_prediction_mw"),
             )
         )
-        output.publish_once(batch_name(batch_id), full.write.parquet)
-        carryover.leave(batch_id, rows.where(position > seen + added - size))
+        output.publish_once(poll.name, full.write.parquet)
+        carryover.leave(poll.id, rows.where(position > seen + added - size))
 
-    return start_batches(scored.select("seq_no", STATE, PREDICTION), handle, checkpoint, every)
+    needed = scored.select("seq_no", STATE, PREDICTION)
+    return start_polls(needed, "seq_no", handle, checkpoint, every)
 
 
 def read_count_batches(run: Run) -> DataFrame:

@@ -145,6 +145,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
                 assert is_close, f"{name} differs:\n{got}\n{wanted}"
 
 
+def data_files(folder) -> set[Path]:
+    """The files with rows at or below a folder."""
+    return set(Path(folder.path).rglob("part-*"))
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -7,19 +7,30 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
 
 from loadloom.operators import backfill, lags
-from loadloom.plans import archive, predictions
+from loadloom.plans import archive, feature_table, predictions
 from loadloom.plans.feature_table import FeatureTable
 from loadloom.schema import BASE, FEATURES, WIRE_KEY, WIRE_TYPES
+from loadloom.session import parallelism
 from loadloom.sources.csv import read_table_csv
-from loadloom.sources.folders import Folder, Marker, Run
+from loadloom.sources.folders import Folder, Manifest, Marker, Run
 from loadloom.sources.partitioned import DatedTable
-from loadloom.sources.scratch import scratch_folder, shared_root
+from loadloom.sources.scratch import checkpointed, scratch_folder, shared_root
 from loadloom.sources.tables import as_scored, read_table
 from loadloom.sources.topics import FolderTopic, from_records, open_topic, to_records
-from tests.helpers import START, assert_same, by_sql, column, frame, reading, records, time_text
+from tests.helpers import (
+    START,
+    assert_same,
+    by_sql,
+    column,
+    data_files,
+    frame,
+    plan_of,
+    reading,
+    records,
+    time_text,
+)
 
 
 def six_hours(spark):
@@ -27,10 +38,6 @@ def six_hours(spark):
     return frame(spark, [*rows[::-1], reading(99, "A", 0, timestamp_utc="soon")])
 
 
-def data_files(folder) -> set[Path]:
-    return set(Path(folder.path).rglob("part-*"))
-
-
 def test_split_leaves_out_the_times_between_seed_and_stream(spark, run):
     rows = archive.split_archive(six_hours(spark), run, history_hours=2, start_index=5)
     assert {(row.subset, row.time_index) for row in rows.collect()} == {
@@ -108,16 +115,40 @@ def test_kafka_address_gives_connector_options_and_unique_offsets(spark, run):
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "load",
         "startingOffsets": "earliest",
+        "minPartitions": str(parallelism(spark)),
         "maxOffsetsPerTrigger": "36",
     }
     assert topic.write_options()["kafka.acks"] == "all"
-    sent = to_records(spark.createDataFrame([("A", "é")], "state_code string, payload string"))
+    sent = to_records(spark.createDataFrame([(1, "A", "é")], ["seq_no", "state_code", "payload"]))
     places = F.expr("inline(array((0L, 0), (0L, 1), (1L, 0)))").alias("offset", "partition")
     got = sent.select(F.col("value").cast("binary"), F.lit(START).alias("timestamp"), places)
     assert len(set(column(from_records(got), "msg_offset"))) == 3
     assert column(from_records(got), "payload") == ["é"] * 3
 
 
+def test_kafka_gets_each_time_in_order_without_a_sort_of_all_rows(spark, run, monkeypatch):
+    topic, sends = open_topic("kafka://one:9092/load", run), []
+    monkeypatch.setattr(topic, "send", lambda messages, _: sends.append(to_records(messages)))
+    monkeypatch.delattr(archive, "with_position")
+    rows = [reading(n, "A", n % 2, float(n)) for n in range(20)]
+    archive.replay(frame(spark, rows[::-1]).repartition(4), topic)
+    loads = [[json.loads(row.value)["Gross_Load_MW"] for row in send.collect()] for send in sends]
+    assert loads == [[*range(0, 20, 2)], [*range(1, 20, 2)]]
+    assert "rangepartitioning" not in plan_of(sends[0])
+
+
+def test_repair_interpolates_between_known_hours_and_holds_at_the_ends(spark, run):
+    loads = [(0, None), (1, 7.0), (1.5, 10.0), (1.75, None), (4, -5.0), (5, None)]
+    rows = [reading(n, "A", *known, avg_humidity_pct=None) for n, known in enumerate(loads)]
+    series = archive.repair_archive(frame(spark, rows), run)
+    assert column(series, "gross_load_mw_imputed", "hour_start") == pytest.approx(
+        [10, 10, 20 / 3, 10 / 3, 0, 0]
+    )
+    assert column(series, "load_filled", "hour_start") == [True, False, True, True, False, True]
+    assert column(series, "source_rows", "hour_start") == [1, 3, 0, 0, 1, 1]
+    assert series.where("humidity_filled OR avg_humidity_pct_imputed IS NOT NULL").isEmpty()
+
+
 def test_range_scan_reads_only_the_dates_in_range(spark, run):
     rows = [reading(n, "AB"[n % 2], 6 * n, float(n)) for n in range(16)]
     table = archive.store_by_date(frame(spark, rows), run, by_hour=True)
@@ -146,7 +177,7 @@ def test_backfill_accounts_for_every_line_and_can_be_repeated(spark, awkward_dir
     assert_same(archive.merge_backfill(history, accepted, run), once)
 
 
-def test_an_interrupted_change_is_finished_and_a_repeated_batch_skipped(spark, folder, monkeypatch):
+def test_an_interrupted_change_is_unseen_and_a_repeated_batch_skipped(spark, folder, monkeypatch):
     schema = "n bigint, date string"
 
     def add(batch_id, *rows):
@@ -155,22 +186,20 @@ def test_an_interrupted_change_is_finished_and_a_repeated_batch_skipped(spark, f
 
         DatedTable(folder, schema).merge(spark.createDataFrame(list(rows), schema), total, batch_id)
 
-    def crash_while_publishing(writer, path, **options):
-        if not path.endswith("/current"):
-            return write(writer, path, **options)
-        for file in Path(path).glob("date=d1/part-*"):
-            file.unlink()
+    def crash(manifest, document):
         raise OSError("lost the cluster")
 
     add(0, (1, "d1"), (1, "d2"))
-    write = DataFrameWriter.parquet
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(DataFrameWriter, "parquet", crash_while_publishing)
+        patch.setattr(Manifest, "set", crash)
         add(1, (10, "d1"), (10, "d3"))
-    assert column(DatedTable(folder, schema).read(), "n", "date") == [11, 1, 10]
+    assert column(DatedTable(folder, schema).read(), "n", "date") == [1, 1]
     add(1, (10, "d1"), (10, "d3"))
     add(0, (1, "d1"), (1, "d2"))
     assert column(DatedTable(folder, schema).read(), "n", "date") == [11, 1, 10]
+    add(2, (100, "d1"))
+    assert column(DatedTable(folder, schema).read(), "n", "date") == [111, 1, 10]
+    assert len(data_files(folder / "rows/date=d1")) == 2
 
 
 def test_feature_table_rewrites_only_the_dates_that_a_late_row_changes(spark, run):
@@ -178,17 +207,17 @@ def test_feature_table_rewrites_only_the_dates_that_a_late_row_changes(spark, ru
     late = [reading(5000, "A", 100.5, 7.0), reading(5001, "new", 600)]
     table = FeatureTable(run)
     table.add(frame(spark, rows), "archive")
-    before = data_files(run.folder("feature_table") / "current")
+    before = data_files(run.folder("feature_table"))
     table.add(frame(spark, late), "new")
-    after = data_files(run.folder("feature_table") / "current")
+    after = data_files(run.folder("feature_table"))
 
     changed_days = [*range(100 // 24, (100 + 168) // 24 + 1), 600 // 24]
     expected = {f"date={time_text(24 * day)[:10]}" for day in changed_days}
-    assert {path.parent.name for path in before ^ after} == expected
+    assert {path.parents[1].name for path in before ^ after} == expected
     rebuilt = lags.featured_readings(frame(spark, rows + late))
     assert_same(table.read().select("seq_no", *FEATURES), rebuilt.select("seq_no", *FEATURES))
     table.add(frame(spark, late), "new")
-    assert data_files(run.folder("feature_table") / "current") == after
+    assert data_files(run.folder("feature_table")) == after
 
 
 def test_feature_table_finds_the_history_of_states_that_were_silent(either, tmp_path):
@@ -203,6 +232,37 @@ def test_feature_table_finds_the_history_of_states_that_were_silent(either, tmp_
     assert_same(table.read().select("seq_no", *FEATURES), rebuilt.select("seq_no", *FEATURES))
 
 
+def test_a_stale_reading_widens_only_the_refresh_of_its_own_state(spark, run, monkeypatch):
+    rows = [reading(n, "AB"[n % 2], n // 2, n * 1.5) for n in range(1600)]
+    new = [reading(5000, "A", -24 * 7000), reading(5001, "B", 800)]
+    table, shuffled, last_week = FeatureTable(run), [], feature_table._last_week
+    table.add(frame(spark, rows), "archive")
+
+    def watched(candidates):
+        shuffled.append(checkpointed(candidates))
+        return last_week(candidates)
+
+    monkeypatch.setattr(feature_table, "_last_week", watched)
+    table.add(frame(spark, new), "new")
+    assert 168 <= sum(part.where("state_code = 'B'").count() for part in shuffled) <= 11 * 24
+    rebuilt = lags.featured_readings(frame(spark, rows + new))
+    assert_same(table.read().select("seq_no", *FEATURES), rebuilt.select("seq_no", *FEATURES))
+
+
+def test_error_report_reads_only_what_a_run_has_stored(spark, run):
+    with pytest.raises(FileNotFoundError, match="no predictions"):
+        predictions.report_errors(run)
+    scored = [(0, 100.0, 110.0), (0.5, 0.0, 30.0), (1, None, 70.0)]
+    rows = [reading(0, "A", hour, load, global_predicted_load_mw=p) for hour, load, p in scored]
+    as_scored(frame(spark, rows, "prediction_log")).write.parquet(run.folder("predictions").path)
+    assert [tuple(row.values()) for row in records(predictions.report_errors(run), "n")] == [
+        ("batch", "hour", "A", "2020-02-10", "01", 1, None, 70, None, None),
+        ("batch", "hour", "A", "2020-02-10", "00", 2, 50, 70, 20, 0.1),
+        ("batch", "state", "A", None, None, 3, 50, 70, 20, 0.1),
+    ]
+    assert (run.output / "reports/errors_v1.txt").read_text() == "batch: 3 rows with predictions\n"
+
+
 def test_export_overwrites_and_can_be_one_headed_file(spark, awkward_dir, run):
     scored = as_scored(read_table(spark, awkward_dir, "prediction_log"))
     predictions.export_scored(scored, run)

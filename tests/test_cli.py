@@ -37,17 +37,21 @@ def test_from_archive_to_dashboard_step_by_step(command, run, archive_csv, small
     command(f"summarise --topic {topic}")
     command(f"score-batch --models {models}")
     command("export --single-file")
-    command(f"score-stream --topic {topic} --models {models} --seed {split}/subset=history")
+    seeded = f"--seed {split}/subset=history --max-offsets 36"
+    command(f"score-stream --topic {topic} --models {models} {seeded}")
+    command("errors")
     command("monitor")
     command(f"dashboard --states {small_dir} --receiver {run.folder('got').path} --batch-size 25")
 
     assert [path.read_text() for path in sorted(Path(run.output.path).glob("reports/*.txt"))] == [
+        "batch: 12 rows with predictions\nonline: 60 rows with predictions\n",
         "60 clean rows, 12 with enough history\n",
         "60 rows sent in 30 batches, 0 skipped\n",
     ]
     assert cleaning.read_clean_table(run).count() == 60
     assert column(summaries.hourly_summary(run).read(), "states") == [2] * 30
     assert run.spark.read.csv(run.folder("export").path, header=True).count() == 2 * (30 - 24)
+    assert column(scoring.poll_reports(run), "row_count", "poll_no") == [36, 24]
     assert min(column(scoring.read_log(run), "load_lag_168h")) >= 80
     assert sum(column(summaries.running_errors(run).read(), "n")) == 60
     assert len(run.folder("got").names()) == 3
@@ -65,12 +69,18 @@ def test_table_commands_write_under_the_run_id(command, run, archive_csv, small_
     readings = f"--readings {archive_csv} --run-id r7"
     command(f"store {readings}")
     command(f"stress {readings}")
+    command(f"repair {readings}")
     command(f"add-features {readings} --origin archive")
     command(f"backfill {readings} --files {small_dir}/csv_files.parquet")
-    names = ("dated", "feature_table", "ingested", "keyed", "not_ingested", "stressed")
+    names = ("dated", "feature_table", "ingested", "keyed", "not_ingested", "repaired", "stressed")
     assert run.output.names() == [f"{name}_r7" for name in names]
 
 
+def test_cleaning_refuses_a_message_bound_that_a_folder_cannot_keep(command, tmp_path):
+    with pytest.raises(ValueError, match="maxTriggerBytes"):
+        command(f"clean --topic {tmp_path} --max-offsets 36")
+
+
 def test_report_prints_its_rows(spark, small_dir, capsys):
     cli.main(["report", "--name", "null_profile", "--data", small_dir])
     assert "avg_humidity_pct" in capsys.readouterr().out

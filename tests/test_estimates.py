@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators import distributions, quality, stress
 from loadloom.plans import audits, error_reports, statistics, stress_copies
-from loadloom.schema import LOAD, MEASURES, WEATHER
+from loadloom.schema import LOAD, MEASURES, NUMERIC, WEATHER
 from loadloom.sources.csv import read_table_csv
 from loadloom.sources.tables import read_table
 from tests.helpers import assert_same, by_sql, column, frame, reading, records
@@ -173,3 +173,24 @@ def test_estimates_of_empty_tables(spark, empty_dir):
     assert column(stress_copies.stress_copy_comparison(spark, empty_dir), "n_stressed") == [0] * 4
     assert statistics.load_density_curve(spark, empty_dir).isEmpty()
     assert audits.missingness_sample(spark, empty_dir).isEmpty()
+
+
+def test_stress_profile_describes_one_and_the_same_copy(spark, awkward_dir):
+    archive = read_table(spark, awkward_dir, "load_history")
+    copy = stress.with_blanks(stress.with_outliers(archive)).select(*NUMERIC).toPandas()
+    rows = records(stress_copies.stress_copy_profile(spark, awkward_dir))
+    assert Counter(row["section"] for row in rows) == dict(describe=48, correlation=64, density=200)
+    items = ["n", "mean_value", "std_value", "min_value", "q1", "q2", "q3", "max_value"]
+    exact = {"describe": copy.describe().set_axis(items), "correlation": copy.corr()}
+    loads = copy[LOAD].dropna()
+    width = loads.std() * len(loads) ** -0.2
+    highest = max(row["stat_value"] for row in rows if row["section"] == "density")
+    for row in rows:
+        if row["section"] in exact:
+            value = exact[row["section"]][row["column_name"]][row["item"]]
+            expected = None if math.isnan(value) else pytest.approx(value)
+        else:
+            kernels = np.exp(-0.5 * ((row["load_mw"] - loads) / width) ** 2)
+            density = kernels.mean() / width / math.sqrt(2 * math.pi)
+            expected = pytest.approx(density, abs=highest / 100)
+        assert row["stat_value"] == expected

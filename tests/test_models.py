@@ -18,14 +18,16 @@ from loadloom.models.boosting import BoostingSettings
 from loadloom.models.forecast import forecast
 from loadloom.models.forest import Forest
 from loadloom.models.global_model import GlobalModel, with_anchor
-from loadloom.models.scoring import Models, score_with
+from loadloom.models.scoring import Models, live_folder, score_with
 from loadloom.models.state_lines import LinearCorrections
+from loadloom.models.state_profiles import StateProfiles
 from loadloom.models.state_trees import TreeCorrections
 from loadloom.operators.readings import keyed
 from loadloom.operators.training_table import in_split, residual_status
-from loadloom.plans import features, model_reviews, predictions, training
+from loadloom.plans import features, model_reviews, predictions, promotion, training
 from loadloom.schema import FEATURES, LOAD, MODEL_INPUTS, STATE, WEATHER
 from loadloom.sources.csv import read_csv
+from loadloom.sources.folders import Folder, Run
 from loadloom.sources.tables import read_table
 from loadloom.streaming import scoring
 from tests import awkward, brute_force
@@ -144,22 +146,69 @@ def test_custom_predictor_sees_only_the_inputs_and_must_answer_each_row(table):
         score_with(table.coalesce(1), lambda batch: [1.0]).collect()
 
 
+def steady_rows(spark, states: int, hours: int, load: str):
+    """Rows whose inputs are all the same but for the state and the hour."""
+    rows = spark.range(0, states * hours, numPartitions=2).selectExpr(
+        "id AS seq_no",
+        f"string(id % {states}) AS {STATE}",
+        f"timestamp_seconds(id DIV {states} * 3600) AS event_time",
+        f"int(id DIV {states} % 24) AS hour_of_day",
+        *(f"100D AS {name}" for name in MODEL_INPUTS[2:]),
+    )
+    return rows.withColumn(LOAD, F.expr(f"double({load})"))
+
+
+def test_every_state_keeps_its_identity_in_a_saved_model(either, tmp_path):
+    rows = steady_rows(either, 60, 120, "decode(state_code, '58', 104, '59', 96, 100)")
+    is_left_out = F.expr("state_code IN ('58', '59') AND hour_of_day > 11")
+    boosting.fit_global_model(rows.where(~is_left_out), FEW_TREES).save(either, str(tmp_path))
+    asked = steady_rows(either, 61, 1, "NULL").where("seq_no >= 57")
+    predicted = GlobalModel.load(either, str(tmp_path)).predict(asked)
+    assert column(predicted, "global_pred", "seq_no") == pytest.approx([100, 104, 96, 100], abs=0.1)
+
+
+def test_large_steps_are_learnt_in_full(spark):
+    rows = steady_rows(spark, 10, 120, "if(hour_of_day = 7, 280, 100)")
+    predicted = boosting.fit_global_model(rows, FEW_TREES).predict(rows.where("hour_of_day = 7"))
+    assert column(predicted, "global_pred") == pytest.approx([280] * 50)
+
+
+def test_only_a_whole_stage_without_gain_ends_the_fit(spark, monkeypatch):
+    held_out_errors = iter([[9, 9.5, 8], [8.5, 7, 7.5], [7.2, 7.1, 7], [1, 1, 1]])
+    monkeypatch.setattr(
+        boosting.GBTRegressionModel, "evaluateEachIteration", lambda *_: next(held_out_errors)
+    )
+    settings = BoostingSettings(max_leaves=2, patience=3)
+    model = boosting.fit_global_model(steady_rows(spark, 4, 48, "100 + hour_of_day"), settings)
+    assert len(model.trees) == 5 and list(held_out_errors) == [[1, 1, 1]]
+
+
+def test_later_stages_explain_what_earlier_ones_left(spark):
+    rows = steady_rows(spark, 4, 240, "100 + hour_of_day DIV 6")
+
+    def error(trees):
+        model = boosting.fit_global_model(rows, BoostingSettings(trees, max_leaves=2, patience=1))
+        return model.predict(rows).selectExpr(f"avg(abs(global_pred - {LOAD}))").first()[0]
+
+    assert error(3) < 0.6 * error(1)
+
+
 def test_stored_trees_predict_what_the_fitted_model_does(spark, table, tmp_path):
-    vocabulary = [awkward.HOT, *awkward.STATES[:5]]
-    # Steps that differ by state make the trees split on sets of states.
+    # Steps that differ by state make the trees split on the states' profiles.
     rows = table.withColumn(LOAD, F.col(LOAD) * (1 + F.pmod(F.hash(STATE), F.lit(5)) / 20))
     rows = rows.where("load_lag_1h <> 0")
-    examples = boosting.examples(rows, F.lit(False), vocabulary)
-    fitted = boosting.regressor(FEW_TREES, stop_early=False).fit(examples)
-    trees = boosting.node_lists(spark, fitted, vocabulary)
-    GlobalModel(pa.array(trees, NODES), is_relative=True).save(spark, str(tmp_path))
+    profiles = StateProfiles.fit(boosting.with_steps(rows), F.col("label"), F.lit(1.0))
+    examples = boosting.examples(boosting.with_steps(rows), profiles)
+    fitted = boosting.regressor(FEW_TREES, 3).fit(examples)
+    trees = boosting.node_lists(spark, fitted)
+    GlobalModel(pa.array(trees, NODES), True, profiles).save(spark, str(tmp_path))
 
-    assert sum(node.get("feature") == STATE for node in trees[0]) > 3
+    assert sum(node.get("feature", "").startswith("state_") for node in trees[0]) > 3
     assert all(sum("leaf_value" in node for node in tree) <= 64 for tree in trees)
     reloaded = with_anchor(GlobalModel.load(spark, str(tmp_path)).predict(rows))
     steps = reloaded.selectExpr("100 * (global_pred - anchor) / abs(anchor) AS step")
     expected = column(fitted.transform(examples).select("prediction"), "prediction")
-    assert column(steps, "step") == pytest.approx(expected, abs=1e-9)
+    assert column(steps, "step") == pytest.approx(expected, rel=1e-15, abs=1e-9)
 
 
 def test_test_rows_enter_no_fit_and_missing_inputs_give_finite_predictions(spark, table, tmp_path):
@@ -194,6 +243,16 @@ def test_corrections_learn_each_states_own_residual(either, awkward_dir):
     assert list(test.residual_pred) == pytest.approx(list(test[LOAD] - 1000), abs=0.2)
 
 
+def test_a_bias_of_80_percent_is_corrected_in_spite_of_spikes(spark):
+    level = F.expr("100 + 30 * sin(seq_no / 50)")
+    rows = steady_rows(spark, 1, 900, "NULL").withColumns(dict.fromkeys(FEATURES, level))
+    spike = F.when(F.col("seq_no") % 100 == 0, 50).otherwise(1)
+    rows = rows.withColumns({"global_pred": 0.2 * level, LOAD: spike * level})
+    scored = LinearCorrections.fit(rows, rows.select(STATE).distinct()).predict(rows)
+    shares = scored.select(((F.col("global_pred") + F.col("residual_pred")) / level).alias("share"))
+    assert column(shares, "share") == pytest.approx([1] * 900, abs=0.005)
+
+
 def test_gate_is_strict_and_300_train_rows_are_enough(spark):
     rmses = spark.createDataFrame([(100.0, 95.0), (100.0, 94.9), (0.0, 0.0)])
     gated = evaluation.with_gate(rmses.toDF("global_rmse", "corrected_rmse"))
@@ -267,6 +326,27 @@ def test_fresh_models_forecast_the_next_hours(spark, trained, small_dir, model_d
     assert median_ape(rows, "predicted_load_mw") < 0.05
 
 
+def test_a_better_candidate_goes_live_and_an_equal_one_does_not(spark, small_dir, tmp_path):
+    names = ("load_history", "warmup_history", "load_messages")
+    readings = promotion.extended_archive(*(read_table(spark, small_dir, name) for name in names))
+    first, second = (Run(Folder(spark, str(tmp_path)), run_id) for run_id in ("first", "second"))
+    (tmp_path / "flat").mkdir()
+    GlobalModel(pa.array([[{"leaf_value": 1.0}]], NODES), False).save(spark, str(tmp_path / "flat"))
+
+    rows = promotion.retrain(readings, str(tmp_path / "flat"), first, FEW_TREES).toPandas()
+    assert rows.is_promoted.all() and (rows.deployed_pred == 1).all()
+    assert set(rows.origin) == {"archive", "warmup", "topic"}
+    assert not rows.duplicated(["origin", "row_id"]).any()
+    assert median_ape(rows[rows.split_name == "test"], "candidate_pred") < 0.03
+
+    again = promotion.retrain(readings, first.folder("models").path, second, FEW_TREES).toPandas()
+    assert not again.is_promoted.any()
+    assert sorted(again.deployed_pred) == pytest.approx(sorted(rows.candidate_pred))
+    assert live_folder(spark, second.folder("models").path) == first.folder("candidate").absolute
+    report = (second.output / "reports/promotion_second.txt").read_text()
+    assert "candidate on test: MAE" in report and "the deployed models are live" in report
+
+
 def test_training_leaves_a_used_folder_alone(spark, small_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="not empty"):
@@ -315,6 +395,7 @@ def test_fresh_models_beat_the_baseline_on_the_topic(trained, small_dir):
         training.train_residual_models,
         training.walk_forward_backtest,
         scoring.train_then_score_stream,
+        promotion.retrain_and_promote,
     ],
 )
 def test_training_on_empty_tables_gives_no_rows(spark, empty_dir, job):

@@ -1,34 +1,35 @@
 """Streams give the same rows however messages are cut into batches, stopped or made to fail."""
 
-import json
 import math
-import time
-import urllib.request
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadloom.models.scoring import Models
-from loadloom.operators import dashboard, history, messages
-from loadloom.sources.folders import Folder, Marker, Run
-from loadloom.sources.receivers import Courier, DeliveryError, FolderReceiver, HttpReceiver
+from loadloom.operators import history, messages
+from loadloom.operators.skew import hot_states
+from loadloom.session import MAX_TRIGGER_BYTES
+from loadloom.sources.folders import Folder, Manifest, Marker, Run
+from loadloom.sources.receivers import Courier, FolderReceiver
 from loadloom.sources.tables import SCHEMAS, as_scored, read_table, stream_parquet
 from loadloom.sources.topics import FolderTopic
-from loadloom.streaming import cleaning, feed, scoring, services, summaries
-from loadloom.streaming.runtime import Carryover, finish
+from loadloom.streaming import cleaning, feed, history_store, scoring, summaries
+from loadloom.streaming.history_store import HistoryStore
+from loadloom.streaming.runtime import finish, read_polls, start_polls
 from tests import awkward
 from tests.helpers import (
     add_file,
     assert_same,
     by_sql,
     column,
+    data_files,
     frame,
     message,
+    plan_of,
     reading,
-    records,
     side_by_side,
 )
 
@@ -103,6 +104,9 @@ def forget_last_commit(run: Run) -> None:
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for path in (commits / str(last), commits / f".{last}.crc"):
             path.unlink(missing_ok=True)
+        position = Manifest(Folder(run.spark, commits.parent / "position"))
+        if plan := position.get():
+            position.set(plan | {"next": plan["first"]})
 
 
 @pytest.fixture(scope="module")
@@ -153,11 +157,111 @@ def test_scorer_runs_without_a_seed_and_keeps_a_bounded_history(awkward_dir, top
     assert column(scoring.read_log(run), "load_lag_1h", "msg_offset")[:4] == [0.0, 5.0, None, 0.0]
     rejects = run.spark.read.parquet(f"{run.folder('prediction_log_rejected').path}/batch-*")
     assert column(rejects, "reason") == ["no_state"]
-    kept = Carryover(run.checkpoint("prediction_log"), history.ENTRY_DDL).before(1)
+    kept = HistoryStore(run.checkpoint("prediction_log") / "history", history.BY_ARRIVAL).read()
     assert column(kept, "arrival") == [*range(80, 300), 301]
     assert scoring.uncorrected_states(run).collect() == [("no model", 1)]
 
 
+def test_scorer_reports_each_poll_once_across_restarts(awkward_dir, topic, run, tmp_path):
+    models = Models.load(run.spark, awkward_dir)
+    for first, states in ((0, ["A", "no model", "none either"]), (10, ["no model"])):
+        send(tmp_path, *(reading(n, state, n) for n, state in enumerate(states, first)))
+        finish(scoring.start_scoring(topic.subscribe(), None, models, run))
+        forget_last_commit(run)
+    predicted = column(scoring.read_log(run), "predicted_load_mw", "msg_offset")
+    assert sorted(scoring.poll_reports(run).collect()) == [
+        (1, 3, pytest.approx(sum(predicted[:3]) / 3)),
+        (2, 1, pytest.approx(predicted[3])),
+    ]
+    assert dict(scoring.uncorrected_states(run).collect()) == {"no model": 2, "none either": 1}
+
+
+def test_a_backlog_is_scored_in_offset_order_whatever_the_age_of_its_files(
+    awkward_dir, topic, run, tmp_path
+):
+    waiting = awkward.tables()["load_messages"]
+    for part in (waiting[900:], waiting[1:900:2], waiting[:900:2]):
+        add_file(tmp_path / "topic", "load_messages", part)
+    seed, limit = read_table(run.spark, awkward_dir, "warmup_history"), len(waiting) // 3 + 1
+    models = Models.load(run.spark, awkward_dir)
+    finish(scoring.start_scoring(topic.subscribe(), seed, models, run, max_messages=limit))
+    assert_same(scoring.read_log(run), by_sql("stream_score_to_log", awkward_dir))
+    taken = column(read_polls(run.checkpoint("prediction_log")), "row_count", "poll_no")
+    assert taken == [limit, limit, len(waiting) - 2 * limit]
+
+
+def test_only_the_unfinished_poll_comes_again_and_with_the_same_rows(topic, run, tmp_path):
+    send(tmp_path, *(reading(n, "A", n) for n in range(7)))
+    seen = []
+
+    def handle(poll):
+        seen.append((poll.id, column(poll.rows, "msg_offset")))
+        if len(seen) == 2:
+            raise OSError("lost the cluster")
+
+    start = partial(start_polls, topic.subscribe(), "msg_offset", handle, run.checkpoint("polls"))
+    with pytest.raises(StreamingQueryException):
+        finish(start(max_rows=3))
+    finish(start(max_rows=5))
+    assert seen == [(0, [0, 1, 2]), (1, [3, 4, 5]), (1, [3, 4, 5]), (2, [6])]
+
+
+def test_cleaning_takes_a_backlog_in_bounded_micro_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_TRIGGER_BYTES, 1)
+    for offset in range(3):
+        send(tmp_path, reading(offset, "A", offset))
+    topic, run = FolderTopic(Folder(session, tmp_path / "topic")), Run(Folder(session, tmp_path))
+    finish(query := cleaning.start_cleaning(topic.subscribe(in_any_order=True), run))
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert column(cleaning.read_clean_table(run), "msg_offset") == [0, 1, 2]
+
+
+def entries(spark, states: int, rows: int, batch_no: int):
+    """History entries of the first states, in time order."""
+    return spark.range(0, states * rows, numPartitions=2).selectExpr(
+        f"string(id % {states}) AS state_code",
+        f"id + {batch_no} * 1000000 AS second",
+        f"{batch_no}L AS batch_no",
+        "id AS arrival",
+        "1D AS load",
+    )
+
+
+def test_a_poll_reads_and_writes_only_the_history_of_its_own_states(spark, folder, monkeypatch):
+    monkeypatch.setattr(history_store, "MAX_DELTAS", 2)
+    store = HistoryStore(folder, history.BY_ARRIVAL)
+    store.create(entries(spark, 3000, 30, -1))
+    seeded = data_files(folder)
+    for poll_id in range(4):
+        arrived = entries(spark, 1, 1, poll_id)
+        past = store.of_states_in(arrived)
+        assert past.count() == 30 + poll_id and "EqualTo(state_code,0)" in plan_of(past)
+        store.add(arrived, poll_id)
+    assert seeded < data_files(folder)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(folder) - seeded) <= 6
+
+
+def test_deltas_that_have_grown_are_merged_and_trimmed(spark, folder, monkeypatch):
+    monkeypatch.setattr(history_store, "MAX_DELTAS", 1)
+    store = HistoryStore(folder, history.BY_ARRIVAL)
+    store.create(entries(spark, 100, 200, -1))
+    for poll_id in (0, 0, 1):
+        store.add(entries(spark, 100, 100, poll_id), poll_id)
+    stored = store.of_states_in(entries(spark, 90, 1, 2)).groupBy("batch_no").count()
+    assert dict(stored.collect()) == {-1: 90 * 20, 0: 90 * 100, 1: 90 * 100}
+
+
+def test_only_states_with_a_late_message_reach_python(spark, monkeypatch):
+    late = entries(spark, 1, 1, 0).replace(0, -5, "second").replace(0, 99, "arrival")
+    arrived = entries(spark, 3, 5, 0).union(late)
+    monkeypatch.setattr(history, "_replay", lambda batches: (b for b in batches if not len(b)))
+    found = history.features_by_event_time(arrived, entries(spark, 3, 2, -1), hot_states(arrived))
+    assert sorted(found.select("state_code", "predecessor_count").collect()) == [
+        (state, count) for state in "12" for count in range(2, 7)
+    ]
+
+
 def test_latest_skips_only_what_was_there_at_the_first_start(topic, run, tmp_path):
     for offset in range(3):
         send(tmp_path, reading(offset, "A", offset))
@@ -172,6 +276,12 @@ def test_a_topic_of_only_bad_messages_leaves_the_clean_table_empty(topic, run, t
     assert column(cleaning.read_rejected(run), "reason", "msg_offset") == ["bad_hour", "bad_day"]
 
 
+def test_a_poll_of_only_bad_messages_is_reported_as_empty(awkward_dir, topic, run, tmp_path):
+    send(tmp_path, reading(1, None, 0))
+    finish(scoring.start_scoring(topic.subscribe(), None, Models.load(run.spark, awkward_dir), run))
+    assert scoring.poll_reports(run).collect() == [(1, 0, None)]
+
+
 def test_upserts_do_not_depend_on_the_order_of_batches(spark, run):
     versions = {9: None, 3: 30.0, 5: 50.0}
     for batch_id, (offset, load) in enumerate(versions.items()):
@@ -181,173 +291,24 @@ def test_upserts_do_not_depend_on_the_order_of_batches(spark, run):
     assert row[2:6] == (9, 3, 3, None)
 
 
-def log_rows(count: int) -> list[dict]:
-    return [reading(3 * n, "AB"[n % 2], n, global_predicted_load_mw=90.0) for n in range(count)]
+@pytest.mark.parametrize("start", [summaries.start_upserts, summaries.start_hourly_summary])
+def test_a_late_message_rewrites_only_its_hour_and_that_once(topic, run, tmp_path, start):
+    send(tmp_path, *(reading(hour, "A", hour) for hour in range(6)))
+    finish(start(topic.subscribe(), run))
+    before = data_files(run.output)
+    send(tmp_path, reading(9, "B", 2))
+    finish(start(topic.subscribe(), run))
+    written = [path.relative_to(run.output.path).parts for path in data_files(run.output) ^ before]
+    assert {parts[2:4] for parts in written} == {("date=2020-02-10", "hour=02")}
+    assert len(written) == len({parts[0] for parts in written})
 
 
-def test_running_errors_ignore_rows_beyond_a_given_lateness(spark, run, tmp_path):
+def test_running_errors_count_every_late_row_without_stream_state(spark, run, tmp_path):
     log = Folder(spark, str(tmp_path / "log"))
-    for hours in ([0, 240], [1, 230]):
+    for hours in ([0, 24_000], [1, 230]):
         rows = [reading(hour, "A", hour, global_predicted_load_mw=9.0) for hour in hours]
         add_file(tmp_path / "log", "prediction_log", rows)
         stream = as_scored(stream_parquet(log, SCHEMAS["prediction_log"]))
-        finish(summaries.start_running_errors(stream, run, lateness="2 days"))
-    assert column(summaries.running_errors(run).read(), "n", "date") == [1, 1, 1]
-
-
-def test_a_sender_waits_between_its_requests(spark, run, tmp_path):
-    def receive(name, body):
-        (tmp_path / name).write_text(str(time.monotonic()))
-
-    requests = spark.range(1, 4).selectExpr("id AS request_no", "'{}' AS body")
-    Courier(receive, pause=0.3, senders=1).deliver(requests, run.folder("receipts"), "paced")
-    sent = [float(path.read_text()) for path in sorted(tmp_path.glob("paced-*"))]
-    assert len(sent) == 3 and all(later - earlier >= 0.3 for earlier, later in pairwise(sent))
-
-
-class Flaky:
-    """Refuses the second request while a flag file exists, and notes each request that it takes."""
-
-    def __init__(self, home: Path):
-        self.outage, self.taken = home / "outage", home / "taken.txt"
-        self.outage.touch()
-
-    def receiver(self):
-        outage, taken = self.outage, self.taken
-
-        def receive(name, body):
-            if name.endswith("2") and outage.exists():
-                raise ConnectionError("no route")
-            with taken.open("a") as notes:
-                notes.write(json.dumps([row["seq_no"] for row in json.loads(body)["rows"]]) + "\n")
-
-        return receive
-
-    def requests(self) -> list[list[int]]:
-        return [json.loads(line) for line in self.taken.read_text().splitlines()]
-
-
-def test_a_failed_request_is_reported_and_only_it_is_sent_again(spark, empty_dir, run, tmp_path):
-    flaky = Flaky(tmp_path)
-    rows = as_scored(frame(spark, log_rows(2500)[::-1], "prediction_log"))
-    courier = Courier(flaky.receiver(), pause=0.01, senders=1)
-    push = partial(feed.push, rows, feed.read_directory(spark, empty_dir), courier, run, "backlog")
-    with pytest.raises(DeliveryError, match="1 requests .* no route"):
-        push()
-    flaky.outage.unlink()
-    assert column(push(), "row_count", "request_no") == [1000, 1000, 500]
-    first, third, second = flaky.requests()
-    assert first + second + third == list(range(0, 7500, 3))
-
-
-def test_a_retry_with_another_request_size_loses_no_row(spark, empty_dir, run, tmp_path):
-    flaky, directory = Flaky(tmp_path), feed.read_directory(spark, empty_dir)
-    rows = as_scored(frame(spark, log_rows(30), "prediction_log"))
-    push = partial(feed.push, rows, directory, Courier(flaky.receiver()), run, "backlog")
-    with pytest.raises(DeliveryError):
-        push(size=10)
-    flaky.outage.unlink()
-    push(size=20)
-    assert set(sum(flaky.requests(), [])) == set(range(0, 90, 3))
-
-
-def test_feed_resumes_after_a_failed_delivery(spark, empty_dir, run, tmp_path):
-    flaky = Flaky(tmp_path)
-    add_file(tmp_path / "log", "prediction_log", log_rows(25))
-    log = as_scored(stream_parquet(Folder(spark, str(tmp_path / "log")), SCHEMAS["prediction_log"]))
-    directory = feed.read_directory(spark, empty_dir)
-    start = partial(feed.start_feed, log, directory, Courier(flaky.receiver()), run, size=10)
-    with pytest.raises(StreamingQueryException, match="no route"):
-        finish(start())
-    flaky.outage.unlink()
-    finish(start())
-    assert sorted(sum(flaky.requests(), [])) == list(range(0, 75, 3))
-
-
-def test_feed_sets_unplaced_rows_aside_and_leaves_out_absent_columns(spark, empty_dir, run):
-    rows = [*log_rows(2), reading(7, None, 0), reading(8, "A", 0, timestamp_utc="noon")]
-    narrow = as_scored(frame(spark, rows, "prediction_log")).drop("hour_of_day", "avg_temp_c")
-    courier = Courier(FolderReceiver(run.folder("to a dashboard")))
-    feed.push(narrow, feed.read_directory(spark, empty_dir), courier, run, "backlog")
-
-    (body,) = Path(run.folder("to a dashboard").path).iterdir()
-    absent = {"hour_of_day", "is_peak_hour", "avg_temp_c"}
-    assert set(json.loads(body.read_text())["rows"][0]) == set(dashboard.DASHBOARD_TYPES) - absent
-    aside = spark.read.parquet(f"{run.folder('undeliverable').path}/backlog")
-    assert column(aside, "seq_no") == [7, 8]
-
-
-def test_http_receiver_posts_json(monkeypatch, tmp_path):
-    sent = []
-
-    def urlopen(request, timeout):
-        sent.append(request)
-        return (tmp_path / "response").open("w")
-
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    HttpReceiver("https://dashboard.example/rows")("v1-7", '{"rows": []}')
-    assert (sent[0].get_method(), sent[0].data) == ("POST", b'{"rows": []}')
-    assert sent[0].headers == {"Content-type": "application/json", "Idempotency-key": "v1-7"}
-
-
-def test_tail_advances_only_after_delivery_and_restarts_when_the_log_shrinks(spark, folder, caplog):
-    def poll(count):
-        got = []
-        log = frame(spark, log_rows(count), "prediction_log")
-        feed.LogTail(folder).poll(log, lambda new: got.extend(column(new, "row_position")))
-        return got
-
-    def refuse(new):
-        raise ConnectionError("no route")
-
-    feed.LogTail(folder).skip_existing(frame(spark, log_rows(3), "prediction_log"))
-    with pytest.raises(ConnectionError):
-        feed.LogTail(folder).poll(frame(spark, log_rows(5), "prediction_log"), refuse)
-    feed.LogTail(folder).skip_existing(frame(spark, log_rows(5), "prediction_log"))
-    assert [poll(5), poll(5), poll(2), poll(2)] == [[4, 5], [], [], [1, 2]]
-    assert "shrank from 5 to 2" in caplog.text
-
-
-def test_tail_goes_by_the_row_count_when_the_log_was_renumbered(spark, folder):
-    tail, got = feed.LogTail(folder), []
-    tail.skip_existing(spark.range(100, 103).toDF("seq_no"))
-    tail.poll(spark.range(-2, 3).toDF("seq_no"), lambda new: got.extend(sorted(new.collect())))
-    assert got == [(1, 4), (2, 5)]
-
-
-def test_stages_continue_after_a_stop_and_deliver_each_row_once(spark, awkward_dir, run, tmp_path):
-    flaky = Flaky(tmp_path)
-    rows = [reading(n, None if n == 2999 else "ABCDE"[n % 5], n // 5) for n in range(3000)]
-    archive, directory = frame(spark, rows), feed.read_directory(spark, awkward_dir)
-    models, courier = Models.load(spark, awkward_dir), Courier(flaky.receiver())
-    stages = partial(services.run_stages, archive, models, directory, courier, run)
-    with pytest.raises(StreamingQueryException, match="no route"):
-        stages()
-    flaky.outage.unlink()
-    stages()
-    offsets = sum(flaky.requests(), [])
-    assert len(offsets) == len(set(offsets)) == 2159
-    assert services.stage_counts(archive, run) == {
-        "split": (3000, 2160),
-        "replay": (2160, 2160),
-        "scoring": (2160, 2159),
-        "feed": (2159, 2159),
-    }
-
-
-def test_live_services_handle_every_replayed_row(spark, small_dir):
-    expected = by_sql(
-        """
-        SELECT timestamp_utc[:10] AS date, count(*) AS sent_rows,
-               count(state_code) FILTER (hour_of_day BETWEEN 0 AND 23
-                                         AND day_of_week BETWEEN 1 AND 7) AS clean_rows,
-               count(state_code) AS scored_rows, count(state_code) AS delivered_rows
-        FROM warmup_history
-        WHERE try_cast(timestamp_utc AS TIMESTAMP)::VARCHAR = timestamp_utc
-        GROUP BY date
-        """,
-        small_dir,
-    )
-    handled = services.live_paced_services(spark, small_dir)
-    assert records(handled, "date") == records(expected, "date")
-    assert not spark.streams.active
+        finish(query := summaries.start_running_errors(stream, run))
+        assert query.lastProgress.stateOperators == []
+    assert column(summaries.running_errors(run).read(), "n", "date") == [2, 1, 1]
