@@ -4,7 +4,6 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from loadloom.llm import queries
