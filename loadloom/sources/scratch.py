@@ -14,7 +14,8 @@ def shared_root(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if named is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="loadloom-"))
+        root = named or Folder(spark, f"file://{tempfile.gettempdir()}").temporary("loadloom").path
+        context.setCheckpointDir(root)
     return named or context.getCheckpointDir()
 
 
