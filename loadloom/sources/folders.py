@@ -27,8 +27,9 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The absolute path with its scheme."""
-        return self._files.makeQualified(self._location).toUri().toASCIIString()
+        """The absolute path with its scheme, as ``pyarrow`` takes it."""
+        escaped = self._files.makeQualified(self._location).toUri().toASCIIString()
+        return escaped.replace("s3a://", "s3://", 1)
 
     @property
     def absolute(self) -> str:

@@ -10,7 +10,7 @@ from loadloom import cli
 from loadloom.catalog import reports
 from loadloom.schema import BASE, WIRE_TYPES
 from loadloom.streaming import cleaning, feed, scoring, summaries
-from tests.helpers import column, reading, time_text
+from tests.helpers import add_file, column, message, reading, time_text
 
 
 @pytest.fixture
@@ -58,6 +58,23 @@ def test_from_archive_to_dashboard_step_by_step(command, run, archive_csv, small
     assert max(column(feed.read_deliveries(run.folder("got")), "prediction_error_pct")) < 15
 
 
+def test_scorers_of_a_run_load_the_models_that_retraining_promoted(
+    command, run, archive_csv, small_dir, tmp_path
+):
+    topic = f"--topic {tmp_path / 'topic'}"
+    rows = [reading(hour, "A", hour, 100 + 20 * math.sin(hour / 4)) for hour in range(200, 230)]
+    add_file(tmp_path / "topic", "load_messages", [message(row["seq_no"], row) for row in rows])
+    add_file(tmp_path / "none.parquet", "warmup_history", [])
+    earlier = f"--readings {archive_csv} --warmup {tmp_path / 'none.parquet'}"
+    command(f"retrain {earlier} {topic} --models {small_dir} --max-trees 2")
+    command(f"score-and-report {topic} --seed {archive_csv} --models {run.folder('models').path}")
+
+    assert "candidate models are live" in (run.output / "reports/promotion_v1.txt").read_text()
+    states = run.spark.read.parquet(run.folder("error_report").path).where("scope = 'state'")
+    assert column(states, "n", "scorer") == [6, 30] and max(column(states, "mape")) < 0.1
+    assert run.spark.read.csv(run.folder("export").path, header=True).count() == 6
+
+
 def test_run_all_delivers_the_streamed_hours(command, run, archive_csv, small_dir, caplog):
     inputs = f"--readings {archive_csv} --models {small_dir} --states {small_dir}"
     command(f"run-all {inputs} --receiver {run.folder('got').path}")
