@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loadloom.llm.batches import as_lists, flattened, run_starts, unrolled
+from loadloom.llm.batches import as_lists, flattened, unrolled
 
 
 @dataclass(frozen=True)
@@ -23,16 +23,24 @@ class SparseRows:
 
     @classmethod
     def of_features(
-        cls, features: Iterable[tuple[np.ndarray, np.ndarray]], vocabulary: np.ndarray, height: int
+        cls,
+        features: Iterable[tuple[np.ndarray, np.ndarray]],
+        vocabulary: np.ndarray,
+        height: int,
+        levels: int = 1,
     ) -> SparseRows:
-        """Which of the ``vocabulary`` each row has, from arrays of rows and their features."""
-        cells, width = [], len(vocabulary)
+        """Which of the ``vocabulary`` each row has, from arrays of rows and their features.
+
+        Each feature gets ``levels`` columns: for occurring at all, at least twice, and so on.
+        """
+        cells, width = [], len(vocabulary) * levels
         for rows, values in features:
-            columns = pc.index_in(values, pa.array(vocabulary)).fill_null(-1).to_numpy()
-            known = np.flatnonzero(columns >= 0)
-            cells.append(rows[known] * width + columns[known])
-        cells = np.sort(np.concatenate(cells))
-        return cls(*np.divmod(cells[run_starts(cells)], max(width, 1)), height, width)
+            entries = pc.index_in(values, pa.array(vocabulary)).fill_null(-1).to_numpy()
+            known = np.flatnonzero(entries >= 0)
+            cells.append(rows[known] * width + entries[known] * levels)
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        firsts, reached = unrolled(np.minimum(counts, levels))
+        return cls(*np.divmod(cells[firsts] + reached, max(width, 1)), height, width)
 
     @classmethod
     def of_lists(cls, lists: pa.Array | pa.ChunkedArray, width: int) -> SparseRows:

@@ -1,7 +1,8 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
-It is a sparse logistic regression on the words, and beginnings of words, that a text holds. One
-insult thus weighs as much in a long text as in a short one, and inflections share their evidence.
+It is a sparse logistic regression on the words, and beginnings of words, that a text holds once,
+twice or more often. An insult thus weighs as much in a long text as in a short one, and inflections
+share their evidence.
 
 Labelled data tends to name groups mostly in abuse, so a plain fit learns the names as insults.
 Against that, every labelled sentence with an identity term is paired with copies in which the term
@@ -42,6 +43,7 @@ IDENTITY_TERMS = (
 )
 
 _PREFIX_BYTES = range(3, 11)
+_LEVELS = 3
 # A chi-square that chance gives to about one feature in 100,000.
 _LEAST_CHI_SQUARE = 20.0
 # How many times commoner in toxic texts a feature must be. Everyday words only measure length.
@@ -52,6 +54,8 @@ _STEPS = 400
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The hashes of the features, and for each a weight per level of occurrence."""
+
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
@@ -74,7 +78,7 @@ def train_toxicity(
     labels: DataFrame,
     rows_per_class: int = 20_000,
     max_features: int = 1024,
-    lasso: float = 0.3,
+    lasso: float = 1.0,
     pairing: float = 4.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -93,7 +97,7 @@ def train_toxicity(
     drawn = dict(sample.groupBy("toxic").count().collect())
     vocabulary = _telling_features(sample, drawn.get(1, 0), drawn.get(0, 0), max_features)
     prior = np.log((sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 1))
-    width = len(vocabulary)
+    width = len(vocabulary) * _LEVELS
     if not width:
         return ToxicityModel(vocabulary, np.zeros(0), prior)
 
@@ -116,8 +120,9 @@ def train_toxicity(
 
     start, penalties = np.append(np.zeros(width), prior), np.append(np.full(width, lasso), 0)
     best = minimise(gradient, start, _STEPS, penalties)
-    used = np.flatnonzero(best[:-1])
-    return ToxicityModel(vocabulary[used], best[used], float(best[-1]))
+    by_feature = best[:-1].reshape(-1, _LEVELS)
+    used = by_feature.any(axis=1)
+    return ToxicityModel(vocabulary[used], by_feature[used].ravel(), float(best[-1]))
 
 
 def counterfactuals(
@@ -175,17 +180,21 @@ def _labelled_sample(
 
 
 def _telling_features(sample: DataFrame, toxic: int, clean: int, count: int) -> np.ndarray:
-    """The features most significantly commoner in toxic texts, by chi-square."""
-    in_toxic = F.sum(F.col("texts") * F.col("toxic")).cast("double")
-    in_clean = F.sum("texts") - in_toxic
-    excess = in_toxic * clean - in_clean * toxic
-    is_telling = in_toxic * clean >= in_clean * toxic * _LEAST_LIFT
-    having, total = in_toxic + in_clean, toxic + clean
-    spread = having * (total - having) * toxic * clean
+    """The features that are, at any level, most significantly commoner in toxic texts."""
+    total = toxic + clean
+
+    def chi_square(level: int) -> Column:
+        texts = F.when(F.col("level") >= level, F.col("texts"))
+        having, in_toxic = F.sum(texts).cast("double"), F.sum(texts * F.col("toxic"))
+        for_toxic, for_clean = in_toxic * clean, (having - in_toxic) * toxic
+        spread = having * (total - having) * toxic * clean
+        statistic = F.try_divide(total * (for_toxic - for_clean) ** 2, spread)
+        return F.when(for_toxic >= for_clean * _LEAST_LIFT, statistic)
+
     best = (
-        sample.mapInArrow(_count_features, "feature long, toxic int, texts long")
+        sample.mapInArrow(_count_features, "feature long, toxic int, level long, texts long")
         .groupBy("feature")
-        .agg(F.when(is_telling, F.try_divide(total * excess * excess, spread)).alias("chi_square"))
+        .agg(F.greatest(*map(chi_square, range(1, _LEVELS + 1))).alias("chi_square"))
         .where(F.col("chi_square") >= min(_LEAST_CHI_SQUARE, total / 10))
         .orderBy(F.desc("chi_square"), "feature")
         .limit(count)
@@ -194,15 +203,21 @@ def _telling_features(sample: DataFrame, toxic: int, clean: int, count: int) ->
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice, how many texts of each label have each feature."""
+    """For each slice, how many texts of each label reach each level of each feature."""
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_BYTES):
             rows, values = map(np.concatenate, zip(*_features(batch["text"][part])))
             labels = batch["toxic"][part].to_numpy()[rows]
             found = pa.table({"feature": values.view(np.int64), "toxic": labels, "row": rows})
-            groups = found.group_by(["feature", "toxic"], use_threads=False)
-            counts = groups.aggregate([("row", "count_distinct")])
-            yield from counts.rename_columns({"row_count_distinct": "texts"}).to_batches()
+            in_texts = _tally(found, "times")
+            level = np.minimum(in_texts["times"], _LEVELS)
+            levels = in_texts.select(["feature", "toxic"]).append_column("level", [level])
+            yield from _tally(levels, "texts").to_batches()
+
+
+def _tally(rows: pa.Table, name: str) -> pa.Table:
+    counts = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counts.rename_columns({"count_all": name})
 
 
 def _changed_features(pairs: DataFrame, features: Callable[[str], Column]) -> DataFrame:
@@ -229,7 +244,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _present(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    return SparseRows.of_features(_features(texts), vocabulary, len(texts))
+    return SparseRows.of_features(_features(texts), vocabulary, len(texts), _LEVELS)
 
 
 def _feature_lists(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:

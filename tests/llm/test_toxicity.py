@@ -45,6 +45,14 @@ def test_one_new_inflection_at_the_end_of_a_long_text_is_enough(spark, model):
     assert clean < THRESHOLD < toxic
 
 
+def test_a_word_that_is_harmless_once_can_be_toxic_twice(spark):
+    rng = random.Random(24)
+    docs = frame(spark, [(n, prose(rng, 20) + " zork" * (n % 3)) for n in range(240)])
+    model = train_toxicity(docs, frame(spark, [(n, n % 3 // 2) for n in range(240)], "labels"))
+    once, twice = scores(spark, model, "a zork", "zork and zork")
+    assert once < THRESHOLD < twice
+
+
 def test_filter_keeps_clean_and_odd_rows_unchanged(spark, model):
     rows = odd_documents()
     kept = drop_toxic(frame(spark, [*rows, (1, "zorkish"), (None, "zorky")]), model)
