@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType
 
 # Working arrays are some tens of times a slice's text, and fastest while they fit the CPU's cache.
 SLICE_BYTES = 256 << 10
+KEY_DDL = "struct<id: long, digest: long>"
 
 
 def as_bytes(text: Column | str) -> Column:
@@ -26,7 +27,8 @@ def as_text(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and that only rows with the same id and text share."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
+    # With the type that Parquet gives back, a join needs no cast and its partitioning is reused.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_DDL)
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

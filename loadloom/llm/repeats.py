@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from loadloom.llm.batches import (
+    KEY_DDL,
     arrow_schema,
     as_bytes,
     document_key,
@@ -48,9 +49,8 @@ _ANCHOR_SHARES = (0.16, 0.76, 0.97, 1.0)
 # A shard is closed at this size, at which its arrays still fit the CPU's cache.
 _SHARD_BYTES = 48 << 10
 _WINDOWS_AT_ONCE = 64 << 10
-_KEY_DDL = "struct<id: long, digest: long>"
-_CUTS_DDL = f"key {_KEY_DDL}, copies int, anchor long, digest long, start int, end int, echoes int"
-_MATCHES_DDL = f"key {_KEY_DDL}, start int, end int"
+_CUTS_DDL = f"key {KEY_DDL}, copies int, anchor long, digest long, start int, end int, echoes int"
+_MATCHES_DDL = f"key {KEY_DDL}, start int, end int"
 _REST_DDL = "struct<kept: binary, removed: array<struct<start: long, end: long>>>"
 
 

@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from loadloom.llm import bk_trees, queries
 from loadloom.llm.components import connected_components
 from loadloom.llm.simhash import drop_near_duplicates
+from tests.helpers import plan_of
 from tests.llm.corpus import bag, frame, odd_documents, prose, read_rows, write_corpus
 
 
@@ -104,3 +105,9 @@ def test_exactly_one_unchanged_row_of_each_group_stays(spark):
     assert kept <= bag(frame(spark, rows))
     assert sorted(roots[prints[row[1]]] for row in kept.elements()) == sorted(set(roots.values()))
     assert {row[0] for row in kept} == {group for _, _, group in plain_groups(rows)}
+
+
+def test_dropping_shuffles_the_texts_once(strained, small_dir):
+    docs = queries.corpus_table(strained, small_dir, "documents")
+    after_join, _, _ = plan_of(drop_near_duplicates(docs)).partition("LeftSemi")
+    assert "Exchange" not in after_join
