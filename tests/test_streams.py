@@ -244,6 +244,7 @@ def test_a_poll_reads_and_writes_only_the_history_of_its_own_states(spark, folde
 
 def test_deltas_that_have_grown_are_merged_and_trimmed(spark, folder, monkeypatch):
     monkeypatch.setattr(history_store, "MAX_DELTAS", 1)
+    monkeypatch.setattr(history_store, "NAMED_STATES", 10)
     store = HistoryStore(folder, history.BY_ARRIVAL)
     store.create(entries(spark, 100, 200, -1))
     for poll_id in (0, 0, 1):
