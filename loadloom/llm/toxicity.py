@@ -1,8 +1,8 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
 It is a sparse logistic regression on the words, and beginnings of words, that a text holds once,
-twice or more often. An insult thus weighs as much in a long text as in a short one, and inflections
-share their evidence.
+twice or more often, so inflections share their evidence. One more input is the text's length, by
+which the fit can allow for the stray matches that long texts collect.
 
 Labelled data tends to name groups mostly in abuse, so a plain fit learns the names as insults.
 Against that, every labelled sentence with an identity term is paired with copies in which the term
@@ -42,10 +42,13 @@ IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
 )
 
+_INPUTS_DDL = "struct<features: array<int>, length: double>"
 _PREFIX_BYTES = range(3, 11)
 _LEVELS = 3
-# A chi-square that chance gives to about one feature in 100,000.
-_LEAST_CHI_SQUARE = 20.0
+# Up to about this many words, length makes little difference.
+_SHORT_TEXT_WORDS = 64
+# A chi-square that chance gives to about one feature in 10,000.
+_LEAST_CHI_SQUARE = 15.0
 # How many times commoner in toxic texts a feature must be. Everyday words only measure length.
 _LEAST_LIFT = 2
 _COUNTING_BYTES = 1 << 20
@@ -54,18 +57,21 @@ _STEPS = 400
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the features, and for each a weight per level of occurrence."""
+    """The hashes of the features, a weight per level of each, and one per doubling of length."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
+    length_weight: float = 0.0
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. Null and empty texts get the bias alone."""
         return text_udf(self._scores, "double")(as_text(text))
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(_present(texts, self.vocabulary).times(self.weights) + self.bias)
+        words = Words.of_prose(texts)
+        evidence = _present(words, self.vocabulary).times(self.weights)
+        return sigmoid(evidence + self.length_weight * _lengths(words) + self.bias)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -78,7 +84,8 @@ def train_toxicity(
     labels: DataFrame,
     rows_per_class: int = 20_000,
     max_features: int = 1024,
-    lasso: float = 1.0,
+    lasso: float = 0.1,
+    ridge: float = 0.3,
     pairing: float = 4.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -86,9 +93,11 @@ def train_toxicity(
 
     The sample holds at most ``rows_per_class`` documents of each label, weighted back to the
     true shares. Spark picks the ``max_features`` features that point to toxicity most clearly,
-    and only the sample's counts by set of these are collected. ``lasso`` is the loss, in
-    documents, that a unit of weight must save. ``pairing`` is the weight of a sentence's mean
-    squared counterfactual change against one document's loss; 0 gives a plain fit.
+    and only the sample's counts by length and set of these are collected. ``lasso`` is the loss,
+    in documents, that a unit of weight must save. ``ridge`` is the cost of half its square: it
+    shares the weight among insults that were only seen together, so that each also counts alone.
+    ``pairing`` is the weight of a sentence's mean squared counterfactual change against one
+    document's loss; 0 gives a plain fit.
 
     Null ids and labels teach nothing. An id that repeats counts once, as toxic if any label says
     so. Without labelled documents, the model rejects nothing.
@@ -101,28 +110,30 @@ def train_toxicity(
     if not width:
         return ToxicityModel(vocabulary, np.zeros(0), prior)
 
-    features = text_udf(partial(_feature_lists, vocabulary=vocabulary), "array<int>")
-    examples = _counted(sample.select(features("text").alias("features"), "toxic"))
-    swaps = _counted(_changed_features(counterfactuals(sample, identity_terms), features))
+    inputs = text_udf(partial(_inputs, vocabulary=vocabulary), _INPUTS_DDL)
+    examples = _counted(sample.withColumn("inputs", inputs("text")).select("inputs.*", "toxic"))
+    swaps = _counted(_changed_features(counterfactuals(sample, identity_terms), inputs))
     present = SparseRows.of_lists(examples["features"], width)
     lost, gained = (SparseRows.of_lists(swaps[side], width) for side in ("lost", "gained"))
-    toxic = examples["toxic"].to_numpy()
+    toxic, lengths = examples["toxic"].to_numpy(), examples["length"].to_numpy()
     stands_for = np.array([sizes[label] / drawn[label] for label in (0, 1)])
     example_weights = examples["count"].to_numpy() * (stands_for / stands_for.min())[toxic]
     swap_weights = pairing * swaps["count"].to_numpy() / swaps["variants"].to_numpy()
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        weights, bias = point[:-1], point[-1]
-        errors = example_weights * (sigmoid(present.times(weights) + bias) - toxic)
+        weights, (bias, length_weight) = point[:-2], point[-2:]
+        logits = present.times(weights) + length_weight * lengths + bias
+        errors = example_weights * (sigmoid(logits) - toxic)
         shifts = 2 * swap_weights * (lost.times(weights) - gained.times(weights))
         slope = present.column_sums(errors) + lost.column_sums(shifts) - gained.column_sums(shifts)
-        return np.append(slope, errors.sum())
+        length_slope = errors @ lengths + ridge * length_weight
+        return np.append(slope + ridge * weights, [errors.sum(), length_slope])
 
-    start, penalties = np.append(np.zeros(width), prior), np.append(np.full(width, lasso), 0)
-    best = minimise(gradient, start, _STEPS, penalties)
-    by_feature = best[:-1].reshape(-1, _LEVELS)
+    start = np.append(np.zeros(width), [prior, 0])
+    best = minimise(gradient, start, _STEPS, np.append(np.full(width, lasso), [0, lasso]))
+    by_feature = best[:-2].reshape(-1, _LEVELS)
     used = by_feature.any(axis=1)
-    return ToxicityModel(vocabulary[used], by_feature[used].ravel(), float(best[-1]))
+    return ToxicityModel(vocabulary[used], by_feature[used].ravel(), *best[-2:].tolist())
 
 
 def counterfactuals(
@@ -206,7 +217,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """For each slice, how many texts of each label reach each level of each feature."""
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_BYTES):
-            rows, values = map(np.concatenate, zip(*_features(batch["text"][part])))
+            words = Words.of_prose(batch["text"][part])
+            rows, values = map(np.concatenate, zip(*_features(words)))
             labels = batch["toxic"][part].to_numpy()[rows]
             found = pa.table({"feature": values.view(np.int64), "toxic": labels, "row": rows})
             in_texts = _tally(found, "times")
@@ -220,8 +232,8 @@ def _tally(rows: pa.Table, name: str) -> pa.Table:
     return counts.rename_columns({"count_all": name})
 
 
-def _changed_features(pairs: DataFrame, features: Callable[[str], Column]) -> DataFrame:
-    before, after = features("sentence"), features("swapped")
+def _changed_features(pairs: DataFrame, inputs: Callable[[str], Column]) -> DataFrame:
+    before, after = inputs("sentence")["features"], inputs("swapped")["features"]
     return pairs.select(
         F.array_except(before, after).alias("lost"),
         F.array_except(after, before).alias("gained"),
@@ -234,8 +246,7 @@ def _counted(rows: DataFrame) -> pa.Table:
     return rows.groupBy(*rows.columns).count().orderBy(*rows.columns).toArrow()
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    words = Words.of_prose(texts)
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     owners = words.owners
     yield owners, words.hashes()
     for size in _PREFIX_BYTES:
@@ -243,9 +254,15 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[longer], prefixes
 
 
-def _present(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    return SparseRows.of_features(_features(texts), vocabulary, len(texts), _LEVELS)
+def _present(words: Words, vocabulary: np.ndarray) -> SparseRows:
+    return SparseRows.of_features(_features(words), vocabulary, len(words.counts), _LEVELS)
+
 
+def _lengths(words: Words) -> np.ndarray:
+    return np.log2(1 + words.counts / _SHORT_TEXT_WORDS)
 
-def _feature_lists(texts: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
-    return _present(texts, vocabulary).to_lists()
+
+def _inputs(texts: pa.Array, vocabulary: np.ndarray) -> pa.StructArray:
+    words = Words.of_prose(texts)
+    columns = [_present(words, vocabulary).to_lists(), _lengths(words)]
+    return pa.StructArray.from_arrays(columns, ["features", "length"])

@@ -53,6 +53,17 @@ def test_a_word_that_is_harmless_once_can_be_toxic_twice(spark):
     assert once < THRESHOLD < twice
 
 
+def test_labels_can_teach_that_a_long_text_needs_more_evidence(spark):
+    rng = random.Random(25)
+    kinds = [(20, 0, 0), (20, 0, 0), (20, 1, 1), (2000, 0, 0), (2000, 1, 0), (2000, 3, 1)] * 30
+    texts = [prose(rng, words) + " zork" * insults for words, insults, _ in kinds]
+    labels = frame(spark, [(n, kind[2]) for n, kind in enumerate(kinds)], "labels")
+    model = train_toxicity(frame(spark, list(enumerate(texts))), labels)
+    short, long = prose(rng, 20), prose(rng, 2000)
+    found = scores(spark, model, "", f"{long} zork", f"{short} zork", f"{long} zork zork zork")
+    assert [score >= THRESHOLD for score in found] == [False, False, True, True]
+
+
 def test_filter_keeps_clean_and_odd_rows_unchanged(spark, model):
     rows = odd_documents()
     kept = drop_toxic(frame(spark, [*rows, (1, "zorkish"), (None, "zorky")]), model)
