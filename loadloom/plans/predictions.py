@@ -59,7 +59,7 @@ def score_clean_table(run: Run, models: Models, messages: DataFrame | None = Non
     scored = models.score(lags.with_daily_fallback(counted))
     rows = scored.select("msg_offset", *BASE, TIME, *FEATURES, *SCORES, *cleaning.PARTITIONS)
     table = run.folder("predictions")
-    write_partitioned(rows, table.path, cleaning.PARTITIONS)
+    write_partitioned(rows, table, cleaning.PARTITIONS)
     # Spark drops a plan that turns out to give no rows, and its observation with it.
     has_rows = any(name.startswith("date=") for name in table.names())
     figures = counts.get if has_rows else {"clean": clean.count(), "scored": 0}
@@ -105,7 +105,7 @@ def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFram
 
 def export_scored(scored: DataFrame, run: Run, single_file: bool = False) -> DataFrame:
     """Overwrite the run's CSV export with the columns of the error analysis, and read it back."""
-    rows, path = scored.select(*EXPORTED), run.folder("export").path
+    rows, path = scored.select(*EXPORTED), run.folder("export").claim().path
     csv_writer(rows, single_file).save(path, mode="overwrite")
     return read_csv(run.spark, path, rows.schema)
 
@@ -132,7 +132,7 @@ def report_errors(run: Run) -> DataFrame:
     ]
     if not parts:
         raise FileNotFoundError(f"run {run.run_id} has no predictions in {run.output.path}")
-    path = run.folder("error_report").path
+    path = run.folder("error_report").claim().path
     reduce(DataFrame.union, parts).write.parquet(path, mode="overwrite")
     report = run.spark.read.schema(parts[0].schema).parquet(path)
     totals = sorted(report.where("scope = 'state'").groupBy("scorer").sum("n").collect())

@@ -16,7 +16,7 @@ from loadloom.sources.tables import READINGS_DDL, read_table
 
 def write_copy(readings: DataFrame, run: Run) -> DataFrame:
     """Write the base columns as the run's ``stressed`` CSV archive, and return it as read back."""
-    path = run.folder("stressed").path
+    path = run.folder("stressed").claim().path
     csv_writer(with_wire_header(readings.select("seq_no", *BASE))).save(path, mode="overwrite")
     return read_csv(run.spark, path, READINGS_DDL)
 

@@ -57,6 +57,20 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
+    def claim(self) -> Folder:
+        """Take the folder for a job that replaces its content, now and whenever it is resumed.
+
+        The first claim needs the folder to be absent or empty, and leaves a receipt beside it.
+        So what a job replaces is always its own earlier output.
+        """
+        parent, name = self._location.getParent().toString(), self._location.getName()
+        receipt = Folder(self.spark, f"{parent or '.'}/_claims/{name}")
+        if not receipt.exists():
+            if self.names():
+                raise FileExistsError(f"{self.path} holds files that this run did not write")
+            receipt.write_text("")
+        return self
+
     def write_text(self, text: str) -> None:
         """Make the path a small text file."""
         stream = self._files.create(self._location, True)

@@ -17,9 +17,9 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def write_partitioned(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Overwrite a partitioned table."""
-    clustered(rows, columns).write.partitionBy(*columns).parquet(path, mode="overwrite")
+def write_partitioned(rows: DataFrame, table: Folder, columns: Sequence[str]) -> None:
+    """Write a partitioned table, replacing the one that an earlier call left there."""
+    clustered(rows, columns).write.partitionBy(*columns).parquet(table.claim().path, "overwrite")
 
 
 class DatedTable:
@@ -34,7 +34,7 @@ class DatedTable:
         self, folder: Folder, schema: StructType | str, partitions: Sequence[str] = ("date",)
     ):
         self._spark, self._schema, self._partitions = folder.spark, schema, partitions
-        self._rows = f"{folder.path}/rows"
+        self._rows = folder / "rows"
         self._manifest = Manifest(folder / "manifest")
 
     def exists(self) -> bool:
@@ -67,7 +67,7 @@ class DatedTable:
 
     def _create(self, rows: DataFrame) -> dict[str, int]:
         self._write(rows.withColumn("slot", F.lit(0)), "static")
-        written = self._spark.read.schema(self._schema).parquet(self._rows)
+        written = self._spark.read.schema(self._schema).parquet(self._rows.path)
         return dict.fromkeys(self._keys_of(written), 0)
 
     def _revise(
@@ -82,13 +82,14 @@ class DatedTable:
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = clustered(rows, self._partitions).write.partitionBy(*self._partitions, "slot")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._rows, "overwrite")
+        writer = writer.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self._rows.claim().path, mode="overwrite")
 
     def _scan(self, slots: dict[str, int], keys: Iterable[str]) -> DataFrame:
-        paths = [f"{self._rows}/{key}/slot={slots[key]}" for key in keys if key in slots]
+        paths = [f"{self._rows.path}/{key}/slot={slots[key]}" for key in keys if key in slots]
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._rows)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._rows.path)
         return reader.parquet(*paths).drop("slot")
 
     def _current(self) -> dict:

@@ -199,10 +199,10 @@ class Carryover:
         """What the previous poll left; None for the first."""
         if poll_id == 0:
             return None
-        return self._folder.spark.read.schema(self._schema).parquet(self._slot(poll_id - 1))
+        return self._folder.spark.read.schema(self._schema).parquet(self._slot(poll_id - 1).path)
 
     def leave(self, poll_id: int, rows: DataFrame) -> None:
-        rows.write.parquet(self._slot(poll_id), mode="overwrite")
+        rows.write.parquet(self._slot(poll_id).claim().path, mode="overwrite")
 
-    def _slot(self, poll_id: int) -> str:
-        return f"{self._folder.path}/{poll_id % 2}"
+    def _slot(self, poll_id: int) -> Folder:
+        return self._folder / str(poll_id % 2)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom.operators import backfill, lags
-from loadloom.plans import archive, feature_table, predictions
+from loadloom.plans import archive, feature_table, predictions, stress_copies
 from loadloom.plans.feature_table import FeatureTable
 from loadloom.schema import BASE, FEATURES, WIRE_KEY, WIRE_TYPES
 from loadloom.session import parallelism
@@ -272,6 +272,34 @@ def test_export_overwrites_and_can_be_one_headed_file(spark, awkward_dir, run):
     assert_same(again, by_sql("export_predictions_csv", awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name, table, job",
+    [
+        ("split", "load_history", archive.split_archive),
+        ("dated", "load_history", archive.store_by_date),
+        ("repaired", "load_history", archive.repair_archive),
+        ("stressed", "load_history", stress_copies.write_copy),
+        ("not_ingested", "csv_files", archive.ingest_files),
+        ("export", "prediction_export", predictions.export_scored),
+    ],
+)
+def test_a_job_never_replaces_files_that_it_did_not_write(spark, small_dir, run, name, table, job):
+    precious = run.folder(name) / "thesis.txt"
+    precious.write_text("only copy")
+    with pytest.raises(FileExistsError, match="did not write"):
+        job(read_table(spark, small_dir, table), run)
+    assert run.folder(name).names() == ["thesis.txt"] and precious.read_text() == "only copy"
+
+
+def test_a_claim_outlasts_the_job_and_holds_for_one_folder(folder):
+    for table in ((folder / "own").claim(), folder / "other"):
+        (table / "half-written").write_text("")
+    assert (folder / "own").claim().names() == ["half-written"]
+    for taken in ("other", "other/half-written"):
+        with pytest.raises(FileExistsError):
+            (folder / taken).claim()
+
+
 def test_a_failed_draft_is_never_published(folder):
     def fail(path):
         Path(path).mkdir(parents=True)

@@ -90,7 +90,7 @@ def test_table_commands_write_under_the_run_id(command, run, archive_csv, small_
     command(f"add-features {readings} --origin archive")
     command(f"backfill {readings} --files {small_dir}/csv_files.parquet")
     names = ("dated", "feature_table", "ingested", "keyed", "not_ingested", "repaired", "stressed")
-    assert run.output.names() == [f"{name}_r7" for name in names]
+    assert run.output.names() == ["_claims", *(f"{name}_r7" for name in names)]
 
 
 def test_cleaning_refuses_a_message_bound_that_a_folder_cannot_keep(command, tmp_path):
