@@ -63,8 +63,8 @@ class Folder:
         The first claim needs the folder to be absent or empty, and leaves a receipt beside it.
         So what a job replaces is always its own earlier output.
         """
-        parent, name = self._location.getParent().toString(), self._location.getName()
-        receipt = Folder(self.spark, f"{parent or '.'}/_claims/{name}")
+        parent, slash, name = self.path.rpartition("/")
+        receipt = Folder(self.spark, f"{parent}{slash}_claims/{name}")
         if not receipt.exists():
             if self.names():
                 raise FileExistsError(f"{self.path} holds files that this run did not write")
