@@ -50,8 +50,18 @@ class HotKeys:
         smallest = min_slice_rows(rows.sparkSession)
         if most_rows <= smallest:
             return cls(tuple(columns), {}, smallest)
-        pieces = min(2 * parallelism(rows.sparkSession), MAX_PIECES)
-        counts = rows.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > smallest)
+        return cls._largest(rows.groupBy(F.xxhash64(*columns)).count(), columns)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, columns: Sequence[str]) -> HotKeys:
+        """The hot keys of rows that were counted already: one row per key, with its ``count``."""
+        return cls._largest(counts.select(F.xxhash64(*columns), "count"), columns)
+
+    @classmethod
+    def _largest(cls, counts: DataFrame, columns: Sequence[str]) -> HotKeys:
+        smallest = min_slice_rows(counts.sparkSession)
+        pieces = min(2 * parallelism(counts.sparkSession), MAX_PIECES)
+        counts = counts.where(F.col("count") > smallest)
         # No key beyond the largest `pieces` can hold more than their average.
         largest = dict(counts.orderBy(F.desc("count")).limit(pieces).collect())
         piece_rows = max(smallest, math.ceil(sum(largest.values()) / pieces))

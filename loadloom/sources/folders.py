@@ -90,9 +90,9 @@ class Folder:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def temporary(self, label: str) -> Folder:
-        """Make a new folder inside this one that lasts until the application ends."""
-        folder = (self / f"{label}-{uuid.uuid4().hex}").make()
+    def temporary(self, label: str) -> TemporaryFolder:
+        """Make a new folder inside this one that lasts until the application ends, at most."""
+        folder = TemporaryFolder(self.spark, f"{self.path}/{label}-{uuid.uuid4().hex}").make()
         self._files.deleteOnExit(folder._location)
         return folder
 
@@ -119,6 +119,15 @@ class Folder:
         self.publish_once(f"{name}.json", lambda path: Folder(self.spark, path).write_text(text))
 
 
+class TemporaryFolder(Folder):
+    """A folder that this application has made under a random name, for its own use."""
+
+    def discard(self) -> None:
+        """Free its space now."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)
+
+
 class Marker:
     """A short value that survives restarts.
 

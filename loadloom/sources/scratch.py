@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.sources.folders import Folder, Run
+from loadloom.sources.folders import Folder, Run, TemporaryFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     return named or context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new, empty folder in the shared one, which lasts until the application ends."""
     return Folder(spark, shared_root(spark)).temporary(label)
 
@@ -37,7 +37,32 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once as Parquet, for readers that need only some columns or rows."""
-    path = scratch_folder(rows.sparkSession, label).path
+    return _written(rows, scratch_folder(rows.sparkSession, label).path, partition_by)
+
+
+class ScratchTable:
+    """A :func:`stored` table for one ``with`` block, of which only the latest version is kept."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label, self._versions = spark, label, []
+
+    def __enter__(self) -> "ScratchTable":
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._versions:
+            self._versions.pop().discard()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, which may be derived from the version that they replace."""
+        self._versions.append(scratch_folder(self._spark, self._label))
+        written = _written(rows, self._versions[-1].path)
+        while len(self._versions) > 1:
+            self._versions.pop(0).discard()
+        return written
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     # Computed doubles rarely repeat, so a dictionary for them is built only to be thrown away.
     plain = {
         f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"
