@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.llm import curriculum, toxicity, warc
+from loadloom.llm.adaptive_prefixes import PrefixJoin
 from loadloom.llm.capture_index import capture_histories
+from loadloom.llm.clustering import k_means, quantised
 from loadloom.llm.decontamination import benchmark_overlap
+from loadloom.llm.jaccard import jaccard_groups
 from loadloom.llm.language import train_languages
 from loadloom.llm.licences import UNKNOWN, train_licences
 from loadloom.llm.neighbours import VectorIndex
@@ -175,6 +178,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-dimensional embedding's place among 40 clusters after five rounds of k-means."""
+    points = quantised(corpus_table(spark, data_dir, "embeddings"), dimensions=64, scale=256)
+    found = k_means(points, clusters=40, rounds=5, seed=2)
+    inertia = found.assignments.agg(F.sum("distance")).first()[0]
+    clusters = found.clusters().select(
+        "cluster",
+        "cluster_inertia",
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    rows = found.assignments.join(F.broadcast(clusters), "cluster")
+    return rows.select(*found.assignments.columns, *clusters.columns[1:])
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sharing 85 percent of the four-word shingles links two."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return jaccard_groups(docs, shingle_words=4, join=PrefixJoin(percent=85))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
