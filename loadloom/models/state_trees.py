@@ -28,6 +28,12 @@ def usable_models(registry: DataFrame) -> DataFrame:
     return model_files(registry).where(F.col("trees").isNotNull())
 
 
+def as_registry(models: DataFrame) -> DataFrame:
+    """Rows of ``state_code`` and ``trees`` as the files of a registry."""
+    name = F.concat(F.lit("state_"), STATE, F.lit("_residual_model.trees"))
+    return models.select(name.alias("file_name"), "trees")
+
+
 def registry_report(registry: DataFrame, warmup: DataFrame) -> DataFrame:
     """Per state that has a model file or readings, whether its forecast gets a correction."""
     tree_count = F.array_size("trees").alias("tree_count")
@@ -46,11 +52,13 @@ class TreeCorrections:
     """Applies each state's usable model to that state's rows.
 
     A small registry is handed to every task. A large one is shuffled to where the rows are, one
-    copy of a model per salt; a join would copy the whole model onto every row.
+    copy of a model per salt; a join would copy the whole model onto every row. Models that aren't
+    filed yet may come with their ``state_code`` in place of a ``file_name``.
     """
 
     def __init__(self, registry: DataFrame):
-        self.table = usable_models(registry).select(STATE, "trees")
+        models = usable_models(registry) if "file_name" in registry.columns else registry
+        self.table = models.select(STATE, "trees")
 
     @cached_property
     def _all_models(self) -> Callable[..., Column] | None:

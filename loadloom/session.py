@@ -1,11 +1,13 @@
 """The Spark session of the command line, and the settings that the library reads from any."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 MIN_SLICE_ROWS = "spark.loadloom.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.loadloom.maxBroadcastBytes"
 MAX_POLL_ROWS = "spark.loadloom.maxPollRows"
 MAX_TRIGGER_BYTES = "spark.loadloom.maxTriggerBytes"
+MAX_FIT_ROWS = "spark.loadloom.maxFitRows"
 
 
 def session_builder(app_name: str = "loadloom") -> SparkSession.Builder:
@@ -45,3 +47,17 @@ def max_poll_rows(spark: SparkSession) -> int:
 def max_trigger_bytes(spark: SparkSession) -> int:
     """The most bytes of files in one micro-batch of a stream whose order doesn't matter."""
     return int(spark.conf.get(MAX_TRIGGER_BYTES, str(16 << 30)))
+
+
+def max_fit_rows(spark: SparkSession) -> int:
+    """A state with more rows than this has its trees fitted by many tasks instead of one."""
+    return int(spark.conf.get(MAX_FIT_ROWS, "500000"))
+
+
+def format_of(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python data source usable from this thread, and return the name of its format."""
+    # Spark looks for the source in the thread's active session, not in that of the DataFrame.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(source.name()):
+        spark.dataSource.register(source)
+    return source.name()
