@@ -173,6 +173,25 @@ def test_large_steps_are_learnt_in_full(spark):
     assert column(predicted, "global_pred") == pytest.approx([280] * 50)
 
 
+def test_a_pattern_of_the_last_train_day_alone_is_learnt(spark):
+    rows = steady_rows(spark, 4, 240, "if(seq_no >= 4 * 216, 104, 100)")
+    rows = rows.withColumn("is_holiday_state", F.expr("double(seq_no >= 4 * 216)"))
+    model = boosting.fit_global_model(rows, FEW_TREES)
+    predicted = model.predict(rows.where("is_holiday_state = 1"))
+    assert column(predicted, "global_pred") == pytest.approx([104] * 96)
+
+
+def test_the_model_is_one_run_on_all_rows_at_the_stated_rate(spark, monkeypatch):
+    runs, node_lists = [], boosting.node_lists
+    monkeypatch.setattr(boosting, "node_lists", lambda *run: runs.append(run) or node_lists(*run))
+    settings = BoostingSettings(max_trees=4, max_leaves=2, patience=2)
+    boosting.fit_global_model(steady_rows(spark, 4, 240, "100 + hour_of_day DIV 6"), settings)
+    ((_, fitted),) = runs
+    first, *later = fitted.treeWeights
+    assert first == 1 and set(later) == {0.05} and len(later) >= settings.patience
+    assert fitted.trees[0]._java_obj.rootNode().impurityStats().rawCount() == 4 * 240
+
+
 def test_only_a_whole_stage_without_gain_ends_the_fit(spark, monkeypatch):
     held_out_errors = iter([[9, 9.5, 8], [8.5, 7, 7.5], [7.2, 7.1, 7], [1, 1, 1]])
     monkeypatch.setattr(
@@ -183,14 +202,15 @@ def test_only_a_whole_stage_without_gain_ends_the_fit(spark, monkeypatch):
     assert len(model.trees) == 5 and list(held_out_errors) == [[1, 1, 1]]
 
 
-def test_later_stages_explain_what_earlier_ones_left(spark):
+def test_later_trees_explain_what_earlier_ones_left(spark):
     rows = steady_rows(spark, 4, 240, "100 + hour_of_day DIV 6")
 
     def error(trees):
-        model = boosting.fit_global_model(rows, BoostingSettings(trees, max_leaves=2, patience=1))
+        settings = BoostingSettings(trees, max_leaves=2, patience=trees)
+        model = boosting.fit_global_model(rows, settings)
         return model.predict(rows).selectExpr(f"avg(abs(global_pred - {LOAD}))").first()[0]
 
-    assert error(3) < 0.6 * error(1)
+    assert error(40) < 0.6 * error(1)
 
 
 def test_stored_trees_predict_what_the_fitted_model_does(spark, table, tmp_path):
