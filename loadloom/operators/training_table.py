@@ -106,14 +106,17 @@ def _with_status(sizes: DataFrame) -> DataFrame:
     return sizes.withColumn("residual_status", status)
 
 
+def state_vocabulary(rows: DataFrame) -> DataFrame:
+    """The rows' distinct states, each with its ``hot_index`` from 0 in code point order."""
+    numbered = with_position(with_state(rows).select(STATE).distinct(), [STATE], "place")
+    return numbered.select(STATE, (F.col("place") - 1).cast("int").alias("hot_index"))
+
+
 def with_one_hot_state(table: DataFrame) -> DataFrame:
     """Add the state as a sparse one-hot vector: ``vector_size`` and ``hot_index``.
 
     The vocabulary is the sorted states of the train split. Any other state has no index. It
     stays a table, because it grows with the data.
     """
-    states = table.where(in_split("train")).select(STATE).distinct()
-    vocabulary = with_position(states, [STATE], "place").select(
-        STATE, (F.col("place") - 1).cast("int").alias("hot_index")
-    )
+    vocabulary = state_vocabulary(table.where(in_split("train")))
     return lookup(table.withColumn("vector_size", F.lit(vocabulary.count())), vocabulary, [STATE])
