@@ -1,6 +1,6 @@
 """Headed CSV that gives back exactly the values that were written."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from loadloom.functions.values import parse_as
 from loadloom.operators.ordering import with_position
-from loadloom.operators.readings import blank_missing
+from loadloom.operators.readings import blank_missing, computed_once
 from loadloom.schema import WIRE_KEY
 from loadloom.sources.tables import SCHEMAS
 
@@ -96,3 +96,23 @@ def read_table_csv(
     if number is None or number in header:
         return typed.select(*found)
     return with_position(typed, ["_place"], number).select(number, *found)
+
+
+def parse_log_lines(
+    lines: DataFrame, columns: Sequence[str], optional: Iterable[str] = ()
+) -> DataFrame:
+    """Turn each ``line`` of a prediction log with these header columns into typed ones.
+
+    They are found as in :func:`read_table_csv`. The ``row_position`` stays, and also serves as the
+    ``seq_no`` of a log that has none. Empty text in quotes stays empty.
+    """
+    header = [name.lower() for name in columns]
+    kinds = dict(map(str.split, SCHEMAS["prediction_log"].split(", ")))
+    schema = ", ".join(f"cell{place} string" for place in range(len(header)))
+    cells = F.from_csv("line", schema, {"escape": _DIALECT["escape"], "nullValue": "\0"})
+    text = computed_once(lines, "cells", cells).select("row_position", "cells.*")
+    text = text.toDF("row_position", *header)
+    require_columns(text, (name for name in kinds if name not in ("seq_no", *optional)))
+    found = (parse_as(F.col(name), kinds[name]).alias(name) for name in kinds if name in header)
+    typed = text.select("row_position", *found)
+    return typed if "seq_no" in header else typed.withColumn("seq_no", F.col("row_position"))

@@ -8,6 +8,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from threading import Thread
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loadloom.operators.ordering import with_position
 from loadloom.session import max_poll_rows
 from loadloom.sources.folders import Folder, Manifest, Run
+from loadloom.sources.offset_polls import POLL_NO, is_polled
 from loadloom.sources.receivers import DeliveryError
-from loadloom.sources.scratch import stored
+from loadloom.sources.scratch import ScratchTable
 
 log = logging.getLogger(__name__)
 
@@ -27,13 +29,26 @@ LIVE_INTERVAL = 15.0
 
 
 def start(
-    writer: DataStreamWriter, checkpoint: Folder, every: float | None = None
+    writer: DataStreamWriter, checkpoint: Folder, every: float | None = None, in_polls: bool = False
 ) -> StreamingQuery:
-    """Start a query that resumes from its checkpoint."""
+    """Start a query that resumes from its checkpoint. Without ``every`` it ends once caught up.
+
+    Spark would give a source that reads ``in_polls`` just one, so that query is stopped from here.
+    """
     writer = writer.option("checkpointLocation", checkpoint.path)
-    if every is None:
+    if every is None and not in_polls:
         return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{int(every * 1000)} milliseconds").start()
+    query = writer.trigger(processingTime=f"{int((every or 0) * 1000)} milliseconds").start()
+    if every is None:
+        Thread(target=_stop_once_caught_up, args=[query], daemon=True).start()
+    return query
+
+
+def _stop_once_caught_up(query: StreamingQuery) -> None:
+    # A failure ends the query by itself, and reaches whoever waits for it.
+    with suppress(StreamingQueryException):
+        query.processAllAvailable()
+        query.stop()
 
 
 @dataclass(frozen=True)
@@ -73,27 +88,30 @@ def start_polls(
         if plan["batch"] != batch_id:
             plan.update(batch=batch_id, first=plan["next"], rows=batch.count(), limit=limit)
             progress.set(plan)
-        for poll in _open_polls(batch, order, plan):
-            handle(poll)
-            taken = {"poll_no": poll.id + 1, "row_count": poll.size}
-            (checkpoint / "polls").publish_record(poll.name, taken)
-            log.info("poll %(poll_no)d took %(row_count)d rows", taken)
-            progress.set(plan | {"next": poll.id + 1})
+        with ScratchTable(batch.sparkSession, "backlog") as backlog:
+            for poll in _open_polls(batch, order, plan, backlog):
+                handle(poll)
+                taken = {"poll_no": poll.id + 1, "row_count": poll.size}
+                (checkpoint / "polls").publish_record(poll.name, taken)
+                log.info("poll %(poll_no)d took %(row_count)d rows", taken)
+                progress.set(plan | {"next": poll.id + 1})
 
-    return start(rows.writeStream.foreachBatch(handle_batch), checkpoint, every)
+    writer = rows.drop(POLL_NO).writeStream.foreachBatch(handle_batch)
+    return start(writer, checkpoint, every, is_polled(rows))
 
 
-def _open_polls(batch: DataFrame, order: str, plan: dict) -> Iterator[Poll]:
+def _open_polls(batch: DataFrame, order: str, plan: dict, table: ScratchTable) -> Iterator[Poll]:
     """The polls of a micro-batch that aren't done yet.
 
-    A backlog is stored in order once, so that each poll reads just its own pages of it.
+    From a source that keeps the bound itself, that is the whole micro-batch. Any other's backlog
+    is stored in order while it lasts, so that each poll reads just its own pages of it.
     """
     first, total, limit = plan["first"], plan["rows"], plan["limit"]
     turns = range(plan["next"] - first, math.ceil(total / limit))
     if turns and total <= limit:
         yield Poll(first, batch, total)
     elif turns:
-        backlog = stored(with_position(batch, [order], "_place"), "backlog")
+        backlog = table.replace(with_position(batch, [order], "_place"))
         for turn in turns:
             before, through = turn * limit, min((turn + 1) * limit, total)
             part = backlog.where(F.col("_place").between(before + 1, through)).drop("_place")

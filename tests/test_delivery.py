@@ -1,20 +1,35 @@
 """The dashboard gets every row once, in order and at its pace, whatever fails on the way."""
 
+import io
 import json
+import os
 import time
+import urllib.error
 import urllib.request
+from email import message_from_string
 from functools import partial
 from itertools import count, pairwise
 from pathlib import Path
 from threading import Event
+from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from loadloom.models.scoring import Models
 from loadloom.operators import dashboard, skew
+from loadloom.sources.files import SmallFiles
 from loadloom.sources.folders import Folder
-from loadloom.sources.receivers import Courier, DeliveryError, FolderReceiver, HttpReceiver
+from loadloom.sources.receivers import (
+    OUTCOME_FILE,
+    Courier,
+    DeliveryError,
+    FolderReceiver,
+    HttpReceiver,
+    RequestWriter,
+)
 from loadloom.sources.tables import SCHEMAS, as_scored, stream_parquet
 from loadloom.sources.topics import FolderTopic
 from loadloom.streaming import feed, services
@@ -174,19 +189,62 @@ def test_feed_sets_unplaced_rows_aside_and_leaves_out_absent_columns(spark, empt
     assert column(aside, "seq_no") == [7, 8]
 
 
-def test_http_receiver_posts_json(monkeypatch, tmp_path):
+def answering(monkeypatch, status: int, headers: str = "") -> list[urllib.request.Request]:
+    """Answer every HTTPS request without a connection, and return the list that they go to."""
     sent = []
 
-    def urlopen(request, timeout):
+    def https_open(handler, request):
         sent.append(request)
-        return (tmp_path / "response").open("w")
+        answer = addinfourl(io.BytesIO(), message_from_string(headers), request.full_url, status)
+        answer.msg = "an answer"
+        return answer
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", https_open)
+    return sent
+
+
+def test_http_receiver_posts_json(monkeypatch):
+    sent = answering(monkeypatch, 200)
     HttpReceiver("https://dashboard.example/rows")("v1-7", '{"rows": []}')
     assert (sent[0].get_method(), sent[0].data) == ("POST", b'{"rows": []}')
     assert sent[0].headers == {"Content-type": "application/json", "Idempotency-key": "v1-7"}
 
 
+@pytest.mark.parametrize("status", [301, 302, 303, 307])
+def test_a_redirect_is_a_failure(monkeypatch, status):
+    sent = answering(monkeypatch, status, "Location: https://dashboard.example/login")
+    with pytest.raises(urllib.error.HTTPError):
+        HttpReceiver("https://dashboard.example/rows")("v1-7", "{}")
+    assert len(sent) == 1
+
+
+def test_a_lost_task_repeats_only_the_request_in_flight(spark, run, tmp_path):
+    def receive(name, body):
+        with (tmp_path / "arrivals").open("a") as notes:
+            notes.write(f"{int(name[-3:])} ")
+        if name.endswith("9") and not (tmp_path / "died").exists():
+            (tmp_path / "died").touch()
+            os._exit(1)
+
+    requests = spark.range(1, 13).selectExpr("id AS request_no", "'{}' AS body")
+    deliver = partial(Courier(receive, pause=0.01).deliver, requests, run.folder("receipts"), "a")
+    with pytest.raises(Py4JJavaError):
+        deliver()
+    outcome = run.folder("receipts") / "a" / OUTCOME_FILE
+    assert json.loads(outcome.read_text())["lost_tasks"] == 1
+    assert column(deliver(), "request_no") == list(range(1, 13))
+    assert (tmp_path / "arrivals").read_text() == "1 2 3 4 5 6 7 8 9 9 10 11 12 "
+    assert json.loads(outcome.read_text())["sent"] == 4
+
+
+def test_a_task_that_runs_again_skips_what_has_a_receipt(tmp_path):
+    sent, receipts = [], SmallFiles(str(tmp_path))
+    writer = RequestWriter(Courier(lambda name, _: sent.append(name)), "a", receipts)
+    rows = pa.record_batch({"request_no": [1, 2, 3], "body": ["{}"] * 3, "receipt": ["{}"] * 3})
+    assert [writer.write(iter([batch])).sent for batch in (rows[:2], rows)] == [2, 1]
+    assert sent == ["a-0000000001", "a-0000000002", "a-0000000003"]
+
+
 def test_tail_advances_only_after_delivery_and_restarts_when_the_log_shrinks(spark, folder, caplog):
     def poll(count):
         got = []
