@@ -28,7 +28,6 @@ from tests.helpers import (
     data_files,
     frame,
     message,
-    plan_of,
     reading,
     side_by_side,
 )
@@ -228,29 +227,30 @@ def entries(spark, states: int, rows: int, batch_no: int):
     )
 
 
-def test_a_poll_reads_and_writes_only_the_history_of_its_own_states(spark, folder, monkeypatch):
-    monkeypatch.setattr(history_store, "MAX_DELTAS", 2)
+def test_a_poll_reads_and_writes_only_the_buckets_of_its_own_states(spark, folder, monkeypatch):
+    monkeypatch.setattr(history_store, "BUCKET_ROWS", 1000)
     store = HistoryStore(folder, history.BY_ARRIVAL)
     store.create(entries(spark, 3000, 30, -1))
     seeded = data_files(folder)
-    for poll_id in range(4):
+    for poll_id in range(3):
         arrived = entries(spark, 1, 1, poll_id)
         past = store.of_states_in(arrived)
-        assert past.count() == 30 + poll_id and "EqualTo(state_code,0)" in plan_of(past)
+        assert past.where("state_code = '0'").count() == 30 + poll_id
+        assert len(past.inputFiles()) == 1
         store.add(arrived, poll_id)
-    assert seeded < data_files(folder)
-    assert sum(pq.read_metadata(path).num_rows for path in data_files(folder) - seeded) <= 6
+    changed = data_files(folder) ^ seeded
+    assert len(seeded) == 90 and len({path.parent.parent for path in changed}) == 1
 
 
-def test_deltas_that_have_grown_are_merged_and_trimmed(spark, folder, monkeypatch):
-    monkeypatch.setattr(history_store, "MAX_DELTAS", 1)
-    monkeypatch.setattr(history_store, "NAMED_STATES", 10)
+def test_the_stored_history_itself_never_passes_220_rows_a_state(spark, folder):
     store = HistoryStore(folder, history.BY_ARRIVAL)
     store.create(entries(spark, 100, 200, -1))
     for poll_id in (0, 0, 1):
         store.add(entries(spark, 100, 100, poll_id), poll_id)
-    stored = store.of_states_in(entries(spark, 90, 1, 2)).groupBy("batch_no").count()
-    assert dict(stored.collect()) == {-1: 90 * 20, 0: 90 * 100, 1: 90 * 100}
+        files = [path.removeprefix("file://") for path in store.read().inputFiles()]
+        assert sum(pq.read_metadata(path).num_rows for path in files) == 100 * 220
+    stored = store.read().groupBy("batch_no").count()
+    assert dict(stored.collect()) == {-1: 100 * 20, 0: 100 * 100, 1: 100 * 100}
 
 
 def test_only_states_with_a_late_message_reach_python(spark, monkeypatch):
