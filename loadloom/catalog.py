@@ -12,13 +12,15 @@ from loadloom.plans import (
     feature_table,
     features,
     model_reviews,
+    packages,
+    point_in_time,
     predictions,
     promotion,
     statistics,
     stress_copies,
     training,
 )
-from loadloom.streaming import cleaning, feed, scoring, services, summaries
+from loadloom.streaming import cleaning, closing, feed, histories, scoring, services, summaries
 
 _MODULES = (
     archive,
@@ -28,13 +30,17 @@ _MODULES = (
     features,
     feature_table,
     training,
+    packages,
     promotion,
     model_reviews,
     predictions,
+    point_in_time,
     error_reports,
     cleaning,
     scoring,
+    histories,
     summaries,
+    closing,
     feed,
     services,
 )

@@ -2,7 +2,7 @@
 
 Each command is a function. Its parameters name the options that it takes, and those without a
 default are required. ``run`` stands for the output folder and run id, ``courier`` for the options
-of a delivery, and ``settings`` for those of the learner.
+of a delivery, and ``settings`` and ``tree_settings`` for those of the two learners.
 """
 
 import argparse
@@ -16,15 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.catalog import reports
 from loadloom.models.boosting import BoostingSettings
+from loadloom.models.histogram_trees import TreeSettings
 from loadloom.models.scoring import Models
 from loadloom.operators import messages
 from loadloom.operators.dashboard import ROWS_PER_REQUEST
-from loadloom.plans import archive, predictions, promotion, stress_copies, training
+from loadloom.operators.training_table import training_table
+from loadloom.plans import (
+    archive,
+    packages,
+    point_in_time,
+    predictions,
+    promotion,
+    stress_copies,
+    training,
+)
 from loadloom.plans.archive import SEED_HOURS
 from loadloom.plans.feature_table import FeatureTable
-from loadloom.schema import CALENDAR, WEATHER
 from loadloom.session import MAX_TRIGGER_BYTES, session_builder
 from loadloom.sources.csv import CSV_TABLES, read_table_csv
+from loadloom.sources.csv_log import CsvLog
 from loadloom.sources.folders import Folder, Marker, Run
 from loadloom.sources.receivers import (
     LIVE_TIMEOUT,
@@ -33,9 +43,10 @@ from loadloom.sources.receivers import (
     FolderReceiver,
     HttpReceiver,
 )
+from loadloom.sources.state_archive import StateArchive
 from loadloom.sources.tables import SCHEMAS, as_scored, stream_parquet, table_folder
 from loadloom.sources.topics import FolderTopic, open_topic
-from loadloom.streaming import cleaning, feed, scoring, services, summaries
+from loadloom.streaming import cleaning, closing, feed, histories, scoring, services, summaries
 from loadloom.streaming.runtime import LIVE_INTERVAL, Service, finish
 
 logger = logging.getLogger(__name__)
@@ -52,6 +63,14 @@ _OPTIONS = {
     "files": {"help": "Parquet table of backfill files: file_id, file_name, content"},
     "topic": {"help": "kafka://HOST:PORT/NAME, or a folder that stands in for a topic"},
     "models": {"help": "folder with global_model.parquet and the residual models"},
+    "base_models": {"help": "model folder whose global model the new trees correct"},
+    "package_dir": {"help": "folder of the package with encoder and global model"},
+    "earlier": {"help": f"the archive that the lags reach back into; {_READINGS}"},
+    "by_state": {"help": "folder of the archive that is arranged by state"},
+    "requests": {"help": f"the states and times to score, as {_READINGS}"},
+    "buckets": {"help": "parts of the arranged archive; by default from its size", "type": int},
+    "idle_hours": {"help": "hours of silence after which a history expires", "type": float},
+    "lateness_hours": {"help": "hours that an hour stays open after its end", "type": float},
     "states": {"help": "folder with state_names.parquet and state_regions.parquet"},
     "log": {"help": "Parquet prediction log to follow instead of the run's own"},
     "receiver": {"help": "http(s) URL of the dashboard, or a folder that stands in for it"},
@@ -75,6 +94,7 @@ _OPTIONS = {
     "timeout": {"help": "seconds to wait for the dashboard's answer", "type": float},
     "max_trees": {"help": "most boosted trees", "type": int},
     "max_leaves": {"help": "most leaves per tree", "type": int},
+    "min_leaf_rows": {"help": "fewest train rows in a leaf", "type": int},
     "learning_rate": {"help": "weight of each further tree", "type": float},
     "feature_share": {"help": "share of the inputs tried at each split", "type": float},
     "random_seed": {"help": "seed of the learner", "type": int},
@@ -133,12 +153,26 @@ def _settings(
     return BoostingSettings(*learner, min_gain, patience, held_out_share, spike_pct)
 
 
+def _tree_settings(
+    max_trees=TreeSettings.max_trees,
+    max_leaves=TreeSettings.max_leaves,
+    learning_rate=TreeSettings.learning_rate,
+    feature_share=TreeSettings.feature_share,
+    random_seed=TreeSettings.seed,
+    min_leaf_rows=TreeSettings.min_leaf_rows,
+    patience=TreeSettings.patience,
+):
+    learner = (max_trees, max_leaves, learning_rate, feature_share, random_seed)
+    return TreeSettings(*learner, min_leaf_rows, patience)
+
+
 # Parameters that are made from the options of another function.
 _COMPOSED = {
     "spark": lambda: session_builder().getOrCreate(),
     "run": _run,
     "courier": _courier,
     "settings": _settings,
+    "tree_settings": _tree_settings,
 }
 
 
@@ -201,6 +235,34 @@ def train(spark, readings, models, settings):
     training.train_models(_readings(spark, readings), models, settings)
 
 
+def train_trees(spark, readings, base_models, models, tree_settings):
+    """Fit boosted trees per state on top of a global model, and save those that help."""
+    table, base = training_table(_readings(spark, readings)), Models.load(spark, base_models)
+    training.publish_state_trees(table, base.global_model, models, tree_settings)
+
+
+def package(spark, readings, package_dir, settings):
+    """Fit the state encoder and the global model, and save them as one pipeline model."""
+    packages.save_package(_readings(spark, readings), package_dir, settings)
+
+
+def score_package(spark, readings, earlier, package_dir, output):
+    """Score readings with a package, and write them with their vectors as new Parquet."""
+    new, before = _readings(spark, readings), _readings(spark, earlier)
+    packages.score_with_package(new, before, package_dir).write.parquet(output)
+
+
+def arrange(spark, readings, by_state, buckets=None):
+    """Store an archive by state and time, for requests to be answered from."""
+    StateArchive.create(_readings(spark, readings), Folder(spark, by_state), buckets)
+
+
+def answer(spark, by_state, requests, models, output):
+    """Score states at any times from the arranged archive's earlier readings, as new Parquet."""
+    arranged, asked = StateArchive(Folder(spark, by_state)), _readings(spark, requests)
+    point_in_time.answer_requests(arranged, asked, Models.load(spark, models)).write.parquet(output)
+
+
 def retrain(run, readings, warmup, topic, models, settings):
     """Train on all readings so far, and make the new models the run's if they do better."""
     arrived = cleaning.catch_up(_subscribe(run, topic, "messages"), run, "messages")
@@ -231,6 +293,20 @@ def summarise(run, topic, max_offsets=None, every=None):
     )
 
 
+def close_hours(run, topic, lateness_hours=closing.LATENESS_HOURS, max_offsets=None, every=None):
+    """Publish each state's hourly load once its hour has closed, and set late readings aside."""
+    finish(closing.start_closing(open_topic(topic, run), run, lateness_hours, every, max_offsets))
+
+
+def keep_histories(
+    run, topic, seed=None, idle_hours=histories.IDLE_HOURS, max_offsets=None, every=None
+):
+    """Keep the active states' recent loads, and retire the histories of those that fall silent."""
+    source, history = open_topic(topic, run), _seed(run.spark, seed)
+    if query := histories.start_histories(source, history, run, idle_hours, every, max_offsets):
+        finish(query)
+
+
 def score_batch(run, models, topic=None):
     """Score the run's clean table; with a topic, clean that first."""
     stream = _subscribe(run, topic, "clean") if topic else None
@@ -245,7 +321,7 @@ def export(run, single_file=False):
 def score_stream(run, topic, models, seed=None, max_offsets=None, every=None):
     """Score each message of the load topic into the run's prediction log."""
     loaded, history = Models.load(run.spark, models), _seed(run.spark, seed)
-    stream = _subscribe(run, topic, "scoring", max_offsets=max_offsets, in_any_order=False)
+    stream = open_topic(topic, run).polls(run.checkpoint("prediction_log"), max_offsets)
     finish(scoring.start_scoring(stream, history, loaded, run, every, max_offsets))
 
 
@@ -291,8 +367,7 @@ def tail(run, csv, states, courier, batch_size=ROWS_PER_REQUEST, every=None):
     directory = feed.read_directory(run.spark, states)
 
     def poll() -> None:
-        rows = read_table_csv(run.spark, csv, "prediction_log", optional=(*CALENDAR, *WEATHER))
-        feed.poll_and_push(as_scored(rows), directory, courier, run, batch_size)
+        feed.poll_and_push(CsvLog(Folder(run.spark, csv)), directory, courier, run, batch_size)
 
     if every is None:
         return poll()
@@ -340,10 +415,17 @@ COMMANDS = (
     stress,
     repair,
     train,
+    train_trees,
+    package,
+    score_package,
+    arrange,
+    answer,
     retrain,
     watch,
     clean,
     summarise,
+    close_hours,
+    keep_histories,
     score_batch,
     export,
     score_stream,
