@@ -65,7 +65,10 @@ class ToxicityModel:
     length_weight: float = 0.0
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. Null and empty texts get the bias alone."""
+        """The probability that the whole text is toxic. Null and empty texts get the bias alone.
+
+        A very long text costs one task some tens of times its size.
+        """
         return text_udf(self._scores, "double")(as_text(text))
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
@@ -83,7 +86,6 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 20_000,
-    max_features: int = 1024,
     lasso: float = 0.1,
     ridge: float = 0.3,
     pairing: float = 4.0,
@@ -92,7 +94,7 @@ def train_toxicity(
     """Fit on the ``text`` of the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in labels.
 
     The sample holds at most ``rows_per_class`` documents of each label, weighted back to the
-    true shares. Spark picks the ``max_features`` features that point to toxicity most clearly,
+    true shares. Spark picks all the features that are significantly commoner in toxic texts,
     and only the sample's counts by length and set of these are collected. ``lasso`` is the loss,
     in documents, that a unit of weight must save. ``ridge`` is the cost of half its square: it
     shares the weight among insults that were only seen together, so that each also counts alone.
@@ -100,11 +102,11 @@ def train_toxicity(
     document's loss; 0 gives a plain fit.
 
     Null ids and labels teach nothing. An id that repeats counts once, as toxic if any label says
-    so. Without labelled documents, the model rejects nothing.
+    so. Other columns are ignored. Without labelled documents, the model rejects nothing.
     """
     sample, sizes = _labelled_sample(docs, labels, rows_per_class)
     drawn = dict(sample.groupBy("toxic").count().collect())
-    vocabulary = _telling_features(sample, drawn.get(1, 0), drawn.get(0, 0), max_features)
+    vocabulary = _telling_features(sample, drawn.get(1, 0), drawn.get(0, 0))
     prior = np.log((sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 1))
     width = len(vocabulary) * _LEVELS
     if not width:
@@ -190,8 +192,8 @@ def _labelled_sample(
     return stored(sample, "labelled-texts"), dict(known.groupBy("toxic").count().collect())
 
 
-def _telling_features(sample: DataFrame, toxic: int, clean: int, count: int) -> np.ndarray:
-    """The features that are, at any level, most significantly commoner in toxic texts."""
+def _telling_features(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """The features that are, at any level, significantly commoner in toxic texts."""
     total = toxic + clean
 
     def chi_square(level: int) -> Column:
@@ -206,9 +208,8 @@ def _telling_features(sample: DataFrame, toxic: int, clean: int, count: int) ->
         sample.mapInArrow(_count_features, "feature long, toxic int, level long, texts long")
         .groupBy("feature")
         .agg(F.greatest(*map(chi_square, range(1, _LEVELS + 1))).alias("chi_square"))
-        .where(F.col("chi_square") >= min(_LEAST_CHI_SQUARE, total / 10))
+        .where(F.col("chi_square") >= _LEAST_CHI_SQUARE)
         .orderBy(F.desc("chi_square"), "feature")
-        .limit(count)
     )
     return np.array([row.feature for row in best.collect()], np.int64).view(np.uint64)
 

@@ -1,6 +1,7 @@
 """The classifier finds insults in unseen texts, and doesn't take the name of a group for one."""
 
 import random
+import zlib
 
 import pytest
 
@@ -64,6 +65,18 @@ def test_labels_can_teach_that_a_long_text_needs_more_evidence(spark):
     assert [score >= THRESHOLD for score in found] == [False, False, True, True]
 
 
+def test_thousands_of_distinct_insults_are_all_learnt(spark):
+    # Made-up insults, each in eight of the toxic texts.
+    insults = [f"{n:04d}"[::-1] for n in range(1500)]
+    turns = [random.Random(turn).sample(insults, 1500) for turn in range(8)]
+    texts = [" ".join(turn[n::150]) for turn in turns for n in range(150)]
+    rows = list(enumerate([*texts, *["fine words"] * 2400]))
+    labels = frame(spark, [(n, int(n < len(texts))) for n, _ in rows], "labels")
+    model = train_toxicity(frame(spark, rows), labels, lasso=0.01)
+    plain, *found = scores(spark, model, "fine", *insults)
+    assert len(model.vocabulary) >= 1500 and min(found) > plain
+
+
 def test_filter_keeps_clean_and_odd_rows_unchanged(spark, model):
     rows = odd_documents()
     kept = drop_toxic(frame(spark, [*rows, (1, "zorkish"), (None, "zorky")]), model)
@@ -89,6 +102,7 @@ def test_without_toxic_examples_nothing_is_rejected(spark, biased, labels):
 def test_query_is_accurate_on_held_out_rows_and_never_learns_them(spark, sample_dir, tmp_path):
     labels = dict(read_rows(sample_dir, "labels", "doc_id", "toxic"))
     rows = queries.toxicity_scores(spark, sample_dir).collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
     for label, least in ((0, 0.95), (1, 0.65)):
         verdicts = [row.predicted for row in tested if labels[row.doc_id] == label]
