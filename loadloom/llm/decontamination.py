@@ -2,8 +2,10 @@
 
 Both sides hash every run of k words and keep only the least hash of each sliding window of w runs.
 A shared passage of k + w - 1 words holds one whole window, so both sides keep the same fingerprint
-from it: nothing that long can be missed. The fingerprints are joined, and each hit is extended word
-by word in both directions, which makes the result exact whatever the hashes do.
+from it: nothing that long can be missed. The documents are joined with the benchmark's distinct
+fingerprints. Each hit is then extended to all the passages of full length around it, and these are
+joined by a 128-bit digest. A phrase that many items and documents share thus costs each of them a
+few rows, and never one per pair.
 
 Words lie between ASCII characters other than letters and digits, with A-Z in lower case.
 """
@@ -17,22 +19,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from loadloom.llm.batches import as_bytes, as_lists, as_text, document_key, run_starts, text_udf
+from loadloom.llm.batches import as_bytes, as_lists, document_key, run_starts, text_udf
 from loadloom.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes, window_minima
 from loadloom.operators.skew import lookup
 from loadloom.sources.scratch import stored
 
-# A seed is an item's fingerprint with the words around it. The fingerprinted run starts at
-# `offset` among them, `window` of them in a row make a hit, and `sure` is the winnowing guarantee.
-_SEEDS_DDL = "array<struct<fingerprint: long, sure: int, window: int, offset: int, words: string>>"
-_OVERLAP_DDL = (
-    "struct<n_words: long, n_hit: long, item_ids: array<string>,"
-    " spans: array<struct<start: long, end: long>>>"
-)
+# `length` words of an item in a row make a hit, and `sure` is the guarantee of its winnowing.
+_ITEM_DDL = "struct<length: int, sure: int, fingerprints: array<long>, digests: array<binary>>"
+_PASSAGES_DDL = "array<struct<digest: binary, length: int, starts: array<long>>>"
+_OVERLAP_DDL = "struct<n_words: long, n_hit: long, spans: array<struct<start: long, end: long>>>"
 
 
 def benchmark_overlap(
@@ -47,24 +46,40 @@ def benchmark_overlap(
     least one of every ``words_per_hit`` words.
 
     A null text has no words. Rows with null or repeated ids are judged each by its own text.
-    Items without words match nothing, and one with a null id hits words but isn't listed.
+    Items without words match nothing, and one with a null id hits words but isn't listed. An empty
+    benchmark hits nothing. A very long text costs one task some tens of times its size.
     """
-    seeds = _benchmark_seeds(benchmark, window)
-    guarantees = [row.sure for row in seeds.select("seed.sure").distinct().collect()]
+    item = text_udf(partial(_items, window=window), _ITEM_DDL)(as_bytes("text")).alias("item")
+    items = benchmark.select(F.col("item_id").cast("string"), item).select("item_id", "item.*")
+    items = stored(items.where(F.col("length") > 0), "items")
+    guarantees = [row.sure for row in items.select("sure").distinct().collect()]
     winnowed = text_udf(partial(_fingerprints, guarantees=guarantees or [window]), "array<long>")
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
     text = as_bytes("document.text")
+
     fingerprints = keyed.select("key", F.explode(winnowed(text)).alias("fingerprint"))
-    hits = stored(
-        lookup(fingerprints, seeds, ["fingerprint"], "inner")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("fingerprint", "seed.*")).alias("seeds")),
-        "hits",
+    hits = lookup(fingerprints, _index(items, "fingerprint", "length"), ["fingerprint"], "inner")
+    hits = hits.groupBy("key").agg(F.collect_set(F.struct("fingerprint", "lengths")).alias("hits"))
+    around = text_udf(partial(_passages_around, window=window), _PASSAGES_DDL)
+    extended = F.inline(around(text, "hits"))
+    passages = lookup(keyed, stored(hits, "hits"), ["key"], "inner").select("key", extended)
+    shared = lookup(passages, _index(items, "digest", "item_id"), ["digest"], "inner")
+    shared = shared.groupBy("key").agg(
+        F.collect_set(F.struct("length", "starts")).alias("passages"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    )
+
+    overlap = text_udf(_overlaps, _OVERLAP_DDL)(text, "passages")
+    found = lookup(keyed, stored(shared, "shared"), ["key"]).withColumn("overlap", overlap)
+    n_words, n_hit = F.col("overlap.n_words"), F.col("overlap.n_hit")
+    return found.select(
+        "document",
+        n_words,
+        n_hit,
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "overlap.spans",
+        ((n_hit > 0) & (n_hit * words_per_hit >= n_words)).alias("contaminated"),
     )
-    overlap = text_udf(_overlaps, _OVERLAP_DDL)(text, "seeds")
-    found = lookup(keyed, hits, ["key"]).select("document", overlap.alias("overlap"))
-    contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words"))
-    return found.select("document", "overlap.*").withColumn("contaminated", contaminated)
 
 
 def drop_contaminated(
@@ -75,17 +90,15 @@ def drop_contaminated(
     return overlap.where(~F.col("contaminated")).select("document.*")
 
 
-def _benchmark_seeds(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each ``fingerprint`` with a ``seed``. Items that share a passage share its seeds."""
-    seeds = text_udf(partial(_item_seeds, window=window), _SEEDS_DDL)(as_text("text"))
-    details = ["sure", "window", "offset", "words"]
-    return stored(
-        benchmark.select(F.col("item_id").cast("string"), F.inline(seeds))
-        .groupBy("fingerprint", *details)
-        .agg(F.collect_set("item_id").alias("item_ids"))
-        .select("fingerprint", F.struct(*details, "item_ids").alias("seed")),
-        "seeds",
-    )
+def _index(items: DataFrame, key: str, value: str) -> DataFrame:
+    """Each of the items' fingerprints or digests once, with the set of the values that have it."""
+    entries = items.select(F.explode(f"{key}s").alias(key), value)
+    return stored(entries.groupBy(key).agg(F.collect_set(value).alias(f"{value}s")), f"{key}s")
+
+
+def _guarantee(length: int, window: int) -> int:
+    """Short items round theirs down to a power of two, as documents are winnowed once for each."""
+    return window if length >= window else 1 << length.bit_length() - 1
 
 
 def _gram_words(sure: int) -> int:
@@ -97,23 +110,25 @@ def _grams(hashes: np.ndarray, sure: int) -> np.ndarray:
     return gram_hashes(hashes, _gram_words(sure)).view(np.int64)
 
 
-def _item_seeds(texts: pa.Array, window: int) -> list[list[tuple]]:
-    items = Words.of(texts.cast(pa.binary()).to_pylist(), NOT_ALPHANUMERIC)
-    hashes = np.split(items.hashes(), items.bounds[1:-1])
-    return [list(_seeds(items.of_text(row), hashes[row], window)) for row in range(len(texts))]
+def _digest(words: list[bytes], start: int, length: int) -> bytes:
+    return xxh3_128_digest(b" ".join(words[start : start + length]))
 
 
-def _seeds(words: list[bytes], hashes: np.ndarray, window: int) -> Iterator[tuple]:
-    if not words:
-        return
-    # Short items round their guarantee down to a power of two, as documents are winnowed once
-    # for every guarantee in use.
-    sure = window if len(words) >= window else 1 << len(words).bit_length() - 1
-    window, gram_words, grams = min(window, len(words)), _gram_words(sure), _grams(hashes, sure)
-    least = sliding_window_view(grams, sure - gram_words + 1).argmin(axis=1)
-    for at in np.unique(least + np.arange(len(least))).tolist():
-        first = max(0, at + gram_words - window)
-        yield grams[at], sure, window, at - first, b" ".join(words[first : at + window]).decode()
+def _split(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Each text's words and their hashes."""
+    words = Words.of(texts.to_pylist(), NOT_ALPHANUMERIC)
+    return zip(map(words.of_text, range(len(texts))), np.split(words.hashes(), words.bounds[1:-1]))
+
+
+def _items(texts: pa.Array, window: int) -> list[tuple]:
+    items = []
+    for words, hashes in _split(texts):
+        length = min(window, len(words))
+        sure = _guarantee(max(length, 1), window)
+        least = window_minima(_grams(hashes, sure), sure - _gram_words(sure) + 1)
+        digests = [_digest(words, start, length) for start in range(len(words) - length + 1)]
+        items.append((length, sure, np.unique(least), digests))
+    return items
 
 
 def _fingerprints(texts: pa.Array, guarantees: Sequence[int]) -> pa.ListArray:
@@ -130,38 +145,32 @@ def _fingerprints(texts: pa.Array, guarantees: Sequence[int]) -> pa.ListArray:
     return as_lists(values[order], owners[order], len(texts))
 
 
-def _overlaps(texts: pa.Array, seeds: pa.Array) -> list[tuple]:
-    words = Words.of(texts.to_pylist(), NOT_ALPHANUMERIC)
-    results = [(count, 0, [], []) for count in words.counts.tolist()]
-    for row in np.flatnonzero(seeds.is_valid()):
-        results[row] = _overlap(texts[row].as_py(), seeds[row].as_py())
+def _passages_around(texts: pa.Array, hits: pa.Array, window: int) -> list[list[tuple]]:
+    """Per text, the distinct passages that hold one of its hits, and where each of them starts."""
+    found = []
+    for (words, hashes), own in zip(_split(texts), hits.to_pylist()):
+        wanted, starts_of = defaultdict(list), defaultdict(list)
+        for hit in own:
+            for length in hit["lengths"]:
+                wanted[length].append(hit["fingerprint"])
+        for length, fingerprints in wanted.items():
+            sure = _guarantee(length, window)
+            places = np.flatnonzero(np.isin(_grams(hashes, sure), fingerprints))
+            starts = np.unique(places[:, None] - np.arange(length - _gram_words(sure) + 1))
+            for start in starts[(starts >= 0) & (starts <= len(words) - length)].tolist():
+                starts_of[_digest(words, start, length), length].append(start)
+        found.append([(*passage, starts) for passage, starts in starts_of.items()])
+    return found
+
+
+def _overlaps(texts: pa.Array, passages: pa.Array) -> list[tuple]:
+    counts = Words.of(texts.to_pylist(), NOT_ALPHANUMERIC).counts.tolist()
+    results = [(count, 0, []) for count in counts]
+    for row in np.flatnonzero(passages.is_valid()):
+        is_hit = np.zeros(counts[row], bool)
+        for passage in passages[row].as_py():
+            for start in passage["starts"]:
+                is_hit[start : start + passage["length"]] = True
+        spans = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2)
+        results[row] = (counts[row], int(is_hit.sum()), list(map(tuple, spans.tolist())))
     return results
-
-
-def _overlap(text: bytes, seeds: list[dict]) -> tuple:
-    split = Words.of([text], NOT_ALPHANUMERIC)
-    words, hashes = split.of_text(0), split.hashes()
-    is_hit, item_ids = np.zeros(len(words), bool), set()
-    by_guarantee = defaultdict(lambda: defaultdict(list))
-    for seed in seeds:
-        by_guarantee[seed["sure"]][seed["fingerprint"]].append(seed)
-    for sure, wanted in by_guarantee.items():
-        grams = _grams(hashes, sure)
-        for at in np.flatnonzero(np.isin(grams, list(wanted))).tolist():
-            for seed in wanted[grams[at]]:
-                start, end = _extended(words, at, seed["words"].encode().split(), seed["offset"])
-                if end - start >= seed["window"]:
-                    is_hit[start:end] = True
-                    item_ids.update(seed["item_ids"])
-    spans = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2)
-    return len(words), int(is_hit.sum()), sorted(item_ids), list(map(tuple, spans.tolist()))
-
-
-def _extended(words: list[bytes], at: int, item: list[bytes], offset: int) -> tuple[int, int]:
-    """The run around ``at`` in which the words agree with the item's around ``offset``."""
-    shift, start, end = offset - at, at, at
-    while min(start, start + shift) > 0 and words[start - 1] == item[start + shift - 1]:
-        start -= 1
-    while end < min(len(words), len(item) - shift) and words[end] == item[end + shift]:
-        end += 1
-    return start, end

@@ -2,7 +2,7 @@
 
 import random
 
-from loadloom.llm import queries
+from loadloom.llm import decontamination, queries
 from loadloom.llm.decontamination import benchmark_overlap, drop_contaminated
 from tests.helpers import assert_same
 from tests.llm.corpus import bag, by_sql, frame, odd_documents, prose, write_corpus
@@ -43,3 +43,16 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     assert bag(drop_contaminated(docs, benchmark)) == bag(frame(spark, [below, *odd_documents()]))
     hit = benchmark_overlap(docs, benchmark).where("document.doc_id = 1").first()
     assert (hit.item_ids, hit.spans) == (["7"], [(248, 261)])
+
+
+def test_a_stem_that_all_items_and_documents_share_costs_a_few_rows_each(spark, monkeypatch):
+    rng, joined, lookup = random.Random(26), [], decontamination.lookup
+    stem = prose(rng, 12)
+    monkeypatch.setattr(
+        decontamination, "lookup", lambda *sides: joined.append(rows := lookup(*sides)) or rows
+    )
+    docs = frame(spark, [(n, f"{stem} d{n} {prose(rng, 9)}") for n in range(500)])
+    benchmark = frame(spark, [(n, f"{stem} i{n} {prose(rng, 9)}") for n in range(500)], "benchmark")
+    assert benchmark_overlap(docs, benchmark).where("n_hit > 0").isEmpty()
+    # The stem holds five runs that can be fingerprints, and a document is looked up twice.
+    assert 500 < sum(rows.count() for rows in joined) <= (5 + 2) * 500
