@@ -1,5 +1,7 @@
 """The wording that the licence scanner learns from and compares with."""
 
+import re
+
 # The usual names and SPDX identifiers of each family of licences.
 NAMES = {
     "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"),
@@ -16,7 +18,13 @@ NAMES = {
     "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
     "gfdl": ("GNU Free Documentation License", "GFDL-1.3"),
     "gpl": ("GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"),
-    "lgpl": ("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
+    "lgpl": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ),
     "mit": ("MIT License", "MIT"),
     "mpl": ("Mozilla Public License", "MPL-2.0"),
     "public-domain": ("CC0", "Creative Commons Zero", "Unlicense"),
@@ -37,12 +45,27 @@ INTRODUCTIONS = (
     "SPDX-License-Identifier: {}",
 )
 
-# Characteristic sentences of the licences themselves and of their standard headers.
+# Words that take back the introduction that follows them.
+NEGATIONS = ("not", "never", "longer", "nor")
+
+# The paragraphs of the standard header that the GNU licences share, but for their name.
+GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the {} as"
+    " published by the Free Software Foundation",
+    "but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR"
+    " A PARTICULAR PURPOSE. See the {} for more details.",
+    "You should have received a copy of the {} along with this",
+)
+
+# Characteristic paragraphs of the licences themselves and of their standard headers.
 PASSAGES = {
     "apache": (
         "Unless required by applicable law or agreed to in writing, software distributed under"
         ' the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY'
         " KIND, either express or implied.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
+        " except in compliance with the License. You may obtain a copy of the License at",
+        "Apache License Version 2.0, January 2004",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are"
@@ -50,6 +73,19 @@ PASSAGES = {
         "Redistributions of source code must retain the above copyright notice, this list of"
         " conditions and the following disclaimer.",
     ),
+    "gfdl": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of"
+        " the GNU Free Documentation License",
+    ),
+    "gpl": (
+        "The GNU General Public License is a free, copyleft license for software and other kinds"
+        " of works.",
+    ),
+    "lgpl": (
+        "This version of the GNU Lesser General Public License incorporates the terms and"
+        " conditions of version 3 of the GNU General Public License, supplemented by the"
+        " additional permissions listed below.",
+    ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         ' software and associated documentation files (the "Software"), to deal in the Software'
@@ -59,6 +95,9 @@ PASSAGES = {
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+        ' "License"); you may not use this file except in compliance with the License. You may'
+        " obtain a copy of the License at",
     ),
     "proprietary": (
         "All rights reserved.",
@@ -68,6 +107,8 @@ PASSAGES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work has been dedicated to the public domain.",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives,"
+        " abandons, and surrenders all of Affirmer's Copyright and Related Rights",
     ),
 }
 
@@ -86,6 +127,7 @@ SURROUNDINGS = (
 # Sentences that share words with notices but grant or reserve nothing.
 LOOKALIKES = (
     "She studied at MIT before she joined the general public health service.",
+    "BSD, MIT, GPL and MPL are abbreviations.",
     "The Apache web server is running on port 80.",
     "You need a driving license to rent a car.",
     "The prisoner was released under the terms of the amnesty.",
@@ -102,10 +144,16 @@ LOOKALIKES = (
 
 def licence_templates() -> list[tuple[str, str]]:
     """Every known notice, behind its family."""
+
+    def forms_of(name: str) -> list[str]:
+        # Behind a bare label, a long name would be nearly all of the template by itself.
+        labels = ["License: {}"] if len(re.split(r"\W+", name)) <= 4 else []
+        return [*INTRODUCTIONS, *labels, *(GNU_HEADER if "General Public" in name else ())]
+
     named = [
-        (family, introduction.format(name))
+        (family, form.format(name))
         for family, names in NAMES.items()
         for name in names
-        for introduction in INTRODUCTIONS
+        for form in forms_of(name)
     ]
     return named + [(family, text) for family, texts in PASSAGES.items() for text in texts]

@@ -4,14 +4,15 @@ A multinomial logistic regression on word unigrams and bigrams names a paragraph
 or ``UNKNOWN``. It learns the families from templates with words dropped and other text mixed in,
 and the unknown class from the corpus's own paragraphs. Its probabilities are calibrated on held-out
 examples. A prediction is *confirmed* if the paragraph also holds most of one of the family's
-templates, which tells a notice from talk about a licence.
+templates, which tells a notice from talk about a licence. What only that family says is then struck
+out and the paragraph classified again, which finds the other half of a dual licence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import product
 
 import numpy as np
@@ -21,13 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import as_text, text_udf, unrolled
-from loadloom.llm.licence_notices import INTRODUCTIONS, LOOKALIKES, SURROUNDINGS, licence_templates
+from loadloom.llm.licence_notices import (
+    INTRODUCTIONS,
+    LOOKALIKES,
+    NEGATIONS,
+    SURROUNDINGS,
+    licence_templates,
+)
 from loadloom.llm.linear import SparseRows, minimise, softmax
 from loadloom.llm.sampling import bounded_sample
 from loadloom.llm.words import Words, gram_hashes
 from loadloom.sources.scratch import stored
 
 UNKNOWN = "unknown"
+RESERVED = "proprietary"
 NOTICES_DDL = (
     "array<struct<paragraph: int, family: string, probability: double,"
     " template: string, similarity: double, confirmed: boolean>>"
@@ -43,7 +51,10 @@ _STEPS = 120
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Class 0 is ``UNKNOWN``. ``shares`` has each bigram's part in each template."""
+    """Class 0 is ``UNKNOWN``. ``shares`` has each bigram's part in each template.
+
+    A bigram that negates a template has the part -1. ``common`` features introduce any family.
+    """
 
     vocabulary: np.ndarray
     classes: list[str]
@@ -51,13 +62,15 @@ class LicenceModel:
     biases: np.ndarray
     templates: Sequence[tuple[str, str]]
     shares: np.ndarray
+    common: np.ndarray
 
     def notices(self, text: Column | str, min_similarity: float = 0.8) -> Column:
         """The paragraphs of the whole text that aren't ``UNKNOWN``, as ``NOTICES_DDL``.
 
-        Paragraphs count from 0 and get one family each. ``similarity`` is the share of the
-        closest template's bigrams that the paragraph holds, the first template winning ties.
-        Null and empty texts have no notices.
+        Paragraphs count from 0; one is listed again for each further family that is confirmed.
+        ``similarity`` is the share of the ``template``'s bigrams that the paragraph holds. That is
+        the longest template that confirms, or else the closest, the first winning ties. Null and
+        empty texts have no notices. A very long text costs one task some tens of times its size.
         """
         scan = partial(self._notices, min_similarity=min_similarity)
         return text_udf(scan, NOTICES_DDL)(as_text(text))
@@ -66,19 +79,60 @@ class LicenceModel:
         paragraphs = pc.split_pattern_regex(texts, _PARAGRAPH_BREAK)
         owners, numbers = unrolled(paragraphs.value_lengths().to_numpy())
         present = _present(paragraphs.flatten(), self.vocabulary)
-        chances = softmax(_logits(present, self.weights, self.biases))
-        best, features = chances.argmax(axis=0), present.to_lists()
-        families = np.array([family for family, _ in self.templates])
-        found = [[] for _ in range(len(texts))]
+        best = _logits(present, self.weights, self.biases).argmax(axis=0)
+        features, found = present.to_lists(), [[] for _ in range(len(texts))]
         for row in np.flatnonzero(best):
-            family = self.classes[best[row]]
-            held = self.shares[features[row].as_py()].sum(axis=0)
-            closest = np.where(families == family, held, -1).argmax()
-            similarity = round(float(held[closest]), 6)
-            match = (self.templates[closest][1], similarity, similarity >= min_similarity)
-            found[owners[row]].append((numbers[row], family, chances[best[row], row], *match))
+            named = self._families(features[row].values.to_numpy(), min_similarity)
+            found[owners[row]] += [(numbers[row], *notice) for notice in named]
         return found
 
+    def _families(self, features: np.ndarray, min_similarity: float) -> Iterator[tuple]:
+        """A paragraph's likeliest family, and while that is confirmed, the confirmed next one."""
+        families, lengths = self._template_facts
+        named = {UNKNOWN}
+        while True:
+            chances = softmax(self.weights[:, features].sum(axis=1) + self.biases)
+            if (family := self.classes[chances.argmax()]) in named:
+                return
+            is_own, held = families == family, self.shares[features].sum(0, float).round(6)
+            closest = np.where(is_own, held + lengths * (held >= min_similarity), -np.inf).argmax()
+            similarity = max(held[closest], 0.0)
+            is_confirmed = bool(similarity >= min_similarity)
+            if is_confirmed or named == {UNKNOWN}:
+                yield family, chances.max(), self.templates[closest][1], similarity, is_confirmed
+            if not is_confirmed:
+                return
+            named.add(family)
+            features = np.setdiff1d(features, self._own_features[family])
+
+    @cached_property
+    def _template_facts(self) -> tuple[np.ndarray, np.ndarray]:
+        families, notices = zip(*self.templates)
+        return np.array(families), np.array(list(map(len, notices)))
+
+    @cached_property
+    def _own_features(self) -> dict[str, np.ndarray]:
+        families, notices = zip(*self.templates)
+        present = _present(pa.array(notices), self.vocabulary)
+        owners, columns = np.array(families)[present.rows], present.columns
+        return {name: np.setdiff1d(columns[owners == name], self.common) for name in self.classes}
+
+
+def main_notice(confirmed: Column) -> Column:
+    """Of a document's confirmed notices, the first of the family that stands for it; null if none.
+
+    Any grant outranks a reservation of rights, which many open licences carry too. Next counts how
+    much distinct template text the document holds of a family, so a licence that only mentions
+    another keeps its own name. A tie goes to the family that comes first in the text.
+    """
+
+    def standing(family: Column, place: Column) -> Column:
+        own = F.filter(confirmed, lambda notice: notice.family == family)
+        covered = F.length(F.array_join(F.array_distinct(own.template), ""))
+        return F.struct(family != RESERVED, covered, -place, own[0].alias("notice"))
+
+    return F.array_max(F.transform(F.array_distinct(confirmed.family), standing))["notice"]
+
 
 def train_licences(
     docs: DataFrame,
@@ -96,7 +150,7 @@ def train_licences(
     templates = templates or licence_templates()
     classes = [UNKNOWN, *sorted({family for family, _ in templates})]
     notices = pa.array([notice for _, notice in templates])
-    wording = pa.concat_arrays([notices, pa.array([*SURROUNDINGS, *LOOKALIKES])])
+    wording = pa.concat_arrays([notices, pa.array([*SURROUNDINGS, *LOOKALIKES]), _negated(notices)])
     vocabulary = np.unique(np.concatenate([values for _, values in _grams(wording)]))
     shares = _bigram_shares(notices, vocabulary)
     background = [
@@ -118,7 +172,8 @@ def train_licences(
     weights, biases = best[:, :-1], best[:, -1]
     scale, lift = calibration(_logits(held_out, weights, biases), true_labels, unknown_share)
     biases = scale * biases + lift * (np.arange(len(classes)) == 0)
-    return LicenceModel(vocabulary, classes, scale * weights, biases, templates, shares)
+    common = _present(pa.array([line.format("") for line in INTRODUCTIONS]), vocabulary).columns
+    return LicenceModel(vocabulary, classes, scale * weights, biases, templates, shares, common)
 
 
 def calibration(
@@ -183,9 +238,19 @@ def _bigram_shares(notices: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
     held = SparseRows.of_features([bigrams], vocabulary, len(notices))
     shares = np.zeros((held.width, held.height), np.float32)
     shares[held.columns, held.rows] = 1 / np.bincount(held.rows)[held.rows]
+    _, (rows, negations) = _grams(_negated(notices))
+    denied = SparseRows.of_features([(rows // len(NEGATIONS), negations)], vocabulary, len(notices))
+    shares[denied.columns, denied.rows] = -1
     return shares
 
 
+def _negated(notices: pa.Array) -> pa.Array:
+    """Each notice's first word behind each negation, if that word is a participle."""
+    firsts = [notice.split()[0] for notice in notices.to_pylist()]
+    verbs = [word if word.endswith(("ed", "able")) else "" for word in firsts]
+    return pa.array([verb and f"{negation} {verb}" for verb in verbs for negation in NEGATIONS])
+
+
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows and hashes of the unigrams, then of the bigrams. Licence is spelt one way."""
     words = Words.of_prose(texts)

@@ -16,7 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 from loadloom.llm.batches import flattened, run_starts, unrolled
 from loadloom.llm.kmeans_tree import KMeansTree
 from loadloom.llm.sampling import bounded_sample
+from loadloom.session import parallelism
 from loadloom.sources.scratch import stored
 
 log = logging.getLogger(__name__)
 
+# Each length of vectors gets an index of its own, so more lengths than this are refused.
+MAX_LENGTHS = 64
+
 _FOUND_DDL = "query_id long, vec_id long, score double, leaf int"
 _FOUND_SCHEMA = pa.schema({"query_id": "i8", "vec_id": "i8", "score": "f8", "leaf": "i4"})
 _QUERIES_AT_ONCE = 512
@@ -39,6 +43,21 @@ _PAIRS_AT_ONCE = 8192
 _ROUNDING = 1e-12
 
 
+def nearest_of_each_length(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """:meth:`VectorIndex.search` for each query among the vectors that are as long as it is.
+
+    Vectors of different lengths have no distance. Other columns are ignored, and no rows give none.
+    """
+    lengths = _usable(queries).select(F.size("vector")).distinct().take(MAX_LENGTHS + 1)
+    if len(lengths) > MAX_LENGTHS:
+        raise ValueError(f"the queries have more than {MAX_LENGTHS} different lengths")
+    found = [
+        VectorIndex.build(vectors.where(has_length)).search(queries.where(has_length), k)
+        for has_length in (F.size("embedding") == length for (length,) in lengths or [(0,)])
+    ]
+    return reduce(DataFrame.union, found)
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """Stored ``rows`` of ``vec_id``, ``vector`` and ``leaf``, and their number per tree node."""
@@ -60,14 +79,14 @@ class VectorIndex:
     ) -> VectorIndex:
         """Index every usable row of ``vec_id`` and ``embedding``; the tree sees ``sample_rows``.
 
-        Rows take no part if the id is null, or if the vector is null, all zeros, holds a null or
-        non-finite value, or hasn't the commonest length. Rows that share an id are all indexed.
+        Rows take no part if the id is null, or if the vector is null, all zeros, or holds a null
+        or non-finite value. Rows that share an id are all indexed. Several lengths are refused.
         """
-        usable = _usable(vectors)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        dimensions = commonest.length if commonest else 1
-        usable = usable.where(F.size("vector") == dimensions)
+        usable, length = _usable(vectors), F.size("vector")
+        shortest, longest = usable.agg(F.min(length), F.max(length)).first()
+        if shortest != longest:
+            raise ValueError(f"one index can't hold vectors of lengths {shortest} and {longest}")
+        dimensions = longest or 1
         sample = _matrix(bounded_sample(usable, sample_rows, "vec_id").toArrow(), dimensions)
         tree = KMeansTree.fit(sample, branching, leaf_size)
 
@@ -82,7 +101,7 @@ class VectorIndex:
     def search(
         self, queries: DataFrame, k: int = 10, recall: float = 0.95, trial_queries: int = 256
     ) -> DataFrame:
-        """The ``k`` nearest rows found for each usable query, leaving out those with its own id.
+        """The ``k`` nearest rows found for each usable query of their length, but for its own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``.
         Ties go to the smaller id. If the index has fewer rows, all are returned. Of queries that
@@ -93,7 +112,7 @@ class VectorIndex:
         cells = _cells(self.sizes, self.block_rows)
         plan = partial(_plan_visits, tree=self.tree, sizes=self.sizes, cells=cells)
         routed = stored(
-            asked.mapInArrow(
+            asked.repartition(parallelism(asked.sparkSession), "vec_id").mapInArrow(
                 partial(plan, visits=visits, least_rows=k + 1),
                 "vec_id long, vector array<double>, cell int, leaves array<int>",
             ),

@@ -14,8 +14,8 @@ from loadloom.llm.clustering import k_means, quantised
 from loadloom.llm.decontamination import benchmark_overlap
 from loadloom.llm.jaccard import jaccard_groups
 from loadloom.llm.language import train_languages
-from loadloom.llm.licences import UNKNOWN, train_licences
-from loadloom.llm.neighbours import VectorIndex
+from loadloom.llm.licences import UNKNOWN, main_notice, train_licences
+from loadloom.llm.neighbours import nearest_of_each_length
 from loadloom.llm.repeats import remove_repeats
 from loadloom.llm.secret_scan import FIXED_KINDS, SecretScanner
 from loadloom.llm.simhash import near_duplicates
@@ -57,18 +57,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's likeliest confirmed licence family, all confirmed ones, and their counts."""
+    """The family of each document's :func:`main_notice`, all confirmed ones, and their counts."""
     docs = corpus_table(spark, data_dir, "documents")
     scanned = docs.select("doc_id", train_licences(docs).notices("text").alias("notices"))
     confirmed = F.filter("notices", lambda notice: notice.confirmed)
-    best = F.array_max(
-        F.transform(
-            "confirmed",
-            lambda notice: F.struct(
-                *(notice[name].alias(name) for name in ("probability", "similarity", "family"))
-            ),
-        )
-    )
+    best = main_notice(F.col("confirmed"))
     return scanned.withColumn("confirmed", confirmed).select(
         "doc_id",
         F.coalesce(best["family"], F.lit(UNKNOWN)).alias("family"),
@@ -90,7 +83,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings found for every hundredth one."""
     vectors = corpus_table(spark, data_dir, "embeddings")
-    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+    return nearest_of_each_length(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The licence scanner names families in wordings that it hasn't seen, and nothing else."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from loadloom.llm import queries
 from loadloom.llm.licences import calibration, train_licences
 from loadloom.llm.linear import softmax
-from tests.llm.corpus import frame, odd_documents, prose, read_rows
+from tests.llm.corpus import frame, odd_documents, prose, read_rows, write_corpus
 
 NOTICES = {
     'Licensed under the Apache License, Version 2.0 (the "License");\n you may not use': "apache",
@@ -20,14 +21,27 @@ NOTICES = {
     "# modify it under the terms of the GNU General\n# Public License as published": "gpl",
     "The server is distributed under the GNU Affero General Public License": "agpl",
     "THE TOOL IS RELEASED UNDER THE MIT LICENCE": "mit",
+    "License: MIT": "mit",
     "© 2020 Example Ltd, all rights reserved": "proprietary",
 }
 NO_NOTICES = (
     "He lost his fishing license and was released the same day",
     "The general public was not under the impression that MIT is a license",
+    "This file is not licensed under the MIT License.",
     "Apache helicopters flew under the radar",
     "Licensed under the Imaginary Software Covenant",
 )
+# Whole licences that many Linux systems keep in one folder.
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "apache": ["Apache-2.0"],
+    "bsd": ["BSD"],
+    "gfdl": ["GFDL-1.2", "GFDL-1.3"],
+    "gpl": ["GPL-1", "GPL-2", "GPL-3"],
+    "lgpl": ["LGPL-2", "LGPL-2.1", "LGPL-3"],
+    "mpl": ["MPL-1.1", "MPL-2.0"],
+    "public-domain": ["CC0-1.0"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +103,30 @@ def test_query_finds_the_licence_lines_of_the_sample(spark, sample_dir):
     }
     found = queries.licence_families(spark, sample_dir).select("doc_id", "families")
     assert dict(found.collect()) == expected and any(expected.values())
+
+
+def families_of(spark, folder, texts) -> list[tuple[str, str]]:
+    found = queries.licence_families(spark, write_corpus(folder, documents=list(enumerate(texts))))
+    return [(row.family, row.families) for row in sorted(found.collect())]
+
+
+def test_a_grant_outranks_a_reservation_and_a_tie_goes_to_the_first(spark, tmp_path):
+    reserved = "Copyright 2020 Example Ltd. All rights reserved."
+    expected = {
+        reserved: ("proprietary", "proprietary"),
+        f"{reserved}\nIts use is governed by a BSD-style license": ("bsd", "bsd,proprietary"),
+        f"{reserved} Licensed under the Apache License": ("apache", "apache,proprietary"),
+        "Licensed under the Apache License 2.0 or the MIT License": ("apache", "apache,mit"),
+        "Released under MPL-2.0.\nReleased under GPL-2.0.": ("mpl", "gpl,mpl"),
+        "Released under GPL-2.0.\nReleased under MPL-2.0.": ("gpl", "gpl,mpl"),
+        None: ("unknown", ""),
+    }
+    assert families_of(spark, tmp_path, expected) == list(expected.values())
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system keeps no licence texts")
+def test_whole_licences_keep_their_own_family_though_they_name_others(spark, tmp_path):
+    expected = {name: family for family, names in WHOLE_TEXTS.items() for name in names}
+    texts = [(SYSTEM_LICENCES / name).read_text() for name in expected]
+    found = families_of(spark, tmp_path, texts)
+    assert {name: family for name, (family, _) in zip(expected, found)} == expected

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loadloom.llm import queries
@@ -58,6 +59,14 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark, t
     assert recall_of(found, usable, every=100) == 1
 
 
+def test_each_length_is_searched_by_itself_and_one_index_refuses_two(spark, tmp_path):
+    rows = [(0, [1, 0]), (1, [2, 0]), (2, [4, 0]), (100, [1, 1, 1]), (3, [1, 1, 6])]
+    found = queries.nearest_neighbours(spark, write_corpus(tmp_path, embeddings=rows))
+    assert sorted(found.collect()) == [(0, 1, 1, 1.0), (0, 2, 2, 3.0), (100, 1, 3, 5.0)]
+    with pytest.raises(ValueError, match="lengths 2 and 3"):
+        VectorIndex.build(frame(spark, rows, "embeddings"))
+
+
 def test_repeated_rows_are_candidates_each_but_one_query(spark):
     vectors = frame(spark, [(0, [1]), (0, [1]), (1, [3]), (1, [3])], "embeddings")
     found = VectorIndex.build(vectors).search(vectors.where("vec_id = 0"))
