@@ -45,7 +45,7 @@ from loadloom.sources.receivers import (
 )
 from loadloom.sources.state_archive import StateArchive
 from loadloom.sources.tables import SCHEMAS, as_scored, stream_parquet, table_folder
-from loadloom.sources.topics import FolderTopic, open_topic
+from loadloom.sources.topics import FolderTopic, in_offset_order, open_topic
 from loadloom.streaming import cleaning, closing, feed, histories, scoring, services, summaries
 from loadloom.streaming.runtime import LIVE_INTERVAL, Service, finish
 
@@ -321,7 +321,7 @@ def export(run, single_file=False):
 def score_stream(run, topic, models, seed=None, max_offsets=None, every=None):
     """Score each message of the load topic into the run's prediction log."""
     loaded, history = Models.load(run.spark, models), _seed(run.spark, seed)
-    stream = open_topic(topic, run).polls(run.checkpoint("prediction_log"), max_offsets)
+    stream = in_offset_order(open_topic(topic, run), run.checkpoint("prediction_log"), max_offsets)
     finish(scoring.start_scoring(stream, history, loaded, run, every, max_offsets))
 
 

@@ -9,7 +9,7 @@ import pytest
 from loadloom import cli
 from loadloom.catalog import reports
 from loadloom.schema import BASE, WIRE_TYPES
-from loadloom.streaming import cleaning, feed, scoring, summaries
+from loadloom.streaming import cleaning, closing, feed, histories, scoring, summaries
 from tests.helpers import add_file, column, message, reading, time_text
 
 
@@ -93,6 +93,33 @@ def test_table_commands_write_under_the_run_id(command, run, archive_csv, small_
     assert run.output.names() == ["_claims", *(f"{name}_r7" for name in names)]
 
 
+def test_fresh_trees_answer_requests_and_a_package_scores_a_week(spark, small_dir, tmp_path):
+    archive, week = (f"{small_dir}/{name}_history.parquet" for name in ("load", "warmup"))
+    models, store, package = (tmp_path / name for name in ("models", "by-state", "package"))
+    for line in (
+        f"train-trees --readings {archive} --base-models {small_dir} --models {models}"
+        " --max-trees 3",
+        f"arrange --readings {archive} --by-state {store} --buckets 4",
+        f"answer --by-state {store} --requests {week} --models {models} --output {tmp_path}/a",
+        f"package --readings {archive} --package-dir {package} --max-trees 1",
+        f"score-package --readings {week} --earlier {archive} --package-dir {package}"
+        f" --output {tmp_path}/b",
+    ):
+        cli.main(line.split())
+    answers, scored = (spark.read.parquet(f"{tmp_path}/{name}") for name in "ab")
+    assert answers.count() == scored.dropna(subset=["features", "global_pred"]).count()
+    assert not answers.dropna(subset="residual_pred").isEmpty()
+
+
+def test_hours_close_and_histories_are_kept(command, run, tmp_path):
+    hours = [message(n, reading(n, "A", n)) for n in range(3)]
+    add_file(tmp_path / "topic", "load_messages", hours)
+    command(f"close-hours --topic {tmp_path}/topic --lateness-hours 0")
+    command(f"keep-histories --topic {tmp_path}/topic --seed {tmp_path}/absent --idle-hours 2")
+    assert column(closing.published_hours(run), "timely_rows") == [1, 1]
+    assert column(histories.read_histories(run), "messages") == [3]
+
+
 def test_cleaning_refuses_a_message_bound_that_a_folder_cannot_keep(command, tmp_path):
     with pytest.raises(ValueError, match="maxTriggerBytes"):
         command(f"clean --topic {tmp_path} --max-offsets 36")

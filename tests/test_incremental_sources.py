@@ -20,9 +20,9 @@ from loadloom.sources.csv import parse_log_lines
 from loadloom.sources.csv_log import CsvLog, Position
 from loadloom.sources.files import SmallFiles
 from loadloom.sources.folders import Folder
-from loadloom.sources.offset_polls import PollReader
+from loadloom.sources.offset_polls import PollReader, is_polled
 from loadloom.sources.scratch import shared_root
-from loadloom.sources.topics import FolderTopic
+from loadloom.sources.topics import FolderTopic, in_offset_order
 from loadloom.streaming import runtime
 from loadloom.streaming.feed import CsvTail
 from loadloom.streaming.runtime import finish, start_polls
@@ -104,6 +104,12 @@ def test_each_micro_batch_is_one_poll_and_nothing_is_copied(spark, run, tmp_path
     assert (checkpoint / "commits").names() == ["0", "1", "2", "3"]
 
 
+def test_a_folder_that_only_spark_can_reach_is_followed_file_by_file(folder, monkeypatch):
+    monkeypatch.setattr(Folder, "uri", "viewfs://cluster/topic")
+    stream = in_offset_order(FolderTopic(folder), folder / "checkpoint")
+    assert stream.isStreaming and not is_polled(stream)
+
+
 def test_the_backlog_of_an_unbounded_stream_is_freed_when_it_is_done(spark, run, tmp_path):
     add_file(tmp_path / "topic", "load_messages", [message(n, "{}") for n in range(4)])
     root, held = Folder(spark, shared_root(spark)), []
