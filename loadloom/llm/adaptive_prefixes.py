@@ -8,7 +8,8 @@ A set searches among the smaller ones. These need a larger part of themselves in
 they are listed by shorter prefixes than they search with.
 
 Only what is connected matters, so pairs within a known group are never formed. Crowded lists are
-first tied to their most central set. Thousands of near copies thus cost one comparison each.
+first tied to their most central set. Thousands of near copies thus cost one comparison each. As in
+any prefix filter, sets that share their rarest tokens and yet don't link are still met in pairs.
 """
 
 from __future__ import annotations
@@ -89,18 +90,35 @@ class PrefixJoin:
     def matches_wanted(self, prefixes: DataFrame) -> DataFrame:
         """Per ``id``, the ``matches`` with the least estimated cost of reading and verifying.
 
-        A candidate uses up that many list entries, all but one of them outside the longest list.
+        A search reads no entries of its own ``group``, if it has one, and no list that it reaches
+        too late to link with a set of that list's mean size. So a set at the edge of a crowd sees
+        that a longer prefix would only lead it into the crowd's lists. A candidate uses up as many
+        entries as there are matches, all but one of them outside the longest list.
         """
         choices, size = range(1, self.most_matches + 1), F.col("size")
-        lengths = (
+        if "group" not in prefixes.columns:
+            prefixes = prefixes.withColumn("group", F.col("id"))
+        counts = [f"listed{m}" for m in choices]
+        by_group = (
             prefixes.where(F.col("level") <= self.most_matches)
-            .groupBy("token")
-            .agg(*(F.count_if(F.col("level") <= m).alias(f"listed{m}") for m in choices))
+            .groupBy("token", "group")
+            .agg(
+                F.sum(size).alias("sizes"),
+                *(F.count_if(F.col("level") <= m).alias(f"listed{m}") for m in choices),
+            )
+        )
+        lengths = by_group.groupBy("token").agg(
+            F.round(F.sum("sizes") / F.sum(counts[-1])).cast("long").alias("mean_size"),
+            F.max(F.struct(*reversed(counts), "group")).alias("largest"),
+            *(F.sum(name).alias(name) for name in counts),
         )
 
         def cost(matches: int) -> Column:
-            others = F.col(f"listed{matches}") - (F.col("level") <= matches).cast("int")
-            read = F.when(F.col("search_level") <= matches, others).otherwise(0)
+            own = F.when(F.expr("group = largest.group"), F.col(f"largest.listed{matches}"))
+            own = own.otherwise((F.col("level") <= matches).cast("int"))
+            needed = self.needed_overlap(size, F.least("mean_size", size))
+            is_read = (F.col("search_level") <= matches) & (F.col("rest") > needed - matches)
+            read = F.when(is_read, F.col(f"listed{matches}") - own).otherwise(0)
             entries = F.sum(read)
             candidates = F.least(
                 entries / matches, F.try_divide(entries - F.max(read), F.lit(matches - 1))
@@ -120,9 +138,9 @@ class PrefixJoin:
         meets the shelves first, and so passes over its own group and hopeless sizes in one step.
         """
         size, other_size, matches = F.col("size"), F.col("other_size"), F.col("matches")
-        plans = self.matches_wanted(prefixes).join(groups.toDF("id", "root"), "id", "left")
-        plans = plans.select("id", "matches", F.coalesce("root", "id").alias("group"))
-        planned = stored(prefixes.join(plans, "id"), "planned-prefixes")
+        grouped = prefixes.join(groups.toDF("id", "group"), "id", "left")
+        grouped = grouped.withColumn("group", F.coalesce("group", "id"))
+        planned = stored(grouped.join(self.matches_wanted(grouped), "id"), "planned-prefixes")
         others = (F.col(name).alias(f"other_{name}") for name in ("group", "size", "rest", "id"))
         listed = planned.select("token", "level", *others).where(f"level <= {self.most_matches}")
         searching = planned.where(F.col("search_level") <= matches).withColumn(
