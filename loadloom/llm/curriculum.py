@@ -54,7 +54,8 @@ def plan_curriculum(
     ``source_size`` and ``target``, and its ``positions``, one per use. A source is read in a
     shuffled order fixed by ``seed``, in whole documents, and so misses its target by half a
     document at most. Null is a source like any other. Documents of size 0, and sources without
-    a schedule, get no position. Rows with null or repeated ids each count as a document.
+    a schedule, get no position. Rows with null or repeated ids each count as a document. No name
+    can clash inside ``document``, no rows give none, and a very long text is just a large row.
     """
     lot = F.xxhash64("doc_id", F.lit(seed))
     # Buckets are ranges of lots, so their number doesn't change the order within a source.

@@ -64,7 +64,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_load: int = 1 <
 
     A null text is empty. Rows with null or repeated ids are documents of their own, so a repeated
     row is a repeat. One shard takes at most ``anchor_load`` bytes of one anchor's pieces; that
-    changes the work, never the result.
+    changes the work, never the result. Other columns are ignored, and no rows give none. A very
+    long text is cut in stretches, and so costs a task only a few times its size.
     """
     if min_bytes < 1 or max(anchor_load, 2 * min_bytes + 2) > MAX_BYTES - _SHARD_BYTES:
         raise ValueError("min_bytes must be positive, and it and anchor_load must fit one index")

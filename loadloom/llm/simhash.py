@@ -41,7 +41,9 @@ def near_duplicates(
     One row per input row: its ``doc_id``, its ``fingerprint``, the least id in its group as
     ``component_id``, its :func:`document_key` as ``key``, and the ``first`` key of its group.
     Texts without words are copies of each other. Rows that share an id are judged each by its
-    own text. Null ids come last, so a group has a null id only if all of its rows do.
+    own text. Null ids come last, so a group has a null id only if all of its rows do. Other
+    columns are ignored, and no rows give none. A very long text costs one task some tens of times
+    its size.
     """
     prints = stored(
         docs.select(

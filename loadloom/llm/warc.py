@@ -58,7 +58,8 @@ def write_archives(
     becomes ``UNKNOWN_URL``, and a missing ``fetched_at`` the start of 1970.
 
     The folder must be new or empty. A file appears whole or not at all, and a task that is run
-    again replaces its own.
+    again replaces its own. Other columns are ignored, no rows write no file, and a very long page
+    costs one task a few times its size.
     """
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty")
@@ -96,6 +97,7 @@ def read_captures(folder: Folder) -> DataFrame:
 
     Files are streamed. A response's size and SHA-1 are taken from its payload, and a revisit's
     from its headers, which describe the payload that it repeats. Damage fails the job.
+    Repeated records each give a row, and a folder without archives gives none.
     """
     files = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.warc.gz")
     names = files.select(F.substring_index("path", "/", -1).alias("archive"))
@@ -107,6 +109,7 @@ def read_payloads(captures: DataFrame, folder: Folder) -> DataFrame:
     """The ``page_id`` and ``payload`` of chosen captures, each read straight from its offset.
 
     A revisit's own payload is empty; its content is that of the page that it ``refers_to``.
+    A capture that is listed twice is read twice, and other columns are ignored.
     """
     ddl = "page_id long, payload binary"
     places = captures.select("page_id", "archive", "offset", "length")

@@ -1,6 +1,7 @@
 """Languages are told apart on unseen text, and mixed texts are cut where the language changes."""
 
 import random
+import zlib
 from itertools import pairwise, product
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from loadloom.llm import queries
 from loadloom.llm.language import train_languages, viterbi
-from tests.llm.corpus import frame, odd_documents, prose, read_rows
+from tests.llm.corpus import frame, odd_documents, prose, read_rows, write_corpus
 
 # Made-up languages: two that share most Latin letters, and two of other scripts.
 LETTERS = {"one": "aeioklmnst", "two": "aeiourzmnvö", "cyr": "абвгдежз", "han": "山川日月人"}
@@ -83,3 +84,12 @@ def test_query_is_accurate_on_held_out_documents(spark, sample_dir):
     rows = queries.document_languages(spark, sample_dir).collect()
     assert len(rows) == len(truth) and all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+
+def test_the_labels_of_the_held_out_fold_are_never_learnt(spark, tmp_path):
+    rng, held_out = random.Random(27), {n for n in range(60) if zlib.crc32(b"%d" % n) % 3 == 1}
+    rows = [(n, prose(rng, 20), "held" if n in held_out else "seen") for n in range(60)]
+    rows += [(*row, "seen") for row in odd_documents()]
+    found = queries.document_languages(spark, write_corpus(tmp_path, documents=rows)).collect()
+    assert len(found) == len(rows) and {row.lang_pred for row in found} == {"seen", "und"}
+    assert {row.doc_id for row in found if row.held_out} & set(range(60)) == held_out
