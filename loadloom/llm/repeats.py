@@ -7,9 +7,10 @@ equal strings together:
    shorter substrings, so equal windows have equal anchors. Consecutive windows with the same anchor
    form a *piece*.
 2. Pieces whose anchor occurs only once can't repeat, and are left behind before any text moves.
-   Equal pieces travel as one, and enter the index twice however many there are.
-3. The pieces of some anchors make a shard. Its run-length index gives matching statistics, and the
-   long matches are handed back to every place where the piece stands.
+   Equal pieces travel as one.
+3. The pieces of some anchors make a shard, and each is streamed through the shard's run-length
+   index: as itself if it stands in one place, else as another copy. The long ones of its matching
+   statistics are handed back to every place where the piece stands.
 4. An anchor with too many different pieces, such as a common phrase in ever new surroundings,
    would overfill its shard. Its pieces go through the same steps with longer anchors. At the latest
    when anchors are whole windows, each has a single piece.
@@ -47,7 +48,7 @@ from loadloom.sources.scratch import stored
 # The length of anchors in successive attempts, as a share of the window.
 _ANCHOR_SHARES = (0.16, 0.76, 0.97, 1.0)
 # A shard is closed at this size, at which its arrays still fit the CPU's cache.
-_SHARD_BYTES = 48 << 10
+_SHARD_BYTES = 96 << 10
 _WINDOWS_AT_ONCE = 64 << 10
 _CUTS_DDL = f"key {KEY_DDL}, copies int, anchor long, digest long, start int, end int, echoes int"
 _MATCHES_DDL = f"key {KEY_DDL}, start int, end int"
@@ -126,7 +127,7 @@ def _piece_matches(
 ) -> DataFrame:
     """The repeated spans of distinct pieces: from their shards, or by longer anchors if crowded."""
     anchored = pieces.withColumn("anchor", F.col("key.id"))
-    size = F.sum((F.length("data") + 1) * F.col("copies")).alias("size")
+    size = F.sum(F.length("data") + 1).alias("size")
     crowded = stored(anchored.groupBy("anchor").agg(size).where(F.col("size") > load), "crowded")
     if not longer_anchors or crowded.isEmpty():
         return _shard_matches(anchored, window)
@@ -183,9 +184,8 @@ def _search_shards(
 ) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches):
         texts = [piece["data"] for piece in shard]
-        second_copies = [piece["data"] for piece in shard if piece["copies"] > 1]
-        matches = RunIndex.of(texts + second_copies).long_matches(window)
-        rows, starts, ends = (values[matches[0] < len(shard)] for values in matches)
+        selves = np.where([piece["copies"] > 1 for piece in shard], -1, np.arange(len(shard)))
+        rows, starts, ends = RunIndex.of(texts).long_matches(texts, selves, window)
         keys = [shard[row]["key"] for row in rows]
         yield pa.record_batch({"key": keys, "start": starts, "end": ends}, schema=schema)
 
@@ -205,7 +205,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
             shard, size = [], 0
         for piece in sharing:
             shard.append(piece)
-            size += (len(piece["data"]) + 1) * piece["copies"]
+            size += len(piece["data"]) + 1
     if shard:
         yield shard
 

@@ -7,10 +7,11 @@ runs in it, and the index keeps only each run's byte, its length and the suffixe
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from loadloom.llm.batches import bounds_of, run_starts
+from loadloom.llm.batches import bounds_of, run_starts, unrolled
 from loadloom.llm.words import eight_bytes
 
 # Sorting packs a position and at least two ranks into 64 bits.
@@ -18,11 +19,33 @@ MAX_BYTES = (1 << 21) - 256
 
 
 @dataclass(frozen=True)
-class RunIndex:
-    """Text i lies in ``data`` from ``bounds[i]``, and ends in the symbol 256 + i of its own."""
+class _Texts:
+    """Texts laid end to end: text i lies in ``data`` from ``bounds[i]``, then one spare byte."""
 
     data: bytes
     bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> _Texts:
+        return cls(b"\0".join([*texts, bytes(8)]), bounds_of([len(text) + 1 for text in texts]))
+
+    @property
+    def ends(self) -> np.ndarray:
+        return self.bounds[1:] - 1
+
+    def symbols(self) -> np.ndarray:
+        return np.frombuffer(self.data, np.uint8, self.bounds[-1]).astype(np.int64)
+
+    def bytes_left(self) -> np.ndarray:
+        """For each position, how far its text goes on."""
+        return np.repeat(self.ends, np.diff(self.bounds)) - np.arange(self.bounds[-1])
+
+
+@dataclass(frozen=True)
+class RunIndex:
+    """The runs in the order of the transform. Text i ends in the symbol 256 + i of its own."""
+
+    texts: _Texts
     run_symbols: np.ndarray
     run_lengths: np.ndarray
     first_suffixes: np.ndarray
@@ -30,55 +53,123 @@ class RunIndex:
 
     @classmethod
     def of(cls, texts: list[bytes]) -> RunIndex:
-        bounds = bounds_of([len(text) + 1 for text in texts])
-        if not 0 < bounds[-1] <= MAX_BYTES:
+        joined = _Texts.of(texts)
+        if not 0 < joined.bounds[-1] <= MAX_BYTES:
             raise ValueError(f"a shard must hold between 1 and {MAX_BYTES} bytes")
-        data = b"\0".join([*texts, bytes(8)])
-        symbols = np.frombuffer(data, np.uint8, bounds[-1]).astype(np.int64)
-        symbols[bounds[1:] - 1] = 256 + np.arange(len(texts))
+        symbols = joined.symbols()
+        symbols[joined.ends] = 256 + np.arange(len(texts))
         suffixes = _sorted_suffixes(symbols)
         transform = symbols[suffixes - 1]
         firsts = np.flatnonzero(run_starts(transform))
         lengths = np.diff(firsts, append=len(transform))
         lasts = firsts + lengths - 1
-        return cls(data, bounds, transform[firsts], lengths, suffixes[firsts], suffixes[lasts])
+        return cls(joined, transform[firsts], lengths, suffixes[firsts], suffixes[lasts])
+
+    def matching_statistics(
+        self, patterns: list[bytes] | None = None, selves: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For each position of the patterns, and each end, the longest match that starts there.
 
-    def matching_statistics(self) -> np.ndarray:
-        """For each position, the length of the longest string that starts there and elsewhere.
+        A pattern that is itself indexed names its text in ``selves``, and then counts only matches
+        elsewhere; any other has -1 there. Without patterns, each indexed text is taken as itself.
 
-        A suffix shares most with a neighbour in sorted order. Neighbours inside a run have the
-        same byte before them, so their match is the tail of a longer one. Matches therefore
-        begin only at the sampled ends of runs, and the rest follows in one pass from left to
-        right, in which the current match gets shorter by one with every step.
+        A suffix shares most with its neighbours in sorted order. As a pattern is streamed from its
+        end, a neighbour that has the same byte before it stays one, and its match grows by that
+        byte. Any other is replaced from the nearest run of the byte, whose sampled end tells where
+        to compare (after Boucher and others, 2021).
         """
-        above, below = self.last_suffixes[:-1], self.first_suffixes[1:]
-        shared = self._common_prefixes(above, below)
-        positions = np.arange(self.bounds[-1])
-        reach = positions.copy()
-        reach[above] = above + shared
-        reach[below] = np.maximum(reach[below], below + shared)
-        return np.maximum.accumulate(reach) - positions
-
-    def long_matches(self, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, start and end of each match of ``min_bytes`` or more that no other contains."""
-        lengths = self.matching_statistics()
+        streamed = self.texts if patterns is None else _Texts.of(patterns)
+        if selves is None:
+            count = len(streamed.ends)
+            selves = np.arange(count) if patterns is None else np.full(count, -1)
+        runs = _RunsBySymbol.of(self)
+        rows = self.texts.bounds[-1] - np.where(selves < 0, 0, len(self.texts.ends) - selves)
+        positions, keys, met = runs.stream(streamed, rows)
+        next_keys = keys + np.repeat(selves >= 0, np.diff(streamed.bounds))[positions]
+        following = met + (next_keys >= runs.end_keys[met])
+        lost_above = (keys <= runs.start_keys[met]) & (keys != runs.end_keys[met - 1])
+        lost_below = next_keys < runs.start_keys[following]
+        above = self.last_suffixes[runs.order[met[lost_above] - 1]] - 1
+        below = self.first_suffixes[runs.order[following[lost_below]]] - 1
+        reach = np.maximum(
+            self._reach(streamed, positions[lost_above], above),
+            self._reach(streamed, positions[lost_below], below),
+        )
+        return reach - np.arange(len(reach))
+
+    def long_matches(
+        self, patterns: list[bytes], selves: np.ndarray, min_bytes: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pattern, start and end of each match of ``min_bytes`` or more inside no other."""
+        lengths = self.matching_statistics(patterns, selves)
+        bounds = bounds_of([len(pattern) + 1 for pattern in patterns])
         reach = np.arange(len(lengths)) + lengths
         starts = np.flatnonzero((lengths >= min_bytes) & run_starts(reach))
-        texts = np.searchsorted(self.bounds, starts, "right") - 1
-        return texts, starts - self.bounds[texts], reach[starts] - self.bounds[texts]
-
-    def _common_prefixes(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """How far pairs of suffixes agree within their texts, compared eight bytes at a time."""
-        left = np.repeat(self.bounds[1:] - 1, np.diff(self.bounds)) - np.arange(self.bounds[-1])
-        most, words = np.minimum(left[one], left[other]), eight_bytes(self.data)
-        shared, open_pairs, done = np.zeros(len(one), np.int64), np.arange(len(one)), 0
-        while len(open_pairs):
-            differing = words[one[open_pairs] + done] ^ words[other[open_pairs] + done]
-            equal_low_bits = np.bitwise_count(~differing & (differing - np.uint64(1)))
-            shared[open_pairs] += equal_low_bits >> 3
-            done += 8
-            open_pairs = open_pairs[(differing == 0) & (most[open_pairs] > done)]
-        return np.minimum(shared, most)
+        owners = np.searchsorted(bounds, starts, "right") - 1
+        return owners, starts - bounds[owners], reach[starts] - bounds[owners]
+
+    def _reach(self, streamed: _Texts, changes: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        """Where each position's match with one neighbour ends, given where that one changes."""
+        reach = np.repeat(streamed.ends, np.diff(streamed.bounds))
+        neighbours = neighbours % self.texts.bounds[-1]
+        reach[changes] = changes + _common_prefixes(streamed, changes, self.texts, neighbours)
+        return np.minimum.accumulate(reach[::-1])[::-1]
+
+
+@dataclass(frozen=True)
+class _RunsBySymbol:
+    """The runs sorted by symbol and row, so that one binary search is a rank query.
+
+    A *key* is a symbol times ``stride`` plus a row. ``targets`` holds the row that each run's first
+    suffix takes once the symbol is put before it. One more run lies beyond all keys.
+    """
+
+    order: np.ndarray
+    stride: int
+    start_keys: np.ndarray
+    end_keys: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def of(cls, index: RunIndex) -> _RunsBySymbol:
+        rows, count = bounds_of(index.run_lengths), len(index.run_lengths)
+        order, stride = np.sort(index.run_symbols * count + np.arange(count)) % count, rows[-1] + 2
+        starts, lengths = index.run_symbols[order] * stride + rows[order], index.run_lengths[order]
+        keys = (np.append(side, np.iinfo(np.int64).max) for side in (starts, starts + lengths))
+        return cls(order, stride, *keys, bounds_of(lengths))
+
+    def stream(self, patterns: _Texts, rows: np.ndarray) -> np.ndarray:
+        """Take all patterns backwards from the rows of their ends, by last-to-first steps.
+
+        Returns the position of each byte, its key, and the first run that ends beyond that key.
+        """
+        sizes = np.diff(patterns.bounds) - 1
+        longest_first = np.argsort(-sizes)
+        still_going = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+        steps, lanes = unrolled(still_going)
+        positions = patterns.ends[longest_first][lanes] - steps - 1
+        keys, met = patterns.symbols()[positions] * self.stride, np.empty_like(positions)
+        rows = rows[longest_first]
+        for start, stop in pairwise(bounds_of(still_going).tolist()):
+            asked = keys[start:stop]
+            asked += rows[: stop - start]
+            met[start:stop] = runs = self.end_keys.searchsorted(asked, "right")
+            rows = self.targets[runs] + np.maximum(asked - self.start_keys[runs], 0)
+        return np.array([positions, keys, met])
+
+
+def _common_prefixes(left: _Texts, one: np.ndarray, right: _Texts, other: np.ndarray) -> np.ndarray:
+    """How far pairs of suffixes agree within their texts, compared eight bytes at a time."""
+    most = np.minimum(left.bytes_left()[one], right.bytes_left()[other])
+    left_words, right_words = eight_bytes(left.data), eight_bytes(right.data)
+    shared, open_pairs, done = np.zeros(len(one), np.int64), np.arange(len(one)), 0
+    while len(open_pairs):
+        differing = left_words[one[open_pairs] + done] ^ right_words[other[open_pairs] + done]
+        equal_low_bits = np.bitwise_count(~differing & (differing - np.uint64(1)))
+        shared[open_pairs] += equal_low_bits >> 3
+        done += 8
+        open_pairs = open_pairs[(differing == 0) & (most[open_pairs] > done)]
+    return np.minimum(shared, most)
 
 
 def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:

@@ -48,6 +48,21 @@ def test_matching_statistics_equal_trying_every_string(texts):
     assert list(RunIndex.of(texts).matching_statistics()) == expected
 
 
+@settings(database=None, derandomize=True, deadline=None, max_examples=300)
+@given(
+    st.lists(st.text("bd\x00", max_size=30).map(str.encode), min_size=1, max_size=4),
+    st.lists(st.text("abcde\x00", max_size=30).map(str.encode), max_size=4),
+)
+def test_streamed_patterns_get_their_longest_matches_in_the_index(texts, others):
+    def longest_match(pattern: bytes, start: int) -> int:
+        strings = (pattern[start:end] for end in range(start + 1, len(pattern) + 1))
+        return sum(any(string in text for text in texts) for string in strings)
+
+    patterns = [*others, texts[0], b"".join(texts)]
+    expected = [longest_match(one, start) for one in patterns for start in range(len(one) + 1)]
+    assert list(RunIndex.of(texts).matching_statistics(patterns)) == expected
+
+
 def test_index_holds_the_runs_of_the_transform_and_barely_grows_with_copies():
     index = RunIndex.of([b"banana"])
     assert list(zip(index.run_symbols, index.run_lengths)) == [
