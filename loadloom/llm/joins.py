@@ -1,10 +1,33 @@
-"""A shuffled join for keys that may be very frequent on one side."""
+"""Joins for keys that may be very frequent on one side, and for rows too heavy to move twice."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loadloom.operators.skew import SALT, HotKeys
+from loadloom.session import parallelism
+from loadloom.sources.scratch import scratch_folder
+
+_BUCKET_BYTES = 32 << 20
+
+
+def bucketed(rows: DataFrame, key: str, row_bytes: Column, label: str) -> DataFrame:
+    """Store the rows in hash buckets in the shared folder, so that no join on ``key`` moves them.
+
+    The buckets are as many as the measured size calls for, up to the session's limit for tables.
+    """
+    spark, name = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    needed = (rows.agg(F.sum(row_bytes)).first()[0] or 0) // _BUCKET_BYTES
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(max(needed, parallelism(spark)), most)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, label).path, compression="zstd")
+    table = spark.table(name)
+    # The resolved plan keeps the layout, and an external table's files outlast its name.
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def spread_join(

@@ -15,7 +15,8 @@ equal strings together:
    would overfill its shard. Its pieces go through the same steps with longer anchors. At the latest
    when anchors are whole windows, each has a single piece.
 
-Pieces are taken as equal if their anchors and their 64-bit digests are.
+Pieces are taken as equal if their anchors and their 64-bit digests are. Whole texts are shuffled
+once, into buckets by key; the lists of pieces to read and of spans to cut come to them there.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ from loadloom.llm.batches import (
     text_udf,
     unrolled,
 )
+from loadloom.llm.joins import bucketed
 from loadloom.llm.run_index import MAX_BYTES, RunIndex
 from loadloom.llm.words import gram_hashes, mixed, window_minima
 from loadloom.session import parallelism
@@ -71,12 +73,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_load: int = 1 <
     if min_bytes < 1 or max(anchor_load, 2 * min_bytes + 2) > MAX_BYTES - _SHARD_BYTES:
         raise ValueError("min_bytes must be positive, and it and anchor_load must fit one index")
     texts = docs.select(document_key().alias("key"), as_bytes("text").alias("data"))
+    texts = bucketed(texts, "key", F.length("data"), "texts")
     anchor_sizes = sorted({max(1, round(share * min_bytes)) for share in _ANCHOR_SHARES})
     matches = _matches(texts.withColumn("copies", F.lit(1)), min_bytes, anchor_sizes, anchor_load)
     spans = matches.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rest = text_udf(_cut_out, _REST_DDL)("data", "spans")
     return (
-        texts.join(stored(spans, "repeats"), "key", "left")
+        texts.join(stored(spans, "repeats").hint("shuffle_hash"), "key", "left")
         .select("key", F.length("data").cast("long").alias("n_bytes"), rest.alias("rest"))
         .select(F.col("key.id").alias("doc_id"), "n_bytes", "rest.*")
     )
@@ -113,7 +116,7 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame) -> DataFrame:
     )
     parts = text_udf(_parts, "array<binary>")("data", "spans")
     return stored(
-        texts.join(wanted, "key")
+        texts.join(wanted.hint("shuffle_hash"), "key")
         .dropDuplicates(["key"])
         .select("spans", parts.alias("data"))
         .select(F.inline(F.arrays_zip("spans", "data")))

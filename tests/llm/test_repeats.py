@@ -63,6 +63,15 @@ def test_streamed_patterns_get_their_longest_matches_in_the_index(texts, others)
     assert list(RunIndex.of(texts).matching_statistics(patterns)) == expected
 
 
+def test_spans_come_to_the_bucketed_texts_and_no_table_stays_behind(strained):
+    tables = strained.catalog.listTables()
+    found = remove_repeats(frame(strained, [(1, "abcdefgh"), (2, "-abcdefgh")]), 8)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert strained.catalog.listTables() == tables
+    assert bag(found.select("doc_id", "kept")) == bag([(1, b""), (2, b"-")])
+
+
 def test_index_holds_the_runs_of_the_transform_and_barely_grows_with_copies():
     index = RunIndex.of([b"banana"])
     assert list(zip(index.run_symbols, index.run_lengths)) == [
