@@ -42,6 +42,24 @@ class KMeansTree:
 
         return cls(branches, grow(0, np.unique(sample, axis=0), 0))
 
+    def grafted(self, subtrees: dict[int, KMeansTree]) -> KMeansTree:
+        """This tree with each of the named leaves replaced by a subtree, and numbered anew."""
+        branches = {}
+
+        def copy(tree: KMeansTree, original: int, node: int) -> int:
+            if tree is self and original in subtrees:
+                return copy(subtrees[original], 0, node)
+            following = node + 1
+            if original in tree.branches:
+                originals, centres = tree.branches[original]
+                branches[node] = ([], centres)
+                for child in originals:
+                    branches[node][0].append(following)
+                    following = copy(tree, child, following)
+            return following
+
+        return KMeansTree(branches, copy(self, 0, 0))
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the closest centre."""
         leaves = np.zeros(len(vectors), np.int32)

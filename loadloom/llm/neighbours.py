@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, to a chosen recall.
 
 A k-means tree is fitted on a bounded sample and sent to the tasks, which file every vector under a
-leaf. A query visits its best leaves first. How many it needs is measured, not guessed: some of the
-queries are answered by brute force, and the visits are widened until they find enough of that.
+leaf. Leaves that turn out too full get further levels, fitted on the executors, so the tree grows
+with the table. A query visits its best leaves first. How many it needs is measured, not guessed:
+some of the queries are answered by brute force, and the visits are widened until they find enough.
 
 For the search, neighbouring leaves are packed into *cells*, and each cell meets the queries that
 visit it. A cell with too many vectors or queries is cut into blocks of both, so no task grows with
@@ -13,10 +14,12 @@ from __future__ import annotations
 
 import logging
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +30,18 @@ from loadloom.llm.batches import flattened, run_starts, unrolled
 from loadloom.llm.kmeans_tree import KMeansTree
 from loadloom.llm.sampling import bounded_sample
 from loadloom.session import parallelism
-from loadloom.sources.scratch import stored
+from loadloom.sources.scratch import ScratchTable, stored
 
 log = logging.getLogger(__name__)
 
 # Each length of vectors gets an index of its own, so more lengths than this are refused.
 MAX_LENGTHS = 64
+# Every task gets the tree, so it stops growing at this size. Full leaves are then searched whole.
+MAX_TREE_BYTES = 128 << 20
 
 _FOUND_DDL = "query_id long, vec_id long, score double, leaf int"
 _FOUND_SCHEMA = pa.schema({"query_id": "i8", "vec_id": "i8", "score": "f8", "leaf": "i4"})
+_NODE_OVERHEAD_BYTES = 128
 _QUERIES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 8192
 # Far more than the rounding error of a squared distance from a matrix product, relative to the
@@ -76,8 +82,13 @@ class VectorIndex:
         branching: int = 16,
         leaf_size: int = 32,
         block_rows: int = 4096,
+        full_leaf: int = 256,
+        tree_bytes: int = MAX_TREE_BYTES,
     ) -> VectorIndex:
-        """Index every usable row of ``vec_id`` and ``embedding``; the tree sees ``sample_rows``.
+        """Index every usable row of ``vec_id`` and ``embedding``.
+
+        The top of the tree is fitted on ``sample_rows``. A leaf with more than ``full_leaf``
+        distinct vectors is split on about ``block_rows`` of them, while ``tree_bytes`` allows.
 
         Rows take no part if the id is null, or if the vector is null, all zeros, or holds a null
         or non-finite value. Rows that share an id are all indexed. Several lengths are refused.
@@ -89,12 +100,13 @@ class VectorIndex:
         dimensions = longest or 1
         sample = _matrix(bounded_sample(usable, sample_rows, "vec_id").toArrow(), dimensions)
         tree = KMeansTree.fit(sample, branching, leaf_size)
-
-        @F.arrow_udf("int")
-        def leaf(vectors: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(flattened(vectors)[0].reshape(-1, dimensions)))
-
-        rows = stored(usable.withColumn("leaf", leaf("vector")), "vectors")
+        table = ScratchTable(vectors.sparkSession, "vectors")
+        rows = table.replace(_filed(usable, tree, dimensions))
+        most_nodes = tree_bytes // (8 * dimensions + _NODE_OVERHEAD_BYTES)
+        split = partial(_subtrees, full=full_leaf, sample_rows=block_rows, branching=branching)
+        while subtrees := split(rows, dimensions, most_nodes - tree.node_count):
+            tree = tree.grafted(subtrees)
+            rows = table.replace(_filed(rows, tree, dimensions))
         sizes = _counts(rows, "leaf", tree.node_count)
         return cls(rows, tree, sizes, dimensions, block_rows)
 
@@ -144,7 +156,9 @@ class VectorIndex:
         turns = []
         for query_id, vector in zip(trial["vec_id"].to_pylist(), _matrix(trial, self.dimensions)):
             if query_id in true_leaves:
-                turn_of = {leaf: turn for turn, leaf in enumerate(self.tree.best_bins(vector), 1)}
+                wanted, order = set(true_leaves[query_id]), self.tree.best_bins(vector)
+                met = ((leaf, turn) for turn, leaf in enumerate(order, 1) if leaf in wanted)
+                turn_of = dict(islice(met, len(wanted)))
                 turns.append(np.array([turn_of[leaf] for leaf in true_leaves[query_id]]))
         visits = 1
         while turns and visits < self.tree.node_count:
@@ -166,8 +180,52 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
+def _filed(rows: DataFrame, tree: KMeansTree, dimensions: int) -> DataFrame:
+    @F.arrow_udf("int")
+    def leaf(vectors: pa.Array) -> pa.Array:
+        return pa.array(tree.leaves_of(flattened(vectors)[0].reshape(-1, dimensions)))
+
+    return rows.withColumn("leaf", leaf("vector"))
+
+
+def _subtrees(
+    rows: DataFrame, dimensions: int, room: int, full: int, sample_rows: int, branching: int
+) -> dict[int, KMeansTree]:
+    """A subtree for each full leaf, the fullest first, with at most ``room`` nodes in all.
+
+    Equal vectors can't be parted, so they count once and a hot one makes no large group.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        leaf = sample.select(["leaf", "size"]).slice(0, 1)
+        half_full = max(full * len(sample) // (2 * leaf["size"][0].as_py()), min(full // 2, 16), 1)
+        tree = KMeansTree.fit(_matrix(sample, dimensions), branching, half_full)
+        sized = leaf.append_column("nodes", [[tree.node_count]])
+        return sized.append_column("branches", [[pickle.dumps(tree.branches)]])
+
+    lot, spark = F.xxhash64("vector", "leaf"), rows.sparkSession
+    sizes = rows.groupBy("leaf").agg(F.count_distinct(lot).alias("size"))
+    with ScratchTable(spark, "subtrees") as table:
+        crowded = table.replace(sizes.where(F.col("size") > full))
+        if crowded.isEmpty():
+            return {}
+        sample = rows.join(F.broadcast(crowded), "leaf").where(F.pmod(lot, "size") < sample_rows)
+        sample = sample.select("leaf", "size", "vector").distinct()
+        leaves = sample.repartition(parallelism(spark), "leaf").groupBy("leaf")
+        fitted = leaves.applyInArrow(fit, "leaf int, size long, nodes long, branches binary")
+        fitted = table.replace(fitted.where(F.col("nodes") > 1))
+        offered = fitted.drop("branches").orderBy(F.desc("size"), "leaf").toArrow()
+        taken = offered.filter(np.cumsum(offered["nodes"].to_numpy()) <= room).select(["leaf"])
+        if len(taken) < len(offered):
+            log.warning("the tree has no room to split %d full leaves", len(offered) - len(taken))
+        if not len(taken):
+            return {}
+        chosen = fitted.join(F.broadcast(spark.createDataFrame(taken)), "leaf").collect()
+        return {row.leaf: KMeansTree(pickle.loads(row.branches), row.nodes) for row in chosen}
+
+
 def _counts(rows: DataFrame, column: str, length: int) -> np.ndarray:
-    """The rows per node or cell, of which there are no more than the tree's sample allows."""
+    """The rows per node or cell, of which there are no more than the tree's size allows."""
     counts = np.zeros(length, np.int64)
     for number, count in rows.groupBy(column).count().collect():
         counts[number] = count

@@ -80,3 +80,32 @@ def test_best_bin_first_starts_at_the_own_leaf_and_reaches_every_other_once():
     for point, own in zip(points[:20], tree.leaves_of(points)):
         visited = list(tree.best_bins(point))
         assert visited[0] == own and sorted(visited) == leaves
+
+
+def clustered(count: int) -> list[tuple]:
+    """Vectors in tight groups of twenty, so that a larger table has more groups."""
+    rng = np.random.default_rng(11)
+    centres = np.repeat(rng.normal(size=(count // 20, 6)), 20, axis=0)
+    return list(enumerate((centres + rng.normal(size=(count, 6)) / 50).tolist()))
+
+
+def test_leaves_stay_small_and_queries_scan_less_of_a_growing_table(spark):
+    shares = []
+    for count in (1000, 12_000):
+        rows = clustered(count)
+        vectors = frame(spark, rows, "embeddings")
+        index = VectorIndex.build(vectors, sample_rows=100, full_leaf=64)
+        asked = vectors.where(F.col("vec_id") % 50 == 0)
+        visits = index._visits_needed(index._queries(asked), 10, 0.95, 60)
+        assert index.sizes.max() <= 64 and index.sizes.sum() == count
+        shares.append(visits * index.sizes.max() / count)
+    assert shares[1] < min(shares[0] / 2, 0.1)
+    assert recall_of(index.search(asked, trial_queries=60), rows, every=50) >= 0.9
+
+
+def test_a_tree_without_room_keeps_its_bound_and_every_row(spark):
+    rows = clustered(2000)
+    vectors = frame(spark, rows, "embeddings")
+    index = VectorIndex.build(vectors, sample_rows=100, full_leaf=64, tree_bytes=12_000)
+    assert index.tree.node_count <= 68 and index.sizes.max() > 64 and index.sizes.sum() == 2000
+    assert recall_of(index.search(vectors.where("vec_id % 50 = 0")), rows, every=50) >= 0.9
