@@ -1,8 +1,10 @@
 """Languages are told apart on unseen text, and mixed texts are cut where the language changes."""
 
 import random
+import re
 import zlib
-from itertools import pairwise, product
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -93,3 +95,47 @@ def test_the_labels_of_the_held_out_fold_are_never_learnt(spark, tmp_path):
     found = queries.document_languages(spark, write_corpus(tmp_path, documents=rows)).collect()
     assert len(found) == len(rows) and {row.lang_pred for row in found} == {"seen", "und"}
     assert {row.doc_id for row in found if row.held_out} & set(range(60)) == held_out
+
+
+def test_a_tie_goes_to_the_first_language_in_order(identify):
+    assert [found[:2] for found in identify("山川日 абв", "абв 山川日")] == [("cyr", 0.5)] * 2
+
+
+def plain_spans(text: str, counts: dict[str, Counter]) -> list[tuple[str, list[re.Match]]]:
+    """The runs of words by language, from unhashed n-grams and whole paths kept word by word."""
+    words, paths = list(re.finditer("[a-z]+", text)), {name: (0.0, []) for name in counts}
+    for word in words:
+        shares = np.array([[c[g] / c.total() for g in grams(word[0])] for c in counts.values()])
+        fits = np.log(0.99 * shares / (shares.mean(axis=0) + 1e-7) + 0.01).sum(axis=1) / 4
+        before, paths = paths, {}
+        for name, fit in zip(counts, fits):
+            total, path = max((t - 12 * (last != name), p) for last, (t, p) in before.items())
+            paths[name] = (total + fit, [*path, name])
+    runs = groupby(zip(max(paths.values())[1], words), lambda labelled: labelled[0])
+    return [(name, [word for _, word in run]) for name, run in runs]
+
+
+def grams(word: str) -> list[tuple[int, str]]:
+    ends = product(range(1, 5), range(1, len(word) + 2))
+    found = [(size, f"{word} "[max(end - size, 0) : end]) for size, end in ends]
+    return [gram for gram in found if gram != (1, " ")]
+
+
+def test_query_equals_a_plain_version_on_mixed_texts(spark, tmp_path):
+    rng, letters = random.Random(29), {"a": "ekl", "b": "erz", "c": "emn"}
+    rows = [(n, prose(rng, 40, letters[name]), name) for n, name in enumerate([*letters] * 15)]
+    for n in range(45, 70):
+        parts = [prose(rng, rng.choice([1, 8, 15]), letters[rng.choice("abc")]) for _ in range(3)]
+        rows.append((n, ", ".join(parts), None))
+    rows += [(70, None, "a"), (71, "", "b"), (72, "1 2", "c")]
+    counts = {name: Counter() for name in letters}
+    for n, text, name in rows:
+        if name and zlib.crc32(b"%d" % n) % 3 != 1:
+            counts[name].update(g for word in re.findall("[a-z]+", text or "") for g in grams(word))
+    found = queries.document_languages(spark, write_corpus(tmp_path, documents=rows)).collect()
+    for row, (_, text, _) in zip(sorted(found), rows, strict=True):
+        runs, sizes = plain_spans(text or "", counts), Counter()
+        for name, words in runs:
+            sizes[name] += sum(len(word[0]) for word in words)
+        assert row.lang_pred == max(sorted(sizes), key=sizes.get, default="und")
+        assert row.spans == ",".join(f"{name}:{w[0].start()}:{w[-1].end()}" for name, w in runs)

@@ -1,15 +1,17 @@
 """The licence scanner names families in wordings that it hasn't seen, and nothing else."""
 
 import random
+import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadloom.llm import queries
 from loadloom.llm.licences import calibration, train_licences
 from loadloom.llm.linear import softmax
-from tests.llm.corpus import frame, odd_documents, prose, read_rows, write_corpus
+from tests.llm.corpus import bag, frame, odd_documents, prose, read_rows, write_corpus
 
 NOTICES = {
     'Licensed under the Apache License, Version 2.0 (the "License");\n you may not use': "apache",
@@ -130,3 +132,31 @@ def test_whole_licences_keep_their_own_family_though_they_name_others(spark, tmp
     texts = [(SYSTEM_LICENCES / name).read_text() for name in expected]
     found = families_of(spark, tmp_path, texts)
     assert {name: family for name, (family, _) in zip(expected, found)} == expected
+
+
+def plain_families(model, text: str) -> tuple:
+    """The main family, all families and the count, from each paragraph classified alone."""
+    paragraphs = re.split(r"[.!?][ \t\r]*\n\s*|\n\s*\n", text)
+    notices = [n for part in paragraphs for n in model._notices(pa.array([part]), 0.8)[0] if n[-1]]
+    templates = {}
+    for _, family, _, template, _, _ in notices:
+        templates.setdefault(family, set()).add(template)
+
+    def standing(family: str) -> tuple:
+        return family != "proprietary", sum(map(len, templates[family]))
+
+    main = max(templates, key=standing, default="unknown")
+    return main, ",".join(sorted(templates)), len(notices)
+
+
+def test_query_equals_a_plain_version_that_goes_paragraph_by_paragraph(spark, tmp_path):
+    rng, wordings = random.Random(30), [*NOTICES, *NO_NOTICES]
+    wordings += [prose(rng, 25) for _ in range(40)]
+    breaks = [".\n", "\n\n", "!\r\n ", " "]
+    texts = [rng.choice(breaks).join(rng.choices(wordings, k=n % 9)) for n in range(150)]
+    rows = [*enumerate(texts), *odd_documents()]
+    data_dir = write_corpus(tmp_path, documents=rows)
+    model = train_licences(queries.corpus_table(spark, data_dir, "documents"))
+    found = queries.licence_families(spark, data_dir)
+    expected = [(doc_id, *plain_families(model, text or "")) for doc_id, text in rows]
+    assert bag(found.select("doc_id", "family", "families", "n_confirmed")) == bag(expected)
