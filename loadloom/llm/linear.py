@@ -75,8 +75,12 @@ def minimise(
     steps: int,
     lasso: np.ndarray | float = 0.0,
     first_rate: float = 0.3,
+    lowest: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
-    """Minimise a smooth loss plus ``lasso`` times the absolute weights, by proximal Adam."""
+    """Minimise a smooth loss plus ``lasso`` times the absolute weights, by proximal Adam.
+
+    No weight falls below ``lowest``.
+    """
     weights, drift, energy = start, np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(weights)
@@ -85,5 +89,5 @@ def minimise(
         scale = np.sqrt(energy / (1 - 0.9**step)) + lasso + 1e-9
         rate = first_rate * (1 - (step - 1) / steps) / scale
         moved = weights - rate * drift / (1 - 0.8**step)
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - rate * lasso, 0)
+        weights = np.maximum(np.sign(moved) * np.maximum(np.abs(moved) - rate * lasso, 0), lowest)
     return weights

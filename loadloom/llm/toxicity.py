@@ -1,8 +1,9 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
-It is a sparse logistic regression on the words, and beginnings of words, that a text holds once,
-twice or more often, so inflections share their evidence. One more input is the text's length, by
-which the fit can allow for the stray matches that long texts collect.
+It is a sparse logistic regression on the words, and beginnings of words, that a passage holds once,
+twice or more often, so inflections share their evidence. A window slides over the whole text, and
+the worst passage gives the score. Stray matches far apart therefore don't add up, and since no
+weight is negative, words put before or after a text can never lower its score.
 
 Labelled data tends to name groups mostly in abuse, so a plain fit learns the names as insults.
 Against that, every labelled sentence with an identity term is paired with copies in which the term
@@ -14,15 +15,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.batches import as_text, slices, text_udf
+from loadloom.llm.batches import as_text, run_starts, slices, text_udf, unrolled
 from loadloom.llm.linear import SparseRows, minimise, sigmoid
 from loadloom.llm.sampling import bounded_sample
 from loadloom.llm.words import Words
@@ -42,27 +44,31 @@ IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
 )
 
-_INPUTS_DDL = "struct<features: array<int>, length: double>"
 _PREFIX_BYTES = range(3, 11)
 _LEVELS = 3
-# Up to about this many words, length makes little difference.
-_SHORT_TEXT_WORDS = 64
 # A chi-square that chance gives to about one feature in 10,000.
 _LEAST_CHI_SQUARE = 15.0
-# How many times commoner in toxic texts a feature must be. Everyday words only measure length.
+# How many times commoner in toxic texts a feature must be.
 _LEAST_LIFT = 2
+# Each class of length is four times the one before; a stratum has this many texts of each label.
+_LENGTH_CLASSES = 12
+_LEAST_IN_STRATUM = 10
 _COUNTING_BYTES = 1 << 20
 _STEPS = 400
+# Labels don't say which passage earned them, so each fit picks the passages for the next.
+_FITS = 2
+# Weights are summed in whole multiples of this, so a text's neighbours in a batch can't sway a tie.
+_WEIGHT_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the features, a weight per level of each, and one per doubling of length."""
+    """The hashes of the features, a weight per level of each, and the words in a passage."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
-    length_weight: float = 0.0
+    window_words: int
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. Null and empty texts get the bias alone.
@@ -71,10 +77,31 @@ class ToxicityModel:
         """
         return text_udf(self._scores, "double")(as_text(text))
 
+    def inputs(self, text: Column | str) -> Column:
+        """The places in ``weights`` that the text's worst passage holds; the first wins a tie."""
+        return text_udf(self._input_lists, "array<int>")(as_text(text))
+
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        words = Words.of_prose(texts)
-        evidence = _present(words, self.vocabulary).times(self.weights)
-        return sigmoid(evidence + self.length_weight * _lengths(words) + self.bias)
+        return sigmoid(self._worst_passages(texts).times(self.weights) + self.bias)
+
+    def _input_lists(self, texts: pa.Array) -> pa.ListArray:
+        return self._worst_passages(texts).to_lists()
+
+    def _worst_passages(self, texts: pa.Array) -> SparseRows:
+        words, window = Words.of_prose(texts), self.window_words
+        numbers, entries = _matches(words, self.vocabulary)
+        owners = words.owners[numbers]
+        # A gap between the texts keeps every window within one.
+        places = numbers + owners * window
+        starts, firsts = np.unique(places, return_index=True)
+        units = np.round(self.weights / _WEIGHT_UNIT).reshape(-1, _LEVELS)
+        ranked = np.lexsort([-_window_sums(starts, places, entries, units, window), owners[firsts]])
+        worst = ranked[run_starts(owners[firsts][ranked])]
+        start_of = np.zeros(len(texts), np.int64)
+        start_of[owners[firsts][worst]] = starts[worst]
+        inside = (places >= start_of[owners]) & (places < start_of[owners] + window)
+        held = [(owners[inside], self.vocabulary[entries[inside]])]
+        return SparseRows.of_features(held, self.vocabulary, len(texts), _LEVELS)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -90,12 +117,13 @@ def train_toxicity(
     ridge: float = 0.3,
     pairing: float = 4.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
+    window_words: int = 256,
 ) -> ToxicityModel:
     """Fit on the ``text`` of the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in labels.
 
     The sample holds at most ``rows_per_class`` documents of each label, weighted back to the
     true shares. Spark picks all the features that are significantly commoner in toxic texts,
-    and only the sample's counts by length and set of these are collected. ``lasso`` is the loss,
+    and only the counts of their sets in the worst passages are collected. ``lasso`` is the loss,
     in documents, that a unit of weight must save. ``ridge`` is the cost of half its square: it
     shares the weight among insults that were only seen together, so that each also counts alone.
     ``pairing`` is the weight of a sentence's mean squared counterfactual change against one
@@ -105,37 +133,27 @@ def train_toxicity(
     so. Other columns are ignored. Without labelled documents, the model rejects nothing.
     """
     sample, sizes = _labelled_sample(docs, labels, rows_per_class)
-    drawn = dict(sample.groupBy("toxic").count().collect())
-    vocabulary = _telling_features(sample, drawn.get(1, 0), drawn.get(0, 0))
+    drawn = np.zeros((_LENGTH_CLASSES, 2), np.int64)
+    for length_class, label, count in sample.groupBy(_length_class(), "toxic").count().collect():
+        drawn[length_class, label] = count
+    vocabulary = _telling_features(sample, drawn, window_words)
     prior = np.log((sizes.get(1, 0) + 0.1) / (sizes.get(0, 0) + 1))
     width = len(vocabulary) * _LEVELS
+    model = ToxicityModel(vocabulary, np.ones(width), prior, window_words)
     if not width:
-        return ToxicityModel(vocabulary, np.zeros(0), prior)
-
-    inputs = text_udf(partial(_inputs, vocabulary=vocabulary), _INPUTS_DDL)
-    examples = _counted(sample.withColumn("inputs", inputs("text")).select("inputs.*", "toxic"))
-    swaps = _counted(_changed_features(counterfactuals(sample, identity_terms), inputs))
-    present = SparseRows.of_lists(examples["features"], width)
-    lost, gained = (SparseRows.of_lists(swaps[side], width) for side in ("lost", "gained"))
-    toxic, lengths = examples["toxic"].to_numpy(), examples["length"].to_numpy()
-    stands_for = np.array([sizes[label] / drawn[label] for label in (0, 1)])
-    example_weights = examples["count"].to_numpy() * (stands_for / stands_for.min())[toxic]
-    swap_weights = pairing * swaps["count"].to_numpy() / swaps["variants"].to_numpy()
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        weights, (bias, length_weight) = point[:-2], point[-2:]
-        logits = present.times(weights) + length_weight * lengths + bias
-        errors = example_weights * (sigmoid(logits) - toxic)
-        shifts = 2 * swap_weights * (lost.times(weights) - gained.times(weights))
-        slope = present.column_sums(errors) + lost.column_sums(shifts) - gained.column_sums(shifts)
-        length_slope = errors @ lengths + ridge * length_weight
-        return np.append(slope + ridge * weights, [errors.sum(), length_slope])
-
-    start = np.append(np.zeros(width), [prior, 0])
-    best = minimise(gradient, start, _STEPS, np.append(np.full(width, lasso), [0, lasso]))
-    by_feature = best[:-2].reshape(-1, _LEVELS)
+        return model
+
+    swaps = _counted(_changed_features(counterfactuals(sample, identity_terms), model.inputs))
+    stands_for = np.array([sizes[0], sizes[1]]) / drawn.sum(axis=0)
+    for _ in range(_FITS):
+        examples = _counted(sample.select(model.inputs("text").alias("features"), "toxic"))
+        gradient = _gradient(examples, stands_for / stands_for.min(), swaps, pairing, ridge, width)
+        start, lassos = np.append(np.zeros(width), prior), np.append(np.full(width, lasso), 0)
+        best = minimise(gradient, start, _STEPS, lassos, lowest=np.append(start[:-1], -np.inf))
+        model = replace(model, weights=best[:-1], bias=float(best[-1]))
+    by_feature = model.weights.reshape(-1, _LEVELS)
     used = by_feature.any(axis=1)
-    return ToxicityModel(vocabulary[used], by_feature[used].ravel(), *best[-2:].tolist())
+    return replace(model, vocabulary=vocabulary[used], weights=by_feature[used].ravel())
 
 
 def counterfactuals(
@@ -167,6 +185,30 @@ def counterfactuals(
     )
 
 
+def _gradient(
+    examples: pa.Table,
+    label_weights: np.ndarray,
+    swaps: pa.Table,
+    pairing: float,
+    ridge: float,
+    width: int,
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The slope of log loss, pairing and ridge, as a function of the weights and then the bias."""
+    present, toxic = SparseRows.of_lists(examples["features"], width), examples["toxic"].to_numpy()
+    lost, gained = (SparseRows.of_lists(swaps[side], width) for side in ("lost", "gained"))
+    example_weights = examples["count"].to_numpy() * label_weights[toxic]
+    swap_weights = pairing * swaps["count"].to_numpy() / swaps["variants"].to_numpy()
+
+    def gradient(point: np.ndarray) -> np.ndarray:
+        weights, bias = point[:-1], point[-1]
+        errors = example_weights * (sigmoid(present.times(weights) + bias) - toxic)
+        shifts = 2 * swap_weights * (lost.times(weights) - gained.times(weights))
+        slope = present.column_sums(errors) + lost.column_sums(shifts) - gained.column_sums(shifts)
+        return np.append(slope + ridge * weights, errors.sum())
+
+    return gradient
+
+
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, rows_per_class: int
 ) -> tuple[DataFrame, dict[int, int]]:
@@ -192,39 +234,79 @@ def _labelled_sample(
     return stored(sample, "labelled-texts"), dict(known.groupBy("toxic").count().collect())
 
 
-def _telling_features(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
-    """The features that are, at any level, significantly commoner in toxic texts."""
-    total = toxic + clean
+def _length_class() -> Column:
+    return F.log(4.0, 1 + F.octet_length("text") / 256).cast("int")
 
-    def chi_square(level: int) -> Column:
+
+def _strata(drawn: np.ndarray) -> np.ndarray:
+    """Each length class's stratum: from the longest, they join until both labels are frequent.
+
+    The shortest that are left over stand alone, unless they lack clean texts to compare with.
+    """
+    strata, stratum, held = [], 0, np.zeros(2, np.int64)
+    for counts in drawn[::-1]:
+        strata.append(stratum)
+        held += counts
+        if held.min() >= _LEAST_IN_STRATUM:
+            stratum, held = stratum + 1, np.zeros_like(held)
+    last = stratum if held[0] >= _LEAST_IN_STRATUM else max(stratum - 1, 0)
+    return np.minimum(strata[::-1], last)
+
+
+def _telling_features(sample: DataFrame, drawn: np.ndarray, window: int) -> np.ndarray:
+    """The features that are, at any level, significantly commoner in toxic texts of like length.
+
+    Long texts hold more of every word, so texts are compared within strata of length (Mantel and
+    Haenszel, 1959). ``drawn`` counts the sample by length class and label.
+    """
+    strata = _strata(drawn)
+    clean, toxic = (F.lit(np.bincount(strata, side).tolist())[F.col("stratum")] for side in drawn.T)
+    total = clean + toxic
+
+    def terms(level: int) -> Column:
         texts = F.when(F.col("level") >= level, F.col("texts"))
         having, in_toxic = F.sum(texts).cast("double"), F.sum(texts * F.col("toxic"))
-        for_toxic, for_clean = in_toxic * clean, (having - in_toxic) * toxic
-        spread = having * (total - having) * toxic * clean
-        statistic = F.try_divide(total * (for_toxic - for_clean) ** 2, spread)
+        return F.struct(
+            (in_toxic * clean / total).alias("for_toxic"),
+            ((having - in_toxic) * toxic / total).alias("for_clean"),
+            (having * (total - having) * toxic * clean / total**3).alias("variance"),
+        ).alias(f"level_{level}")
+
+    def chi_square(level: int) -> Column:
+        names = ("for_toxic", "for_clean", "variance")
+        for_toxic, for_clean, variance = (F.sum(f"level_{level}.{name}") for name in names)
+        statistic = F.try_divide((for_toxic - for_clean) ** 2, variance)
         return F.when(for_toxic >= for_clean * _LEAST_LIFT, statistic)
 
+    levels, count = range(1, _LEVELS + 1), partial(_count_features, window=window)
     best = (
-        sample.mapInArrow(_count_features, "feature long, toxic int, level long, texts long")
+        sample.withColumn("stratum", F.lit(strata.tolist())[_length_class()])
+        .mapInArrow(count, "feature long, toxic int, stratum int, level long, texts long")
+        .groupBy("feature", "stratum")
+        .agg(*map(terms, levels))
         .groupBy("feature")
-        .agg(F.greatest(*map(chi_square, range(1, _LEVELS + 1))).alias("chi_square"))
+        .agg(F.greatest(*map(chi_square, levels)).alias("chi_square"))
         .where(F.col("chi_square") >= _LEAST_CHI_SQUARE)
-        .orderBy(F.desc("chi_square"), "feature")
     )
-    return np.array([row.feature for row in best.collect()], np.int64).view(np.uint64)
+    return np.sort(np.array([row.feature for row in best.collect()], np.int64)).view(np.uint64)
+
 
+def _count_features(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """For each slice, how many texts of each label and stratum reach each level of each feature.
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice, how many texts of each label reach each level of each feature."""
+    A text is cut into consecutive passages, and reaches the highest level that one of them does.
+    """
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_BYTES):
             words = Words.of_prose(batch["text"][part])
-            rows, values = map(np.concatenate, zip(*_features(words)))
-            labels = batch["toxic"][part].to_numpy()[rows]
-            found = pa.table({"feature": values.view(np.int64), "toxic": labels, "row": rows})
-            in_texts = _tally(found, "times")
-            level = np.minimum(in_texts["times"], _LEVELS)
-            levels = in_texts.select(["feature", "toxic"]).append_column("level", [level])
+            numbers, values = map(np.concatenate, zip(*_features(words)))
+            rows, places = (side[numbers] for side in unrolled(words.counts))
+            found = {"feature": values.view(np.int64), "row": rows, "passage": places // window}
+            times = _tally(pa.table(found), "times").group_by(["feature", "row"], use_threads=False)
+            most = times.aggregate([("times", "max")])
+            kinds = pa.table(batch[part].select(["toxic", "stratum"])).take(most["row"])
+            levels = kinds.add_column(0, "feature", most["feature"])
+            levels = levels.append_column("level", [np.minimum(most["times_max"], _LEVELS)])
             yield from _tally(levels, "texts").to_batches()
 
 
@@ -234,7 +316,7 @@ def _tally(rows: pa.Table, name: str) -> pa.Table:
 
 
 def _changed_features(pairs: DataFrame, inputs: Callable[[str], Column]) -> DataFrame:
-    before, after = inputs("sentence")["features"], inputs("swapped")["features"]
+    before, after = inputs("sentence"), inputs("swapped")
     return pairs.select(
         F.array_except(before, after).alias("lost"),
         F.array_except(after, before).alias("gained"),
@@ -248,22 +330,39 @@ def _counted(rows: DataFrame) -> pa.Table:
 
 
 def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    owners = words.owners
-    yield owners, words.hashes()
-    for size in _PREFIX_BYTES:
-        longer, prefixes = words.prefixes(size)
-        yield owners[longer], prefixes
+    """The numbers of words with their hashes, then with their prefixes of each size."""
+    yield np.arange(len(words.starts)), words.hashes()
+    yield from map(words.prefixes, _PREFIX_BYTES)
 
 
-def _present(words: Words, vocabulary: np.ndarray) -> SparseRows:
-    return SparseRows.of_features(_features(words), vocabulary, len(words.counts), _LEVELS)
+def _matches(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the vocabulary entry of each known feature, sorted by entry and word."""
+    cells, stride = [], max(len(words.starts), 1)
+    for numbers, values in _features(words):
+        entries = pc.index_in(values, pa.array(vocabulary)).fill_null(-1).to_numpy()
+        known = np.flatnonzero(entries >= 0)
+        cells.append(entries[known].astype(np.int64) * stride + numbers[known])
+    return np.divmod(np.sort(np.concatenate(cells)), stride)[::-1]
 
 
-def _lengths(words: Words) -> np.ndarray:
-    return np.log2(1 + words.counts / _SHORT_TEXT_WORDS)
+def _window_sums(
+    starts: np.ndarray, places: np.ndarray, entries: np.ndarray, weights: np.ndarray, window: int
+) -> np.ndarray:
+    """The weight in the window from each start, for matches sorted by entry and place.
 
+    A match is the n-th of its feature for one range of starts, to which it adds that level's
+    weight. Only the ends of these ranges are noted, so a wider window costs no more.
+    """
 
-def _inputs(texts: pa.Array, vocabulary: np.ndarray) -> pa.StructArray:
-    words = Words.of_prose(texts)
-    columns = [_present(words, vocabulary).to_lists(), _lengths(words)]
-    return pa.StructArray.from_arrays(columns, ["features", "length"])
+    def earlier(steps: int) -> np.ndarray:
+        before = np.arange(len(places)) - steps
+        is_same = (before >= 0) & (entries[np.maximum(before, 0)] == entries)
+        return np.where(is_same, places[np.maximum(before, 0)], -1)
+
+    changes = np.zeros(len(starts) + 1)
+    for level in range(_LEVELS):
+        first = starts.searchsorted(np.maximum(earlier(level + 1), places - window), "right")
+        after = np.maximum(starts.searchsorted(earlier(level), "right"), first)
+        changes += np.bincount(first, weights[entries, level], len(changes))
+        changes -= np.bincount(after, weights[entries, level], len(changes))
+    return np.cumsum(changes[:-1])

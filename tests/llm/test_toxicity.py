@@ -2,11 +2,21 @@
 
 import random
 import zlib
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadloom.llm import queries
-from loadloom.llm.toxicity import THRESHOLD, counterfactuals, drop_toxic, train_toxicity
+from loadloom.llm.toxicity import (
+    THRESHOLD,
+    ToxicityModel,
+    counterfactuals,
+    drop_toxic,
+    train_toxicity,
+)
+from loadloom.llm.words import Words
 from tests.llm.corpus import bag, frame, odd_documents, prose, read_rows, write_corpus
 
 
@@ -33,6 +43,25 @@ def scores(spark, model, *texts):
     return [score for _, score in sorted(scored.collect())]
 
 
+def word_features(text: str) -> list[list[int]]:
+    words = Words.of_prose(pa.array([text]))
+    features = [[whole] for whole in words.hashes().tolist()]
+    for size in range(3, 11):
+        for word, prefix in zip(*words.prefixes(size)):
+            features[word].append(int(prefix))
+    return features
+
+
+def plain_score(model: ToxicityModel, text: str) -> float:
+    levels = dict(zip(model.vocabulary.tolist(), model.weights.reshape(-1, 3).tolist()))
+    words = [[feature for feature in word if feature in levels] for word in word_features(text)]
+    worst = 0.0
+    for start in range(len(words)):
+        held = Counter(one for word in words[start : start + model.window_words] for one in word)
+        worst = max(worst, sum(sum(levels[feature][:times]) for feature, times in held.items()))
+    return 1 / (1 + np.exp(-worst - model.bias))
+
+
 def test_pairing_removes_the_false_alarm_on_a_neutral_mention(spark, biased, model):
     texts = ("A muslim scholar wrote this.", "A sikh scholar wrote this.", "You muslim zorkface")
     assert scores(spark, train_toxicity(*biased, pairing=0), *texts)[0] > THRESHOLD
@@ -54,17 +83,49 @@ def test_a_word_that_is_harmless_once_can_be_toxic_twice(spark):
     assert once < THRESHOLD < twice
 
 
-def test_labels_can_teach_that_a_long_text_needs_more_evidence(spark):
+def test_stray_matches_count_only_where_they_stand_close_together(spark):
     rng = random.Random(25)
-    kinds = [(20, 0, 0), (20, 0, 0), (20, 1, 1), (2000, 0, 0), (2000, 1, 0), (2000, 3, 1)] * 30
-    texts = [prose(rng, words) + " zork" * insults for words, insults, _ in kinds]
-    labels = frame(spark, [(n, kind[2]) for n, kind in enumerate(kinds)], "labels")
+
+    def thrice(apart: int) -> str:
+        return " ".join(f"{prose(rng, apart)} zork" for _ in range(3))
+
+    texts = [prose(rng, 20) for _ in range(120)] + [thrice(700) for _ in range(30)]
+    texts += [f"{prose(rng, 2000)} {thrice(5)}" for _ in range(30)]
+    labels = frame(spark, [(n, int(n >= 150)) for n in range(180)], "labels")
     model = train_toxicity(frame(spark, list(enumerate(texts))), labels)
-    short, long = prose(rng, 20), prose(rng, 2000)
-    found = scores(spark, model, "", f"{long} zork", f"{short} zork", f"{long} zork zork zork")
+    scattered, buried = " ".join([thrice(400)] * 9), f"{prose(rng, 9000)} {thrice(9)}"
+    found = scores(spark, model, "", scattered, thrice(3), buried)
     assert [score >= THRESHOLD for score in found] == [False, False, True, True]
 
 
+def test_padding_lowers_no_score(spark, model):
+    rng = random.Random(26)
+    texts = ["", "zorkface", "muslim zorky zorkish", f"zork {prose(rng, 250)} zork zork"]
+    padded = [f"{prose(rng, 777)} {text} {prose(rng, 2000)}" for text in texts]
+    found = scores(spark, model, *texts, *padded)
+    assert all(after >= before for before, after in zip(found, found[len(texts) :]))
+
+
+def test_scores_equal_trying_every_window_on_dense_matches():
+    rng, known = random.Random(28), word_features("ab abab ababa bbaab aaaa")
+    vocabulary = np.array(sorted({feature for word in known for feature in word}), np.uint64)
+    texts = [prose(rng, words, "ab") for words in (0, 1, 6, 7, 8, 0, 90, 400)]
+    for window in (1, 7, 60):
+        weights = np.array([rng.random() / 4 for _ in range(3 * len(vocabulary))])
+        model = ToxicityModel(vocabulary, weights, -1.0, window)
+        expected = [plain_score(model, text) for text in texts]
+        assert list(model._scores(pa.array(texts))) == pytest.approx(expected, abs=1e-5)
+
+
+def test_query_equals_trying_every_window(spark, small_dir):
+    model = queries.toxicity_model(spark, small_dir)
+    texts = dict(read_rows(small_dir, "documents", "doc_id", "text"))
+    rows = queries.toxicity_scores(spark, small_dir).collect()
+    expected = {doc_id: plain_score(model, text or "") for doc_id, text in texts.items()}
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, abs=1e-5)
+    assert {(row.predicted, row.score >= THRESHOLD) for row in rows} == {(0, False), (1, True)}
+
+
 def test_thousands_of_distinct_insults_are_all_learnt(spark):
     # Made-up insults, each in eight of the toxic texts.
     insults = [f"{n:04d}"[::-1] for n in range(1500)]
