@@ -16,7 +16,7 @@ from loadloom.llm.batches import as_bytes, bounds_of, document_key, text_udf, un
 from loadloom.llm.bk_trees import near_links
 from loadloom.llm.components import connected_components
 from loadloom.llm.words import SPACE, WHITESPACE, Words
-from loadloom.operators.skew import SALT, HotKeys
+from loadloom.operators.skew import SALT, HotKeys, fits_broadcast
 from loadloom.sources.scratch import stored
 
 _SEED = 42
@@ -70,11 +70,21 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep exactly one row of each group, unchanged: that with the least ``doc_id``."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    firsts = groups.where(F.col("key") == F.col("first")).select("key")
+    """Keep exactly one row of each group, unchanged: that with the least ``doc_id``.
+
+    The keys with a row too many are measured, and while they fit a broadcast the texts stay where
+    they are. Only rows that repeat in both id and text are then shuffled, to leave one of them.
+    """
+    keys = near_duplicates(docs, shingle_words, radius).groupBy("key", "first").count()
+    keys = keys.withColumn("stays", F.col("key") == F.col("first"))
+    surplus = stored(keys.where("NOT stays OR count > 1").select("key", "stays"), "surplus")
+    strategy = "broadcast" if fits_broadcast(surplus.select("key")) else "merge"
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
-    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    kept = keyed.join(surplus.hint(strategy), "key", "left_anti")
+    if not (repeated := surplus.where("stays")).isEmpty():
+        copies = keyed.join(repeated.hint(strategy), "key", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["key"]))
+    return kept.select("document.*")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

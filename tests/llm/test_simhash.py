@@ -97,17 +97,22 @@ def test_components_close_a_long_shuffled_path(spark):
     assert dict(connected_components(links).collect()) == expected
 
 
-def test_exactly_one_unchanged_row_of_each_group_stays(spark):
+def test_exactly_one_unchanged_row_of_each_group_stays(either):
     rows = near_copies()
-    kept = bag(drop_near_duplicates(frame(spark, rows)))
+    kept = bag(drop_near_duplicates(frame(either, rows)))
     prints = {text: plain_fingerprint(text) for _, text in rows}
     roots = plain_roots(prints.values(), 2)
-    assert kept <= bag(frame(spark, rows))
+    assert kept <= bag(frame(either, rows))
     assert sorted(roots[prints[row[1]]] for row in kept.elements()) == sorted(set(roots.values()))
     assert {row[0] for row in kept} == {group for _, _, group in plain_groups(rows)}
 
 
 def test_dropping_shuffles_the_texts_once(strained, small_dir):
     docs = queries.corpus_table(strained, small_dir, "documents")
-    after_join, _, _ = plan_of(drop_near_duplicates(docs)).partition("LeftSemi")
+    after_join, _, _ = plan_of(drop_near_duplicates(docs)).partition("LeftAnti")
     assert "Exchange" not in after_join
+
+
+def test_dropping_moves_no_text_while_the_surplus_keys_fit_a_broadcast(spark, small_dir):
+    plan = plan_of(drop_near_duplicates(queries.corpus_table(spark, small_dir, "documents")))
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
