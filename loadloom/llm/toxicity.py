@@ -299,15 +299,22 @@ def _count_features(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_BYTES):
             words = Words.of_prose(batch["text"][part])
-            numbers, values = map(np.concatenate, zip(*_features(words)))
-            rows, places = (side[numbers] for side in unrolled(words.counts))
-            found = {"feature": values.view(np.int64), "row": rows, "passage": places // window}
-            times = _tally(pa.table(found), "times").group_by(["feature", "row"], use_threads=False)
-            most = times.aggregate([("times", "max")])
-            kinds = pa.table(batch[part].select(["toxic", "stratum"])).take(most["row"])
-            levels = kinds.add_column(0, "feature", most["feature"])
-            levels = levels.append_column("level", [np.minimum(most["times_max"], _LEVELS)])
-            yield from _tally(levels, "texts").to_batches()
+            kinds = pa.table(batch[part].select(["toxic", "stratum"]))
+            rows, places = unrolled(words.counts)
+            # One size of prefix at a time keeps the hash tables of a very long text small.
+            for numbers, values in _features(words):
+                most = _most_in_a_passage(values, rows[numbers], places[numbers] // window)
+                levels = kinds.take(most["row"]).add_column(0, "feature", most["feature"])
+                levels = levels.append_column("level", [np.minimum(most["times_max"], _LEVELS)])
+                yield from _tally(levels, "texts").to_batches()
+        # The worker lives on, and Arrow would keep the tables' memory through all later jobs.
+        pa.default_memory_pool().release_unused()
+
+
+def _most_in_a_passage(features: np.ndarray, rows: np.ndarray, passages: np.ndarray) -> pa.Table:
+    found = pa.table({"feature": features.view(np.int64), "row": rows, "passage": passages})
+    in_texts = _tally(found, "times").group_by(["feature", "row"], use_threads=False)
+    return in_texts.aggregate([("times", "max")])
 
 
 def _tally(rows: pa.Table, name: str) -> pa.Table:
