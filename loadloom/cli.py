@@ -33,6 +33,7 @@ from loadloom.plans import (
 from loadloom.plans.archive import SEED_HOURS
 from loadloom.plans.feature_table import FeatureTable
 from loadloom.session import MAX_TRIGGER_BYTES, session_builder
+from loadloom.sources.compaction import MAX_FILE_ROWS
 from loadloom.sources.csv import CSV_TABLES, read_table_csv
 from loadloom.sources.csv_log import CsvLog
 from loadloom.sources.folders import Folder, Marker, Run
@@ -85,6 +86,7 @@ _OPTIONS = {
     "latest": {"help": "skip what the topic holds at the first start", "action": "store_true"},
     "demand": {"help": "the topic holds spot readings of demand", "action": "store_true"},
     "max_offsets": {"help": "most messages per poll", "type": int},
+    "max_file_rows": {"help": "most rows in a merged file", "type": int},
     "max_hours": {"help": "stop after this many batches", "type": int},
     "every": {"help": "keep running and poll every so many seconds", "type": float},
     "pause": {"help": "seconds between two sends", "type": float},
@@ -284,6 +286,11 @@ def clean(run, topic, latest=False, max_offsets=None, every=None):
     finish(cleaning.start_cleaning(stream, run, every))
 
 
+def compact(run, max_file_rows=MAX_FILE_ROWS):
+    """Merge the small files of the run's clean table, and list those that they replace."""
+    cleaning.compact(run, max_file_rows)
+
+
 def summarise(run, topic, max_offsets=None, every=None):
     """Keep the current readings and the hourly summary of the load topic."""
     stream = _subscribe(run, topic, "summaries", max_offsets=max_offsets)
@@ -423,6 +430,7 @@ COMMANDS = (
     retrain,
     watch,
     clean,
+    compact,
     summarise,
     close_hours,
     keep_histories,

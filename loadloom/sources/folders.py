@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -127,6 +127,14 @@ class TemporaryFolder(Folder):
         self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)
 
+    def discard_inside(self, paths: Iterable[str]) -> None:
+        """Free some of the files and folders in it now."""
+        for path in paths:
+            name = path.removeprefix(f"{self.path}/")
+            if name == path or ".." in name.split("/"):
+                raise ValueError(f"{path} lies outside {self.path}")
+            self._files.delete((self / name)._location, True)
+
 
 class Marker:
     """A short value that survives restarts.

@@ -43,18 +43,23 @@ _TASKS_PER_GROUP = 8
 
 
 def polled_messages(
-    folder: Folder, max_rows: int, progress: Folder, with_clock: bool = False
+    folder: Folder,
+    max_rows: int,
+    progress: Folder,
+    with_clock: bool = False,
+    last_poll: float = math.inf,
 ) -> DataFrame:
     """A Parquet file or folder as a stream of polls, numbered from 1 in ``poll_no``.
 
     A poll holds the next ``max_rows`` messages by offset, or all that wait if they are fewer. The
     stream serves one query, and ``progress`` belongs in that query's checkpoint. ``with_clock``
-    adds ``stream_time``: the greatest ``broker_time`` up to and including the message.
+    adds ``stream_time``: the greatest ``broker_time`` up to and including the message. The stream
+    offers nothing after ``last_poll``, until it is resumed with a later one.
     """
     if max_rows < 1:
         raise ValueError("a poll must take at least one row")
     reader = folder.spark.readStream.format(format_of(folder.spark, OffsetPolls))
-    return reader.load(
+    return reader.option("last_poll", last_poll).load(
         folder=folder.uri, max_rows=max_rows, progress=progress.make().uri, clock=with_clock
     )
 
@@ -77,7 +82,8 @@ class OffsetPolls(DataSource):
 
     def streamReader(self, schema) -> PollReader:
         folder, progress = self.options["folder"], SmallFiles(self.options["progress"])
-        return PollReader(folder, int(self.options["max_rows"]), progress, CLOCK in schema.names)
+        max_rows, last_poll = int(self.options["max_rows"]), float(self.options["last_poll"])
+        return PollReader(folder, max_rows, progress, CLOCK in schema.names, last_poll)
 
 
 @dataclass(frozen=True)
@@ -110,10 +116,17 @@ class OffsetRange(InputPartition):
 class PollReader(DataSourceStreamReader):
     """A position is the last offset taken, ``through``, with the ``rows`` and ``polls`` so far."""
 
-    def __init__(self, uri: str, max_rows: int, progress: SmallFiles, with_clock: bool = False):
+    def __init__(
+        self,
+        uri: str,
+        max_rows: int,
+        progress: SmallFiles,
+        with_clock: bool = False,
+        last_poll: float = math.inf,
+    ):
         self._files, self._path = FileSystem.from_uri(uri)
         self._max_rows, self._progress, self._with_clock = max_rows, progress, with_clock
-        self._footers, self._groups = {}, []
+        self._last_poll, self._footers, self._groups = last_poll, {}, []
 
     def initialOffset(self) -> dict:
         return {"through": None, "rows": 0, "polls": 0}
@@ -122,6 +135,8 @@ class PollReader(DataSourceStreamReader):
         """The end of the next poll. Spark doesn't say where it stands, so that is kept here."""
         has_begun = _POSITION in self._progress
         at = json.loads(self._progress.read(_POSITION)) if has_begun else self.initialOffset()
+        if at["polls"] >= self._last_poll:
+            return at
         after = _last_taken(at)
         if sum(group.rows for group in self._groups if group.low > after) < self._max_rows:
             self._look_for_files()

@@ -1,19 +1,25 @@
-"""Stateless streams from the topics into tables."""
+"""Stateless streams from the topics into tables, and the upkeep of the clean table."""
+
+import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.operators import messages as decoding
-from loadloom.schema import BASE_DDL
-from loadloom.sources.folders import Run
+from loadloom.schema import BASE_DDL, LOAD, STATE, TIME
+from loadloom.sources.compaction import MAX_FILE_ROWS, Compaction, StreamedTable
+from loadloom.sources.folders import Run, TemporaryFolder
+from loadloom.sources.offset_polls import is_polled, polled_messages
 from loadloom.sources.partitioned import clustered
-from loadloom.sources.scratch import scratch_run
-from loadloom.sources.tables import stream_table
+from loadloom.sources.scratch import scratch_run, stored
+from loadloom.sources.tables import read_table, stream_table, table_folder
 from loadloom.streaming.runtime import finish, start
 
 PARTITIONS = ("date", "hour")
 
+_LAYOUT = ("status", *PARTITIONS)
 _CLEANED_DDL = ", ".join(
     [
         f"msg_offset bigint, {BASE_DDL}",
@@ -32,10 +38,9 @@ def start_cleaning(messages: DataFrame, run: Run, every: float | None = None) ->
     They are ``status=clean``, by date and hour, and ``status=rejected`` in the run's ``cleaned``
     folder. One sink writes both, so a message is read and decoded once and lands in exactly one.
     """
-    layout = ("status", *PARTITIONS)
-    writer = clustered(decoding.screened(messages), layout).writeStream.partitionBy(*layout)
+    writer = clustered(decoding.screened(messages), _LAYOUT).writeStream.partitionBy(*_LAYOUT)
     writer = writer.format("parquet").option("path", run.folder("cleaned").path)
-    return start(writer, run.checkpoint("cleaned"), every)
+    return start(writer, run.checkpoint("cleaned"), every, is_polled(messages))
 
 
 def start_console(rows: DataFrame, run: Run, every: float | None = None) -> StreamingQuery:
@@ -55,8 +60,27 @@ def read_rejected(run: Run) -> DataFrame:
 
 
 def _read_cleaned(run: Run, status: str) -> DataFrame:
-    rows = run.spark.read.schema(_CLEANED_DDL).parquet(run.folder("cleaned").path)
-    return rows.where(F.col("status") == status).drop("status")
+    return _cleaned(run).read().where(F.col("status") == status).drop("status")
+
+
+def _cleaned(run: Run) -> StreamedTable:
+    return StreamedTable(run.folder("cleaned"), run.folder("compacted"), _CLEANED_DDL, _LAYOUT)
+
+
+def compact(run: Run, max_file_rows: int = MAX_FILE_ROWS) -> Compaction:
+    """Merge each hour of the run's clean table into the fewest files, sorted by state and time.
+
+    In a scratch run, all of whose files this application wrote, the replaced ones are freed. In
+    any other folder they are listed in a ``replaced`` report, for its owner to remove once the
+    reads that began earlier have ended.
+    """
+    done = _cleaned(run).compact(max_file_rows, (STATE, TIME))
+    run.report("compaction", f"{done.partitions} hours rewritten as {done.files} files")
+    if isinstance(run.output, TemporaryFolder):
+        run.output.discard_inside(done.replaced)
+    elif done.replaced:
+        run.keep_report(f"replaced_{time.time_ns()}", *done.replaced)
+    return done
 
 
 def catch_up(rows: DataFrame, run: Run, name: str) -> DataFrame:
@@ -74,6 +98,38 @@ def stream_clean_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean_table(run)
 
 
+def compact_clean_table(
+    spark: SparkSession, data_dir: str, max_file_rows: int = MAX_FILE_ROWS, polls: int = 10
+) -> DataFrame:
+    """The load topic cleaned in so many ``polls``, and compacted halfway and at the end.
+
+    Each row tells how many files held its hour before and after the last compaction.
+    """
+    run, topic = scratch_run(spark, "compaction"), table_folder(spark, data_dir, "load_messages")
+    size = max(math.ceil(read_table(spark, data_dir, "load_messages").count() / polls), 1)
+
+    def clean_through(last_poll: int) -> None:
+        progress = run.checkpoint("cleaned") / "topic"
+        finish(start_cleaning(polled_messages(topic, size, progress, last_poll=last_poll), run))
+
+    def file_counts(name: str) -> DataFrame:
+        counts = _cleaned(run).file_counts()
+        return stored(counts.select(*PARTITIONS, F.col("files").alias(name)), name)
+
+    clean_through(polls // 2)
+    compact(run, max_file_rows)
+    clean_through(polls)
+    before = file_counts("files_before")
+    compact(run, max_file_rows)
+    counts = before.join(file_counts("files_after"), list(PARTITIONS))
+    measures = (LOAD, f"{LOAD}_clipped", "load_anomaly_flag", "weather_anomaly_flag")
+    return (
+        read_clean_table(run)
+        .join(counts, list(PARTITIONS))
+        .select("msg_offset", STATE, TIME, *PARTITIONS, *measures, "files_before", "files_after")
+    )
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the load topic that cleaning rejects, with the reason."""
     messages = stream_table(spark, data_dir, "load_messages", in_any_order=True)
