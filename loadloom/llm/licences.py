@@ -2,10 +2,12 @@
 
 A multinomial logistic regression on word unigrams and bigrams names a paragraph's licence family,
 or ``UNKNOWN``. It learns the families from templates with words dropped and other text mixed in,
-and the unknown class from the corpus's own paragraphs. Its probabilities are calibrated on held-out
-examples. A prediction is *confirmed* if the paragraph also holds most of one of the family's
-templates, which tells a notice from talk about a licence. What only that family says is then struck
-out and the paragraph classified again, which finds the other half of a dual licence.
+and the unknown class from the corpus's own paragraphs. Its probabilities are calibrated by a trial
+fit, on wordings and paragraphs that this never saw. A prediction is *confirmed* if the paragraph
+also holds most of one of the family's templates, which tells a notice from talk about a licence.
+What only that family says is then struck out and the paragraph classified again, which finds the
+other half of a dual licence. A prediction that no template confirms must outweigh the calibrated
+unknown class to be listed.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ NOTICES_DDL = (
 # A blank line, or a line that ends a sentence; other line breaks only wrap a paragraph.
 _PARAGRAPH_BREAK = r"[.!?][ \t\r]*\n\s*|\n\s*\n"
 _EXAMPLES_PER_FAMILY = 300
+_HELD_OUT_EVERY = 3
 _WORD_DROPOUT = 0.04
 _RIDGE = 0.05
 _STEPS = 120
@@ -54,6 +57,7 @@ class LicenceModel:
     """Class 0 is ``UNKNOWN``. ``shares`` has each bigram's part in each template.
 
     A bigram that negates a template has the part -1. ``common`` features introduce any family.
+    ``lifts`` are what calibration adds to each class's logit.
     """
 
     vocabulary: np.ndarray
@@ -63,14 +67,16 @@ class LicenceModel:
     templates: Sequence[tuple[str, str]]
     shares: np.ndarray
     common: np.ndarray
+    lifts: np.ndarray
 
     def notices(self, text: Column | str, min_similarity: float = 0.8) -> Column:
         """The paragraphs of the whole text that aren't ``UNKNOWN``, as ``NOTICES_DDL``.
 
         Paragraphs count from 0; one is listed again for each further family that is confirmed.
         ``similarity`` is the share of the ``template``'s bigrams that the paragraph holds. That is
-        the longest template that confirms, or else the closest, the first winning ties. Null and
-        empty texts have no notices. A very long text costs one task some tens of times its size.
+        the longest template that confirms, or else the closest, the first winning ties. One that
+        confirms gives way to a near twin, of any family, that is held more fully. Null and empty
+        texts have no notices. A very long text costs one task some tens of times its size.
         """
         scan = partial(self._notices, min_similarity=min_similarity)
         return text_udf(scan, NOTICES_DDL)(as_text(text))
@@ -88,27 +94,43 @@ class LicenceModel:
 
     def _families(self, features: np.ndarray, min_similarity: float) -> Iterator[tuple]:
         """A paragraph's likeliest family, and while that is confirmed, the confirmed next one."""
-        families, lengths = self._template_facts
+        families, lengths, _ = self._template_facts
         named = {UNKNOWN}
         while True:
-            chances = softmax(self.weights[:, features].sum(axis=1) + self.biases)
-            if (family := self.classes[chances.argmax()]) in named:
+            logits = self.weights[:, features].sum(axis=1) + self.biases
+            best, chances = logits.argmax(), softmax(logits + self.lifts)
+            if (family := self.classes[best]) in named:
                 return
             is_own, held = families == family, self.shares[features].sum(0, float).round(6)
             closest = np.where(is_own, held + lengths * (held >= min_similarity), -np.inf).argmax()
             similarity = max(held[closest], 0.0)
-            is_confirmed = bool(similarity >= min_similarity)
-            if is_confirmed or named == {UNKNOWN}:
-                yield family, chances.max(), self.templates[closest][1], similarity, is_confirmed
+            if is_confirmed := bool(similarity >= min_similarity):
+                closest = self._closest_sibling(closest, held, named)
+                family, similarity = self.templates[closest][0], held[closest]
+                best = self.classes.index(family)
+            if is_confirmed or (named == {UNKNOWN} and chances[best] > chances[0]):
+                yield family, chances[best], self.templates[closest][1], similarity, is_confirmed
             if not is_confirmed:
                 return
             named.add(family)
             features = np.setdiff1d(features, self._own_features[family])
 
+    def _closest_sibling(self, template: int, held: np.ndarray, but_for: set[str]) -> int:
+        """The template, unless another is held more fully and explains no fewer bigrams.
+
+        Some families' headers differ in a single word, so each would confirm the others.
+        """
+        families, _, bigrams = self._template_facts
+        matched = (held * bigrams).round()
+        is_closer = (held > held[template]) & (matched >= matched[template])
+        is_closer &= ~np.isin(families, list(but_for))
+        return np.where(is_closer, held, -np.inf).argmax() if is_closer.any() else template
+
     @cached_property
-    def _template_facts(self) -> tuple[np.ndarray, np.ndarray]:
+    def _template_facts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each template's family, length and number of bigrams."""
         families, notices = zip(*self.templates)
-        return np.array(families), np.array(list(map(len, notices)))
+        return np.array(families), np.array(list(map(len, notices))), (self.shares > 0).sum(axis=0)
 
     @cached_property
     def _own_features(self) -> dict[str, np.ndarray]:
@@ -145,7 +167,8 @@ def train_licences(
     At most ``sample_paragraphs`` paragraphs, from as many documents drawn by ``doc_id``, stand
     for the unknown class, unless they hold most of a template. With none, built-in sentences do.
     Probabilities are calibrated for text in which ``unknown_share`` of the paragraphs is no
-    notice.
+    notice. A trial fit without every third wording of each class, and every third paragraph, is
+    scored on just those; the model itself then learns from all.
     """
     templates = templates or licence_templates()
     classes = [UNKNOWN, *sorted({family for family, _ in templates})]
@@ -158,22 +181,38 @@ def train_licences(
         for features in _sampled_paragraphs(docs, vocabulary, sample_paragraphs)
         if shares[features].sum(axis=0).max() < 0.6
     ]
-    (examples, labels), (held_out, true_labels) = (
-        _examples(templates, classes, background[half::2], vocabulary, seed=half) for half in (0, 1)
-    )
-    wanted = np.eye(len(classes))[:, labels]
+    wordings = _wordings(templates, classes)
+    seen, unseen = zip(*map(hold_out, [background, *wordings]))
+    trial = _fit(*_examples(seen[1:], seen[0], vocabulary, seed=1))
+    held_out, true_labels = _examples(unseen[1:], unseen[0], vocabulary, seed=2)
+    scale, lift = calibration(_logits(held_out, *trial), true_labels, unknown_share)
+    weights, biases = _fit(*_examples(wordings, background, vocabulary, seed=0))
+    weights, biases, lifts = scale * weights, scale * biases, lift * (np.arange(len(classes)) == 0)
+    common = _present(pa.array([line.format("") for line in INTRODUCTIONS]), vocabulary).columns
+    return LicenceModel(vocabulary, classes, weights, biases, templates, shares, common, lifts)
+
+
+def hold_out(items: Sequence) -> tuple[list, list]:
+    """The items to learn from, and those to calibrate on. Equal items stay on one side.
+
+    Where too few differ to spare one, all of them serve both purposes.
+    """
+    spared = set(list(dict.fromkeys(map(tuple, items)))[_HELD_OUT_EVERY - 1 :: _HELD_OUT_EVERY])
+    kept = [item for item in items if tuple(item) not in spared]
+    return kept, [item for item in items if tuple(item) in spared] or kept
+
+
+def _fit(examples: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and biases of the regression."""
+    wanted = np.eye(labels.max() + 1)[:, labels]
 
     def gradient(point: np.ndarray) -> np.ndarray:
         errors = softmax(_logits(examples, point[:, :-1], point[:, -1])) - wanted
         slopes = np.array([examples.column_sums(row) for row in errors]) + _RIDGE * point[:, :-1]
         return np.column_stack([slopes, errors.sum(axis=1)])
 
-    best = minimise(gradient, np.zeros((len(classes), len(vocabulary) + 1)), _STEPS)
-    weights, biases = best[:, :-1], best[:, -1]
-    scale, lift = calibration(_logits(held_out, weights, biases), true_labels, unknown_share)
-    biases = scale * biases + lift * (np.arange(len(classes)) == 0)
-    common = _present(pa.array([line.format("") for line in INTRODUCTIONS]), vocabulary).columns
-    return LicenceModel(vocabulary, classes, scale * weights, biases, templates, shares, common)
+    best = minimise(gradient, np.zeros((len(wanted), examples.width + 1)), _STEPS)
+    return best[:, :-1], best[:, -1]
 
 
 def calibration(
@@ -203,19 +242,19 @@ def _sampled_paragraphs(docs: DataFrame, vocabulary: np.ndarray, count: int) ->
     return sorted(row[0] for row in chosen.collect())
 
 
+def _wordings(templates: Sequence[tuple[str, str]], classes: list[str]) -> list[list[str]]:
+    """What each class is learnt from: sentences that are no notice, then each family's own."""
+    nameless = [line.format(name) for line in INTRODUCTIONS for name in ("", "other license")]
+    notices = [[text for of, text in templates if of == family] for family in classes[1:]]
+    return [["", *LOOKALIKES, *LOOKALIKES, *nameless], *notices]
+
+
 def _examples(
-    templates: Sequence[tuple[str, str]],
-    classes: list[str],
-    background: list[list[int]],
-    vocabulary: np.ndarray,
-    seed: int,
+    wordings: Sequence[list[str]], background: list[list[int]], vocabulary: np.ndarray, seed: int
 ) -> tuple[SparseRows, np.ndarray]:
-    """Worn copies of the templates and of sentences that are no notice, then the background."""
+    """Worn copies of each class's wordings, then the background."""
     random = np.random.default_rng(seed)
-    wordings = {family: [text for of, text in templates if of == family] for family in classes}
-    nameless = [line.format(name) for line in INTRODUCTIONS for name in ("", "other license")]
-    wordings[UNKNOWN] = ["", *LOOKALIKES, *LOOKALIKES, *nameless]
-    labels = np.repeat([0, 0, *range(len(classes))], _EXAMPLES_PER_FAMILY)
+    labels = np.repeat([0, 0, *range(len(wordings))], _EXAMPLES_PER_FAMILY)
 
     def any_of(choices: Sequence, otherwise):
         place = random.integers(2 * len(choices) + 1)
@@ -226,7 +265,7 @@ def _examples(
         kept = [word for word in words if random.random() >= _WORD_DROPOUT]
         return " ".join([any_of(SURROUNDINGS, ""), *kept, any_of(SURROUNDINGS, "")])
 
-    texts = pa.array([worn(wordings[classes[label]]) for label in labels])
+    texts = pa.array([worn(wordings[label]) for label in labels])
     own = _feature_lists(texts, vocabulary).to_pylist()
     mixed = [sorted({*features, *any_of(background, [])}) for features in own]
     rows = SparseRows.of_lists(pa.array(mixed + background), len(vocabulary))

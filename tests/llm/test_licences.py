@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from loadloom.llm import queries
-from loadloom.llm.licences import calibration, train_licences
+from loadloom.llm.licence_notices import GNU_HEADER, NAMES
+from loadloom.llm.licences import calibration, hold_out, train_licences
 from loadloom.llm.linear import softmax
 from tests.llm.corpus import bag, frame, odd_documents, prose, read_rows, write_corpus
 
@@ -67,6 +68,12 @@ def test_new_wordings_get_their_family(scan):
     assert list(map(confirmed, scan(*NOTICES))) == [[family] for family in NOTICES.values()]
 
 
+def test_headers_that_differ_in_one_word_keep_their_own_family(scan):
+    siblings = ("gpl", "lgpl", "agpl")
+    headers = {form.format(NAMES[family][0]): family for family in siblings for form in GNU_HEADER}
+    assert list(map(confirmed, scan(*headers))) == [[family] for family in headers.values()]
+
+
 def test_talk_about_licences_and_odd_texts_confirm_nothing(scan):
     assert not any(map(confirmed, scan(*NO_NOTICES)))
     assert not any(scan(*(text for _, text in odd_documents())))
@@ -91,6 +98,13 @@ def test_calibration_undoes_overconfidence_and_a_bias_against_the_unknown():
     assert calibration(skewed, labels, np.mean(labels == 0)) == pytest.approx((0.5, 1))
 
 
+def test_calibration_shares_no_wording_with_its_trial_fit_unless_none_can_be_spared():
+    assert hold_out(["a", "b", "a", "c", "d", "c"]) == (["a", "b", "a", "d"], ["c", "c"])
+    assert hold_out([[1], [], [2, 3], [2, 3]]) == ([[1], []], [[2, 3], [2, 3]])
+    assert hold_out(["a", "b"]) == (["a", "b"], ["a", "b"])
+    assert hold_out([]) == ([], [])
+
+
 def test_query_finds_the_licence_lines_of_the_sample(spark, sample_dir):
     marks = {
         "apache": "Apache License",
