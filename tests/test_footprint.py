@@ -1,9 +1,13 @@
 """What the jobs over the whole archive shuffle, hold in a task, and leave on disk."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrameWriter
 
 from loadloom.plans import archive
 from loadloom.sources.tables import read_table
+from loadloom.streaming import services
+from tests.helpers import assert_same, by_sql
 
 
 def test_the_split_sorts_no_rows_by_subset(spark, small_dir, run, monkeypatch):
@@ -17,3 +21,12 @@ def test_the_split_sorts_no_rows_by_subset(spark, small_dir, run, monkeypatch):
     rows = read_table(spark, small_dir, "load_history")
     assert archive.split_archive(rows, run).count() == rows.count()
     assert not any(sorted_rows)
+
+
+def test_the_whole_flow_keeps_its_bulky_texts_compressed(spark, small_dir, run, monkeypatch):
+    monkeypatch.setattr(services, "scratch_run", lambda *_: run)
+    summary = services.archive_to_dashboard(spark, small_dir)
+    assert_same(summary, by_sql("archive_to_dashboard", small_dir))
+    for name in ("split", "prediction_log", "deliveries"):
+        files = Path(run.folder(name).path).rglob("[!_.]*.*")
+        assert {file.suffix for file in files} == {".gz"}
