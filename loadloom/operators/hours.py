@@ -17,7 +17,7 @@ from loadloom.operators.lags import features_over
 from loadloom.operators.messages import PLAUSIBLE
 from loadloom.operators.ordering import last_rows
 from loadloom.operators.readings import keyed, metered, timed
-from loadloom.operators.skew import lookup
+from loadloom.operators.skew import SALT, bounded_tasks, hot_states, lookup
 from loadloom.schema import FEATURES, HUMIDITY, LOAD, STATE, TEMPERATURE, TIME, TIME_TEXT
 from loadloom.session import parallelism
 from loadloom.sources.scratch import checkpointed
@@ -113,8 +113,18 @@ def hour_coverage(readings: DataFrame) -> DataFrame:
 
 
 def _last_of_each_hour(readings: DataFrame) -> DataFrame:
+    """Each state's last row with a load in every hour, with a state's hours in one partition.
+
+    Rows are shuffled before they are sorted, as a task would otherwise sort all that it reads only
+    to drop a few. A hot state is thinned out first, by many tasks.
+    """
+    hot, order = hot_states(readings), [TIME, "seq_no"]
     hourly = metered(readings).withColumn("hour", times.epoch_hour(F.col(TIME)))
-    return last_rows(hourly, [STATE, "hour"], [TIME, "seq_no"], 1)
+    if hot:
+        crowded = hot.salted(hourly.where(hot.holds_row())).repartition(STATE, "hour", SALT)
+        thinned = last_rows(crowded, [STATE, "hour", SALT], order, 1).drop(SALT)
+        hourly = hourly.where(~hot.holds_row()).union(thinned)
+    return last_rows(hourly.repartition(bounded_tasks(readings), STATE), [STATE, "hour"], order, 1)
 
 
 def clock_features(readings: DataFrame) -> DataFrame:
