@@ -23,6 +23,9 @@ _SCHEMA = (
 )
 # A state that reports most hours has a week's worth of rows within this many days.
 _RECENT_DAYS = 10
+# Features are twice the size of their readings, so they aren't shuffled again to be stored, unless
+# each task would then write more files than this, one per date.
+_FILES_PER_TASK = 200
 
 
 class FeatureTable:
@@ -43,7 +46,11 @@ class FeatureTable:
         labels = {"origin": F.lit(origin), "date": date_text(F.col(TIME))}
         rows = keyed(readings).withColumns(labels).select(*_READING)
         if not self._table.exists():
-            self._table.upsert(with_features(rows, hot_states(readings), _ORDER), _KEY)
+            featured = with_features(rows, hot_states(readings), _ORDER)
+            if len(dates_of(rows)) <= _FILES_PER_TASK:
+                self._table.fill(featured)
+            else:
+                self._table.upsert(featured, _KEY)
         elif dates := dates_of(rows):
             stored = self._table.read()
             fresh = rows.join(stored.where(F.col("date").isin(dates)), _KEY, "left_anti")

@@ -57,7 +57,7 @@ class DatedTable:
         if current["slots"]:
             written = self._revise(current["slots"], checkpointed(changes), combine)
         else:
-            written = self._create(changes)
+            written = self._create(clustered(changes, self._partitions))
         last_batch = current["batch"] if batch_id is None else batch_id
         self._manifest.set({"batch": last_batch, "slots": current["slots"] | written})
 
@@ -65,6 +65,12 @@ class DatedTable:
         """Add the rows, replacing stored ones with the same keys. A key stays in its partition."""
         self.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
 
+    def fill(self, rows: DataFrame) -> None:
+        """Start the table without a shuffle: each task adds a file to each of its partitions."""
+        if self.exists():
+            raise FileExistsError(f"the table at {self._rows.path} exists already")
+        self._manifest.set(self._current() | {"slots": self._create(rows)})
+
     def _create(self, rows: DataFrame) -> dict[str, int]:
         self._write(rows.withColumn("slot", F.lit(0)), "static")
         written = self._spark.read.schema(self._schema).parquet(self._rows.path)
@@ -76,12 +82,12 @@ class DatedTable:
         free = {key: 1 - slots.get(key, 1) for key in self._keys_of(changes)}
         if free:
             slot = self._key().isin([key for key in free if free[key]]).cast("int")
-            revised = combine(self._scan(slots, free), changes)
+            revised = clustered(combine(self._scan(slots, free), changes), self._partitions)
             self._write(revised.withColumn("slot", slot), "dynamic")
         return free
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = clustered(rows, self._partitions).write.partitionBy(*self._partitions, "slot")
+        writer = rows.write.partitionBy(*self._partitions, "slot")
         writer = writer.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self._rows.claim().path, mode="overwrite")
 

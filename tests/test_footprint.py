@@ -5,6 +5,8 @@ from pathlib import Path
 from pyspark.sql import DataFrameWriter
 
 from loadloom.plans import archive
+from loadloom.plans.feature_table import FeatureTable
+from loadloom.sources import partitioned
 from loadloom.sources.tables import read_table
 from loadloom.streaming import services
 from tests.helpers import assert_same, by_sql
@@ -23,6 +25,13 @@ def test_the_split_sorts_no_rows_by_subset(spark, small_dir, run, monkeypatch):
     assert not any(sorted_rows)
 
 
+def test_the_first_features_are_stored_without_a_second_shuffle(spark, small_dir, run, monkeypatch):
+    monkeypatch.setattr(partitioned, "clustered", None)
+    FeatureTable(run).add(read_table(spark, small_dir, "load_history"), "archive")
+    stored = FeatureTable(run).read().drop("origin")
+    assert_same(stored, by_sql("lag_rolling_features", small_dir))
+
+
 def test_the_whole_flow_keeps_its_bulky_texts_compressed(spark, small_dir, run, monkeypatch):
     monkeypatch.setattr(services, "scratch_run", lambda *_: run)
     summary = services.archive_to_dashboard(spark, small_dir)
