@@ -1,15 +1,21 @@
 """Walking stored regression trees for a whole Arrow batch of rows at once, inside a task."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from loadloom.models.leaf_sieve import MAX_LEAVES, LeafSieve, Split
 from loadloom.schema import MODEL_INPUTS, STATE
 
 Inputs = Mapping[str, pa.Array | np.ndarray]
 
+# A sieve's tables grow with the square of its trees, and take up to 2 MB at this number.
+_SIEVE_TREES = 64
+_MAX_SIEVES = 16
+
 
 def as_floats(values: pa.Array | np.ndarray) -> np.ndarray:
     """Numbers as doubles, with NaN for null."""
@@ -80,11 +86,55 @@ class Forest:
             totals[rows] += _pick(self._leaf_values, nodes)
         return totals
 
+    def shared_outputs(self, inputs: Inputs) -> np.ndarray:
+        """The :meth:`outputs` of a forest that is one model for all rows.
+
+        Its trees are sifted many at a time, unless they are too large or too many for that.
+        """
+        count = len(inputs[STATE])
+        if self._sieves is None:
+            return self.outputs(inputs, np.zeros(count, np.intp))
+        values, totals = self._values(inputs), np.zeros(count)
+        for sieve in self._sieves:
+            sieve.add_outputs(values, totals)
+        return totals
+
+    @cached_property
+    def _sieves(self) -> list[LeafSieve] | None:
+        if len(self._roots) > _MAX_SIEVES * _SIEVE_TREES:
+            return None
+        if None in (trees := [self._left_to_right(root) for root in self._roots.tolist()]):
+            return None
+        starts = range(0, len(trees), _SIEVE_TREES)
+        return [LeafSieve(trees[start : start + _SIEVE_TREES]) for start in starts]
+
+    def _left_to_right(self, root: int) -> tuple[list[Split], list[float]] | None:
+        """A tree's splits and leaf values; None if it has too many for a sieve."""
+        splits, leaves = [], []
+
+        def visit(node: int, depth: int) -> bool:
+            if not self._is_split[node]:
+                leaves.append(self._leaf_values[node])
+                return len(leaves) <= MAX_LEAVES
+            first = len(leaves)
+            if depth == MAX_LEAVES or not visit(self._children[2 * node], depth + 1):
+                return False
+            missing_right, source = divmod(int(self._columns[node]), len(self._input_names))
+            limits, left_leaves = (self._lows[node], self._highs[node]), range(first, len(leaves))
+            splits.append(Split(source, *limits, not missing_right, left_leaves))
+            return visit(self._children[2 * node + 1], depth + 1)
+
+        return (splits, leaves) if visit(root, 0) else None
+
     def _cells(self, inputs: Inputs) -> np.ndarray:
         """The input columns end to end, twice: missing as NaN, which goes left, and as infinity."""
+        values = self._values(inputs).ravel()
+        return np.concatenate([values, np.where(np.isnan(values), np.inf, values)])
+
+    def _values(self, inputs: Inputs) -> np.ndarray:
+        """One row of numbers per input, with NaN for what is missing."""
         # A state that no split names isn't missing: it gets a number that equals no category.
         numbers = pc.index_in(inputs[STATE], self._categories).fill_null(-1)
         numbered = {**inputs, STATE: pc.if_else(inputs[STATE].is_valid(), numbers, None)}
-        values = np.concatenate([as_floats(numbered[name]) for name in self._input_names])
-        known = np.isfinite(values)
-        return np.concatenate([np.where(known, values, np.nan), np.where(known, values, np.inf)])
+        values = np.stack([as_floats(numbered[name]) for name in self._input_names])
+        return np.where(np.isfinite(values), values, np.nan)

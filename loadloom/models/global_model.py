@@ -90,8 +90,7 @@ class GlobalModel:
 
         @F.arrow_udf("double")
         def global_trees(*inputs: pa.Array) -> pa.Array:
-            only_model = np.zeros(len(inputs[0]), np.intp)
-            return pa.array(forest.outputs(dict(zip(names, inputs)), only_model))
+            return pa.array(forest.shared_outputs(dict(zip(names, inputs))))
 
         if not self.is_relative:
             return rows.withColumn("global_pred", global_trees(*names))
