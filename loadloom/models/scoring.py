@@ -48,6 +48,17 @@ class Models:
             return with_prediction(rows.withColumn("residual_pred", F.lit(None).cast("double")))
         return with_prediction(self.corrections.predict(rows))
 
+    def headings(self) -> DataFrame | None:
+        """The per-state models that have to travel with the rows for :meth:`score_headed`."""
+        is_registry = isinstance(self.corrections, TreeCorrections)
+        return self.corrections.headings() if is_registry else None
+
+    def score_headed(self, rows: DataFrame) -> DataFrame:
+        """:meth:`score` without a shuffle, for rows that follow their state's heading."""
+        if self.headings() is None:
+            return self.score(rows)
+        return with_prediction(self.global_model.predict(self.corrections.predict_headed(rows)))
+
     def without_correction(self, states: DataFrame) -> DataFrame:
         """Of rows with distinct states, those that only the global model scores."""
         if self.corrections is None:

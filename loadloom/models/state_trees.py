@@ -71,16 +71,20 @@ class TreeCorrections:
             return self._predict_shuffled(rows)
         return rows.withColumn("residual_pred", self._all_models(*MODEL_INPUTS))
 
+    def headings(self) -> DataFrame | None:
+        """The models of a large registry, for a caller that shuffles its rows by state anyway."""
+        return self.table if self._all_models is None else None
+
+    def predict_headed(self, rows: DataFrame) -> DataFrame:
+        """:meth:`predict` for rows that follow their state's model in each task."""
+        scored = rows.drop("trees").withColumn("residual_pred", F.lit(None).cast("double"))
+        return rows.mapInArrow(_predict_sorted, scored.schema)
+
     def _predict_shuffled(self, rows: DataFrame) -> DataFrame:
         hot = hot_states(rows)
         mixed = hot.salted(rows).unionByName(hot.replicated(self.table), allowMissingColumns=True)
-        scored = mixed.select(*rows.columns, F.lit(None).cast("double").alias("residual_pred"))
-        return (
-            mixed.repartition(STATE, SALT)
-            .sortWithinPartitions(STATE, F.col("trees").isNull())
-            .drop(SALT)
-            .mapInArrow(_predict_sorted, scored.schema)
-        )
+        headed = mixed.repartition(STATE, SALT).sortWithinPartitions(STATE, F.col("trees").isNull())
+        return self.predict_headed(headed.drop(SALT))
 
 
 def _residual_udf(models: pa.Table) -> Callable[..., Column]:

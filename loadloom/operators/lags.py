@@ -22,14 +22,16 @@ def looking_back(
     order: Sequence[str],
     reach: int,
     extend: Callable[[DataFrame, str], DataFrame],
+    headings: DataFrame | None = None,
 ) -> DataFrame:
     """Apply window functions that see at most ``reach`` earlier rows of the same key.
 
     ``extend`` gets rows and the SQL of the window to use. The result is that of one window per
-    key, but a hot key is worked on by many tasks.
+    key, but a hot key is worked on by many tasks. In each task, a key's rows follow its row of
+    ``headings``, which is null in all their other columns.
     """
     window = f"PARTITION BY {', '.join(hot.columns)}, {SLICE} ORDER BY {', '.join(order)}"
-    extended = extend(hot.sliced(rows, order, overlap=reach), window)
+    extended = extend(hot.sliced(rows, order, reach, headings), window)
     return extended.where(~F.col(OVERLAP)).drop(SLICE, OVERLAP)
 
 
@@ -48,14 +50,16 @@ def with_features(
     order: Sequence[str] = TIME_ORDER,
     load: str = LOAD,
     zero_if_short: bool = False,
+    headings: DataFrame | None = None,
 ) -> DataFrame:
     """Add the eight features, counting rows rather than hours.
 
     A null load holds its position and is skipped by the means. A lag that reaches before the
-    state's first row, and the means of that first row, are null or, if asked for, 0.
+    state's first row, and the means of that first row, are null or, if asked for, 0. For
+    ``headings``, see :func:`looking_back`; they count as a null load, so they rule out that 0.
     """
     extend = partial(features_over, load=load, zero_if_short=zero_if_short)
-    return looking_back(rows, hot, order, LOOKBACK, extend)
+    return looking_back(rows, hot, order, LOOKBACK, extend, headings)
 
 
 def featured_readings(readings: DataFrame) -> DataFrame:

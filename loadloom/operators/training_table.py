@@ -1,6 +1,7 @@
 """The training matrix: target and model inputs of every complete row, split in time order."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,17 @@ from loadloom.operators.lags import with_features
 from loadloom.operators.ordering import among_first, with_position
 from loadloom.operators.readings import blank_missing, metered, with_event_time, with_state
 from loadloom.operators.skew import hot_states, lookup
-from loadloom.schema import CALENDAR, FEATURES, LAG_COLUMN, LOAD, LOOKBACK, STATE, TIME, WEATHER
+from loadloom.schema import (
+    CALENDAR,
+    FEATURES,
+    LAG_COLUMN,
+    LOAD,
+    LOOKBACK,
+    STATE,
+    TIME,
+    TIME_TEXT,
+    WEATHER,
+)
 from loadloom.sources.scratch import stored
 
 VALUES = (LOAD, *CALENDAR, *WEATHER, *FEATURES)
@@ -27,14 +38,31 @@ def in_split(*names: str) -> Column:
     return F.col("split_name").isin(*names)
 
 
-def complete_rows(archive: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
+class Scorer(Protocol):
+    """Adds predictions to rows in the same pass that builds their features."""
+
+    def headings(self) -> DataFrame | None:
+        """A row per state that has to come before the state's rows in each task, if any does."""
+
+    def score_headed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their predictions, and without the headings."""
+
+
+def complete_rows(
+    archive: DataFrame, values: Sequence[str] = VALUES, scorer: Scorer | None = None
+) -> DataFrame:
     """The rows with a load, a full week of earlier loads, and all calendar and weather values.
 
     They are stored, because splitting and fitting read them several times. Features that aren't
-    among the ``values`` to keep are never computed.
+    among the ``values`` to keep are never computed, unless a ``scorer`` needs them. Its
+    predictions can be kept as ``values`` too.
     """
-    featured = with_features(metered(archive), hot_states(archive))
-    complete = featured.where(all_set([LAG_COLUMN[LOOKBACK], *CALENDAR, *WEATHER]))
+    headings = None if scorer is None else scorer.headings()
+    featured = with_features(metered(archive), hot_states(archive), headings=headings)
+    is_kept = all_set([LAG_COLUMN[LOOKBACK], *CALENDAR, *WEATHER])
+    complete = featured.where(is_kept if headings is None else is_kept | F.col(TIME).isNull())
+    if scorer is not None:
+        complete = scorer.score_headed(complete.drop(TIME_TEXT))
     return stored(complete.select("seq_no", STATE, TIME, *values), "training-rows")
 
 
@@ -50,9 +78,11 @@ def with_split(rows: DataFrame) -> DataFrame:
     return rows.select("seq_no", name.alias("split_name"), *rows.drop("seq_no").columns)
 
 
-def training_table(archive: DataFrame, values: Sequence[str] = VALUES) -> DataFrame:
+def training_table(
+    archive: DataFrame, values: Sequence[str] = VALUES, scorer: Scorer | None = None
+) -> DataFrame:
     """The :func:`complete_rows` of an archive with their split."""
-    return with_split(complete_rows(archive, values))
+    return with_split(complete_rows(archive, values, scorer))
 
 
 def residual_status(train_rows: Column, test_rows: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadloom.models import evaluation, state_trees
 from loadloom.models.global_model import GlobalModel
 from loadloom.models.scoring import Models
-from loadloom.operators.training_table import SPLITS, in_split
+from loadloom.operators.training_table import in_split, training_table
 from loadloom.plans.features import training_feature_table
 from loadloom.schema import LAG_COLUMN, LOAD, PREDICTION, STATE, TIME
 from loadloom.sources.scratch import checkpointed, scratch_folder
@@ -38,9 +38,14 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The global model, its corrected form and the seasonal baseline on each split."""
+    """The global model, its corrected form and the seasonal baseline on each split.
+
+    Every row is scored, so that is done as its features are built, and those are never stored.
+    """
     predictors = {"global": "global_pred", "corrected": PREDICTION, "naive": LAG_COLUMN[24]}
-    return evaluation.by_split(_scored(spark, data_dir, *SPLITS), predictors)
+    archive, models = read_table(spark, data_dir, "load_history"), Models.load(spark, data_dir)
+    scored = training_table(archive, (LOAD, *predictors.values()), models)
+    return evaluation.by_split(scored, predictors)
 
 
 def top_bottom_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
