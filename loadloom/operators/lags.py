@@ -133,13 +133,14 @@ def has_a_day_of_history() -> Column:
     return all_set(LAG_COLUMN[back] for back in (1, 2, 3, 24))
 
 
-def with_daily_fallback(featured: DataFrame) -> DataFrame:
+def with_daily_fallback(featured: DataFrame, is_heading: Column | bool = False) -> DataFrame:
     """Keep the rows with a day of history; a lacking weekly lag takes the daily one.
 
     ``used_fallback`` tells where it did. The means need none: they cover what rows there are.
+    The headings of :func:`looking_back` stay too, if a condition tells them.
     """
     weekly, daily = F.col(LAG_COLUMN[168]), F.col(LAG_COLUMN[24])
-    return featured.where(has_a_day_of_history()).withColumns(
+    return featured.where(has_a_day_of_history() | is_heading).withColumns(
         {"used_fallback": weekly.isNull(), LAG_COLUMN[168]: F.coalesce(weekly, daily)}
     )
 

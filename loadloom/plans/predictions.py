@@ -52,12 +52,15 @@ def score_clean_table(run: Run, models: Models, messages: DataFrame | None = Non
         finish(cleaning.start_cleaning(messages, run))
     clean = cleaning.read_clean_table(run)
     inputs = clean.withColumns({name: F.col(f"{name}_imputed") for name in (TEMPERATURE, HUMIDITY)})
-    order = (TIME, "msg_offset")
-    featured = lags.with_features(inputs, hot_states(clean), order, load=f"{LOAD}_imputed")
+    order, load, headings = (TIME, "msg_offset"), f"{LOAD}_imputed", models.headings()
+    featured = lags.with_features(inputs, hot_states(clean), order, load, headings=headings)
     counts, is_scorable = Observation(), F.count_if(lags.has_a_day_of_history())
-    counted = featured.observe(counts, F.count("*").alias("clean"), is_scorable.alias("scored"))
-    scored = models.score(lags.with_daily_fallback(counted))
-    rows = scored.select("msg_offset", *BASE, TIME, *FEATURES, *SCORES, *cleaning.PARTITIONS)
+    counted = featured.observe(counts, F.count(TIME).alias("clean"), is_scorable.alias("scored"))
+    scorable = lags.with_daily_fallback(counted, is_heading=F.col(TIME).isNull())
+    kept = ("msg_offset", *BASE, TIME, *FEATURES)
+    # Scoring may take whole rows to Python, so the clean table's other columns stay behind.
+    unused = set(clean.columns) - {*kept, *cleaning.PARTITIONS}
+    rows = models.score_headed(scorable.drop(*unused)).select(*kept, *SCORES, *cleaning.PARTITIONS)
     table = run.folder("predictions")
     write_partitioned(rows, table, cleaning.PARTITIONS)
     # Spark drops a plan that turns out to give no rows, and its observation with it.
@@ -143,9 +146,16 @@ def report_errors(run: Run) -> DataFrame:
 def score_and_report(
     messages: DataFrame, seed: DataFrame | None, models: Models, run: Run
 ) -> DataFrame:
-    """Clean a topic, score it in batch and online, export the batch rows and report on both."""
-    export_scored(score_clean_table(run, models, messages), run)
-    finish(scoring.start_scoring(messages, seed, models, run))
+    """Clean a topic, score it in batch and online, export the batch rows and report on both.
+
+    The two scorers run side by side, so each uses the cores that the other leaves idle.
+    """
+    online = scoring.start_scoring(messages, seed, models, run)
+    try:
+        export_scored(score_clean_table(run, models, messages), run)
+        finish(online)
+    finally:
+        online.stop()
     return report_errors(run)
 
 
